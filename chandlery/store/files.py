@@ -1,0 +1,32 @@
+"""The few file-system calls that a store needs, through Hadoop so that they work wherever Spark can write."""
+
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with its scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in order."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
