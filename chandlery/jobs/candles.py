@@ -1,7 +1,7 @@
 """Loading candles from the feed. All instruments and intervals are loaded together, never one by one."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -97,7 +97,12 @@ def load_candles(
 
 
 def load_on_request(
-    store: Store, catalogue: DataFrame, feed: DataFrame, intervals: Iterable[str], window: LoadWindow, figi: str | None
+    store: Store,
+    read_catalogue: Callable[[], DataFrame],
+    feed: DataFrame,
+    intervals: Iterable[Interval | str],
+    window: LoadWindow,
+    figi: str | None = None,
 ) -> CandleLoad:
     """Load one named instrument, enabled or not; without a ``figi``, all enabled ones.
 
@@ -108,7 +113,7 @@ def load_on_request(
     named = F.col("figi") == figi
     if figi is not None and store.instruments.read(named & is_active()).isEmpty():
         log.info("%s is not among the enabled instruments; loading the catalogue", figi)
-        load_instruments(store, catalogue, window.now)
+        load_instruments(store, read_catalogue(), window.now)
         if store.instruments.read(named & is_trading()).isEmpty():
             raise InstrumentNotFound(f"no normally trading instrument has the figi {figi!r}")
     return load_candles(store, feed, intervals, window, figi)

@@ -1,7 +1,6 @@
 """Loading the broker's catalogue, and choosing the instruments that the other loaders work on."""
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame

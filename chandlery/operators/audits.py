@@ -12,6 +12,7 @@ from chandlery.operators.joins import lookup_join
 from chandlery.operators.keys import union_all
 from chandlery.schemas import CANDLE_VALUES, DATE, PRICE_COLUMNS, TEXT
 
+AUDITED_FEEDS = ("share_feed", "bond_feed", "etf_feed", "candle_feed", "dividend_feed")
 SANITY_FLAGS = ("nonpositive_price", "bad_range", "negative_volume", "off_step")
 
 _CATALOGUE_REQUIRED = (

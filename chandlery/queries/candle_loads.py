@@ -76,7 +76,7 @@ def load_one_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir, "instruments", "data_sources", "candles")
     window = LoadWindow.since("2024-01-01", NOW)
     try:
-        candles.load_on_request(store, landing.catalogue(), landing.read("candle_feed"), ["1hour"], window, figi)
+        candles.load_on_request(store, landing.catalogue, landing.read("candle_feed"), ["1hour"], window, figi)
     except candles.InstrumentNotFound as missing:
         log.warning("%s", missing)
         return store.read_candles().where(F.lit(False))

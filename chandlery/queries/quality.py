@@ -30,8 +30,7 @@ FROM instruments ANTI JOIN data_sources ON id = data_source_id WHERE data_source
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required columns, text lengths and numeric ranges that each delivery of the five feeds breaks."""
-    feeds = ("share_feed", "bond_feed", "etf_feed", "candle_feed", "dividend_feed")
-    return audits.feed_violations({name: read(spark, data_dir, name) for name in feeds})
+    return audits.feed_violations({name: read(spark, data_dir, name) for name in audits.AUDITED_FEEDS})
 
 
 def _violations_sql(feed: str, required: str, lengths: dict[str, int], ranges: dict[str, int]) -> str:

@@ -14,7 +14,7 @@ from chandlery.operators.universe import INSTRUMENT_VIEW
 from chandlery.runtime import concurrently, shared_folder, unique_name
 from chandlery.store import layout
 from chandlery.store.files import glob, qualified
-from chandlery.store.table import Table, sql_literal
+from chandlery.store.table import Table, attach_partitions, sql_literal
 
 
 class Store:
@@ -76,7 +76,7 @@ class Store:
     def child_tables(self) -> list[Table]:
         """The tables whose rows belong to an instrument: candles, dividends, and any archive or derived bars."""
         optional = [layout.CANDLES_ARCHIVE, *map(layout.derived_bars, INTERVALS)]
-        folders = {path.rpartition("/")[2] for path in glob(self.spark, f"{self.location}/*")}
+        folders = self._folders()
         return [self.candles, self.dividends, *[self.table(spec) for spec in optional if spec.name in folders]]
 
     def read_candles(
@@ -106,12 +106,27 @@ class Store:
         query = INSTRUMENT_VIEW.format(instruments=self.instruments.name, data_sources=self.data_sources.name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.instrument_view AS {query}")
 
+    def register_all(self) -> None:
+        """Make every table in the folder and the view known to a session that has no lasting catalog."""
+        for spec in layout.CORE_TABLES.values():
+            self.table(spec)
+        self.create_view()
+        for name in self._folders():
+            table, folder = f"{self.database}.{name}", f"{self.location}/{name}"
+            if glob(self.spark, f"{folder}/*=*") and not self.spark.catalog.tableExists(table):
+                self.spark.catalog.createTable(table, folder, "parquet", partitionOverwriteMode="dynamic")
+                attach_partitions(self.spark, table, folder)
+
     def record(self, name: str, run: str, rows: DataFrame) -> DataFrame:
         """Keep the rejected rows or the report of a ``run`` in the table ``name``; return them as written."""
         table = self.table(layout.per_run(name, rows.schema))
         table.overwrite(rows.withColumn("run", F.lit(run)))
         return table.read(F.col("run") == run)
 
+    def _folders(self) -> set[str]:
+        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{self.location}/*"))
+        return {name for name in names if name.isidentifier()}
+
 
 def run_name(job: str, now: datetime, *details: object) -> str:
     """The name under which a run records its rejected rows and reports, such as ``candles-20250115T120000-1day``."""

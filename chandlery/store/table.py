@@ -1,6 +1,6 @@
 """One partitioned table in Spark's catalog."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +43,7 @@ class Table:
         )
         if self.external:
             files.make_folder(self.spark, self.location)
-            self.spark.catalog.recoverPartitions(self.name)
-            self._unregister({self._parse(folder) for folder in self.dropped_folders()})
+            attach_partitions(self.spark, self.name, self.location)
 
     def add_missing_columns(self) -> list[str]:
         """Add the columns of the spec that the registered table lacks, and return their names."""
@@ -79,7 +78,7 @@ class Table:
         for leading, *others in sorted(partitions):
             leading_values.setdefault(tuple(others), []).append(sql_literal(leading))
         alternatives = [
-            " AND ".join([f"{leading_name} IN ({', '.join(values)})", *_equalities(other_names, others)])
+            " AND ".join([f"{leading_name} IN ({', '.join(values)})", *_equalities(dict(zip(other_names, others)))])
             for others, values in leading_values.items()
         ]
         return F.expr(" OR ".join(alternatives) or "false")
@@ -103,15 +102,15 @@ class Table:
 
     def drop(self, partitions: Collection[Partition]) -> None:
         """Take whole partitions out of the table without reading or rewriting anything."""
-        for partition in partitions if self.external else ():
-            folder = "/".join(f"{name}={value}" for name, value in zip(self.partition_names, partition))
-            files.touch(self.spark, f"{self.location}/{folder}/{DROPPED_MARK}")
-        self._unregister(partitions)
+        folders = ["/".join(map("{}={}".format, self.partition_names, partition)) for partition in partitions]
+        if self.external:
+            for folder in folders:
+                files.touch(self.spark, f"{self.location}/{folder}/{DROPPED_MARK}")
+        _unregister(self.spark, self.name, folders)
 
     def dropped_folders(self) -> list[str]:
         """The folders of dropped partitions that are still there. Deleting them is left to the store's owner."""
-        marks = files.glob(self.spark, "/".join([self.location, *["*"] * len(self.partition_names), DROPPED_MARK]))
-        return [mark.rpartition("/")[0] for mark in marks]
+        return [f"{self.location}/{folder}" for folder in _marked_folders(self.spark, self.location)]
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         target = self.spark.table(self.name).schema
@@ -129,16 +128,15 @@ class Table:
         arranged.write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
 
-    def _unregister(self, partitions: Collection[Partition]) -> None:
-        specs = [f"PARTITION ({', '.join(_equalities(self.partition_names, values))})" for values in partitions]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
-
     def _parse(self, folder: str) -> Partition:
-        """The partition that a path ending in ``month=202401/grain=daily`` stands for."""
-        steps = folder.split("/")[-len(self.partition_names) :]
-        texts = [unquote(step.partition("=")[2]) for step in steps]
-        return tuple(int(text) if column.type == "int" else text for column, text in zip(self.spec.partitions, texts))
+        values = _folder_values(folder)
+        return tuple((int if column.type == "int" else str)(values[column.name]) for column in self.spec.partitions)
+
+
+def attach_partitions(spark: SparkSession, table: str, location: str) -> None:
+    """Register the partitions that lie in an external table's folder, except for those marked as dropped."""
+    spark.catalog.recoverPartitions(table)
+    _unregister(spark, table, _marked_folders(spark, location))
 
 
 def sql_literal(value: int | str) -> str:
@@ -148,5 +146,21 @@ def sql_literal(value: int | str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _equalities(names: list[str], values: Partition) -> list[str]:
-    return [f"{name} = {sql_literal(value)}" for name, value in zip(names, values)]
+def _equalities(values: Mapping[str, int | str]) -> list[str]:
+    return [f"{name} = {sql_literal(value)}" for name, value in values.items()]
+
+
+def _folder_values(folder: str) -> dict[str, str]:
+    """The values in a partition's folder name, such as ``month=202401/grain=daily``."""
+    return {name: unquote(value) for name, _, value in (step.partition("=") for step in folder.split("/"))}
+
+
+def _marked_folders(spark: SparkSession, location: str) -> list[str]:
+    marks = files.glob(spark, f"{location}/{{*,*/*}}/{DROPPED_MARK}")
+    return [mark.removeprefix(f"{location}/").removesuffix(f"/{DROPPED_MARK}") for mark in marks]
+
+
+def _unregister(spark: SparkSession, table: str, folders: Collection[str]) -> None:
+    if folders:
+        specs = [f"PARTITION ({', '.join(_equalities(_folder_values(folder)))})" for folder in folders]
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
