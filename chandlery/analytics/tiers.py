@@ -102,6 +102,8 @@ def _fit(points: DataFrame, centres: list[tuple[float, float]], tiers: int) -> l
             )
             .collect()
         )
+        if not clusters:
+            break
         means = [tuple(cluster.mean) for cluster in sorted(clusters)]
         outliers = [cluster.farthest for cluster in clusters if cluster.divisible]
         if len(means) < tiers and outliers:
