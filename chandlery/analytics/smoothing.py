@@ -26,9 +26,11 @@ def exponential_averages(candles: DataFrame, spans: Sequence[int] = (12, 26)) ->
     block = [*SERIES_KEY, "block"]
 
     place = F.row_number().over(Window.partitionBy(*block).orderBy("candle_time")) - 1
+    # Spark would infer the null filters for one side of the join only, and then shuffle the candles twice.
     rows = (
         candles.where(F.col("close_price") > 0)
         .select(*CANDLE_KEY, close(), candle_timeline().block_number().alias("block"))
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in block))
         .withColumns({"run": F.floor(place / _RUN_LENGTH).cast("int"), "step": place % _RUN_LENGTH + 1})
     )
 

@@ -53,6 +53,15 @@ def quotation_text(quotation: Column) -> Column:
     )
 
 
+def is_multiple(price: Column, step: Column) -> Column:
+    """Whether a price is a whole multiple of a positive step, to all nine decimals.
+
+    A decimal remainder is very slow, so it is taken only of values whose billionths exceed 64 bits.
+    """
+    price_nanos, step_nanos = ((value * 10**_NANO_DIGITS).try_cast(LONG) for value in (price, step))
+    return F.coalesce(price_nanos % step_nanos == 0, price % step == 0)
+
+
 def parse_integer(text: Column) -> Column:
     """An optionally signed 64-bit integer; null for anything else, padded digits included."""
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(LONG))

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chandlery.functions.literals import is_one_of
+
 
 @dataclass(frozen=True)
 class Interval:
@@ -80,7 +82,7 @@ MONTH = parse_interval("1month")
 
 def has_interval(*intervals: Interval) -> Column:
     """True for rows whose ``interval_type`` is exactly the code of one of ``intervals``."""
-    return F.col("interval_type").isin([interval.code for interval in intervals])
+    return is_one_of("interval_type", [interval.code for interval in intervals])
 
 
 def per_interval(value_of: Callable[[Interval], Any], otherwise: Any = None) -> Column:

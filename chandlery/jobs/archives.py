@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chandlery.intervals import MINUTE
 from chandlery.plans.archives import needed_archives
 from chandlery.runtime import concurrently
 from chandlery.sources.archives import read_archives
@@ -38,9 +39,10 @@ def save_archives(store: Store, archives: DataFrame, now: datetime, run: str, by
     Corrupt archives go to ``rejected_archives`` and bad lines to ``rejected_archive_lines``.
     """
     contents = read_archives(archives).checkpointed()
+    keys = contents.candles().withColumn("interval_type", F.lit(MINUTE.code))
     *_, totals = concurrently(
         store.spark,
-        lambda: upsert(store.candles, contents.to_candles(now), ["created_at"], by_delivery),
+        lambda: upsert(store.candles, contents.to_candles(now), ["created_at"], by_delivery, keys),
         lambda: store.record("rejected_archives", run, contents.corrupt_archives()),
         lambda: store.record(REJECTED_LINES, run, contents.rejected_lines()),
         lambda: store.record("archive_totals", run, contents.totals()),

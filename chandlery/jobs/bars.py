@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.intervals import DAY, MINUTE, WEEK, Interval, has_interval
-from chandlery.jobs.candles import REJECTED_CANDLES
+from chandlery.jobs.candles import prepare_candles
 from chandlery.operators.bars import bar_start, resample
-from chandlery.operators.candles import screen_candles, to_candles
-from chandlery.runtime import checkpointed, concurrently
+from chandlery.operators.candles import screen_candles
+from chandlery.runtime import checkpointed
 from chandlery.store import Store, Table, layout, run_name
-from chandlery.store.upsert import INSERTED, UPDATED, Upsert, prepare_upsert, replace_rows
+from chandlery.store.upsert import INSERTED, UPDATED, Upsert, replace_rows
 
 
 def rebuild_bars(store: Store, interval: Interval) -> None:
@@ -29,11 +29,7 @@ def refresh_bars(store: Store, feed: DataFrame, now: datetime, interval: Interva
     if not table.partitions():
         rebuild_bars(store, interval)
     screening = screen_candles(feed.where(has_interval(MINUTE)), store.instruments.read())
-    minutes, _ = concurrently(
-        store.spark,
-        lambda: prepare_upsert(store.candles, to_candles(screening.accepted, now), ["created_at"]),
-        lambda: store.record(REJECTED_CANDLES, run_name("bars", now, interval.text), screening.rejected),
-    )
+    minutes = prepare_candles(store, screening, now, run_name("bars", now, interval.text))
     return commit_with_bars(minutes, table, interval)
 
 
@@ -51,6 +47,6 @@ def commit_with_bars(minutes: Upsert, table: Table, interval: Interval) -> DataF
         .agg(F.count("*").alias("changed_minutes"))
     )
     bars = checkpointed(resample(minutes.preview(), MINUTE, [interval]).join(changed, ["figi", "candle_time"]))
-    replace_rows(table, bars.drop("changed_minutes"), table.partitions_of(bars))
+    replace_rows(table, bars.drop("changed_minutes"), table.sizes_of(bars))
     minutes.commit()
     return bars

@@ -21,12 +21,10 @@ from chandlery.plans.window import LoadWindow
 from chandlery.runtime import checkpointed, concurrently
 from chandlery.schemas import DATE, SERIES_KEY
 from chandlery.store import Store, run_name
-from chandlery.store.upsert import INSERTED, prepare_upsert
+from chandlery.store.upsert import INSERTED, Upsert, prepare_upsert
 
 log = logging.getLogger(__name__)
 
-REJECTED_CANDLES = "rejected_candles"
-
 
 class InstrumentNotFound(LookupError):
     """Neither the store nor the catalogue has the figi as a normally trading instrument."""
@@ -89,11 +87,12 @@ def load_candles(
 
     marks = plan.select(*SERIES_KEY, "last_time")
     try:
-        outcomes = save_candles(store, screen_candles(requested), window.now, run, oldest_first=True)
-        marks = marks.union(outcomes.select(*SERIES_KEY, "candle_time"))
+        pending = prepare_candles(store, screen_candles(requested), window.now, run)
+        pending.commit(oldest_first=True)
+        marks = marks.union(pending.outcomes.select(*SERIES_KEY, "candle_time"))
     finally:
         _write_last_loaded(store, marks, intervals)
-    return CandleLoad(store, intervals, plan, outcomes)
+    return CandleLoad(store, intervals, plan, pending.outcomes)
 
 
 def load_on_request(
@@ -121,7 +120,7 @@ def load_on_request(
 
 def upsert_candles(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
     """Merge the whole feed, so that late bars and corrections of any age take effect; return the outcomes."""
-    return save_candles(store, screen_candles(feed, store.instruments.read()), now, run_name("merge", now))
+    return merge_feed(store, feed, now, run_name("merge", now))
 
 
 def backfill_gaps(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
@@ -129,7 +128,7 @@ def backfill_gaps(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
     missed = checkpointed(missed_days(store.read_candles([DAY])).select("figi", "day"))
     daily = feed.where(has_interval(DAY)).withColumn("day", F.col("candle_time").cast(DATE))
     wanted = lookup_join(daily, missed, ["figi", "day"], "semi").select(*feed.columns)
-    return save_candles(store, screen_candles(wanted, store.instruments.read()), now, run_name("backfill", now))
+    return merge_feed(store, wanted, now, run_name("backfill", now))
 
 
 def refresh_last_loaded(store: Store, candles: DataFrame, intervals: Iterable[Interval | str]) -> None:
@@ -139,17 +138,21 @@ def refresh_last_loaded(store: Store, candles: DataFrame, intervals: Iterable[In
     _write_last_loaded(store, marks, intervals)
 
 
-def save_candles(
-    store: Store, screening: Screening, now: datetime, run: str, oldest_first: bool = False, by_delivery: bool = False
-) -> DataFrame:
-    """Upsert the accepted feed rows, keeping ``created_at``, and set the others aside; return the outcomes."""
+def prepare_candles(store: Store, screening: Screening, now: datetime, run: str, by_delivery: bool = False) -> Upsert:
+    """Set the rejected feed rows aside in ``rejected_candles``, and work out the upsert of the accepted ones."""
     incoming = to_candles(screening.accepted, now)
     pending, _ = concurrently(
         store.spark,
-        lambda: prepare_upsert(store.candles, incoming, ["created_at"], by_delivery),
-        lambda: store.record(REJECTED_CANDLES, run, screening.rejected),
+        lambda: prepare_upsert(store.candles, incoming, ["created_at"], by_delivery, screening.offered),
+        lambda: store.record("rejected_candles", run, screening.rejected),
     )
-    pending.commit(oldest_first)
+    return pending
+
+
+def merge_feed(store: Store, feed: DataFrame, now: datetime, run: str, by_delivery: bool = False) -> DataFrame:
+    """Upsert the usable feed rows of known instruments, keeping ``created_at``; return the outcomes."""
+    pending = prepare_candles(store, screen_candles(feed, store.instruments.read()), now, run, by_delivery)
+    pending.commit()
     return pending.outcomes
 
 

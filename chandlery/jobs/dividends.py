@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def dedupe_dividends(store: Store) -> None:
     """Keep the smallest id of each figi and payment date. Only years that hold copies are rewritten."""
     table = store.dividends
-    years = table.partitions_of(repeated_keys(table.read(), DIVIDEND_KEY))
+    years = table.sizes_of(repeated_keys(table.read(), DIVIDEND_KEY))
     if not years:
         return
     table.overwrite(without_copies(table.read(table.within(years))))
@@ -53,7 +53,7 @@ def save_dividends(store: Store, screening: Screening, now: datetime, run: str,
     incoming = to_dividends(screening.accepted, now, greatest_id)
     pending, _ = concurrently(
         store.spark,
-        lambda: prepare_upsert(store.dividends, incoming, ["id", "created_at"], by_delivery),
+        lambda: prepare_upsert(store.dividends, incoming, ["id", "created_at"], by_delivery, screening.offered),
         lambda: store.record("rejected_dividends", run, screening.rejected),
     )
     pending.commit(oldest_first=True)

@@ -56,7 +56,7 @@ def _apply_pending_renames(store: Store, journal: Table) -> None:
 
 def _cascade(store: Store, figis: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
     def rewrite(table: Table) -> None:
-        holdings = table.spark.table(table.name).select("figi", *table.partition_names).distinct()
+        holdings = table.scan().select("figi", *table.partition_names).distinct()
         affected = holdings.join(figis, "figi", "semi").drop("figi").distinct()
         if partitions := {tuple(row) for row in affected.collect()}:
             table.replace(partitions, change(table.read(table.within(partitions))))

@@ -77,7 +77,7 @@ def archive_months(store: Store, before: datetime) -> list[int]:
 
 def file_summary(table: Table) -> DataFrame:
     """Per partition of a table its ``rows``, ``files`` and ``bytes``."""
-    files = table.spark.table(table.name).groupBy(*table.partition_names, "_metadata.file_path", "_metadata.file_size")
+    files = table.scan().groupBy(*table.partition_names, "_metadata.file_path", "_metadata.file_size")
     return (
         files.count()
         .groupBy(*table.partition_names)

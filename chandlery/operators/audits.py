@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chandlery.functions.money import is_multiple
 from chandlery.intervals import DAY, MINUTE, has_interval
 from chandlery.operators import rules
 from chandlery.operators.bars import bar_start, resample
 from chandlery.operators.joins import lookup_join
-from chandlery.operators.keys import union_all
-from chandlery.schemas import CANDLE_VALUES, DATE, PRICE_COLUMNS, TEXT
+from chandlery.operators.keys import repeated_keys, union_all
+from chandlery.schemas import CANDLE_VALUES, DATE, PRICE_COLUMNS, REQUIRED, TEXT, TEXT_LIMITS, UNIQUE
 
 AUDITED_FEEDS = ("share_feed", "bond_feed", "etf_feed", "candle_feed", "dividend_feed")
 SANITY_FLAGS = ("nonpositive_price", "bad_range", "negative_volume", "off_step")
@@ -54,6 +55,24 @@ def feed_violations(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per rule of each stored table, given by name, with the number of ``violations``; 0 if it holds.
+
+    Parquet enforces neither required columns, text lengths nor unique keys. For a key, the rows beyond
+    the first of each value are counted.
+    """
+    results = []
+    for name, rows in tables.items():
+        limited = [column for column in rows.columns if column in TEXT_LIMITS]
+        checks = [rules.tally(rows, [*rules.required(*REQUIRED[name]), *rules.within_length(*limited)])]
+        for key in UNIQUE[name]:
+            surplus = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("violations")
+            labels = F.lit(", ".join(key)).alias("column_name"), F.lit("unique").alias("rule")
+            checks.append(repeated_keys(rows, key).agg(*labels, surplus))
+        results += [check.select(F.lit(name).alias("table_name"), "*") for check in checks]
+    return union_all(results)
+
+
 def without_instrument(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """The rows whose figi is not an instrument's, with that figi as ``missing_key``."""
     orphans = lookup_join(rows, instruments.select("figi"), ["figi"], "anti")
@@ -73,7 +92,7 @@ def with_sanity_flags(candles: DataFrame, instruments: DataFrame) -> DataFrame:
     increment = F.col("min_price_increment")
     steps = instruments.where(increment > 0).select("figi", increment.alias("price_step"))
     lowest, highest = F.least(*PRICE_COLUMNS), F.greatest(*PRICE_COLUMNS)
-    off_step = F.greatest(*[F.col(name) % F.col("price_step") != 0 for name in PRICE_COLUMNS])
+    off_step = F.greatest(*[~is_multiple(F.col(name), F.col("price_step")) for name in PRICE_COLUMNS])
     flags = {
         "nonpositive_price": lowest <= 0,
         "bad_range": (F.col("low_price") > lowest) | (F.col("high_price") < highest),

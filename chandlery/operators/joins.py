@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from chandlery.functions.literals import is_one_of
+
 # The heaviest keys are salted. Any other key then holds at most 1/_HOT_KEYS of the rows.
 _HOT_KEYS = 512
 _SALTS = 1024
@@ -39,9 +41,9 @@ def may_broadcast(spark: SparkSession, size: int) -> bool:
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key = F.xxhash64(*on)
-    heaviest = facts.groupBy(key.alias("key")).count().where(F.col("count") > 1).orderBy(F.desc("count"))
-    is_hot = key.isin([row.key for row in heaviest.take(_HOT_KEYS)])
+    key = f"xxhash64({', '.join(on)})"
+    heaviest = facts.groupBy(F.expr(key).alias("key")).count().where(F.col("count") > 1).orderBy(F.desc("count"))
+    is_hot = is_one_of(key, [row.key for row in heaviest.take(_HOT_KEYS)])
     # The salt is the input partition: a hot key stays as widely spread as it was read,
     # and a retried task salts its rows exactly as the lost one did.
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))

@@ -1,22 +1,25 @@
 """One row per key, and new ids. Copies of a key collapse before the shuffle, however many there are."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chandlery.schemas import TIME
 
 _ID_LANES = 4096
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the whole row that comes last by the ``order`` columns, its nulls included."""
-    return _pick(rows, key, order, F.max_by)
+    return _pick(rows, key, order, "max_by")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the whole row that comes first by the ``order`` columns, its nulls included."""
-    return _pick(rows, key, order, F.min_by)
+    return _pick(rows, key, order, "min_by")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,9 +43,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _pick(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[[Column, Column], Column]
-) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in key])
-    chosen = rows.groupBy(*key).agg(choose(values, F.struct(*order)).alias("_chosen"))
-    return chosen.select(*key, "_chosen.*").select(*rows.columns)
+def sort_friendly(key: Sequence[str], schema: StructType) -> list[str]:
+    """The key columns with timestamps first.
+
+    Spark sorts by the first eight bytes of the first column and compares whole rows only on a tie.
+    Times tie far less often than figis, so this order makes sort-based joins and aggregations cheaper.
+    """
+    return sorted(key, key=lambda name: schema[name].dataType != TIME)
+
+
+def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
+    values = [name for name in rows.columns if name not in key]
+    chosen = F.expr(f"{choose}(struct({', '.join(values)}), struct({', '.join(order)}))").alias("_chosen")
+    picked = rows.groupBy(*sort_friendly(key, rows.schema)).agg(chosen)
+    return picked.selectExpr(*[name if name in key else f"_chosen.{name}" for name in rows.columns])

@@ -23,8 +23,9 @@ class Rule:
 
 @dataclass(frozen=True)
 class Screening:
-    """Incoming rows split by the rules. ``rejected`` has a ``reason`` such as ``'ticker: length'``."""
+    """The ``offered`` rows, split by the rules. ``rejected`` has a ``reason`` such as ``'ticker: length'``."""
 
+    offered: DataFrame
     accepted: DataFrame
     rejected: DataFrame
 
@@ -81,14 +82,21 @@ def screen(rows: DataFrame, rules: Sequence[Rule], instruments: DataFrame | None
         checked = lookup_join(rows, instruments.select("figi", F.lit(True).alias("known")), ["figi"], "left")
         rules = [Rule("figi", "unknown", F.col("known").isNull()), *rules]
     judged = checked.select(*rows.columns, first_broken(rules).alias("reason"))
-    return Screening(judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL"))
+    return Screening(rows, judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL"))
 
 
 def violations(rows: DataFrame, identity: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """One row per distinct ``identity`` and broken rule, as ``column_name`` and ``rule``."""
-    findings = [
-        F.when(rule.broken, F.struct(F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule")))
-        for rule in rules
-    ]
+    findings = [F.when(rule.broken, F.struct(*_labels(rule))) for rule in rules]
     offenders = rows.where(first_broken(rules).isNotNull())
     return offenders.select(*identity, F.inline(F.array_compact(F.array(*findings)))).distinct()
+
+
+def tally(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule, as ``column_name`` and ``rule``, with its number of ``violations``."""
+    counts = [F.struct(*_labels(rule), F.count_if(rule.broken).alias("violations")) for rule in rules]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def _labels(rule: Rule) -> tuple[Column, Column]:
+    return F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule")

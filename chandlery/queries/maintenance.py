@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.jobs import edits, maintenance
-from chandlery.operators.edits import resolve_chains
+from chandlery.operators.edits import judge_renames, resolve_chains
 from chandlery.operators.keys import union_all
-from chandlery.queries.common import NOW, read, working_store
+from chandlery.queries.common import NOW, read, read_all, working_store
 from chandlery.runtime import checkpointed
 from chandlery.schemas import LEGACY_INSTRUMENTS
 from chandlery.store import Store, layout
@@ -139,6 +139,21 @@ FROM {_STORED_FIGIS} s LEFT JOIN {_APPLIED_RENAMES} r ON r.figi = s.figi GROUP B
 """
 
 
+def refused_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the rename requests: those that would be refused, and why."""
+    requests, instruments, *children = read_all(spark, data_dir, "instrument_edits", "instruments", "candles", "dividends")
+    return judge_renames(requests, instruments, children).where(F.col("refusal").isNotNull())
+
+
+REFUSED_RENAMES_SQL = f"""
+SELECT edit_id, figi, new_figi,
+       CASE WHEN figi NOT IN (SELECT figi FROM instruments) THEN 'unknown figi' WHEN new_figi IS NULL THEN 'no new figi'
+            WHEN new_figi IN (SELECT figi FROM {_STORED_FIGIS}) THEN 'new figi in use'
+            ELSE 'conflicts with an earlier request' END AS refusal
+FROM instrument_edits ANTI JOIN {_APPLIED_RENAMES} USING (edit_id) WHERE edit_type = 'rename'
+"""
+
+
 def resolve_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each chain of renames ends, so that history can be filed under the final figi."""
     return resolve_chains(read(spark, data_dir, "instrument_edits"))

@@ -4,8 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.jobs.integrity import quarantine_orphans
 from chandlery.operators import audits
-from chandlery.operators.candles import revisions
-from chandlery.queries.common import BAR_VALUES, CATALOGUE, IS_DAY, IS_MINUTE, NOW, PRICES, nanos_sql, read, read_all
+from chandlery.operators.candles import revisions, screen_candles
+from chandlery.queries.common import (
+    BAR_VALUES,
+    CATALOGUE,
+    INTERVAL_TABLE,
+    IS_DAY,
+    IS_MINUTE,
+    NOW,
+    PRICES,
+    nanos_sql,
+    read,
+    read_all,
+)
+from chandlery.schemas import BY_NAME, CANDLE_KEY, REQUIRED, TEXT_LIMITS, UNIQUE
 from chandlery.store import Store
 
 
@@ -69,6 +81,44 @@ CONSTRAINT_VIOLATIONS_SQL = " UNION ".join(
 )
 
 
+def store_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every required column, text length and unique key of the four stored tables, and how often it is broken."""
+    return audits.check_tables({name: read(spark, data_dir, name) for name in REQUIRED})
+
+
+def _table_checks_sql(table: str) -> list[str]:
+    limits = {column: TEXT_LIMITS[column] for column in BY_NAME[table].names if column in TEXT_LIMITS}
+    checks = [
+        *[(column, "null", f"count(*) - count({column})") for column in REQUIRED[table]],
+        *[(column, "length", f"count(*) FILTER (length({column}) > {most})") for column, most in limits.items()],
+        *[(", ".join(key), "unique", f"count(*) - count(DISTINCT row({', '.join(key)}))") for key in UNIQUE[table]],
+    ]
+    return [
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, {count} AS violations FROM {table}"
+        for column, rule, count in checks
+    ]
+
+
+STORE_CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(check for table in REQUIRED for check in _table_checks_sql(table))
+
+
+def rejected_feed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery of the candle feed that a merge would set aside, with the first reason."""
+    rejected = screen_candles(*read_all(spark, data_dir, "candle_feed", "instruments")).rejected
+    return rejected.select("feed_id", *CANDLE_KEY, "received_at", "reason").distinct()
+
+
+REJECTED_FEED_CANDLES_SQL = f"""
+SELECT DISTINCT feed_id, figi, interval_type, candle_time, received_at,
+       CASE WHEN figi NOT IN (SELECT figi FROM instruments) THEN 'figi: unknown'
+            WHEN interval_type NOT IN (SELECT interval_type FROM {INTERVAL_TABLE}) THEN 'interval_type: unknown'
+            WHEN candle_time IS NULL THEN 'candle_time: null'
+            {" ".join(f"WHEN abs({nanos_sql(price)}) >= {10**20} THEN '{price}: range'" for price in PRICES)}
+       END AS reason
+FROM candle_feed WHERE reason IS NOT NULL
+"""
+
+
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle keys that the feed delivered more than once, telling plain repeats from revisions."""
     return revisions(read(spark, data_dir, "candle_feed"))

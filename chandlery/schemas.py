@@ -24,6 +24,7 @@ TEXT_LIMITS = {
     "sector": 100,
     "real_exchange": 50,
     "interval_type": 30,
+    "base_url": 200,
 }
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
@@ -32,6 +33,33 @@ SERIES_KEY = ("figi", "interval_type")
 CANDLE_KEY = (*SERIES_KEY, "candle_time")
 DIVIDEND_KEY = ("figi", "payment_date")
 
+# The columns of each stored table that must not be null, and the keys that must not repeat.
+REQUIRED = {
+    "data_sources": ("id", "name"),
+    "instruments": (
+        "figi",
+        "ticker",
+        "name",
+        "instrument_type",
+        "currency",
+        "lot_size",
+        "min_price_increment",
+        "trading_status",
+        "short_enabled_flag",
+        "created_at",
+        "updated_at",
+        "enabled",
+    ),
+    "candles": (*CANDLE_KEY, *CANDLE_VALUES),
+    "dividends": ("id", *DIVIDEND_KEY, "amount"),
+}
+UNIQUE = {
+    "data_sources": [("id",), ("name",)],
+    "instruments": [("figi",)],
+    "candles": [CANDLE_KEY],
+    "dividends": [("id",), DIVIDEND_KEY],
+}
+
 
 def record(**fields: T.DataType) -> T.StructType:
     """A struct type of nullable fields, in the order given."""

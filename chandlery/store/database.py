@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.functions.literals import sql_literal
 from chandlery.functions.times import at
 from chandlery.intervals import INTERVALS, Interval, has_interval
 from chandlery.operators.universe import INSTRUMENT_VIEW
 from chandlery.runtime import concurrently, shared_folder, unique_name
 from chandlery.store import layout
 from chandlery.store.files import glob, qualified
-from chandlery.store.table import Table, attach_partitions, sql_literal
+from chandlery.store.table import Table, attach_partitions
 
 
 class Store:
@@ -98,8 +99,12 @@ class Store:
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Write exported tables, given by name, into the store. Each partition that they have rows for is replaced."""
-        writes = [partial(self.table(layout.CORE_TABLES[name]).overwrite, rows) for name, rows in tables.items()]
-        concurrently(self.spark, *writes)
+
+        def write(table: Table, rows: DataFrame) -> None:
+            table.overwrite(rows, None if table.spec.is_whole else table.sizes_of(rows))
+
+        targets = {name: self.table(layout.CORE_TABLES[name]) for name in tables}
+        concurrently(self.spark, *[partial(write, targets[name], rows) for name, rows in tables.items()])
 
     def create_view(self) -> None:
         """Create or replace ``instrument_view`` in the store's database."""

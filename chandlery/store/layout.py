@@ -43,6 +43,11 @@ class TableSpec:
     partitions: tuple[PartitionColumn, ...] = (_AS_A_WHOLE,)
     defaults: Mapping[str, bool] = field(default_factory=dict)
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether the table has just the one partition ``WHOLE``."""
+        return self.partitions == (_AS_A_WHOLE,)
+
     def named(self, name: str) -> "TableSpec":
         """Another table of the same shape."""
         return replace(self, name=name)

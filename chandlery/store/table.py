@@ -1,5 +1,6 @@
 """One partitioned table in Spark's catalog."""
 
+import math
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
@@ -7,10 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chandlery.functions.literals import sql_literal
+from chandlery.schemas import TIME
 from chandlery.store import files
 from chandlery.store.layout import TableSpec
 
 Partition = tuple[int | str, ...]
+Sizes = Mapping[Partition, int]
+
+# A partition is split into files of this many rows: as few as keep all cores busy, but within these bounds.
+_LEAST_FILE_ROWS = 25_000
+_MOST_FILE_ROWS = 5_000_000
 
 # Marks a folder that is no longer part of its table and that the store's owner may delete.
 DROPPED_MARK = "_DROPPED"
@@ -53,10 +61,14 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
         return missing.names
 
+    def scan(self) -> DataFrame:
+        """All rows with their partition columns."""
+        return self.spark.table(self.name)
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows without their partition columns; ``where`` may use those to prune partitions."""
-        rows = self.spark.table(self.name)
-        return (rows if where is None else rows.where(where)).select(*self.spec.schema.names)
+        rows = self.scan() if where is None else self.scan().where(where)
+        return rows.selectExpr(*self.spec.schema.names)
 
     def partitions(self) -> set[Partition]:
         """The partitions that the table has now."""
@@ -66,39 +78,32 @@ class Table:
         """Add the columns that say to which partition each row belongs."""
         return rows.withColumns({column.name: F.expr(column.expression) for column in self.spec.partitions})
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions to which ``rows`` belong."""
-        places = self.with_partition_columns(rows).select(*self.partition_names).distinct()
-        return {tuple(place) for place in places.collect()}
+    def sizes_of(self, rows: DataFrame) -> Sizes:
+        """The partitions to which ``rows`` belong, with the number of rows for each."""
+        counts = self.with_partition_columns(rows).groupBy(*self.partition_names).count()
+        return {row[:-1]: row[-1] for row in counts.collect()}
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A condition on the partition columns that holds in exactly these partitions."""
-        leading_name, *other_names = self.partition_names
-        leading_values: dict[Partition, list[str]] = {}
-        for leading, *others in sorted(partitions):
-            leading_values.setdefault(tuple(others), []).append(sql_literal(leading))
-        alternatives = [
-            " AND ".join([f"{leading_name} IN ({', '.join(values)})", *_equalities(dict(zip(other_names, others)))])
-            for others, values in leading_values.items()
-        ]
-        return F.expr(" OR ".join(alternatives) or "false")
+        return F.expr(self._condition(partitions))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace every partition for which there are ``rows``; they may be read from this very table.
 
-        If the job fails, the table stays as it was.
+        If the job fails, the table stays as it was. ``sizes``, even rough ones, let the work be shared evenly.
         """
-        self._insert(rows, overwrite=True)
+        # A new table of our own has nothing to replace, and an append commits with far fewer file operations.
+        self._insert(rows, sizes, overwrite=self.external or not sizes or bool(self.partitions()))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add ``rows`` as new files, leaving the existing ones alone."""
-        self._insert(rows, overwrite=False)
+        self._insert(rows, sizes, overwrite=False)
 
     def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``partitions``; those that get no rows are dropped."""
-        emptied = set(partitions) - self.partitions_of(rows) if partitions else set()
-        self.overwrite(rows)
-        self.drop(emptied)
+        sizes = self.sizes_of(rows) if partitions else {}
+        self.overwrite(rows, sizes)
+        self.drop(set(partitions) - sizes.keys())
 
     def drop(self, partitions: Collection[Partition]) -> None:
         """Take whole partitions out of the table without reading or rewriting anything."""
@@ -112,22 +117,47 @@ class Table:
         """The folders of dropped partitions that are still there. Deleting them is left to the store's owner."""
         return [f"{self.location}/{folder}" for folder in _marked_folders(self.spark, self.location)]
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        target = self.spark.table(self.name).schema
-        placed = self.with_partition_columns(rows)
-        given = placed.columns
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in target if field.name not in given}
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        # Sorting by key lets readers skip row groups by their statistics.
-        arranged = (
-            placed.withColumns(absent)
-            .select(*target.names)
-            .hint("rebalance", *self.partition_names)
-            .sortWithinPartitions(*self.partition_names, *self.spec.key)
-        )
-        arranged.write.insertInto(self.name, overwrite=overwrite)
+    def _insert(self, rows: DataFrame, sizes: Sizes | None, overwrite: bool) -> None:
+        """Write files that are sorted by key, so that readers can skip most of them by their statistics."""
+        given = {*rows.columns, *self.partition_names}
+        columns = [
+            field.name if field.name in given else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.scan().schema
+        ]
+        spread = self._spread(self.with_partition_columns(rows).selectExpr(*columns), sizes)
+        spread.sortWithinPartitions(*self.partition_names, *self.spec.key).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
+    def _spread(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+        """Shuffle so that a small partition becomes one file, while a large one is shared between many tasks."""
+        if self.spec.is_whole:
+            return rows.hint("rebalance", *self.spec.key)
+        if not sizes:
+            return rows.hint("rebalance", *self.partition_names)
+        cores, total = self.spark.sparkContext.defaultParallelism, sum(sizes.values())
+        file_rows = min(max(total // (2 * cores), _LEAST_FILE_ROWS), _MOST_FILE_ROWS)
+        files_per_partition = "".join(
+            f"WHEN {self._condition([partition])} THEN {math.ceil(size / file_rows)} "
+            for partition, size in sizes.items()
+            if size > file_rows
+        )
+        # A series stays together for a day at a time, which compresses well and still splits the busiest one.
+        run = [f"date({name})" if self.spec.schema[name].dataType == TIME else name for name in self.spec.key]
+        file_no = f"pmod(xxhash64({', '.join(run)}), CASE {files_per_partition}ELSE 1 END)" if files_per_partition else "0"
+        tasks = max(min(cores, len(sizes)), math.ceil(total / file_rows))
+        return rows.repartition(tasks, *self.partition_names, F.expr(file_no))
+
+    def _condition(self, partitions: Collection[Partition]) -> str:
+        leading_name, *other_names = self.partition_names
+        leading_values: dict[Partition, list[str]] = {}
+        for leading, *others in sorted(partitions):
+            leading_values.setdefault(tuple(others), []).append(sql_literal(leading))
+        alternatives = [
+            " AND ".join([f"{leading_name} IN ({', '.join(values)})", *_equalities(dict(zip(other_names, others)))])
+            for others, values in leading_values.items()
+        ]
+        return " OR ".join(alternatives) or "false"
+
     def _parse(self, folder: str) -> Partition:
         values = _folder_values(folder)
         return tuple((int if column.type == "int" else str)(values[column.name]) for column in self.spec.partitions)
@@ -139,13 +169,6 @@ def attach_partitions(spark: SparkSession, table: str, location: str) -> None:
     _unregister(spark, table, _marked_folders(spark, location))
 
 
-def sql_literal(value: int | str) -> str:
-    """A number or a text as it is written in a SQL statement."""
-    if isinstance(value, int):
-        return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _equalities(values: Mapping[str, int | str]) -> list[str]:
     return [f"{name} = {sql_literal(value)}" for name, value in values.items()]
 

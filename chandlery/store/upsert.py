@@ -6,17 +6,17 @@ in which nothing changes is left alone, one that only gains rows is appended to,
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from operator import and_
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from chandlery.operators.joins import may_broadcast, row_bytes
-from chandlery.operators.keys import last_per_key, union_all
-from chandlery.runtime import checkpointed
-from chandlery.schemas import TEXT
-from chandlery.store.table import Partition, Table
+from chandlery.functions.literals import is_one_of
+from chandlery.operators.joins import lookup_join, may_broadcast, row_bytes
+from chandlery.operators.keys import last_per_key, sort_friendly, union_all
+from chandlery.runtime import checkpointed, concurrently
+from chandlery.store.layout import WHOLE
+from chandlery.store.table import Partition, Sizes, Table
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -24,6 +24,9 @@ UPDATED = "updated"
 CONFIRMED = "confirmed"
 UNCHANGED = "unchanged"
 
+# Up to this many incoming figis are named in the scan of the stored rows; more are joined to it.
+_LISTED_FIGIS = 500
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -35,12 +38,12 @@ class Upsert:
 
     table: Table
     outcomes: DataFrame
-    touched: frozenset[Partition]
-    occupied: frozenset[Partition]
+    touched: Sizes
+    occupied: Collection[Partition]
 
     def preview(self) -> DataFrame:
-        """The rows that the touched partitions will hold."""
-        return self._merged(self.touched)
+        """The rows that the partitions with changes will hold."""
+        return self._merged(self._changed) if self.occupied else self.outcomes
 
     def commit(self, oldest_first: bool = False) -> None:
         """Write the changes: first the appends, then the rewritten and new partitions.
@@ -50,59 +53,82 @@ class Upsert:
         """
         if not self.occupied:
             if self.touched:
-                self.table.overwrite(self.outcomes)
+                self.table.overwrite(self.outcomes, self.touched)
             return
-        changed = self._replaced_bytes
-        rewritten = {partition for partition, size in changed.items() if size or partition not in self.occupied}
+        changed = self._changed
+        rewritten = {part for part, change in changed.items() if change.replaced_bytes or part not in self.occupied}
         if oldest_first and rewritten:
-            rewritten = {partition for partition in changed if partition >= min(rewritten)}
+            rewritten = {part for part in changed if part >= min(rewritten)}
         if appended := changed.keys() - rewritten:
-            self.table.append(self._changes(appended))
+            self.table.append(self._changes(appended), {part: changed[part].added for part in appended})
         if rewritten:
-            self.table.overwrite(self._merged(rewritten))
+            self.table.overwrite(self._merged(rewritten), {part: changed[part].total for part in rewritten})
 
     @cached_property
-    def _replaced_bytes(self) -> dict[Partition, int]:
-        """For each partition with changes, the size of the keys whose stored rows are replaced."""
-        key_bytes = row_bytes(self.outcomes.select(*self.table.spec.key).schema)
-        size = F.sum(F.when(F.col("outcome") != INSERTED, key_bytes).otherwise(0))
-        sizes = self._changes(self.touched).groupBy(*self.table.partition_names).agg(size)
-        return {tuple(row[:-1]): row[-1] for row in sizes.collect()}
+    def _changed(self) -> dict[Partition, Row]:
+        """Per partition with changes: the rows ``added``, the ``total`` afterwards, and the size of the replaced keys."""
+        table, outcome = self.table, F.col("outcome")
+        key_bytes = row_bytes(self.outcomes.select(*table.spec.key).schema).alias("key_bytes")
+        changes = self._changes(self.touched).select(*table.partition_names, outcome, key_bytes)
+        stored = table.scan().where(table.within(self.occupied)).select(*table.partition_names)
+        summary = (
+            union_all([changes, stored])
+            .groupBy(*table.partition_names)
+            .agg(
+                F.count_if(outcome == INSERTED).alias("added"),
+                F.count_if(outcome.isNull() | (outcome == INSERTED)).alias("total"),
+                F.sum(F.when(outcome != INSERTED, F.col("key_bytes")).otherwise(0)).alias("replaced_bytes"),
+            )
+        )
+        return {row[:-3]: row for row in summary.collect() if row.added or row.replaced_bytes}
 
     def _changes(self, partitions: Collection[Partition]) -> DataFrame:
         return self.outcomes.where(self.table.within(partitions) & (F.col("outcome") != UNCHANGED))
 
     def _merged(self, partitions: Collection[Partition]) -> DataFrame:
-        table, key = self.table, list(self.table.spec.key)
-        changes = self._changes(partitions)
-        written = changes.select(*table.spec.schema.names)
-        if not self.occupied:
-            return written
+        table, changes = self.table, self._changes(partitions)
+        key = sort_friendly(table.spec.key, table.spec.schema)
         replaced = changes.where(F.col("outcome") != INSERTED).select(*key)
-        if may_broadcast(table.spark, sum(self._replaced_bytes.values())):
+        if may_broadcast(table.spark, sum(change.replaced_bytes for change in self._changed.values())):
             replaced = F.broadcast(replaced)
-        return table.read(table.within(partitions)).join(replaced, key, "anti").unionByName(written)
+        remaining = table.read(table.within(partitions)).join(replaced, key, "anti")
+        return remaining.unionByName(changes.selectExpr(*table.spec.schema.names))
 
 
-def prepare_upsert(table: Table, incoming: DataFrame, keep: Sequence[str] = (), by_delivery: bool = False) -> Upsert:
+def prepare_upsert(
+    table: Table,
+    incoming: DataFrame,
+    keep: Sequence[str] = (),
+    by_delivery: bool = False,
+    keys: DataFrame | None = None,
+) -> Upsert:
     """Compare ``incoming``, which has one row per key and must not be read from ``table``, with the stored rows.
 
     An incoming row replaces the stored one, nulls included, except for the columns to ``keep``. With
     ``by_delivery`` it does so only if its ``delivery`` is the later one, so batches may come in any order.
+    If the incoming keys, or some more, are cheaper to get from other rows, pass those as ``keys``.
     """
-    touched, key_range = _footprint(table, incoming)
-    occupied = touched & table.partitions()
+    if table.spec.is_whole:
+        touched, occupied, stored = {WHOLE: 0}, table.partitions(), table.read()
+    else:
+        keys = (incoming if keys is None else keys).select(*table.spec.key).dropna()
+        touched, occupied, stored = _candidates(table, keys)
     if occupied:
-        stored = table.read(table.within(occupied) & key_range)
         outcomes = checkpointed(_compare(table, incoming, stored, keep, by_delivery))
     else:
-        outcomes = incoming.select(*table.spec.schema.names, F.lit(INSERTED).alias("outcome"))
+        outcomes = incoming.selectExpr(*table.spec.schema.names, f"'{INSERTED}' AS outcome")
     return Upsert(table, table.with_partition_columns(outcomes), touched, occupied)
 
 
-def upsert(table: Table, incoming: DataFrame, keep: Sequence[str] = (), by_delivery: bool = False) -> DataFrame:
+def upsert(
+    table: Table,
+    incoming: DataFrame,
+    keep: Sequence[str] = (),
+    by_delivery: bool = False,
+    keys: DataFrame | None = None,
+) -> DataFrame:
     """Prepare an upsert and commit it. Returns the ``outcome`` of each incoming row."""
-    pending = prepare_upsert(table, incoming, keep, by_delivery)
+    pending = prepare_upsert(table, incoming, keep, by_delivery, keys)
     pending.commit()
     return pending.outcomes
 
@@ -124,31 +150,34 @@ def replace_rows(table: Table, rows: DataFrame, partitions: Collection[Partition
     combine_into(table, rows, partitions, lambda both: last_per_key(both, table.spec.key, ["is_new"]))
 
 
-def _footprint(table: Table, incoming: DataFrame) -> tuple[frozenset[Partition], Column]:
-    """The partitions of the incoming rows, and a range around their keys by which Parquet can skip row groups."""
-    key = table.spec.key
-    ends = [F.array(F.min(name).cast(TEXT), F.max(name).cast(TEXT)) for name in key]
-    placed = table.with_partition_columns(incoming)
-    partitions, *ranges = placed.agg(F.collect_set(F.struct(*table.partition_names)), *ends).first()
-    conditions = [
-        F.col(name).between(*[F.lit(end).cast(table.spec.schema[name].dataType) for end in lowest_and_highest])
-        for name, lowest_and_highest in zip(key, ranges)
-    ]
-    return frozenset(map(tuple, partitions)), reduce(and_, conditions)
+def _candidates(table: Table, keys: DataFrame) -> tuple[Sizes, set[Partition], DataFrame]:
+    """The partitions of ``keys``, those of them that exist, and their stored rows of the same figis.
+
+    Backfilling a few instruments touches every month, and must not shuffle the history of all the others.
+    """
+    figis = keys.select("figi").distinct()
+    touched, listed, existing = concurrently(
+        table.spark, lambda: table.sizes_of(keys), lambda: figis.take(_LISTED_FIGIS + 1), table.partitions
+    )
+    occupied = touched.keys() & existing
+    stored = table.read(table.within(occupied))
+    if not occupied:
+        return touched, occupied, stored
+    if len(listed) > _LISTED_FIGIS:
+        return touched, occupied, lookup_join(stored, checkpointed(figis), ["figi"], "semi")
+    return touched, occupied, stored.where(is_one_of("figi", [row.figi for row in listed]))
 
 
 def _compare(table: Table, incoming: DataFrame, stored: DataFrame, keep: Sequence[str], by_delivery: bool) -> DataFrame:
-    key = list(table.spec.key)
-    others = [name for name in table.spec.schema.names if name not in key]
-    values = [name for name in others if name not in (*keep, "delivery")]
-    pairs = incoming.join(stored.select(*key, F.struct(*others).alias("stored")), key, "left")
-
-    old = F.col("stored")
-    differs = ~reduce(and_, [F.col(name).eqNullSafe(old[name]) for name in values])
-    outcome = F.when(old.isNull(), INSERTED)
+    names, key = table.spec.schema.names, sort_friendly(table.spec.key, table.spec.schema)
+    others = [name for name in names if name not in key]
+    old = stored.selectExpr(*key, "true AS is_stored", *[f"{name} AS old_{name}" for name in others])
+
+    is_same = F.expr(" AND ".join(f"{name} <=> old_{name}" for name in others if name not in (*keep, "delivery")))
+    outcome = F.when(F.col("is_stored").isNull(), INSERTED)
     if by_delivery:
-        outcome = outcome.when(old["delivery"] >= F.col("delivery"), UNCHANGED)
-    outcome = outcome.when(differs, UPDATED).otherwise(CONFIRMED if by_delivery else UNCHANGED)
+        outcome = outcome.when(F.col("old_delivery") >= F.col("delivery"), UNCHANGED)
+    outcome = outcome.when(~is_same, UPDATED).otherwise(CONFIRMED if by_delivery else UNCHANGED)
 
-    kept = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in keep}
-    return pairs.withColumns({**kept, "outcome": outcome}).select(*table.spec.schema.names, "outcome")
+    columns = [f"if(is_stored, old_{name}, {name}) AS {name}" if name in keep else name for name in names]
+    return incoming.join(old, key, "left").withColumn("outcome", outcome).selectExpr(*columns, "outcome")

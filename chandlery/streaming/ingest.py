@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.jobs.archives import save_archives
-from chandlery.jobs.candles import save_candles
+from chandlery.jobs.candles import merge_feed
 from chandlery.jobs.dividends import dedupe_dividends, save_dividends
-from chandlery.operators.candles import screen_candles
 from chandlery.operators.dividends import screen_dividends
 from chandlery.operators.joins import lookup_join
 from chandlery.plans.window import utc_now
@@ -29,7 +28,7 @@ def stream_candles(store: Store, feed: DataFrame, clock: Clock = utc_now, every:
     """Upsert arriving candles of known instruments; unusable rows go to ``rejected_candles``."""
 
     def save(batch: DataFrame, run: str) -> None:
-        save_candles(store, screen_candles(batch, store.instruments.read()), clock(), run, by_delivery=True)
+        merge_feed(store, batch, clock(), run, by_delivery=True)
 
     return batches.start(store, "candles", feed, save, every)
 

@@ -39,7 +39,7 @@ def stream_hourly_bars(store: Store, feed: DataFrame, every: str | None = None)
 
     def save(batch: DataFrame, _: str) -> None:
         minutes = to_candles(screen_candles(batch).accepted, utc_now())
-        pending = prepare_upsert(store.table(FEED_MINUTES), minutes, ["created_at"], by_delivery=True)
+        pending = prepare_upsert(store.table(FEED_MINUTES), minutes, ["created_at"], by_delivery=True, keys=batch)
         commit_with_bars(pending, store.table(FEED_HOURS), HOUR)
 
     return batches.start(store, "hourly_bars", feed.where(has_interval(MINUTE)), save, every)
@@ -83,7 +83,7 @@ def stream_sessions(store: Store, feed: DataFrame, every: str | None = None) ->
     def save(batch: DataFrame, _: str) -> None:
         slot = period_start(F.col("candle_time"), SESSION_BREAK).alias("slot")
         slots = batch.groupBy("figi", slot).agg(F.collect_set("candle_time").alias("times"))
-        combine_into(table, slots, table.partitions_of(slots), unite)
+        combine_into(table, slots, table.sizes_of(slots), unite)
 
     minutes = feed.where(has_interval(MINUTE) & F.col("candle_time").isNotNull()).select("figi", "candle_time")
     return batches.start(store, "sessions", minutes, save, every)
