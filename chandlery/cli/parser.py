@@ -98,7 +98,7 @@ def _run(args: Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chandlery").setLevel(config.log_level.upper())
 
-    store = Store.open(build_session(args.local), config.store, config.database)
+    store = Store.open(build_session(args.local), config.store, config.database, config.minutes_by_day)
     if args.migrates:
         migrate(store)
     args.run(Context(config, store, window), args)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.intervals import DAY, MINUTE, WEEK, Interval, has_interval
+from chandlery.intervals import DAY, MINUTE, Interval, has_interval
 from chandlery.jobs.candles import prepare_candles
 from chandlery.operators.bars import bar_start, resample
 from chandlery.operators.candles import screen_candles
@@ -24,7 +24,10 @@ def refresh_bars(store: Store, feed: DataFrame, now: datetime, interval: Interva
     """Merge the feed's minute candles into the store, and rebuild just the bars that they change.
 
     Returns those bars with their number of ``changed_minutes``. The first run builds the whole table.
+    Minutes that other jobs store in between are picked up by ``rebuild_bars``.
     """
+    if interval.length > DAY.length:
+        raise ValueError(f"{interval.text} bars span several partitions of minutes; rebuild them instead")
     table = store.table(layout.derived_bars(interval))
     if not table.partitions():
         rebuild_bars(store, interval)
@@ -39,8 +42,6 @@ def commit_with_bars(minutes: Upsert, table: Table, interval: Interval) -> DataF
     The bars are written first. After a stop in between, the next run finds the same minutes changed and
     writes the same bars again; the other way round it would find no change and leave the bars stale.
     """
-    if interval == WEEK:
-        raise ValueError("weeks cross month partitions; rebuild weekly bars instead of refreshing them")
     changed = (
         minutes.outcomes.where(F.col("outcome").isin(INSERTED, UPDATED))
         .groupBy("figi", bar_start(F.col("candle_time"), interval).alias("candle_time"))

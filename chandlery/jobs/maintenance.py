@@ -25,11 +25,13 @@ def migrate(store: Store) -> None:
     """Bring a store of any age, or an empty one, to the current schema. On a current store this changes nothing.
 
     Each step looks at the data to see whether it is needed, so a run after a stop picks up where that one ended.
+    This also completes any table write that was cut off at the last moment, so run it before the other jobs.
     """
-    tables = [store.table(spec) for spec in layout.CORE_TABLES.values()]
+    tables = [store.data_sources, store.instruments, *store.child_tables()]
     for table in tables:
         if added := table.add_missing_columns():
             log.info("added the columns %s to %s", ", ".join(added), table.name)
+        table.finish_interrupted_overwrite()
     concurrently(store.spark, lambda: dedupe_dividends(store), *[partial(_fill_defaults, table) for table in tables])
     store.create_view()
 

@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.functions.literals import sql_literal
+from chandlery.functions.literals import is_one_of, sql_literal
 from chandlery.functions.times import at
 from chandlery.intervals import INTERVALS, Interval, has_interval
 from chandlery.operators.universe import INSTRUMENT_VIEW
 from chandlery.runtime import concurrently, shared_folder, unique_name
-from chandlery.store import layout
-from chandlery.store.files import glob, qualified
+from chandlery.store import files, layout
 from chandlery.store.table import Table, attach_partitions
 
 
@@ -31,17 +30,28 @@ class Store:
         self.database = database
         self.location = str(location).rstrip("/")
         self._external = external
+        self._minutes_by_day = False
         self._tables: dict[str, Table] = {}
 
         folder = sql_literal(self.location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {folder} LOCATION {folder}")
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, database: str = "market") -> "Store":
-        """The store in ``location``, a folder that all executors share; it may be empty or not exist yet."""
-        store = cls(spark, database, qualified(spark, str(location)), external=True)
+    def open(cls, spark: SparkSession, location: str, database: str = "market", minutes_by_day: bool = False) -> "Store":
+        """The store in ``location``, a folder that all executors share; it may be empty or not exist yet.
+
+        With ``minutes_by_day`` an update of minute candles rewrites their day instead of their month, which
+        suits a large store. It has to be chosen before any minutes are stored, and the store remembers it.
+        """
+        store = cls(spark, database, files.qualified(spark, str(location)), external=True)
         if spark.catalog.getDatabase(database).description != store.location:
             raise ValueError(f"the database {database!r} already stands for another folder; choose another name")
+        mark = f"{store.location}/_MINUTES_BY_DAY"
+        if minutes_by_day:
+            if files.glob(spark, f"{store.location}/*/month=*/grain=minute"):
+                raise ValueError("this store already keeps its minutes by month; import its tables into a new one")
+            files.touch(spark, mark)
+        store._minutes_by_day = bool(files.glob(spark, mark))
         return store
 
     @classmethod
@@ -52,6 +62,8 @@ class Store:
 
     def table(self, spec: layout.TableSpec) -> Table:
         """The table that ``spec`` describes."""
+        if self._minutes_by_day:
+            spec = layout.with_minutes_by_day(spec)
         if spec.name not in self._tables or self._tables[spec.name].spec != spec:
             table = Table(self.spark, self.database, self.location, spec, self._external)
             table.create_if_missing()
@@ -86,7 +98,8 @@ class Store:
         """Stored candles of some or all intervals, both times included. Other partitions are not even listed."""
         wanted = F.lit(True)
         if intervals:
-            wanted &= F.col("grain").isin(sorted({*map(layout.grain_of, intervals)})) & has_interval(*intervals)
+            grains = sorted({layout.grain_of(interval) for interval in intervals})
+            wanted &= is_one_of("substring_index(grain, '-', 1)", grains) & has_interval(*intervals)
         if since:
             wanted &= (F.col("month") >= layout.month_number(since)) & (F.col("candle_time") >= at(since))
         if until:
@@ -118,7 +131,7 @@ class Store:
         self.create_view()
         for name in self._folders():
             table, folder = f"{self.database}.{name}", f"{self.location}/{name}"
-            if glob(self.spark, f"{folder}/*=*") and not self.spark.catalog.tableExists(table):
+            if files.glob(self.spark, f"{folder}/*=*") and not self.spark.catalog.tableExists(table):
                 self.spark.catalog.createTable(table, folder, "parquet", partitionOverwriteMode="dynamic")
                 attach_partitions(self.spark, table, folder)
 
@@ -129,7 +142,7 @@ class Store:
         return table.read(F.col("run") == run)
 
     def _folders(self) -> set[str]:
-        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{self.location}/*"))
+        names = (path.rpartition("/")[2] for path in files.glob(self.spark, f"{self.location}/*"))
         return {name for name in names if name.isidentifier()}
 
 

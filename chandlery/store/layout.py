@@ -69,8 +69,18 @@ def grain_of(interval: Interval) -> str:
     return "intraday" if interval.is_intraday else "daily"
 
 
-_GRAIN_CASES = " ".join(f"WHEN '{interval.code}' THEN '{grain_of(interval)}'" for interval in INTERVALS)
-_BY_GRAIN = PartitionColumn("grain", "string", f"CASE interval_type {_GRAIN_CASES} ELSE 'other' END")
+def _by_grain(minute_suffix: str) -> PartitionColumn:
+    cases = [f"WHEN '{i.code}' THEN '{grain_of(i)}'{minute_suffix if i == MINUTE else ''}" for i in INTERVALS]
+    return PartitionColumn("grain", "string", f"CASE interval_type {' '.join(cases)} ELSE 'other' END")
+
+
+_BY_GRAIN = _by_grain("")
+_BY_GRAIN_AND_DAY = _by_grain(" || format_string('-%02d', day(candle_time))")
+
+
+def with_minutes_by_day(spec: TableSpec) -> TableSpec:
+    """The same table with a month's minute candles in the grains ``minute-01`` to ``minute-31``, one for each day."""
+    return replace(spec, partitions=tuple(_BY_GRAIN_AND_DAY if by == _BY_GRAIN else by for by in spec.partitions))
 
 
 def by_month(time_column: str) -> PartitionColumn:

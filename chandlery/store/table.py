@@ -1,6 +1,7 @@
 """One partitioned table in Spark's catalog."""
 
 import math
+import secrets
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
@@ -22,6 +23,7 @@ _MOST_FILE_ROWS = 5_000_000
 
 # Marks a folder that is no longer part of its table and that the store's owner may delete.
 DROPPED_MARK = "_DROPPED"
+_RECOVERED_MARK = "_RECOVERED"
 
 
 class Table:
@@ -92,12 +94,31 @@ class Table:
 
         If the job fails, the table stays as it was. ``sizes``, even rough ones, let the work be shared evenly.
         """
-        # A new table of our own has nothing to replace, and an append commits with far fewer file operations.
-        self._insert(rows, sizes, overwrite=self.external or not sizes or bool(self.partitions()))
+        # A new table of our own has nothing to replace, and a plain insert commits with far fewer file operations.
+        replaces = self.external or not sizes or bool(self.partitions())
+        self._arranged(rows, sizes).write.insertInto(self.name, overwrite=replaces)
+        self.spark.catalog.refreshTable(self.name)
 
     def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Add ``rows`` as new files, leaving the existing ones alone."""
-        self._insert(rows, sizes, overwrite=False)
+        """Add ``rows`` to existing partitions as new files, leaving the present ones alone."""
+        # Hadoop commits whatever lies in an attempt's working folder, the leftovers of a killed append included.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._arranged(rows, sizes).write.save(self.location, "parquet", "append", self.partition_names, **attempt)
+        self.spark.catalog.refreshTable(self.name)
+
+    def finish_interrupted_overwrite(self) -> None:
+        """Complete an overwrite whose application was killed while Spark swapped the new partitions in.
+
+        Spark's staging folder is then marked as complete, and holds the partitions that were not yet moved.
+        """
+        for success in files.glob(self.spark, f"{self.location}/.spark-staging-*/_SUCCESS"):
+            staging = success.removesuffix("/_SUCCESS")
+            if files.glob(self.spark, f"{staging}/{_RECOVERED_MARK}"):
+                continue
+            attach_partitions(self.spark, self.name, self.location)
+            if leftovers := files.glob(self.spark, f"{staging}/*=*"):
+                self.overwrite(self.spark.read.schema(self.spec.schema).parquet(*leftovers, recursiveFileLookup=True))
+            files.touch(self.spark, f"{staging}/{_RECOVERED_MARK}")
 
     def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``partitions``; those that get no rows are dropped."""
@@ -117,16 +138,15 @@ class Table:
         """The folders of dropped partitions that are still there. Deleting them is left to the store's owner."""
         return [f"{self.location}/{folder}" for folder in _marked_folders(self.spark, self.location)]
 
-    def _insert(self, rows: DataFrame, sizes: Sizes | None, overwrite: bool) -> None:
-        """Write files that are sorted by key, so that readers can skip most of them by their statistics."""
+    def _arranged(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+        """``rows`` in the table's columns, sorted by key so that readers can skip most of a file by its statistics."""
         given = {*rows.columns, *self.partition_names}
         columns = [
             field.name if field.name in given else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.scan().schema
         ]
         spread = self._spread(self.with_partition_columns(rows).selectExpr(*columns), sizes)
-        spread.sortWithinPartitions(*self.partition_names, *self.spec.key).write.insertInto(self.name, overwrite)
-        self.spark.catalog.refreshTable(self.name)
+        return spread.sortWithinPartitions(*self.partition_names, *self.spec.key)
 
     def _spread(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
         """Shuffle so that a small partition becomes one file, while a large one is shared between many tasks."""
@@ -136,16 +156,16 @@ class Table:
             return rows.hint("rebalance", *self.partition_names)
         cores, total = self.spark.sparkContext.defaultParallelism, sum(sizes.values())
         file_rows = min(max(total // (2 * cores), _LEAST_FILE_ROWS), _MOST_FILE_ROWS)
-        files_per_partition = "".join(
-            f"WHEN {self._condition([partition])} THEN {math.ceil(size / file_rows)} "
+        file_counts = [
+            F.when(self.within([partition]), math.ceil(size / file_rows))
             for partition, size in sizes.items()
             if size > file_rows
-        )
+        ]
         # A series stays together for a day at a time, which compresses well and still splits the busiest one.
-        run = [f"date({name})" if self.spec.schema[name].dataType == TIME else name for name in self.spec.key]
-        file_no = f"pmod(xxhash64({', '.join(run)}), CASE {files_per_partition}ELSE 1 END)" if files_per_partition else "0"
+        stretch = [F.to_date(name) if self.spec.schema[name].dataType == TIME else name for name in self.spec.key]
+        file_no = F.pmod(F.xxhash64(*stretch), F.coalesce(*file_counts, F.lit(1)))
         tasks = max(min(cores, len(sizes)), math.ceil(total / file_rows))
-        return rows.repartition(tasks, *self.partition_names, F.expr(file_no))
+        return rows.repartition(tasks, *self.partition_names, file_no)
 
     def _condition(self, partitions: Collection[Partition]) -> str:
         leading_name, *other_names = self.partition_names

@@ -1,9 +1,11 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from chandlery.functions.times import at
 from chandlery.intervals import DAY, HOUR, MINUTE
 from chandlery.jobs import maintenance
 from chandlery.operators.candles import to_candles
@@ -98,6 +100,54 @@ def test_a_failed_write_leaves_the_table_as_it_was(filled):
     assert closes(reopened(filled)) == before
 
 
+def test_the_leftovers_of_a_killed_append_are_not_committed_by_the_next(filled, frames):
+    abandoned = f"{filled.candles.location}/_temporary/0/task_202501151200_0001_m_000000/month=202401/grain=minute"
+    frames.candles(candle("B", "2024-01-20", 7)).write.parquet(abandoned)
+    merge(filled, frames, feed_candle(1, "B", "2024-01-20", 7))
+    assert filled.read_candles().where("figi = 'B'").count() == 1
+
+
+def test_a_swap_that_was_cut_off_is_completed_once(filled, frames):
+    staged = filled.candles.with_partition_columns(frames.candles(candle("A", "2024-04-10", 40), candle("A", NOW, 50)))
+    staged.write.partitionBy("month", "grain").parquet(f"{filled.candles.location}/.spark-staging-killed")
+
+    store = reopened(filled)
+    maintenance.migrate(store)
+    assert sorted(closes(store).values()) == [1, 2, 3, 40, 50]
+
+    merge(store, frames, feed_candle(1, "A", NOW, 60))
+    maintenance.migrate(store)
+    assert sorted(closes(store).values()) == [1, 2, 3, 40, 60]
+
+
+def test_with_minutes_by_day_an_update_rewrites_only_its_day(spark, filled, frames, tmp_path):
+    store = Store.open(spark, tmp_path / "by day", "store_by_day", minutes_by_day=True)
+    frames.fill(store, candles=[candle("A", "2024-01-09"), candle("A", "2024-01-10"), candle("A", NOW, 3, DAY)])
+    other_day = data_files(store.candles, "month=202401/grain=minute-09")
+
+    later = reopened(store)
+    merge(later, frames, feed_candle(1, "A", "2024-01-10", 2))
+
+    assert other_day and data_files(later.candles, "month=202401/grain=minute-09") == other_day
+    assert_rows(later.read_candles([MINUTE]).select("close_price"), [(1,), (2,)])
+    with pytest.raises(ValueError, match="by month"):
+        Store.open(spark, filled.location, filled.database, minutes_by_day=True)
+
+
+@pytest.mark.parametrize("others", [0, 600])
+def test_figis_with_quotes_and_escapes_are_matched_exactly(store, frames, others):
+    figis = ["it's", "back\\slash\\", "${spark.app.name}", "line\nbreak", "50\\%", "🕯", *map(str, range(others))]
+    frames.fill(store, candles=[candle(figi, NOW) for figi in figis])
+    merge(store, frames, *[feed_candle(n, figi, NOW, 2) for n, figi in enumerate(figis)])
+    assert_rows(store.read_candles().select("figi", "close_price"), [(figi, 2) for figi in figis])
+
+
+def test_a_large_month_is_written_by_several_tasks_and_a_small_one_by_one(spark, store, frames):
+    minutes = F.explode(F.sequence(at(t("2024-01-01")), at(t("2024-02-01 01:00")), F.lit(timedelta(minutes=1))))
+    store.import_tables({"candles": frames.candles(candle("A", NOW)).withColumn("candle_time", minutes)})
+    assert_rows(maintenance.file_summary(store.candles).select("month", F.col("files") > 1), [(202401, True), (202402, False)])
+
+
 def test_a_dropped_partition_stays_dropped_but_its_folder_is_the_owners_to_delete(filled, frames):
     files = data_files(filled.candles)
     filled.candles.drop({(202401, "minute")})
