@@ -11,7 +11,7 @@ from chandlery.functions.literals import is_one_of
 
 # The heaviest keys are salted. Any other key then holds at most 1/_HOT_KEYS of the rows.
 _HOT_KEYS = 512
-_SALTS = 1024
+_MOST_SALTS = 1024
 _BYTES_PER_FIELD = 16
 
 
@@ -44,8 +44,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     key = f"xxhash64({', '.join(on)})"
     heaviest = facts.groupBy(F.expr(key).alias("key")).count().where(F.col("count") > 1).orderBy(F.desc("count"))
     is_hot = is_one_of(key, [row.key for row in heaviest.take(_HOT_KEYS)])
+    salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
     # The salt is the input partition: a hot key stays as widely spread as it was read,
     # and a retried task salts its rows exactly as the lost one did.
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
