@@ -50,9 +50,11 @@ def forecast_daily_volume(candles: DataFrame, cutoff: datetime) -> VolumeForecas
 
     weights = _fit(examples.where(is_past), features)
     predicted = sum((F.col(name) * weight for name, weight in weights.items()), F.col("level"))
-    predictions = examples.where(~is_past).select("figi", "candle_time", "actual", "baseline", predicted.alias("predicted"))
+    held_out = examples.where(~is_past)
+    predictions = held_out.select("figi", "candle_time", "actual", "baseline", predicted.alias("predicted"))
 
-    errors = predictions.agg(*[F.avg((F.col(name) - F.col("actual")) ** 2) for name in ("predicted", "baseline")]).first()
+    squared_errors = [(F.col(name) - F.col("actual")) ** 2 for name in ("predicted", "baseline")]
+    errors = predictions.agg(*map(F.avg, squared_errors)).first()
     log.info("held-out mean squared error: model %s, previous day %s", *errors)
     return VolumeForecast(predictions, weights, *errors)
 

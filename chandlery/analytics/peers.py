@@ -72,7 +72,7 @@ def _best_per_tile(tiled: DataFrame, peers: int, min_common_days: int) -> DataFr
     # These functions are nested so that they travel with the task and executors need not have the package.
     def as_matrix(rows, times):
         """A panel's figis in order, where each has a return, and the returns less their mean (0 where missing)."""
-        table = rows.pivot(index="figi", columns="candle_time", values="log_return").reindex(columns=times)
+        table = rows[rows["candle_time"].isin(times)].pivot(index="figi", columns="candle_time", values="log_return")
         centred = table.sub(table.mean(axis=1), axis=0)
         return table.index.to_numpy(), table.notna().to_numpy(float), centred.fillna(0.0).to_numpy()
 
@@ -99,7 +99,7 @@ def _best_per_tile(tiled: DataFrame, peers: int, min_common_days: int) -> DataFr
     def compare_panels(tile):
         sides = [tile[tile["panel"] == tile[side]] for side in ("low", "high")]
         times = np.intersect1d(*(side["candle_time"] for side in sides))
-        (left, has_x, x), (right, has_y, y) = (as_matrix(side[side["candle_time"].isin(times)], times) for side in sides)
+        (left, has_x, x), (right, has_y, y) = (as_matrix(side, times) for side in sides)
         days, correlation = correlate(has_x, x, has_y, y)
         if tile["low"].iat[0] == tile["high"].iat[0]:
             np.fill_diagonal(correlation, -np.inf)

@@ -22,7 +22,7 @@ _SETTLED = 1e-3
 
 
 def instrument_features(candles: DataFrame, min_days: int = 21) -> DataFrame:
-    """Per figi with enough priced days: ``liquidity``, its mean log volume, and ``movement``, its mean absolute return."""
+    """Per figi with enough priced days, ``liquidity`` (mean log volume) and ``movement`` (mean absolute return)."""
     days = priced_days(candles).select("figi", "candle_time", close(), log_volume().alias("log_volume"))
     features = (
         with_log_return(days)
@@ -64,8 +64,8 @@ def _standardised(features: DataFrame) -> DataFrame:
 
 def _starting_centres(points: DataFrame, tiers: int) -> list[tuple[float, float]]:
     """The best of several k-means runs on the histogram, whose size does not grow with the data."""
-    limit = _GRID_REACH * _CELLS_PER_DEVIATION
-    cell = [F.greatest(F.least(F.floor(F.col(axis) * _CELLS_PER_DEVIATION), F.lit(limit)), F.lit(-limit)) for axis in "xy"]
+    rim = F.lit(_GRID_REACH)
+    cell = [F.floor(F.greatest(F.least(axis, rim), -rim) * _CELLS_PER_DEVIATION) for axis in "xy"]
     histogram = points.groupBy(*cell).agg(_exact_mean(F.col("x")), _exact_mean(F.col("y")), F.count("*"))
     cells = np.array(sorted(row[2:] for row in histogram.collect()) or [(0.0, 0.0, 1)])
     places, weights = cells[:, :2], cells[:, 2]

@@ -50,7 +50,8 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     command(commands.migrate)
-    command(commands.import_tables).add_argument("tables", nargs="+", choices=[*layout.CORE_TABLES, "legacy_instruments"])
+    importable = [*layout.CORE_TABLES, "legacy_instruments"]
+    command(commands.import_tables).add_argument("tables", nargs="+", choices=importable)
     command(commands.bootstrap, _selection_options, migrates=False)
     command(commands.daily_refresh, migrates=False)
 
@@ -93,7 +94,10 @@ def build_parser() -> ArgumentParser:
 def _run(args: Namespace) -> None:
     config = Config.load(args.config, store=args.store, database=args.database, landing=args.landing)
     now = args.now or utc_now()
-    window = LoadWindow.since(args.start_date, now) if args.start_date else LoadWindow.configured(config.start_date, now)
+    if args.start_date is None:
+        window = LoadWindow.configured(config.start_date, now)
+    else:
+        window = LoadWindow.since(args.start_date, now)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chandlery").setLevel(config.log_level.upper())

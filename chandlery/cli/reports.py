@@ -15,11 +15,17 @@ from chandlery.plans import candles as candle_plans
 from chandlery.plans import dividends as dividend_plans
 from chandlery.plans import gaps
 from chandlery.sources import archives
+from chandlery.store.layout import CORE_TABLES
 from chandlery.streaming import monitors
 
 
 def _load_plan(c: Context) -> DataFrame:
-    return candle_plans.load_plan(c.instruments.where(universe.is_active()), c.store.read_candles(), INTERVALS, c.window)
+    active = c.instruments.where(universe.is_active())
+    return candle_plans.load_plan(active, c.store.read_candles(), INTERVALS, c.window)
+
+
+def _core_tables(c: Context) -> dict[str, DataFrame]:
+    return {name: c.store.table(spec).read() for name, spec in CORE_TABLES.items()}
 
 
 def _days(c: Context) -> DataFrame:
@@ -56,6 +62,7 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "coverage": lambda c: candles.coverage(c.store.read_candles()),
     "months": lambda c: maintenance.month_summary(c.store.read_candles()),
     "files": lambda c: maintenance.file_summary(c.store.candles),
+    "constraints": lambda c: audits.check_tables(_core_tables(c)),
     "damaged-candles": lambda c: audits.damaged_candles(c.store.read_candles(), c.instruments),
     "reconcile-days": lambda c: audits.reconcile_days(c.store.read_candles([MINUTE, DAY])),
     # What has landed

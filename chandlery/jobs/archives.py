@@ -43,8 +43,8 @@ def save_archives(store: Store, archives: DataFrame, now: datetime, run: str, by
     *_, totals = concurrently(
         store.spark,
         lambda: upsert(store.candles, contents.to_candles(now), ["created_at"], by_delivery, keys),
-        lambda: store.record("rejected_archives", run, contents.corrupt_archives()),
-        lambda: store.record(REJECTED_LINES, run, contents.rejected_lines()),
+        lambda: store.quarantine("rejected_archives", run, contents.corrupt_archives()),
+        lambda: store.quarantine(REJECTED_LINES, run, contents.rejected_lines()),
         lambda: store.record("archive_totals", run, contents.totals()),
     )
     return totals

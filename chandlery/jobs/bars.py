@@ -40,7 +40,7 @@ def commit_with_bars(minutes: Upsert, table: Table, interval: Interval) -> DataF
     """Commit an upsert of minute candles together with the bars in ``table`` that it changes; return those bars.
 
     The bars are written first. After a stop in between, the next run finds the same minutes changed and
-    writes the same bars again; the other way round it would find no change and leave the bars stale.
+    writes the same bars again; in the other order it would find no change and leave the bars stale.
     """
     changed = (
         minutes.outcomes.where(F.col("outcome").isin(INSERTED, UPDATED))

@@ -144,7 +144,7 @@ def prepare_candles(store: Store, screening: Screening, now: datetime, run: str,
     pending, _ = concurrently(
         store.spark,
         lambda: prepare_upsert(store.candles, incoming, ["created_at"], by_delivery, screening.offered),
-        lambda: store.record("rejected_candles", run, screening.rejected),
+        lambda: store.quarantine("rejected_candles", run, screening.rejected),
     )
     return pending
 

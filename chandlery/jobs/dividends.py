@@ -54,7 +54,7 @@ def save_dividends(store: Store, screening: Screening, now: datetime, run: str,
     pending, _ = concurrently(
         store.spark,
         lambda: prepare_upsert(store.dividends, incoming, ["id", "created_at"], by_delivery, screening.offered),
-        lambda: store.record("rejected_dividends", run, screening.rejected),
+        lambda: store.quarantine("rejected_dividends", run, screening.rejected),
     )
     pending.commit(oldest_first=True)
     return pending.outcomes

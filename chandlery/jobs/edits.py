@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.operators.edits import figis_to_delete, judge_renames, with_renamed_figis
+from chandlery.operators.edits import figis_to_delete, decide_renames, with_renamed_figis
 from chandlery.operators.joins import lookup_join
 from chandlery.runtime import checkpointed, concurrently
 from chandlery.store import Store, Table, layout
@@ -34,11 +34,12 @@ def cascade_rename(store: Store, edits: DataFrame) -> DataFrame:
     renames that were begun, instead of refusing them because their new figis are by then in use.
     """
     journal = store.table(layout.RENAME_LOG)
+    journal.finish_interrupted_overwrite()
     if journal.partitions():
         _apply_pending_renames(store, journal)
         edits = edits.join(journal.read(), "edit_id", "anti")
 
-    decisions = judge_renames(edits, store.instruments.read(), [table.read() for table in store.child_tables()])
+    decisions = decide_renames(edits, store.instruments.read(), [table.read() for table in store.child_tables()])
     journal.overwrite(journal.read().unionByName(decisions.withColumn("pending", F.col("refusal").isNull())))
     _apply_pending_renames(store, journal)
 

@@ -53,7 +53,7 @@ def load_instruments(
     outcomes, _ = concurrently(
         store.spark,
         lambda: upsert(store.instruments, incoming, keep=("enabled", "created_at", "last_loaded_time")),
-        lambda: store.record("rejected_instruments", run_name("instruments", now), screening.rejected),
+        lambda: store.quarantine("rejected_instruments", run_name("instruments", now), screening.rejected),
     )
     saved = dict(sorted(outcomes.groupBy("instrument_type").count().collect()))
     log.info("instruments saved per type: %s", saved)

@@ -43,7 +43,8 @@ def to_candles(accepted: DataFrame, now: datetime) -> DataFrame:
 
 def prices_as_text(feed: DataFrame) -> DataFrame:
     """Each delivery once, with its prices as exact decimal text for export."""
-    return feed.select("feed_id", *CANDLE_KEY, *CANDLE_VALUES).distinct().select(
+    deliveries = feed.select("feed_id", *CANDLE_KEY, *CANDLE_VALUES).distinct()
+    return deliveries.select(
         "feed_id",
         *CANDLE_KEY,
         *[quotation_text(F.col(name)).alias(name.replace("price", "text")) for name in PRICE_COLUMNS],

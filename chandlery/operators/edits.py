@@ -17,7 +17,7 @@ def figis_to_delete(edits: DataFrame, instruments: DataFrame) -> DataFrame:
     return instruments.select("figi").join(requested, "figi", "semi")
 
 
-def judge_renames(edits: DataFrame, instruments: DataFrame, children: Iterable[DataFrame]) -> DataFrame:
+def decide_renames(edits: DataFrame, instruments: DataFrame, children: Iterable[DataFrame]) -> DataFrame:
     """Every ``'rename'`` request with its ``refusal``, which is null for those that can all be applied at once.
 
     The figi must be an instrument's, and the new one must not occur in ``instruments`` or any of the
@@ -33,12 +33,12 @@ def judge_renames(edits: DataFrame, instruments: DataFrame, children: Iterable[D
         .when(F.col("taken"), "new figi in use")
     )
     looked_up = lookup_join(lookup_join(requests, known, ["figi"], "left"), taken, ["new_figi"], "left")
-    judged = looked_up.select(*requests.columns, objection.alias("objection"))
+    checked = looked_up.select(*requests.columns, objection.alias("objection"))
 
-    per_figi = first_per_key(judged.where(F.col("objection").isNull()), ["figi"], ["edit_id"])
+    per_figi = first_per_key(checked.where(F.col("objection").isNull()), ["figi"], ["edit_id"])
     winners = per_figi.groupBy("new_figi").agg(F.min("edit_id").alias("edit_id"), F.lit(True).alias("wins"))
     refusal = F.when(F.col("wins").isNull(), F.coalesce("objection", F.lit("conflicts with an earlier request")))
-    return judged.join(winners.drop("new_figi"), "edit_id", "left").select(*requests.columns, refusal.alias("refusal"))
+    return checked.join(winners.drop("new_figi"), "edit_id", "left").select(*requests.columns, refusal.alias("refusal"))
 
 
 def with_renamed_figis(rows: DataFrame, renames: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def screen(rows: DataFrame, rules: Sequence[Rule], instruments: DataFrame | None
     if instruments is not None:
         checked = lookup_join(rows, instruments.select("figi", F.lit(True).alias("known")), ["figi"], "left")
         rules = [Rule("figi", "unknown", F.col("known").isNull()), *rules]
-    judged = checked.select(*rows.columns, first_broken(rules).alias("reason"))
-    return Screening(rows, judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL"))
+    labelled = checked.select(*rows.columns, first_broken(rules).alias("reason"))
+    return Screening(rows, labelled.where("reason IS NULL").drop("reason"), labelled.where("reason IS NOT NULL"))
 
 
 def violations(rows: DataFrame, identity: Sequence[str], rules: Sequence[Rule]) -> DataFrame:

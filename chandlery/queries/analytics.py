@@ -19,7 +19,8 @@ def rolling_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLING_DAILY_STATS_SQL = f"""
 SELECT figi, candle_time, gross_return,
        CASE WHEN count(*) OVER recent = 20 THEN avg(close) OVER recent END AS mean_close_20,
-       CASE WHEN count(gross_return) OVER recent = 20 THEN stddev_samp(ln(gross_return)) OVER recent END AS volatility_20
+       CASE WHEN count(gross_return) OVER recent = 20 THEN stddev_samp(ln(gross_return)) OVER recent
+       END AS volatility_20
 FROM (SELECT *, close / lag(close) OVER w AS gross_return FROM {_PRICED_DAYS} {_PER_FIGI})
 WINDOW recent AS (PARTITION BY figi ORDER BY candle_time ROWS 19 PRECEDING)
 """

@@ -24,7 +24,7 @@ def parse_archive_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of all archive lines that give no candle."""
     rejected = read_archives(read(spark, data_dir, "candle_archives")).rejected_lines()
-    return Store.scratch(spark).record(archive_jobs.REJECTED_LINES, run_name("archives", NOW), rejected)
+    return Store.scratch(spark).quarantine(archive_jobs.REJECTED_LINES, run_name("archives", NOW), rejected)
 
 
 def archive_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:

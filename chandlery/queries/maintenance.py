@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.jobs import edits, maintenance
-from chandlery.operators.edits import judge_renames, resolve_chains
+from chandlery.operators.edits import decide_renames, resolve_chains
 from chandlery.operators.keys import union_all
 from chandlery.queries.common import NOW, read, read_all, working_store
 from chandlery.runtime import checkpointed
@@ -141,8 +141,9 @@ FROM {_STORED_FIGIS} s LEFT JOIN {_APPLIED_RENAMES} r ON r.figi = s.figi GROUP B
 
 def refused_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the rename requests: those that would be refused, and why."""
-    requests, instruments, *children = read_all(spark, data_dir, "instrument_edits", "instruments", "candles", "dividends")
-    return judge_renames(requests, instruments, children).where(F.col("refusal").isNotNull())
+    requests, instruments = read_all(spark, data_dir, "instrument_edits", "instruments")
+    children = read_all(spark, data_dir, "candles", "dividends")
+    return decide_renames(requests, instruments, children).where(F.col("refusal").isNotNull())
 
 
 REFUSED_RENAMES_SQL = f"""

@@ -94,7 +94,8 @@ def _table_checks_sql(table: str) -> list[str]:
         *[(", ".join(key), "unique", f"count(*) - count(DISTINCT row({', '.join(key)}))") for key in UNIQUE[table]],
     ]
     return [
-        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, {count} AS violations FROM {table}"
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, {count} AS violations "
+        f"FROM {table}"
         for column, rule, count in checks
     ]
 

@@ -11,7 +11,6 @@ from chandlery.queries.common import (
     ACTIVE,
     AT_NOW,
     IS_DAY,
-    NOW,
     WINDOW,
     merged_candles_sql,
     requested_candles_sql,

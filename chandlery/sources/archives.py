@@ -55,14 +55,14 @@ def read_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Archi
     named = with_name_parts(archives).where(F.col("figi").isNotNull())
     wanted = named.select("archive_id", "file_name", "figi", "archive_year", "received_at", "content")
     blocks = unzip(wanted, block_bytes=block_bytes).hint("rebalance", "archive_id", "member_no", "first_line_no")
-    return ArchiveContents(_judge(_parse(blocks)))
+    return ArchiveContents(_classify(_parse(blocks)))
 
 
 @dataclass(frozen=True)
 class ArchiveContents:
     """What a set of archives holds.
 
-    ``entries`` has a row for each archive and for each line. Its ``verdict`` is ``'intact'`` or ``'corrupt'``
+    ``entries`` has a row for each archive and for each line. Its ``finding`` is ``'intact'`` or ``'corrupt'``
     for an archive; for a line it is ``'candle'``, ``'blank'``, or the reason why the line is rejected.
     """
 
@@ -74,11 +74,11 @@ class ArchiveContents:
 
     def candles(self) -> DataFrame:
         """One row per line that gives a candle, repeated times included."""
-        return self._with_verdict("candle").select(*_PLACE, "figi", "candle_time", *CANDLE_VALUES)
+        return self._with_finding("candle").select(*_PLACE, "figi", "candle_time", *CANDLE_VALUES)
 
     def latest_candles(self) -> DataFrame:
         """Per figi and time the candle that came last, by download and then by position, with its ``delivery``."""
-        lines = self._with_verdict("candle").select("figi", "candle_time", *CANDLE_VALUES, *_DELIVERY_ORDER)
+        lines = self._with_finding("candle").select("figi", "candle_time", *CANDLE_VALUES, *_DELIVERY_ORDER)
         latest = last_per_key(lines, ["figi", "candle_time"], _DELIVERY_ORDER)
         return latest.withColumn("delivery", F.struct(*_DELIVERY_ORDER).cast(DELIVERY)).drop(*_DELIVERY_ORDER)
 
@@ -88,13 +88,13 @@ class ArchiveContents:
 
     def rejected_lines(self) -> DataFrame:
         """The nonempty lines that give no candle, with the first reason: fields, time, volume or price."""
-        rejected = self._with_verdict("fields", "time", "volume", "price")
-        return rejected.select(*_PLACE, "file_name", "line", F.col("verdict").alias("reason"))
+        rejected = self._with_finding("fields", "time", "volume", "price")
+        return rejected.select(*_PLACE, "file_name", "line", F.col("finding").alias("reason"))
 
     def corrupt_archives(self) -> DataFrame:
         """The archives that could not be unpacked."""
-        corrupt = self._with_verdict("corrupt")
-        return corrupt.select("archive_id", "file_name", "received_at", F.col("verdict").alias("reason"))
+        corrupt = self._with_finding("corrupt")
+        return corrupt.select("archive_id", "file_name", "received_at", F.col("finding").alias("reason"))
 
     def member_stats(self) -> DataFrame:
         """Per CSV member: rows read, candles made, and the times of its first and last rows by position."""
@@ -104,7 +104,7 @@ class ArchiveContents:
             .groupBy("archive_id", "member_no", "member_name")
             .agg(
                 F.count(read_at).alias("rows_read"),
-                F.count_if(F.col("verdict") == "candle").alias("candles"),
+                F.count_if(F.col("finding") == "candle").alias("candles"),
                 F.min_by("candle_time", read_at).alias("first_time"),
                 F.max_by("candle_time", F.when(F.col("candle_time").isNotNull(), read_at)).alias("last_time"),
             )
@@ -114,11 +114,11 @@ class ArchiveContents:
     def totals(self) -> DataFrame:
         """Intact archives and their candles at each ``level``: per year, per instrument, and in total."""
         years = (
-            self._with_verdict("intact", "candle")
+            self._with_finding("intact", "candle")
             .groupBy("figi", "archive_year")
             .agg(
-                F.count_if(F.col("verdict") == "intact").alias("archives"),
-                F.count_if(F.col("verdict") == "candle").alias("candles"),
+                F.count_if(F.col("finding") == "intact").alias("archives"),
+                F.count_if(F.col("finding") == "candle").alias("candles"),
             )
         )
         # A rollup of nothing has no rows; a row of zeros without a figi keeps the total in any case.
@@ -136,8 +136,8 @@ class ArchiveContents:
             .select("level", "figi", "archive_year", "archives", "candles")
         )
 
-    def _with_verdict(self, *verdicts: str) -> DataFrame:
-        return self.entries.where(F.col("verdict").isin(*verdicts))
+    def _with_finding(self, *findings: str) -> DataFrame:
+        return self.entries.where(F.col("finding").isin(*findings))
 
 
 def _parse(blocks: DataFrame) -> DataFrame:
@@ -149,17 +149,17 @@ def _parse(blocks: DataFrame) -> DataFrame:
     shaped = split.withColumns({"is_read": is_read, "is_complete": is_read & (count >= len(_FIELDS))})
 
     text = {name: F.get("fields", place) for place, name in enumerate(_FIELDS)}
-    values = F.struct(
-        parse_utc(text["candle_time"]).alias("candle_time"),
-        *[parse_price(text[name]).alias(name) for name in PRICE_COLUMNS],
-        parse_integer(text["volume"]).alias("volume"),
-    )
+    values = {
+        "candle_time": F.when(F.col("is_complete"), parse_utc(text["candle_time"])),
+        **{name: parse_price(text[name]) for name in PRICE_COLUMNS},
+        "volume": parse_integer(text["volume"]),
+    }
     # Filters are not pushed through a generator. Through a projection they are, and each line is parsed twice.
-    return shaped.select("*", F.inline_outer(F.when(F.col("is_complete"), F.array(values))))
+    return shaped.withColumns(values).select(*shaped.columns, F.inline_outer(F.array(F.struct(*values))))
 
 
-def _judge(lines: DataFrame) -> DataFrame:
-    verdict = (
+def _classify(lines: DataFrame) -> DataFrame:
+    finding = (
         F.when(F.col("member_no").isNull(), F.when(F.col("intact"), "intact").otherwise("corrupt"))
         .when(F.col("line") == "", "blank")
         .when(~F.col("is_complete"), "fields")
@@ -168,15 +168,15 @@ def _judge(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*[F.col(name).isNull() for name in PRICE_COLUMNS]), "price")
         .otherwise("candle")
     )
-    return lines.withColumn("verdict", verdict).select(
+    return lines.withColumn("finding", finding).select(
         *_DELIVERY_ORDER,
         "file_name",
         "figi",
         "archive_year",
         "member_name",
-        "verdict",
+        "finding",
         "is_read",
-        F.when(F.col("verdict") != "candle", F.col("line")).alias("line"),
+        F.when(F.col("finding") != "candle", F.col("line")).alias("line"),
         "candle_time",
         *CANDLE_VALUES,
     )

@@ -37,7 +37,9 @@ class Store:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {folder} LOCATION {folder}")
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, database: str = "market", minutes_by_day: bool = False) -> "Store":
+    def open(
+        cls, spark: SparkSession, location: str, database: str = "market", minutes_by_day: bool = False
+    ) -> "Store":
         """The store in ``location``, a folder that all executors share; it may be empty or not exist yet.
 
         With ``minutes_by_day`` an update of minute candles rewrites their day instead of their month, which
@@ -136,8 +138,20 @@ class Store:
                 attach_partitions(self.spark, table, folder)
 
     def record(self, name: str, run: str, rows: DataFrame) -> DataFrame:
-        """Keep the rejected rows or the report of a ``run`` in the table ``name``; return them as written."""
+        """Keep the report of a ``run`` in the table ``name``, in place of any earlier one; return it as written."""
         table = self.table(layout.per_run(name, rows.schema))
+        table.replace(table.partitions() & {(run,)}, rows.withColumn("run", F.lit(run)))
+        return table.read(F.col("run") == run)
+
+    def quarantine(self, name: str, run: str, rows: DataFrame) -> DataFrame:
+        """Set the rejected rows of a ``run`` aside in the table ``name``; return all that the run has set aside.
+
+        A repeated run may see fewer rows, as it resumes further on. It neither forgets nor doubles earlier ones.
+        """
+        table = self.table(layout.per_run(name, rows.schema))
+        if (run,) in table.partitions():
+            earlier = table.read(F.col("run") == run)
+            rows = earlier.union(rows.exceptAll(earlier))
         table.overwrite(rows.withColumn("run", F.lit(run)))
         return table.read(F.col("run") == run)
 

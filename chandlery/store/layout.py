@@ -120,5 +120,5 @@ def derived_bars(interval: Interval) -> TableSpec:
 
 
 def per_run(name: str, schema: StructType) -> TableSpec:
-    """A quarantine or report table. Each run has its own partition, which it replaces if it is repeated."""
+    """A quarantine or report table. Each run has its own partition."""
     return TableSpec(name, schema, partitions=(PartitionColumn("run", "string", "run"),))

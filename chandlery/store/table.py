@@ -150,7 +150,7 @@ class Table:
 
     def _spread(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
         """Shuffle so that a small partition becomes one file, while a large one is shared between many tasks."""
-        if self.spec.is_whole:
+        if self.spec.is_whole or not self.spec.key:
             return rows.hint("rebalance", *self.spec.key)
         if not sizes:
             return rows.hint("rebalance", *self.partition_names)

@@ -66,7 +66,7 @@ class Upsert:
 
     @cached_property
     def _changed(self) -> dict[Partition, Row]:
-        """Per partition with changes: the rows ``added``, the ``total`` afterwards, and the size of the replaced keys."""
+        """Per changed partition: the rows ``added``, the ``total`` afterwards, and the size of the replaced keys."""
         table, outcome = self.table, F.col("outcome")
         key_bytes = row_bytes(self.outcomes.select(*table.spec.key).schema).alias("key_bytes")
         changes = self._changes(self.touched).select(*table.partition_names, outcome, key_bytes)

@@ -17,7 +17,7 @@ from chandlery.operators.candles import screen_candles, to_candles
 from chandlery.plans.candles import is_stale
 from chandlery.plans.window import utc_now
 from chandlery.schemas import LONG, SERIES_KEY, TEXT, TIME, record
-from chandlery.store import Store, layout
+from chandlery.store import Store, Table, layout
 from chandlery.store.upsert import combine_into, prepare_upsert, replace_rows
 from chandlery.streaming import batches
 
@@ -36,11 +36,12 @@ FEED_SLOTS = layout.TableSpec(
 
 def stream_hourly_bars(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table ``feed_hours`` current. A revised minute replaces the earlier one, and its hour is rebuilt."""
+    minute_table, hour_table = _for_writing(store, FEED_MINUTES), _for_writing(store, FEED_HOURS)
 
     def save(batch: DataFrame, _: str) -> None:
         minutes = to_candles(screen_candles(batch).accepted, utc_now())
-        pending = prepare_upsert(store.table(FEED_MINUTES), minutes, ["created_at"], by_delivery=True, keys=batch)
-        commit_with_bars(pending, store.table(FEED_HOURS), HOUR)
+        pending = prepare_upsert(minute_table, minutes, ["created_at"], by_delivery=True, keys=batch)
+        commit_with_bars(pending, hour_table, HOUR)
 
     return batches.start(store, "hourly_bars", feed.where(has_interval(MINUTE)), save, every)
 
@@ -50,12 +51,14 @@ def hourly_bars(store: Store) -> DataFrame:
     return store.table(FEED_HOURS).read().drop("interval_type").withColumnRenamed("candle_time", "hour_start")
 
 
-def stream_marks(store: Store, feed: DataFrame, now: datetime | None = None, every: str | None = None) -> StreamingQuery:
+def stream_marks(
+    store: Store, feed: DataFrame, now: datetime | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep each series' high-water mark in ``feed_marks``, ignoring candles from after ``now`` or the batch's time.
 
     There is one row of state per series, so this is an ordinary streaming aggregation.
     """
-    table = store.table(FEED_MARKS)
+    table = _for_writing(store, FEED_MARKS)
     marks = (
         feed.where(F.col("candle_time") <= (at(now) if now else utc_of(F.current_timestamp())))
         .groupBy(*SERIES_KEY)
@@ -75,7 +78,7 @@ def freshness(store: Store, now: datetime) -> DataFrame:
 
 def stream_sessions(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the minutes in which each figi traded in ``feed_slots``, as one set per slot as long as a break."""
-    table = store.table(FEED_SLOTS)
+    table = _for_writing(store, FEED_SLOTS)
 
     def unite(slots: DataFrame) -> DataFrame:
         return slots.groupBy("figi", "slot").agg(F.array_distinct(F.flatten(F.collect_list("times"))).alias("times"))
@@ -111,3 +114,9 @@ def trading_sessions(store: Store) -> DataFrame:
         )
         .drop("session_no")
     )
+
+
+def _for_writing(store: Store, spec: layout.TableSpec) -> Table:
+    table = store.table(spec)
+    table.finish_interrupted_overwrite()
+    return table

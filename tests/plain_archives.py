@@ -60,7 +60,9 @@ def moment(text):
 
 
 def read_member(content: bytes) -> list[Line]:
-    texts = [(number, text) for number, text in enumerate(re.split("\r?\n", content.decode(errors="replace")), 1) if text]
+    texts = [
+        (number, text) for number, text in enumerate(re.split("\r?\n", content.decode(errors="replace")), 1) if text
+    ]
     lines = []
     for number, text in texts:
         fields = text.split(";")
@@ -81,7 +83,9 @@ def read_archive(row: dict) -> Archive:
         try:
             packed = zipfile.ZipFile(io.BytesIO(row["content"]))
             numbered = enumerate(packed.infolist(), 1)
-            texts = {(n, entry.filename): packed.read(entry) for n, entry in numbered if entry.filename.endswith(".csv")}
+            texts = {
+                (n, entry.filename): packed.read(entry) for n, entry in numbered if entry.filename.endswith(".csv")
+            }
         except Exception:
             return result
         result.status, result.entries, result.csv_bytes = "ok", len(packed.infolist()), sum(map(len, texts.values()))

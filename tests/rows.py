@@ -89,7 +89,14 @@ def feed_candle(feed_id, figi, time, price=1, interval=MINUTE, **changes):
 
 def feed_dividend(feed_id, figi, paid, amount=1, currency="rub", **changes):
     net = None if amount is None else {**quotation(amount), "currency": currency}
-    return {"feed_id": feed_id, "figi": figi, "payment_date": t(paid), "dividend_net": net, "received_at": NOW, **changes}
+    return {
+        "feed_id": feed_id,
+        "figi": figi,
+        "payment_date": t(paid),
+        "dividend_net": net,
+        "received_at": NOW,
+        **changes,
+    }
 
 
 def edit(edit_id, edit_type, figi, new_figi=None):

@@ -21,7 +21,12 @@ START = t("2024-01-01")
 def history(figi, prices, volumes=None, step=timedelta(days=1), **details):
     """Daily candles from ``START`` on; a price of None leaves the day out."""
     return [
-        candle(figi, START + n * step, round(price, 2), **{"interval": DAY, "volume": volumes[n] if volumes else 10, **details})
+        candle(
+            figi,
+            START + n * step,
+            round(price, 2),
+            **{"interval": DAY, "volume": volumes[n] if volumes else 10, **details},
+        )
         for n, price in enumerate(prices)
         if price is not None
     ]
@@ -57,9 +62,19 @@ def test_exponential_averages_survive_dense_blocks_long_gaps_and_extreme_prices(
 
 
 def test_the_trailing_year_excludes_its_far_end_and_the_close_may_be_old(frames):
-    paid = [(1, "2019-01-01", 1), (2, "2023-01-01", 2), (3, "2023-01-01", 99), (4, "2023-12-31", 4), (5, "2024-01-01", 8)]
-    stored = frames.candles(candle("A", "2019-06-01", 50, DAY), candle("A", "2023-06-01", 0, DAY), candle("A", START, 200, DAY))
-    yields = income.dividend_yields(frames.dividends(*[dividend(n, "A", day, amount) for n, day, amount in paid]), stored)
+    paid = [
+        (1, "2019-01-01", 1),
+        (2, "2023-01-01", 2),
+        (3, "2023-01-01", 99),
+        (4, "2023-12-31", 4),
+        (5, "2024-01-01", 8),
+    ]
+    stored = frames.candles(
+        candle("A", "2019-06-01", 50, DAY), candle("A", "2023-06-01", 0, DAY), candle("A", START, 200, DAY)
+    )
+    yields = income.dividend_yields(
+        frames.dividends(*[dividend(n, "A", day, amount) for n, day, amount in paid]), stored
+    )
     assert_rows(
         yields.select("amount", "trailing_amount", "close_price", "trailing_yield"),
         [(1, 1, None, None), (2, 2, 50, 4.0), (4, 6, 50, 12.0), (8, 12, 200, 6.0)],
@@ -67,7 +82,9 @@ def test_the_trailing_year_excludes_its_far_end_and_the_close_may_be_old(frames)
 
 
 def test_dividends_are_reinvested_at_the_next_close(frames):
-    stored = frames.candles(candle("A", "2020-01-01", 100, DAY), candle("A", "2023-01-01", 50, DAY), candle("A", START, 100, DAY))
+    stored = frames.candles(
+        candle("A", "2020-01-01", 100, DAY), candle("A", "2023-01-01", 50, DAY), candle("A", START, 100, DAY)
+    )
     payments = frames.dividends(
         dividend(1, "A", "2020-01-01", 7),
         dividend(2, "A", "2020-01-02", 2),
@@ -78,7 +95,11 @@ def test_dividends_are_reinvested_at_the_next_close(frames):
         dividend(7, "A", "2025-01-01", 7),
     )
     index = income.total_return_index(stored, payments, frames.instruments(instrument("A")))
-    assert_rows(index.orderBy("candle_time").drop("figi", "candle_time"), [(0, 1.0, 1.0), (5, 0.5, 0.55), (0, 1.0, 1.1)], ordered=True)
+    assert_rows(
+        index.orderBy("candle_time").drop("figi", "candle_time"),
+        [(0, 1.0, 1.0), (5, 0.5, 0.55), (0, 1.0, 1.1)],
+        ordered=True,
+    )
 
 
 @pytest.mark.parametrize("panel_size", [1, 5, 512])
@@ -90,7 +111,10 @@ def test_peers_equal_a_comparison_of_all_pairs_for_any_panel_size(frames, panel_
     prices |= {"FLAT_AT_FIRST": [5] * 25 + walk(dice, 5), "EARLY": walk(dice, 24)}
     rows = {figi: history(figi, series) for figi, series in prices.items()}
     returns = {
-        figi: {new["candle_time"]: math.log(new["close_price"] / old["close_price"]) for old, new in zip(series, series[1:])}
+        figi: {
+            new["candle_time"]: math.log(new["close_price"] / old["close_price"])
+            for old, new in zip(series, series[1:])
+        }
         for figi, series in rows.items()
     }
     candidates = defaultdict(list)
@@ -106,8 +130,12 @@ def test_peers_equal_a_comparison_of_all_pairs_for_any_panel_size(frames, panel_
     ]
 
     stored = frames.candles(*sum(rows.values(), []), *history("ELSEWHERE", prices["TWIN_A"]))
-    instruments = frames.instruments(*[instrument(figi, sector="it") for figi in prices], instrument("ELSEWHERE", sector="IT"))
-    found = peers.correlated_peers(stored, instruments, t("2024-01-03"), t("2024-03-01"), min_common_days=20, panel_size=panel_size)
+    instruments = frames.instruments(
+        *[instrument(figi, sector="it") for figi in prices], instrument("ELSEWHERE", sector="IT")
+    )
+    found = peers.correlated_peers(
+        stored, instruments, t("2024-01-03"), t("2024-03-01"), min_common_days=20, panel_size=panel_size
+    )
     assert_rows(found, expected)
 
 
@@ -157,7 +185,9 @@ def test_cardinalities_are_close_and_ignore_repeats_and_order(spark, data_dir):
         assert got[:2] == want[:2] and got[2:] == pytest.approx(want[2:], rel=0.05, abs=2)
 
     feed = read(spark, data_dir, "candle_feed")
-    assert_rows(sketches.feed_cardinality(feed.union(feed).repartition(5)).drop("feed_rows"), rows_of(found.drop("feed_rows")))
+    assert_rows(
+        sketches.feed_cardinality(feed.union(feed).repartition(5)).drop("feed_rows"), rows_of(found.drop("feed_rows"))
+    )
 
 
 def test_tiers_are_tight_ordered_and_repeatable(spark, data_dir):
@@ -208,7 +238,9 @@ def test_a_forecast_never_sees_its_own_day_or_later_ones(frames, cutoff_day):
     volumes = [dice.randrange(-5, 1000) for _ in range(220)]
 
     def predictions(series):
-        result = forecast.forecast_daily_volume(frames.candles(*history("A", [1] * 220, series)), START + timedelta(cutoff_day))
+        result = forecast.forecast_daily_volume(
+            frames.candles(*history("A", [1] * 220, series)), START + timedelta(cutoff_day)
+        )
         return {(row.candle_time - START).days: row.predicted for row in result.predictions.collect()}
 
     before, after = predictions(volumes), predictions(volumes[:210] + [10**9] * 10)

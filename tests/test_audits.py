@@ -56,8 +56,13 @@ def test_versions_are_told_apart_by_value_not_by_spelling(frames):
 
 
 def test_orphans_are_copied_to_the_quarantine(spark, store, frames):
-    instruments = frames.instruments(instrument("A"), instrument("B", data_source_id=1), instrument("C", data_source_id=9))
-    children = {"candles": frames.candles(candle("A", NOW), candle("a", NOW), candle("a", EARLIER)), "dividends": frames.dividends()}
+    instruments = frames.instruments(
+        instrument("A"), instrument("B", data_source_id=1), instrument("C", data_source_id=9)
+    )
+    children = {
+        "candles": frames.candles(candle("A", NOW), candle("a", NOW), candle("a", EARLIER)),
+        "dividends": frames.dividends(),
+    }
     counts = quarantine_orphans(store, instruments, frames.data_sources({"id": 1, "name": "Manual"}), children, NOW)
 
     assert_rows(counts, [("candles", "a", 2), ("instruments", "9", 1)])

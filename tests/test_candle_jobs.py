@@ -67,18 +67,21 @@ def test_an_incremental_load_resumes_at_the_last_candle(spark, store, frames):
         [("A", False, 1, 1, 20), ("FRESH", True, 0, 0, 10), ("NEW", False, 1, 0, 10)],
     )
     assert last_loaded(store) == {"A": NOW, "FRESH": t("2025-01-15 11:59"), "NEW": t("2024-06-01"), "OFF": EARLIER}
-    rejected = spark.table(f"{store.database}.rejected_candles").select("feed_id", "reason")
-    assert_rows(rejected, [(4, "open_price: range"), (7, "candle_time: null")])
 
     written = data_files(store.candles)
     candles.load_candles(store, feed, ["1min"], WINDOW)
+
     assert data_files(store.candles) == written
+    rejected = spark.table(f"{store.database}.rejected_candles").select("feed_id", "reason")
+    assert_rows(rejected, [(4, "open_price: range"), (7, "candle_time: null")])
 
 
 def test_the_last_listed_interval_with_candles_sets_the_progress(store, frames):
     frames.fill(store, instruments=[instrument("A"), instrument("B")])
     feed = frames.candle_feed(
-        feed_candle(1, "A", "2025-01-15 10:00"), feed_candle(2, "A", "2025-01-10", 1, DAY), feed_candle(3, "B", "2025-01-15 09:00")
+        feed_candle(1, "A", "2025-01-15 10:00"),
+        feed_candle(2, "A", "2025-01-10", 1, DAY),
+        feed_candle(3, "B", "2025-01-15 09:00"),
     )
     candles.load_candles(store, feed, [MINUTE, DAY, WEEK], WINDOW)
     assert last_loaded(store) == {"A": t("2025-01-10"), "B": t("2025-01-15 09:00")}
@@ -105,7 +108,9 @@ def test_an_unknown_interval_is_refused(store, frames):
 
 def test_a_named_instrument_is_looked_up_in_the_catalogue_only_if_it_is_not_enabled(store, frames):
     frames.fill(store, instruments=[instrument("A"), instrument("B")])
-    feed = frames.candle_feed(*[feed_candle(n, figi, "2025-01-10", n, HOUR) for n, figi in enumerate(("A", "B", "NEW"))])
+    feed = frames.candle_feed(
+        *[feed_candle(n, figi, "2025-01-10", n, HOUR) for n, figi in enumerate(("A", "B", "NEW"))]
+    )
 
     candles.load_on_request(store, lambda: pytest.fail("the catalogue was read"), feed, [HOUR], WINDOW, "A")
     candles.load_on_request(store, lambda: frames.catalogue([listing(1, "NEW")]), feed, [HOUR], WINDOW, "NEW")
@@ -117,7 +122,9 @@ def test_a_named_instrument_is_looked_up_in_the_catalogue_only_if_it_is_not_enab
 
 
 def test_a_merge_sets_aside_unknown_figis_and_intervals(spark, store, frames):
-    frames.fill(store, instruments=[instrument("A", enabled=False)], candles=[candle("A", "2016-03-01"), candle("A", NOW)])
+    frames.fill(
+        store, instruments=[instrument("A", enabled=False)], candles=[candle("A", "2016-03-01"), candle("A", NOW)]
+    )
     feed = frames.candle_feed(
         feed_candle(1, "A", "2016-03-01", -2),
         feed_candle(2, "a", NOW),
@@ -132,9 +139,12 @@ def test_a_merge_sets_aside_unknown_figis_and_intervals(spark, store, frames):
 
 
 def test_a_backfill_adds_missed_days_and_corrects_nothing(store, frames):
-    stored = [candle("BUSY", f"2024-01-0{day}", 1, DAY) for day in (1, 2, 3, 4)] + [candle("A", f"2024-01-0{day}", 1, DAY) for day in (1, 3)]
+    stored = [candle("BUSY", f"2024-01-0{day}", 1, DAY) for day in (1, 2, 3, 4)]
+    stored += [candle("A", f"2024-01-0{day}", 1, DAY) for day in (1, 3)]
     frames.fill(store, instruments=[instrument("A")], candles=stored)
-    candles.backfill_gaps(store, frames.candle_feed(*[feed_candle(day, "A", f"2024-01-0{day}", 5, DAY) for day in (1, 2, 4)]), NOW)
+    candles.backfill_gaps(
+        store, frames.candle_feed(*[feed_candle(day, "A", f"2024-01-0{day}", 5, DAY) for day in (1, 2, 4)]), NOW
+    )
     assert {time.day: close for (figi, time), close in closes(store).items() if figi == "A"} == {1: 1, 2: 5, 3: 1}
 
 
@@ -180,7 +190,9 @@ def test_refreshed_bars_equal_a_full_rebuild_even_after_a_stop(store, frames, mo
         with pytest.raises(Stop):
             bars.refresh_bars(store, feed, NOW)
 
-    changed = bars.refresh_bars(store, feed, NOW).select("candle_time", "close_price", "source_candles", "changed_minutes")
+    changed = bars.refresh_bars(store, feed, NOW).select(
+        "candle_time", "close_price", "source_candles", "changed_minutes"
+    )
 
     assert_rows(changed, [(t("2024-12-06"), 7, 2, 1), (t("2025-01-02"), 8, 1, 1)])
     assert_rows(table.read(), rows_of(resample(store.read_candles(), MINUTE, [DAY])))

@@ -6,7 +6,11 @@ from tests.rows import EARLIER, NOW, WINDOW, data_files, dividend, feed_dividend
 
 
 def test_the_smallest_id_survives_with_its_nulls(store, frames):
-    rows = [dividend(5, "A", "2024-05-01", 2), dividend(3, "A", "2024-05-01", 1, currency=None), dividend(4, "A", "2023-05-01")]
+    rows = [
+        dividend(5, "A", "2024-05-01", 2),
+        dividend(3, "A", "2024-05-01", 1, currency=None),
+        dividend(4, "A", "2023-05-01"),
+    ]
     frames.fill(store, dividends=rows)
     clean_year = data_files(store.dividends, "year=2023")
     dividends.dedupe_dividends(store)
@@ -19,12 +23,16 @@ def test_an_incremental_load_takes_only_payments_after_the_last_stored_one(store
     instruments = [instrument("A"), instrument("QUIET"), instrument("BOND", instrument_type="bond")]
     frames.fill(store, instruments=instruments, dividends=[dividend(1, "A", "2024-05-01")])
     dates = ["2024-05-01", "2024-05-01 23:59", "2024-05-02", NOW, "2025-01-15 12:01", None]
-    feed = frames.dividend_feed(*[feed_dividend(n, "A", day, 7) for n, day in enumerate(dates)], feed_dividend(9, "BOND", NOW))
+    feed = frames.dividend_feed(
+        *[feed_dividend(n, "A", day, 7) for n, day in enumerate(dates)], feed_dividend(9, "BOND", NOW)
+    )
 
     assert dividends.load_dividends(store, feed, WINDOW) == 2
 
     first = rows_of(store.read_dividends())
-    assert_rows(store.read_dividends().select("payment_date", "amount"), [(t("2024-05-01"), 1), (t("2024-05-02"), 7), (NOW, 7)])
+    assert_rows(
+        store.read_dividends().select("payment_date", "amount"), [(t("2024-05-01"), 1), (t("2024-05-02"), 7), (NOW, 7)]
+    )
     dividends.load_dividends(store, feed, WINDOW)
     assert_rows(store.read_dividends(), first)
 

@@ -17,7 +17,9 @@ def by_figi(store):
 
 
 def test_a_reload_overwrites_the_details_but_not_what_users_chose(store, frames):
-    frames.fill(store, instruments=[instrument("A", sector="it", isin="OLD", last_loaded_time=EARLIER), instrument("B")])
+    frames.fill(
+        store, instruments=[instrument("A", sector="it", isin="OLD", last_loaded_time=EARLIER), instrument("B")]
+    )
     shares = [
         listing(1, "A", name="Two\tlines\r\n", isin="", issue_size=-1, ipo_date=t("2020-05-01 23:59")),
         listing(2, "NEW", ticker=None, lot=None, min_price_increment={"units": None, "nano": 5}),
@@ -107,7 +109,8 @@ def test_enabling_changes_no_other_column_and_disables_nothing(store, frames):
 
 def test_an_unknown_figi_takes_its_place_among_the_most_traded(store, frames):
     frames.fill(store, instruments=[instrument(figi, enabled=False, trading_status="unknown") for figi in "ABC"])
-    traded = [candle(figi, "2024-12-16 12:00") for figi in ("A", "B", "0")] + [candle("C", "2024-12-16 11:59", volume=99)]
+    traded = [candle(figi, "2024-12-16 12:00") for figi in ("A", "B", "0")]
+    traded.append(candle("C", "2024-12-16 11:59", volume=99))
     enable_most_traded(store, frames.candles(*traded), NOW, count=2)
     assert {figi for figi, row in by_figi(store).items() if row.enabled} == {"A"}
 
@@ -118,7 +121,11 @@ def test_history_starts_a_version_at_every_change_however_far_apart(frames):
     history = catalogue.version_history(frames.catalogue(shares + shares[:2] + [listing(9, "")]))
     assert_rows(
         history.select("version_no", "lot", "valid_from", "valid_to"),
-        [(1, 1, t("2018-01-01"), t("2021-01-01")), (2, None, t("2021-01-01"), t("2024-01-01")), (3, 1, t("2024-01-01"), None)],
+        [
+            (1, 1, t("2018-01-01"), t("2021-01-01")),
+            (2, None, t("2021-01-01"), t("2024-01-01")),
+            (3, 1, t("2024-01-01"), None),
+        ],
     )
 
 

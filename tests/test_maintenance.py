@@ -20,7 +20,12 @@ def populated(store, frames):
     frames.fill(
         store,
         instruments=map(instrument, "ABC"),
-        candles=[candle("A", "2023-01-10"), candle("A", "2024-01-10"), candle("B", "2024-01-10"), candle("ORPHAN", NOW)],
+        candles=[
+            candle("A", "2023-01-10"),
+            candle("A", "2024-01-10"),
+            candle("B", "2024-01-10"),
+            candle("ORPHAN", NOW),
+        ],
         dividends=[dividend(1, "A", "2024-05-01"), dividend(2, "A", "2024-05-01")],
     )
     return store
@@ -45,7 +50,10 @@ def test_a_stopped_migration_is_finished_and_a_finished_one_left_alone(spark, st
     maintenance.migrate(store)
 
     view = spark.table(f"{store.database}.instrument_view")
-    assert_rows(view.select("name", "currency", "enabled", "short_enabled_flag", "isin"), [("Tab\tName", "RUB", False, False, None)])
+    assert_rows(
+        view.select("name", "currency", "enabled", "short_enabled_flag", "isin"),
+        [("Tab\tName", "RUB", False, False, None)],
+    )
     assert_rows(store.read_dividends().select("id"), [(1,)])
     written = data_files(store.instruments) | data_files(store.dividends)
     maintenance.migrate(store)
@@ -53,7 +61,10 @@ def test_a_stopped_migration_is_finished_and_a_finished_one_left_alone(spark, st
 
 
 def test_retention_drops_only_whole_months(store, frames):
-    frames.fill(store, candles=[candle("A", "2019-12-31 23:59"), candle("A", "2019-12-02", interval=DAY), candle("A", "2020-01-01")])
+    frames.fill(
+        store,
+        candles=[candle("A", "2019-12-31 23:59"), candle("A", "2019-12-02", interval=DAY), candle("A", "2020-01-01")],
+    )
     kept = data_files(store.candles, "month=202001")
 
     assert maintenance.retain_months(store, NOW, years=5) == [201912]
@@ -82,7 +93,9 @@ def test_late_candles_join_a_month_that_is_already_archived(populated, frames):
 
 @pytest.mark.parametrize("stop_at", [None, "dividends", "instruments"])
 def test_a_delete_takes_the_children_along_even_after_a_stop(populated, frames, monkeypatch, stop_at):
-    requests = frames.instrument_edits(edit(1, "delete", "A"), edit(2, "delete", "A"), edit(3, "delete", "ORPHAN"), edit(4, "rename", "B", "X"))
+    requests = frames.instrument_edits(
+        edit(1, "delete", "A"), edit(2, "delete", "A"), edit(3, "delete", "ORPHAN"), edit(4, "rename", "B", "X")
+    )
     unaffected = data_files(populated.candles, "month=202501")
     if stop_at:
         stop_at_write(monkeypatch, stop_at)
@@ -91,7 +104,8 @@ def test_a_delete_takes_the_children_along_even_after_a_stop(populated, frames,
     edits.cascade_delete(populated, requests)
 
     store = reopened(populated)
-    assert [figis(table) for table in (store.instruments, store.candles, store.dividends)] == [["B", "C"], ["B", "ORPHAN"], []]
+    assert figis(store.instruments) == ["B", "C"]
+    assert figis(store.candles) == ["B", "ORPHAN"] and figis(store.dividends) == []
     assert data_files(store.candles, "month=202501") == unaffected
 
 

@@ -50,7 +50,15 @@ def test_limits_set_the_width_and_empty_ranges_have_no_chunks(frames):
 
 
 def test_a_candle_at_now_belongs_to_the_last_chunk(frames):
-    times = ["2025-01-12 11:59", "2025-01-12 12:00", "2025-01-12 12:00", "2025-01-14 12:00", NOW, "2025-01-15 12:01", None]
+    times = [
+        "2025-01-12 11:59",
+        "2025-01-12 12:00",
+        "2025-01-12 12:00",
+        "2025-01-14 12:00",
+        NOW,
+        "2025-01-15 12:01",
+        None,
+    ]
     feed = frames.candle_feed(*[feed_candle(n, "A", time) for n, time in enumerate(times)])
     progress = candles.chunk_progress(plan_for(frames, MINUTE, "2025-01-12 12:00"), feed)
     assert_rows(progress.select("chunk_no", "candles", "running_total"), [(1, 1, 1), (3, 2, 3)])
@@ -74,16 +82,25 @@ def test_a_stored_future_payment_skips_the_share(frames):
 
 
 def test_archive_years_start_at_the_ipo(frames):
-    instruments = frames.instruments(instrument("A", ipo_date=date(2024, 5, 1)), instrument("B", ipo_date=date(2027, 1, 1)))
-    landed = frames.candle_archives(archive(1, "A_2024.zip", None), archive(2, "A_2024.zip", b""), archive(3, "a_2025.zip", b""))
-    assert_rows(archives.year_plan(instruments, landed, 2017, 2025), [("A", 2024, "A_2024.zip", 2), ("A", 2025, "A_2025.zip", 0)])
+    instruments = frames.instruments(
+        instrument("A", ipo_date=date(2024, 5, 1)), instrument("B", ipo_date=date(2027, 1, 1))
+    )
+    landed = frames.candle_archives(
+        archive(1, "A_2024.zip", None), archive(2, "A_2024.zip", b""), archive(3, "a_2025.zip", b"")
+    )
+    assert_rows(
+        archives.year_plan(instruments, landed, 2017, 2025),
+        [("A", 2024, "A_2024.zip", 2), ("A", 2025, "A_2025.zip", 0)],
+    )
 
 
 def test_days_on_which_nothing_traded_do_not_break_a_gap(frames):
     days = {"BUSY": (3, 4, 5, 8, 9, 10, 11, 12), "A": (4, 9, 11)}
     stored = frames.candles(*[candle(figi, f"2024-01-{day:02}", interval=DAY) for figi in days for day in days[figi]])
     feed = frames.candle_feed(
-        feed_candle(1, "A", "2024-01-05 07:00", None, DAY), feed_candle(2, "A", "2024-01-05", 1, DAY), feed_candle(3, "A", "2024-01-10")
+        feed_candle(1, "A", "2024-01-05 07:00", None, DAY),
+        feed_candle(2, "A", "2024-01-05", 1, DAY),
+        feed_candle(3, "A", "2024-01-10"),
     )
     assert_rows(
         gaps.backfill_plan(stored, feed),

@@ -49,5 +49,7 @@ def test_dividend_loads_match_apart_from_new_ids(spark, data_dir, query, stateme
     result = query(spark, data_dir)
     greatest_old_id = read(spark, data_dir, "dividends").agg(F.max("id")).first()[0]
 
-    assert_matches_sql(result.withColumn("id", F.when(F.col("id") <= greatest_old_id, F.col("id"))), data_dir, statement)
+    assert_matches_sql(
+        result.withColumn("id", F.when(F.col("id") <= greatest_old_id, F.col("id"))), data_dir, statement
+    )
     assert result.agg(F.count_distinct("id") == F.count("*")).first()[0]

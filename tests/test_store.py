@@ -35,7 +35,12 @@ def test_the_last_microsecond_belongs_to_its_month(store, frames):
     ]
     frames.fill(store, candles=rows)
 
-    assert store.candles.partitions() == {(202401, "minute"), (202402, "intraday"), (202402, "daily"), (202402, "other")}
+    assert store.candles.partitions() == {
+        (202401, "minute"),
+        (202402, "intraday"),
+        (202402, "daily"),
+        (202402, "other"),
+    }
     assert_rows(reopened(store).read_candles(), [row.values() for row in rows])
 
 
@@ -58,7 +63,10 @@ def test_an_upsert_writes_no_more_than_it_must(filled, frames):
     )
     after = {month: data_files(filled.candles, f"month=20240{month}") for month in before}
 
-    assert_rows(outcomes.select("close_price", "outcome"), [(2, "unchanged"), (30, "updated"), (40, "inserted"), (50, "inserted")])
+    assert_rows(
+        outcomes.select("close_price", "outcome"),
+        [(2, "unchanged"), (30, "updated"), (40, "inserted"), (50, "inserted")],
+    )
     assert after[1] == before[1] and after[2] == before[2]
     assert after[3].isdisjoint(before[3]) and after[4] > before[4]
     stored = filled.read_candles().select("close_price", "created_at")
@@ -84,7 +92,8 @@ def test_a_confirmation_keeps_older_deliveries_out(filled, frames):
 
 
 def test_a_stop_between_the_steps_leaves_no_hole_when_writing_oldest_first(filled, frames, monkeypatch):
-    rows = [feed_candle(month, "B", f"2024-0{month}-20") for month in (1, 2, 3, 4)] + [feed_candle(5, "A", "2024-02-10", 9)]
+    rows = [feed_candle(month, "B", f"2024-0{month}-20") for month in (1, 2, 3, 4)]
+    rows.append(feed_candle(5, "A", "2024-02-10", 9))
     pending = prepare_upsert(filled.candles, to_candles(frames.candle_feed(*rows), NOW), ["created_at"])
     stop_at_write(monkeypatch, "candles")
     with pytest.raises(Stop):
@@ -145,7 +154,9 @@ def test_figis_with_quotes_and_escapes_are_matched_exactly(store, frames, others
 def test_a_large_month_is_written_by_several_tasks_and_a_small_one_by_one(spark, store, frames):
     minutes = F.explode(F.sequence(at(t("2024-01-01")), at(t("2024-02-01 01:00")), F.lit(timedelta(minutes=1))))
     store.import_tables({"candles": frames.candles(candle("A", NOW)).withColumn("candle_time", minutes)})
-    assert_rows(maintenance.file_summary(store.candles).select("month", F.col("files") > 1), [(202401, True), (202402, False)])
+    assert_rows(
+        maintenance.file_summary(store.candles).select("month", F.col("files") > 1), [(202401, True), (202402, False)]
+    )
 
 
 def test_a_dropped_partition_stays_dropped_but_its_folder_is_the_owners_to_delete(filled, frames):
@@ -195,7 +206,9 @@ def test_a_later_session_can_query_every_table_with_sql(spark, filled):
 
     assert spark.table(f"{later.database}.candles").count() == 4
     assert spark.table(f"{later.database}.instrument_view").count() == 0
-    assert_rows(spark.table(f"{later.database}.notes").groupBy("run").count(), [("first", 2), ("second", 2), ("third", 1)])
+    assert_rows(
+        spark.table(f"{later.database}.notes").groupBy("run").count(), [("first", 2), ("second", 2), ("third", 1)]
+    )
 
 
 def test_compaction_merges_appended_files_and_nothing_else(filled, frames):

@@ -48,11 +48,20 @@ def run(spark, store, frames, tmp_path):
 def test_an_older_delivery_in_a_later_batch_changes_nothing(spark, store, frames, run):
     frames.fill(store, instruments=[instrument("A")], candles=[candle("A", EARLIER)])
     newest = feed_candle(1, "A", EARLIER, 5)
-    run(ingest.stream_candles, "candle_feed", newest, feed_candle(2, "A", NOW, 6), feed_candle(3, "?", NOW), clock=lambda: NOW)
+    run(
+        ingest.stream_candles,
+        "candle_feed",
+        newest,
+        feed_candle(2, "A", NOW, 6),
+        feed_candle(3, "?", NOW),
+        clock=lambda: NOW,
+    )
     later = [newest, feed_candle(4, "A", EARLIER, 9, received_at=HOUR_AGO), feed_candle(5, "A", NOW, 7)]
     result = run(ingest.stream_candles, "candle_feed", *later)
 
-    assert_rows(result.read_candles().select("candle_time", "close_price", "created_at"), [(EARLIER, 5, EARLIER), (NOW, 7, NOW)])
+    assert_rows(
+        result.read_candles().select("candle_time", "close_price", "created_at"), [(EARLIER, 5, EARLIER), (NOW, 7, NOW)]
+    )
     assert_rows(spark.table(f"{result.database}.rejected_candles").select("feed_id", "reason"), [(3, "figi: unknown")])
 
 
@@ -71,7 +80,9 @@ def test_a_batch_that_stopped_half_way_is_repeated_without_doubles(spark, store,
 
 def test_revised_dividends_keep_their_ids(store, frames, run):
     frames.fill(store, instruments=[instrument("A")], dividends=[dividend(2, "A", EARLIER), dividend(1, "A", EARLIER)])
-    first = run(ingest.stream_dividends, "dividend_feed", feed_dividend(1, "A", EARLIER, 2), feed_dividend(2, "A", NOW, 3))
+    first = run(
+        ingest.stream_dividends, "dividend_feed", feed_dividend(1, "A", EARLIER, 2), feed_dividend(2, "A", NOW, 3)
+    )
     ids = dict(first.read_dividends().select("payment_date", "id").collect())
     later = [feed_dividend(3, "A", EARLIER, 9, received_at=HOUR_AGO), feed_dividend(4, "A", NOW, 4)]
     result = run(ingest.stream_dividends, "dividend_feed", *later)
@@ -80,7 +91,12 @@ def test_revised_dividends_keep_their_ids(store, frames, run):
 
 def test_an_older_archive_only_adds_what_the_newer_lacks(store, frames, run):
     frames.fill(store, instruments=[instrument("A", enabled=False)])
-    run(ingest.stream_archives, "candle_archives", archive(1, "A_2001.zip", line(NOW, 2)), archive(2, "A_2002.zip", b"PK"))
+    run(
+        ingest.stream_archives,
+        "candle_archives",
+        archive(1, "A_2001.zip", line(NOW, 2)),
+        archive(2, "A_2002.zip", b"PK"),
+    )
     older = archive(3, "A_2001.zip", line(NOW, 9) + line(HOUR_AGO, 3), received_at=HOUR_AGO)
     result = run(ingest.stream_archives, "candle_archives", older, archive(4, "UNKNOWN_2001.zip", line(NOW)))
     assert_rows(result.candles.read().select("close_price", "delivery.id"), [(2, 1), (3, 3)])
@@ -98,7 +114,10 @@ def test_zip_files_stream_in_from_a_folder(spark, store, frames, tmp_path):
 def test_a_revised_minute_replaces_its_share_of_the_hour(run, monkeypatch):
     first = [feed_candle(1, "A", "2025-01-15 10:00", 9), feed_candle(2, "A", "2025-01-15 10:59", 4)]
     run(monitors.stream_hourly_bars, "candle_feed", *first)
-    later = [feed_candle(3, "A", "2025-01-15 10:00", 5, volume=1), feed_candle(4, "A", "2025-01-15 10:59", 1, received_at=HOUR_AGO)]
+    later = [
+        feed_candle(3, "A", "2025-01-15 10:00", 5, volume=1),
+        feed_candle(4, "A", "2025-01-15 10:59", 1, received_at=HOUR_AGO),
+    ]
     stop_at_write(monkeypatch, "feed_minutes")
     with pytest.raises(StreamingQueryException):
         run(monitors.stream_hourly_bars, "candle_feed", *later)
@@ -131,7 +150,12 @@ def test_a_late_minute_merges_two_sessions_across_months(run):
     apart = run(monitors.stream_sessions, "candle_feed", *[feed_candle(n, "A", time) for n, time in enumerate(times)])
     assert_rows(monitors.trading_sessions(apart), [("A", times[0], times[0], 1), ("A", times[1], times[2], 2)])
 
-    merged = run(monitors.stream_sessions, "candle_feed", feed_candle(5, "A", "2024-12-31 23:41", None), feed_candle(6, "A", times[1]))
+    merged = run(
+        monitors.stream_sessions,
+        "candle_feed",
+        feed_candle(5, "A", "2024-12-31 23:41", None),
+        feed_candle(6, "A", times[1]),
+    )
     assert_rows(monitors.trading_sessions(merged), [("A", times[0], times[2], 4)])
 
 

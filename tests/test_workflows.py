@@ -25,8 +25,12 @@ def test_bootstrap_equals_its_stages_run_one_by_one(spark, data_dir):
         store_as("instruments", LOAD_INSTRUMENTS_SQL)
         duck.execute("UPDATE stored_instruments SET enabled = instrument_type = 'share' AND currency = 'rub'")
 
-        first_years = dict(duck.sql("SELECT figi, greatest(2017, year(ipo_date)) FROM instruments WHERE enabled").fetchall())
-        archived = plain_archives.latest_candles(plain_archives.needed(plain_archives.read_folder(data_dir), first_years))
+        first_years = dict(
+            duck.sql("SELECT figi, greatest(2017, year(ipo_date)) FROM instruments WHERE enabled").fetchall()
+        )
+        archived = plain_archives.latest_candles(
+            plain_archives.needed(plain_archives.read_folder(data_dir), first_years)
+        )
         duck.executemany(
             "INSERT INTO stored_candles VALUES (?, ?, ?, ?, ?, ?, ?, 'CANDLE_INTERVAL_1_MIN', NULL)",
             [(*key, *values[:5]) for key, values in archived.items()],
