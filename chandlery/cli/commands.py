@@ -13,14 +13,14 @@ from chandlery.operators.universe import Selection
 from chandlery.sources.landing import read_zip_folder, stream_zip_folder
 from chandlery.streaming import ingest, monitors
 
-# Each stream with the feed that it reads.
+# Each stream with the feed that it reads, and whether it needs to know the time.
 STREAMS = {
-    "candles": (ingest.stream_candles, "candle_feed"),
-    "dividends": (ingest.stream_dividends, "dividend_feed"),
-    "archives": (ingest.stream_archives, "candle_archives"),
-    "hourly-bars": (monitors.stream_hourly_bars, "candle_feed"),
-    "freshness": (monitors.stream_marks, "candle_feed"),
-    "sessions": (monitors.stream_sessions, "candle_feed"),
+    "candles": (ingest.stream_candles, "candle_feed", True),
+    "dividends": (ingest.stream_dividends, "dividend_feed", True),
+    "archives": (ingest.stream_archives, "candle_archives", True),
+    "hourly-bars": (monitors.stream_hourly_bars, "candle_feed", False),
+    "freshness": (monitors.stream_marks, "candle_feed", True),
+    "sessions": (monitors.stream_sessions, "candle_feed", False),
 }
 
 
@@ -121,13 +121,13 @@ def check_integrity(c: Context, args: Namespace) -> None:
 
 def retain(c: Context, args: Namespace) -> None:
     """Drop the months of candles that lie wholly more than some years back."""
-    maintenance.retain_months(c.store, c.now, args.years)
+    print(f"dropped {len(maintenance.retain_months(c.store, c.now, args.years))} months")
     _list_dropped_folders(c)
 
 
 def archive(c: Context, args: Namespace) -> None:
     """Move old months of candles to the archive table."""
-    maintenance.archive_months(c.store, args.before)
+    print(f"archived {len(maintenance.archive_months(c.store, args.before))} months")
     _list_dropped_folders(c)
 
 
@@ -139,14 +139,15 @@ def compact(c: Context, _: Namespace) -> None:
 
 def stream(c: Context, args: Namespace) -> None:
     """Process files as they land; each file is taken once."""
-    start, feed = STREAMS[args.name]
+    start, feed, needs_time = STREAMS[args.name]
     if args.zip_folder and args.name != "archives":
         raise ValueError("only the archives stream reads a folder of zip files")
     if args.zip_folder:
         arriving = stream_zip_folder(c.store.spark, args.zip_folder, args.files_per_batch)
     else:
         arriving = c.landing.stream(feed, args.files_per_batch)
-    start(c.store, arriving, every=args.every).awaitTermination()
+    options = {"now": args.now} if needs_time else {}
+    start(c.store, arriving, every=args.every, **options).awaitTermination()
 
 
 def report(c: Context, args: Namespace) -> None:

@@ -6,6 +6,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
+
 from chandlery.cli import commands
 from chandlery.cli.config import Config
 from chandlery.cli.context import Context
@@ -24,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         _run(args)
-    except (ValueError, FileNotFoundError, InstrumentNotFound) as error:
+    except (ValueError, FileNotFoundError, InstrumentNotFound, AnalysisException) as error:
         print(f"chandlery: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,4 +1,4 @@
-"""The few file-system calls that a store needs, through Hadoop so that they work wherever Spark can write."""
+"""The few file-system calls that the library needs, through Hadoop so that they work wherever Spark can write."""
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isDirectory(path)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, location)

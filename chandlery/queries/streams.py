@@ -25,7 +25,7 @@ from chandlery.streaming.batches import replay
 def stream_candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after the whole feed has streamed into it."""
     store = working_store(spark, data_dir, "instruments", "candles")
-    ingest.stream_candles(store, replay(Landing(spark, data_dir), "candle_feed"), lambda: NOW).awaitTermination()
+    ingest.stream_candles(store, replay(Landing(spark, data_dir), "candle_feed"), NOW).awaitTermination()
     return store.read_candles()
 
 
@@ -35,7 +35,7 @@ STREAM_CANDLE_UPSERT_SQL = UPSERT_CANDLES_SQL
 def stream_dividend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments after the whole dividend feed has streamed into the store."""
     store = working_store(spark, data_dir, "instruments", "dividends")
-    ingest.stream_dividends(store, replay(Landing(spark, data_dir), "dividend_feed"), lambda: NOW).awaitTermination()
+    ingest.stream_dividends(store, replay(Landing(spark, data_dir), "dividend_feed"), NOW).awaitTermination()
     return store.read_dividends().drop("id", "created_at")
 
 
@@ -45,7 +45,7 @@ STREAM_DIVIDEND_UPSERT_SQL = f"SELECT * EXCLUDE (id, created_at) FROM ({MERGED_D
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty candle table after all archives have streamed into it, with the archive that each candle came from."""
     store = working_store(spark, data_dir, "instruments")
-    ingest.stream_archives(store, replay(Landing(spark, data_dir), "candle_archives"), lambda: NOW).awaitTermination()
+    ingest.stream_archives(store, replay(Landing(spark, data_dir), "candle_archives"), NOW).awaitTermination()
     return store.candles.read().select("figi", "candle_time", *CANDLE_VALUES, F.col("delivery.id").alias("archive_id"))
 
 

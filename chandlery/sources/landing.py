@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery import schemas
+from chandlery import files, schemas
 from chandlery.functions.times import utc_of
 from chandlery.operators.catalogue import combine_feeds
 
@@ -42,6 +42,8 @@ class Landing:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that land in the sub-folder ``name``, as a stream."""
+        if not files.is_folder(self.spark, self.path(name)):
+            raise ValueError(f"a stream needs a folder in which files land, and {self.path(name)} is not one")
         reader = self.spark.readStream.options(**_batch_size(files_per_batch))
         return reader.load(self.path(name), self.format, schemas.BY_NAME[name], mode="FAILFAST")
 
@@ -64,8 +66,8 @@ def stream_zip_folder(spark: SparkSession, folder: str, files_per_batch: int | N
     return _as_archives(reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True))
 
 
-def _as_archives(files: DataFrame) -> DataFrame:
-    return files.select(
+def _as_archives(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(
         F.xxhash64("path").alias("archive_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         "content",

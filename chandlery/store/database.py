@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery import files
 from chandlery.functions.literals import is_one_of, sql_literal
 from chandlery.functions.times import at
 from chandlery.intervals import INTERVALS, Interval, has_interval
 from chandlery.operators.universe import INSTRUMENT_VIEW
 from chandlery.runtime import concurrently, shared_folder, unique_name
-from chandlery.store import files, layout
+from chandlery.store import layout
 from chandlery.store.table import Table, attach_partitions
 
 

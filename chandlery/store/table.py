@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chandlery import files
 from chandlery.functions.literals import sql_literal
 from chandlery.schemas import TIME
-from chandlery.store import files
 from chandlery.store.layout import TableSpec
 
 Partition = tuple[int | str, ...]
@@ -46,18 +46,20 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             return
         partitions = ", ".join(f"{column.name} {column.type}" for column in self.spec.partitions)
-        self.spark.sql(
+        statement = (
             f"CREATE TABLE {self.name} ({self.spec.schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitions}) "
-            + (f"LOCATION {sql_literal(self.location)}" if self.external else "")
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitions})"
         )
         if self.external:
             files.make_folder(self.spark, self.location)
+            self.spark.sql(f"{statement} LOCATION {sql_literal(self.location)}")
             attach_partitions(self.spark, self.name, self.location)
+        else:
+            self.spark.sql(statement)
 
     def add_missing_columns(self) -> list[str]:
         """Add the columns of the spec that the registered table lacks, and return their names."""
-        present = self.spark.table(self.name).columns
+        present = self.scan().columns
         missing = StructType([field for field in self.spec.schema if field.name not in present])
         if missing.fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")

@@ -4,6 +4,7 @@ Their cost follows the incoming rows, not the table. Only partitions with incomi
 in which nothing changes is left alone, one that only gains rows is appended to, and only the rest is rewritten.
 """
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,6 +19,8 @@ from chandlery.runtime import checkpointed, concurrently
 from chandlery.store.layout import WHOLE
 from chandlery.store.table import Partition, Sizes, Table
 
+log = logging.getLogger(__name__)
+
 INSERTED = "inserted"
 UPDATED = "updated"
 # The values are the stored ones, but the delivery is newer and is noted so that older ones cannot follow it.
@@ -43,7 +46,7 @@ class Upsert:
 
     def preview(self) -> DataFrame:
         """The rows that the partitions with changes will hold."""
-        return self._merged(self._changed) if self.occupied else self.outcomes
+        return self._merged(self._changed if self.occupied else self.touched)
 
     def commit(self, oldest_first: bool = False) -> None:
         """Write the changes: first the appends, then the rewritten and new partitions.
@@ -51,18 +54,27 @@ class Upsert:
         With ``oldest_first`` no partition is written before an older one. A stop between the two steps
         then leaves no hole behind a series' last row, which a load that resumes from there would never fill.
         """
-        if not self.occupied:
-            if self.touched:
-                self.table.overwrite(self.outcomes, self.touched)
-            return
+        if self.occupied:
+            appended, rewritten = self._split(oldest_first)
+        else:
+            appended, rewritten = {}, self.touched
+        if appended:
+            self.table.append(self._changes(appended), appended)
+        if rewritten:
+            self.table.overwrite(self._merged(rewritten), rewritten)
+        log.info("%s: wrote %d partitions and appended to %d", self.table.name, len(rewritten), len(appended))
+
+    def _split(self, oldest_first: bool) -> tuple[Sizes, Sizes]:
+        """The partitions to append to and those to rewrite, each with the number of rows to write."""
         changed = self._changed
         rewritten = {part for part, change in changed.items() if change.replaced_bytes or part not in self.occupied}
         if oldest_first and rewritten:
-            rewritten = {part for part in changed if part >= min(rewritten)}
-        if appended := changed.keys() - rewritten:
-            self.table.append(self._changes(appended), {part: changed[part].added for part in appended})
-        if rewritten:
-            self.table.overwrite(self._merged(rewritten), {part: changed[part].total for part in rewritten})
+            oldest = min(rewritten)
+            rewritten = {part for part in changed if part >= oldest}
+        return (
+            {part: change.added for part, change in changed.items() if part not in rewritten},
+            {part: changed[part].total for part in rewritten},
+        )
 
     @cached_property
     def _changed(self) -> dict[Partition, Row]:
@@ -86,6 +98,8 @@ class Upsert:
         return self.outcomes.where(self.table.within(partitions) & (F.col("outcome") != UNCHANGED))
 
     def _merged(self, partitions: Collection[Partition]) -> DataFrame:
+        if not self.occupied:
+            return self.outcomes
         table, changes = self.table, self._changes(partitions)
         key = sort_friendly(table.spec.key, table.spec.schema)
         replaced = changes.where(F.col("outcome") != INSERTED).select(*key)

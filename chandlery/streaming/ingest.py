@@ -1,11 +1,10 @@
 """Keeping the store current from arriving feeds, in place of scheduled reruns.
 
 Each stored row remembers the delivery that it came from, and only a later delivery replaces it. So neither
-batch boundaries, nor the order of batches, nor repeated rows affect the result. ``clock`` gives the
-``created_at`` of new rows, and ``every`` is as in ``batches.start``.
+batch boundaries, nor the order of batches, nor repeated rows affect the result. New rows get
+``now`` as their ``created_at``, or else the time of their batch. ``every`` is as in ``batches.start``.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,35 +20,38 @@ from chandlery.sources.archives import with_name_parts
 from chandlery.store import Store
 from chandlery.streaming import batches
 
-Clock = Callable[[], datetime]
 
-
-def stream_candles(store: Store, feed: DataFrame, clock: Clock = utc_now, every: str | None = None) -> StreamingQuery:
+def stream_candles(
+    store: Store, feed: DataFrame, now: datetime | None = None, every: str | None = None
+) -> StreamingQuery:
     """Upsert arriving candles of known instruments; unusable rows go to ``rejected_candles``."""
 
     def save(batch: DataFrame, run: str) -> None:
-        merge_feed(store, batch, clock(), run, by_delivery=True)
+        merge_feed(store, batch, now or utc_now(), run, by_delivery=True)
 
     return batches.start(store, "candles", feed, save, every)
 
 
-def stream_dividends(store: Store, feed: DataFrame, clock: Clock = utc_now, every: str | None = None) -> StreamingQuery:
+def stream_dividends(
+    store: Store, feed: DataFrame, now: datetime | None = None, every: str | None = None
+) -> StreamingQuery:
     """Upsert arriving announcements and revisions of payments; unusable rows go to ``rejected_dividends``."""
     dedupe_dividends(store)
 
     def save(batch: DataFrame, run: str) -> None:
-        save_dividends(store, screen_dividends(batch, store.instruments.read()), clock(), run, by_delivery=True)
+        screening = screen_dividends(batch, store.instruments.read())
+        save_dividends(store, screening, now or utc_now(), run, by_delivery=True)
 
     return batches.start(store, "dividends", feed, save, every)
 
 
 def stream_archives(
-    store: Store, archives: DataFrame, clock: Clock = utc_now, every: str | None = None
+    store: Store, archives: DataFrame, now: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Load arriving archives of any year and any known instrument, enabled or not."""
 
     def save(batch: DataFrame, run: str) -> None:
         known = lookup_join(with_name_parts(batch), store.instruments.read().select("figi"), ["figi"], "semi")
-        save_archives(store, known, clock(), run, by_delivery=True)
+        save_archives(store, known, now or utc_now(), run, by_delivery=True)
 
     return batches.start(store, "archives", archives, save, every)

@@ -10,7 +10,7 @@ from chandlery.queries.common import working_store
 from chandlery.sources.landing import Landing
 from chandlery.store import layout
 from tests.compare import assert_rows, rows_of
-from tests.rows import NOW, WINDOW, feed_candle
+from tests.rows import NOW, WINDOW, feed_candle, t
 
 
 @pytest.fixture
@@ -49,11 +49,25 @@ def test_from_an_empty_folder_to_a_report(spark, chandlery, tmp_path):
     assert_rows(daily.groupBy("width_hours").count(), [(365 * 24, 9)])
 
 
+def test_imported_candles_can_be_archived_and_dropped(chandlery, store):
+    assert chandlery("import-tables", "legacy_instruments", "candles")[0] == 0
+    assert store.instruments.read().where("enabled IS NULL").isEmpty()
+    kept = store.read_candles(since=t("2020-01-01")).count()
+
+    assert "no longer part of the store" in chandlery("retain", "--years", "5")[1]
+    assert "archived 12 months" in chandlery("archive", "--before", "2021-01-01")[1]
+
+    both = "SELECT count(*) AS n FROM (TABLE candles UNION ALL TABLE candles_archive)"
+    assert f"|{kept}|" in chandlery("sql", both)[1]
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["--start-date", "2025-01-16", "load-dividends"], "after now"),
         (["--start-date", "soon", "load-dividends"], "cannot read the start date"),
+        (["stream", "candles"], "a stream needs a folder"),
+        (["sql", "SELECT * FROM nothing"], "TABLE_OR_VIEW_NOT_FOUND"),
         (["enable"], "at least one criterion"),
         (["load-candles", "-i", "1day", "-f", "NOWHERE"], "no normally trading instrument"),
     ],

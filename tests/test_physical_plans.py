@@ -36,8 +36,9 @@ def test_nine_intervals_cost_one_scan_and_one_shuffle(spark, data_dir):
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
 
 
-def test_exponential_averages_read_and_shuffle_the_candles_once(spark, data_dir):
-    plan = plan_of(analytics.smoothed_closes(spark, data_dir))
+@pytest.mark.parametrize("query", [analytics.smoothed_closes, analytics.approx_feed_cardinality])
+def test_rows_that_are_needed_twice_are_read_and_shuffled_once(spark, data_dir, query):
+    plan = plan_of(query(spark, data_dir))
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 

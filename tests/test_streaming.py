@@ -54,7 +54,7 @@ def test_an_older_delivery_in_a_later_batch_changes_nothing(spark, store, frames
         newest,
         feed_candle(2, "A", NOW, 6),
         feed_candle(3, "?", NOW),
-        clock=lambda: NOW,
+        now=NOW,
     )
     later = [newest, feed_candle(4, "A", EARLIER, 9, received_at=HOUR_AGO), feed_candle(5, "A", NOW, 7)]
     result = run(ingest.stream_candles, "candle_feed", *later)
