@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from chandlery.functions.literals import is_one_of
+from chandlery.runtime import checkpointed
 
 # The heaviest keys are salted. Any other key then holds at most 1/_HOT_KEYS of the rows.
 _HOT_KEYS = 512
@@ -18,13 +19,22 @@ _BYTES_PER_FIELD = 16
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``lookup`` (inner, left, semi or anti) without sending a busy key to one task.
 
-    ``lookup`` is measured first. It is broadcast if the session's broadcast threshold allows it, and
-    ``facts`` then stay where they are. Otherwise both sides are shuffled, with the heaviest keys salted.
+    ``lookup`` is broadcast if its measured size allows, and ``facts`` then stay where they are. Failing that,
+    the same is tried with just the rows that ``facts`` ask for. Only then are both sides shuffled, with the
+    heaviest keys salted.
     """
-    size = lookup.agg(F.sum(row_bytes(lookup.schema))).first()[0] or 0
-    if may_broadcast(facts.sparkSession, size):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(facts, lookup, on, how)
+    on = list(on)
+    if not fits_broadcast(lookup):
+        demand = checkpointed(facts.groupBy(*on).count())
+        lookup = lookup.join(demand, on, "semi")
+        if not fits_broadcast(lookup):
+            return _salted_join(facts, lookup, on, how, demand)
+    return facts.join(F.broadcast(lookup), on, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` and say whether they are small enough to broadcast."""
+    return may_broadcast(rows.sparkSession, rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0)
 
 
 def row_bytes(schema: StructType) -> Column:
@@ -40,10 +50,10 @@ def may_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(prefix)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, demand: DataFrame) -> DataFrame:
     key = f"xxhash64({', '.join(on)})"
-    heaviest = facts.groupBy(F.expr(key).alias("key")).count().where(F.col("count") > 1).orderBy(F.desc("count"))
-    is_hot = is_one_of(key, [row.key for row in heaviest.take(_HOT_KEYS)])
+    heaviest = demand.where(F.col("count") > 1).orderBy(F.desc("count")).limit(_HOT_KEYS)
+    is_hot = is_one_of(key, [row[0] for row in heaviest.selectExpr(key).collect()])
     salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
     # The salt is the input partition: a hot key stays as widely spread as it was read,
     # and a retried task salts its rows exactly as the lost one did.

@@ -15,6 +15,7 @@ from chandlery.queries.common import (
     working_store,
 )
 from chandlery.queries.dividends import MERGED_DIVIDENDS_WITHOUT_NEW_IDS_SQL
+from chandlery.runtime import concurrently
 from chandlery.schemas import CANDLE_VALUES
 from chandlery.sources.landing import Landing
 from chandlery.store import Store
@@ -22,10 +23,17 @@ from chandlery.streaming import ingest, monitors
 from chandlery.streaming.batches import replay
 
 
+def _store_and_replay(spark: SparkSession, data_dir: str, tables: list[str], feed: str) -> list:
+    """A scratch store with copies of ``tables``, and ``feed`` as a stream."""
+    return concurrently(
+        spark, lambda: working_store(spark, data_dir, *tables), lambda: replay(Landing(spark, data_dir), feed)
+    )
+
+
 def stream_candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after the whole feed has streamed into it."""
-    store = working_store(spark, data_dir, "instruments", "candles")
-    ingest.stream_candles(store, replay(Landing(spark, data_dir), "candle_feed"), NOW).awaitTermination()
+    store, feed = _store_and_replay(spark, data_dir, ["instruments", "candles"], "candle_feed")
+    ingest.stream_candles(store, feed, NOW).awaitTermination()
     return store.read_candles()
 
 
@@ -34,8 +42,8 @@ STREAM_CANDLE_UPSERT_SQL = UPSERT_CANDLES_SQL
 
 def stream_dividend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments after the whole dividend feed has streamed into the store."""
-    store = working_store(spark, data_dir, "instruments", "dividends")
-    ingest.stream_dividends(store, replay(Landing(spark, data_dir), "dividend_feed"), NOW).awaitTermination()
+    store, feed = _store_and_replay(spark, data_dir, ["instruments", "dividends"], "dividend_feed")
+    ingest.stream_dividends(store, feed, NOW).awaitTermination()
     return store.read_dividends().drop("id", "created_at")
 
 
@@ -44,8 +52,8 @@ STREAM_DIVIDEND_UPSERT_SQL = f"SELECT * EXCLUDE (id, created_at) FROM ({MERGED_D
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty candle table after all archives have streamed into it, with the archive that each candle came from."""
-    store = working_store(spark, data_dir, "instruments")
-    ingest.stream_archives(store, replay(Landing(spark, data_dir), "candle_archives"), NOW).awaitTermination()
+    store, feed = _store_and_replay(spark, data_dir, ["instruments"], "candle_archives")
+    ingest.stream_archives(store, feed, NOW).awaitTermination()
     return store.candles.read().select("figi", "candle_time", *CANDLE_VALUES, F.col("delivery.id").alias("archive_id"))
 
 

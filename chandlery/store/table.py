@@ -18,8 +18,8 @@ Partition = tuple[int | str, ...]
 Sizes = Mapping[Partition, int]
 
 # A partition is split into files of this many rows: as few as keep all cores busy, but within these bounds.
-_LEAST_FILE_ROWS = 25_000
-_MOST_FILE_ROWS = 5_000_000
+LEAST_FILE_ROWS = 25_000
+MOST_FILE_ROWS = 5_000_000
 
 # Marks a folder that is no longer part of its table and that the store's owner may delete.
 DROPPED_MARK = "_DROPPED"
@@ -157,7 +157,7 @@ class Table:
         if not sizes:
             return rows.hint("rebalance", *self.partition_names)
         cores, total = self.spark.sparkContext.defaultParallelism, sum(sizes.values())
-        file_rows = min(max(total // (2 * cores), _LEAST_FILE_ROWS), _MOST_FILE_ROWS)
+        file_rows = min(max(total // (2 * cores), LEAST_FILE_ROWS), MOST_FILE_ROWS)
         file_counts = [
             F.when(self.within([partition]), math.ceil(size / file_rows))
             for partition, size in sizes.items()

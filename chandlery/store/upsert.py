@@ -1,7 +1,7 @@
 """Keyed upserts into Parquet tables, which have no MERGE statement.
 
 Their cost follows the incoming rows, not the table. Only partitions with incoming rows are read; a partition
-in which nothing changes is left alone, one that only gains rows is appended to, and only the rest is rewritten.
+in which nothing changes is left alone, a large one that only gains rows is appended to, and the rest is rewritten.
 """
 
 import logging
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chandlery.functions.literals import is_one_of
-from chandlery.operators.joins import lookup_join, may_broadcast, row_bytes
+from chandlery.operators.joins import fits_broadcast, may_broadcast, row_bytes
 from chandlery.operators.keys import last_per_key, sort_friendly, union_all
 from chandlery.runtime import checkpointed, concurrently
 from chandlery.store.layout import WHOLE
-from chandlery.store.table import Partition, Sizes, Table
+from chandlery.store.table import LEAST_FILE_ROWS, Partition, Sizes, Table
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ UPDATED = "updated"
 CONFIRMED = "confirmed"
 UNCHANGED = "unchanged"
 
-# Up to this many incoming figis are named in the scan of the stored rows; more are joined to it.
+# Up to this many incoming figis are named in the scan of the stored rows; more are broadcast, if they fit.
 _LISTED_FIGIS = 500
 
 
@@ -65,9 +65,16 @@ class Upsert:
         log.info("%s: wrote %d partitions and appended to %d", self.table.name, len(rewritten), len(appended))
 
     def _split(self, oldest_first: bool) -> tuple[Sizes, Sizes]:
-        """The partitions to append to and those to rewrite, each with the number of rows to write."""
+        """The partitions to append to and those to rewrite, each with the number of rows to write.
+
+        A partition that does not fill one file yet is rewritten rather than given a second tiny one.
+        """
         changed = self._changed
-        rewritten = {part for part, change in changed.items() if change.replaced_bytes or part not in self.occupied}
+        rewritten = {
+            part
+            for part, change in changed.items()
+            if change.replaced_bytes or change.total - change.added < LEAST_FILE_ROWS
+        }
         if oldest_first and rewritten:
             oldest = min(rewritten)
             rewritten = {part for part in changed if part >= oldest}
@@ -175,11 +182,11 @@ def _candidates(table: Table, keys: DataFrame) -> tuple[Sizes, set[Partition], D
     )
     occupied = touched.keys() & existing
     stored = table.read(table.within(occupied))
-    if not occupied:
-        return touched, occupied, stored
-    if len(listed) > _LISTED_FIGIS:
-        return touched, occupied, lookup_join(stored, checkpointed(figis), ["figi"], "semi")
-    return touched, occupied, stored.where(is_one_of("figi", [row.figi for row in listed]))
+    if len(listed) <= _LISTED_FIGIS:
+        stored = stored.where(is_one_of("figi", [row.figi for row in listed]))
+    elif occupied and fits_broadcast(figis):
+        stored = stored.join(F.broadcast(figis), "figi", "semi")
+    return touched, occupied, stored
 
 
 def _compare(table: Table, incoming: DataFrame, stored: DataFrame, keep: Sequence[str], by_delivery: bool) -> DataFrame:

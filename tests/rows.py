@@ -150,7 +150,9 @@ def reopened(store: Store) -> Store:
 
 
 def closes(store: Store) -> dict:
-    return {(row.figi, row.candle_time): row.close_price for row in store.read_candles().collect()}
+    """The stored closes by figi and time, without the candles that only give a partition some bulk."""
+    rows = store.read_candles().where("figi <> 'FILLER'").collect()
+    return {(row.figi, row.candle_time): row.close_price for row in rows}
 
 
 class Stop(Exception):

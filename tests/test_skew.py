@@ -63,6 +63,16 @@ def test_a_lookup_that_is_too_large_to_broadcast_spreads_the_hot_key(facts, look
     assert largest_task_share(lookup_join(facts, lookup, ["figi"], "left")) < 0.3
 
 
+def test_a_large_lookup_is_broadcast_if_the_rows_in_demand_are_few(facts, lookup, setting):
+    few = facts.where("figi IN ('HOT', '7', '1201')")
+    expected = rows_of(few.join(lookup, "figi", "left"))
+    setting(THRESHOLD, "1k")
+    joined = lookup_join(few, lookup, ["figi"], "left")
+
+    assert "_salt" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert_rows(joined, expected)
+
+
 def test_the_size_limit_follows_the_session(spark, setting):
     setting(THRESHOLD, "2m")
     assert may_broadcast(spark, 2 * 1024**2) and not may_broadcast(spark, 2 * 1024**2 + 1)

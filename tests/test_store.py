@@ -11,6 +11,7 @@ from chandlery.jobs import maintenance
 from chandlery.operators.candles import to_candles
 from chandlery.runtime import shared_folder
 from chandlery.store import Store
+from chandlery.store.table import LEAST_FILE_ROWS
 from chandlery.store.upsert import prepare_upsert, upsert
 from tests.compare import assert_rows
 from tests.rows import EARLIER, NOW, Stop, candle, closes, data_files, feed_candle, reopened, stop_at_write, t
@@ -22,6 +23,17 @@ def filled(store, frames):
     return store
 
 
+@pytest.fixture
+def crowded(store, frames):
+    """Like ``filled``, with enough candles of the figi ``FILLER`` in each month to make appending worthwhile."""
+    months = frames.candles(*[candle("A", f"2024-{month:02}-10", month) for month in (1, 2, 3, 4)])
+    start, second = F.col("candle_time"), timedelta(seconds=1)
+    times = F.explode(F.sequence(start, start + LEAST_FILE_ROWS * second, F.lit(second)))
+    filler = months.withColumn("figi", F.lit("FILLER")).withColumn("candle_time", times)
+    store.import_tables({"candles": months.union(filler)})
+    return store
+
+
 def merge(store, frames, *rows, **options):
     return upsert(store.candles, to_candles(frames.candle_feed(*rows), NOW), ["created_at"], **options)
 
@@ -51,17 +63,17 @@ def test_a_narrow_read_needs_no_other_partition(filled, frames):
     assert_rows(filled.read_candles([MINUTE], t("2024-02-01"), t("2024-02-29")).select("close_price"), [(2,)])
 
 
-def test_an_upsert_writes_no_more_than_it_must(filled, frames):
-    before = {month: data_files(filled.candles, f"month=20240{month}") for month in (1, 2, 3, 4)}
+def test_an_upsert_writes_no_more_than_it_must(crowded, frames):
+    before = {month: data_files(crowded.candles, f"month=20240{month}") for month in (1, 2, 3, 4)}
     outcomes = merge(
-        filled,
+        crowded,
         frames,
         feed_candle(1, "A", "2024-02-10", 2),
         feed_candle(2, "A", "2024-03-10", 30),
         feed_candle(3, "A", "2024-04-11", 40),
         feed_candle(4, "A", "2024-05-10", 50),
     )
-    after = {month: data_files(filled.candles, f"month=20240{month}") for month in before}
+    after = {month: data_files(crowded.candles, f"month=20240{month}") for month in before}
 
     assert_rows(
         outcomes.select("close_price", "outcome"),
@@ -69,10 +81,17 @@ def test_an_upsert_writes_no_more_than_it_must(filled, frames):
     )
     assert after[1] == before[1] and after[2] == before[2]
     assert after[3].isdisjoint(before[3]) and after[4] > before[4]
-    stored = filled.read_candles().select("close_price", "created_at")
+    assert crowded.read_candles().where("figi = 'FILLER'").count() == 4 * (LEAST_FILE_ROWS + 1)
+    stored = crowded.read_candles().where("figi <> 'FILLER'").select("close_price", "created_at")
     assert_rows(stored, [(1, EARLIER), (2, EARLIER), (30, EARLIER), (4, EARLIER), (40, NOW), (50, NOW)])
 
 
+def test_a_small_partition_stays_one_file(filled, frames):
+    merge(filled, frames, feed_candle(1, "B", "2024-02-11", 9))
+    assert len(data_files(filled.candles, "month=202402")) == 1
+    assert sorted(closes(filled).values()) == [1, 2, 3, 4, 9]
+
+
 def test_an_upsert_needs_no_broadcast(filled, frames, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     merge(filled, frames, feed_candle(1, "A", "2024-03-10", 30), feed_candle(2, "B", "2024-03-10", 7))
@@ -91,14 +110,14 @@ def test_a_confirmation_keeps_older_deliveries_out(filled, frames):
     assert closes(filled)["A", t("2024-01-10")] == 1
 
 
-def test_a_stop_between_the_steps_leaves_no_hole_when_writing_oldest_first(filled, frames, monkeypatch):
+def test_a_stop_between_the_steps_leaves_no_hole_when_writing_oldest_first(crowded, frames, monkeypatch):
     rows = [feed_candle(month, "B", f"2024-0{month}-20") for month in (1, 2, 3, 4)]
     rows.append(feed_candle(5, "A", "2024-02-10", 9))
-    pending = prepare_upsert(filled.candles, to_candles(frames.candle_feed(*rows), NOW), ["created_at"])
+    pending = prepare_upsert(crowded.candles, to_candles(frames.candle_feed(*rows), NOW), ["created_at"])
     stop_at_write(monkeypatch, "candles")
     with pytest.raises(Stop):
         pending.commit(oldest_first=True)
-    assert [time for figi, time in closes(filled) if figi == "B"] == [t("2024-01-20")]
+    assert [time for figi, time in closes(crowded) if figi == "B"] == [t("2024-01-20")]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(filled):
@@ -109,11 +128,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(filled):
     assert closes(reopened(filled)) == before
 
 
-def test_the_leftovers_of_a_killed_append_are_not_committed_by_the_next(filled, frames):
-    abandoned = f"{filled.candles.location}/_temporary/0/task_202501151200_0001_m_000000/month=202401/grain=minute"
+def test_the_leftovers_of_a_killed_append_are_not_committed_by_the_next(crowded, frames):
+    abandoned = f"{crowded.candles.location}/_temporary/0/task_202501151200_0001_m_000000/month=202401/grain=minute"
     frames.candles(candle("B", "2024-01-20", 7)).write.parquet(abandoned)
-    merge(filled, frames, feed_candle(1, "B", "2024-01-20", 7))
-    assert filled.read_candles().where("figi = 'B'").count() == 1
+    merge(crowded, frames, feed_candle(1, "B", "2024-01-20", 7))
+    assert crowded.read_candles().where("figi = 'B'").count() == 1
 
 
 def test_a_swap_that_was_cut_off_is_completed_once(filled, frames):
@@ -212,7 +231,7 @@ def test_a_later_session_can_query_every_table_with_sql(spark, filled):
 
 
 def test_compaction_merges_appended_files_and_nothing_else(filled, frames):
-    merge(filled, frames, feed_candle(1, "B", "2024-02-11"))
+    filled.candles.append(frames.candles(candle("B", "2024-02-11")))
     before, untouched = closes(filled), data_files(filled.candles, "month=202401")
 
     assert maintenance.compact(filled.candles) == {(202402, "minute")}
