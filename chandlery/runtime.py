@@ -16,7 +16,6 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

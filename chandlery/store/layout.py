@@ -83,6 +83,11 @@ def with_minutes_by_day(spec: TableSpec) -> TableSpec:
     return replace(spec, partitions=tuple(_BY_GRAIN_AND_DAY if by == _BY_GRAIN else by for by in spec.partitions))
 
 
+def history_of(partition: tuple) -> tuple[str, ...]:
+    """What all the partitions that one series passes through have in common: their grain without any day."""
+    return tuple(value.partition("-")[0] for value in partition[1:])
+
+
 def by_month(time_column: str) -> PartitionColumn:
     """Partitions by the calendar month of a timestamp, as YYYYMM."""
     return PartitionColumn("month", "int", f"year({time_column}) * 100 + month({time_column})")

@@ -2,6 +2,7 @@
 
 import math
 import secrets
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
@@ -17,7 +18,7 @@ from chandlery.store.layout import TableSpec
 Partition = tuple[int | str, ...]
 Sizes = Mapping[Partition, int]
 
-# A partition is split into files of this many rows: as few as keep all cores busy, but within these bounds.
+# A partition is split once it exceeds a number of rows that keeps all cores busy, within these bounds.
 LEAST_FILE_ROWS = 25_000
 MOST_FILE_ROWS = 5_000_000
 
@@ -89,7 +90,15 @@ class Table:
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A condition on the partition columns that holds in exactly these partitions."""
-        return F.expr(self._condition(partitions))
+        leading_name, *other_names = self.partition_names
+        leading_values = defaultdict(list)
+        for leading, *others in sorted(partitions):
+            leading_values[tuple(others)].append(sql_literal(leading))
+        alternatives = [
+            " AND ".join([f"{leading_name} IN ({', '.join(values)})", *_equalities(dict(zip(other_names, others)))])
+            for others, values in leading_values.items()
+        ]
+        return F.expr(" OR ".join(alternatives) or "false")
 
     def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace every partition for which there are ``rows``; they may be read from this very table.
@@ -158,28 +167,18 @@ class Table:
             return rows.hint("rebalance", *self.partition_names)
         cores, total = self.spark.sparkContext.defaultParallelism, sum(sizes.values())
         file_rows = min(max(total // (2 * cores), LEAST_FILE_ROWS), MOST_FILE_ROWS)
-        file_counts = [
-            F.when(self.within([partition]), math.ceil(size / file_rows))
-            for partition, size in sizes.items()
-            if size > file_rows
-        ]
+        # File counts are powers of two, so that thousands of partitions need only a few cases.
+        by_file_count = defaultdict(list)
+        for partition, size in sizes.items():
+            if size > file_rows:
+                by_file_count[2 ** math.ceil(math.log2(size / file_rows))].append(partition)
+        file_counts = [F.when(self.within(partitions), count) for count, partitions in by_file_count.items()]
         # A series stays together for a day at a time, which compresses well and still splits the busiest one.
         stretch = [F.to_date(name) if self.spec.schema[name].dataType == TIME else name for name in self.spec.key]
         file_no = F.pmod(F.xxhash64(*stretch), F.coalesce(*file_counts, F.lit(1)))
         tasks = max(min(cores, len(sizes)), math.ceil(total / file_rows))
         return rows.repartition(tasks, *self.partition_names, file_no)
 
-    def _condition(self, partitions: Collection[Partition]) -> str:
-        leading_name, *other_names = self.partition_names
-        leading_values: dict[Partition, list[str]] = {}
-        for leading, *others in sorted(partitions):
-            leading_values.setdefault(tuple(others), []).append(sql_literal(leading))
-        alternatives = [
-            " AND ".join([f"{leading_name} IN ({', '.join(values)})", *_equalities(dict(zip(other_names, others)))])
-            for others, values in leading_values.items()
-        ]
-        return " OR ".join(alternatives) or "false"
-
     def _parse(self, folder: str) -> Partition:
         values = _folder_values(folder)
         return tuple((int if column.type == "int" else str)(values[column.name]) for column in self.spec.partitions)

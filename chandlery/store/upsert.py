@@ -16,7 +16,7 @@ from chandlery.functions.literals import is_one_of
 from chandlery.operators.joins import fits_broadcast, may_broadcast, row_bytes
 from chandlery.operators.keys import last_per_key, sort_friendly, union_all
 from chandlery.runtime import checkpointed, concurrently
-from chandlery.store.layout import WHOLE
+from chandlery.store.layout import WHOLE, history_of
 from chandlery.store.table import LEAST_FILE_ROWS, Partition, Sizes, Table
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ class Upsert:
     def commit(self, oldest_first: bool = False) -> None:
         """Write the changes: first the appends, then the rewritten and new partitions.
 
-        With ``oldest_first`` no partition is written before an older one. A stop between the two steps
+        With ``oldest_first`` no row is written before an older one of its series. A stop between the steps
         then leaves no hole behind a series' last row, which a load that resumes from there would never fill.
         """
         if self.occupied:
@@ -75,9 +75,9 @@ class Upsert:
             for part, change in changed.items()
             if change.replaced_bytes or change.total - change.added < LEAST_FILE_ROWS
         }
-        if oldest_first and rewritten:
-            oldest = min(rewritten)
-            rewritten = {part for part in changed if part >= oldest}
+        if oldest_first:
+            oldest = {history_of(part): part for part in sorted(rewritten, reverse=True)}
+            rewritten = {part for part in changed if history_of(part) in oldest and part >= oldest[history_of(part)]}
         return (
             {part: change.added for part, change in changed.items() if part not in rewritten},
             {part: changed[part].total for part in rewritten},

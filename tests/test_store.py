@@ -112,7 +112,7 @@ def test_a_confirmation_keeps_older_deliveries_out(filled, frames):
 
 def test_a_stop_between_the_steps_leaves_no_hole_when_writing_oldest_first(crowded, frames, monkeypatch):
     rows = [feed_candle(month, "B", f"2024-0{month}-20") for month in (1, 2, 3, 4)]
-    rows.append(feed_candle(5, "A", "2024-02-10", 9))
+    rows += [feed_candle(5, "A", "2024-02-10", 9), feed_candle(6, "B", "2020-01-01", interval=DAY)]
     pending = prepare_upsert(crowded.candles, to_candles(frames.candle_feed(*rows), NOW), ["created_at"])
     stop_at_write(monkeypatch, "candles")
     with pytest.raises(Stop):
