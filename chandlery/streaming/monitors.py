@@ -16,6 +16,7 @@ from chandlery.jobs.bars import commit_with_bars
 from chandlery.operators.candles import screen_candles, to_candles
 from chandlery.plans.candles import is_stale
 from chandlery.plans.window import utc_now
+from chandlery.runtime import session_setting
 from chandlery.schemas import LONG, SERIES_KEY, TEXT, TIME, record
 from chandlery.store import Store, Table, layout
 from chandlery.store.upsert import combine_into, prepare_upsert, replace_rows
@@ -68,7 +69,9 @@ def stream_marks(
             F.max("received_at").alias("last_received"),
         )
     )
-    return batches.start(store, "marks", marks, lambda moved, _: replace_rows(table, moved, [layout.WHOLE]), every)
+    # Each state partition writes files for every batch, and this small state needs no more than one per core.
+    with session_setting(store.spark, "spark.sql.shuffle.partitions", store.spark.sparkContext.defaultParallelism):
+        return batches.start(store, "marks", marks, lambda moved, _: replace_rows(table, moved, [layout.WHOLE]), every)
 
 
 def freshness(store: Store, now: datetime) -> DataFrame:
