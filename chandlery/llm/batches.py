@@ -21,7 +21,8 @@ def map_texts(text: Column | str, function: Callable[[list[bytes]], Sequence], r
         return pa.concat_arrays([pa.array(function(part), result) for part in _slices(texts)])
 
     utf8 = F.coalesce(text, F.lit("")).cast("binary")
-    return F.arrow_udf(run, from_arrow_type(result))(utf8)
+    # The result is deterministic, but unless told otherwise the optimizer may compute it once for each use.
+    return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()(utf8)
 
 
 def _slices(texts: pa.Array) -> Iterator[list[bytes]]:

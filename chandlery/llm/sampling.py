@@ -6,24 +6,27 @@ from pyspark.sql import functions as F
 MOST_LABELS = 1024
 
 
-def sample_per_label(labelled: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each ``label``, chosen by a hash of ``doc_id`` and so the same in every run.
+def sample_per_label(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """At most ``per_label`` documents of each ``label``, chosen by a hash of ``doc_id`` and so the same in every run.
 
-    Rows without id or label are not drawn. Each row gets its ``place`` among those of its label, from 1, and
-    a ``weight``: the number of rows that it stands for.
+    Rows without id or label are not drawn. Beside ``text`` and ``label`` each document gets its ``place`` among
+    those of its label, from 1, and a ``weight``: the number of labelled rows that it stands for. The ids are
+    drawn first and then broadcast, so that only the sampled texts are shuffled.
     """
-    rows = labelled.select("doc_id", "text", "label").dropna(subset=["doc_id", "label"])
-    counts = rows.groupBy("label").count()
+    labels = labels.select("doc_id", "label").dropna()
+    counts = labels.groupBy("label").count()
     if len(counts.take(MOST_LABELS + 1)) > MOST_LABELS:
         raise ValueError(f"there are more than {MOST_LABELS} different labels")
 
-    # Thinning first keeps a frequent label from sending all its texts to one task.
+    # Thinning first keeps a frequent label from sending all its rows to one task.
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    thinned = rows.join(F.broadcast(counts), "label").where(draw * F.col("count") <= 1.25 * per_label + 50)
+    thinned = labels.join(F.broadcast(counts), "label").where(draw * F.col("count") <= 1.25 * per_label + 50)
     same_label = Window.partitionBy("label")
-    placed = thinned.withColumn("place", F.row_number().over(same_label.orderBy(draw, "doc_id", "text")))
+    placed = thinned.withColumn("place", F.row_number().over(same_label.orderBy(draw, "doc_id")))
     drawn = placed.where(F.col("place") <= per_label)
-    return drawn.withColumn("weight", F.col("count") / F.count("*").over(same_label)).drop("count")
+    drawn = drawn.withColumn("weight", F.col("count") / F.count("*").over(same_label)).drop("count")
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy(*drawn.columns).agg(F.min("text").alias("text"))
 
 
 def excerpt(characters: int) -> Column:
