@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding by a rank file, with the same ids as the tiktoken library gives."""
 
 import base64
-from array import array
 from collections import defaultdict
 from collections.abc import Mapping
 from heapq import heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -35,13 +35,14 @@ class BytePairCodec:
         """The ids of a whole text as an array of int. Null counts as empty, and there are no special tokens."""
         ranks, cache, pattern = self._ranks, self._cache, self._pattern
 
-        def merge_all(pieces: list[str]) -> list[bytes]:
+        def merge_all(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             vocabulary, queue = ranks.value, RankQueue()
-            return [array("i", merge(piece.encode(), vocabulary, queue)).tobytes() for piece in pieces]
+            merged = [merge(piece, vocabulary, queue) for piece in pieces]
+            return np.fromiter(chain.from_iterable(merged), np.int32), np.fromiter(map(len, merged), np.intp)
 
         def encode_all(texts: list[bytes]) -> list[np.ndarray]:
             pieces = [pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts]
-            return [np.frombuffer(ids, np.int32) for ids in encode_words(pieces, merge_all, cache.value)]
+            return encode_words(pa.array(pieces, pa.list_(pa.string())), merge_all, cache.value)
 
         return map_texts(text, encode_all, pa.list_(pa.int32()))
 

@@ -8,11 +8,11 @@ filled sequence per shard. Token ids travel as binary: little-endian unsigned 32
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,21 +35,23 @@ def token_ids(
     shared, cache = spark.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_file))), worker_cache(spark)
     end = end_id.to_bytes(_ID_BYTES, "little")
 
-    def encode_each(parts: list[bytes]) -> list[bytes]:
+    def encode_each(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         tokenizer = shared.value
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         strings = [part.decode(errors="replace") for part in parts]
         encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        borders = np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1)) * _ID_BYTES
-        return [ids[start:stop] for start, stop in pairwise(borders.tolist())]
+        return np.array(encoding.ids, "<u4"), np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(parts))
 
     def encode(texts: list[bytes]) -> list[bytes]:
         if by_word:
-            return [ids + end for ids in encode_words([text.split() for text in texts], encode_each, cache.value)]
-        return [ids + end for ids in encode_each(texts)]
+            words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+            encoded = encode_words(words, encode_each, cache.value)
+        else:
+            ids, counts = encode_each(texts)
+            encoded = np.split(ids, np.cumsum(counts))[:-1]
+        return [ids.tobytes() + end for ids in encoded]
 
     return map_texts(text, encode, pa.binary())
 

@@ -1,34 +1,64 @@
-"""Remembering the token ids of words, since a corpus repeats the same words over and over."""
+"""Remembering the token ids of words, since a corpus repeats the same words over and over.
 
-from collections.abc import Callable, Iterable, Sequence
-from typing import AnyStr
+The cache is a table in NumPy with one possible row for each word, so a whole batch is looked up at once and the
+memory is fixed, at about 100 MB. A row holds the word itself, not a hash, and where its ids lie in a pool.
+"""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# Together these keep a cache near 150 MB.
-_MOST_WORDS = 1_000_000
-_LONGEST_WORD = 32
+_ROW_BITS = 21
+_POOL_BYTES = 40 << 20
+# A key is a word, zeros, and the word's length in the last byte. Longer words are not remembered.
+_KEY_BYTES = 24
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8(255)).view("<u8")
+_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=_KEY_BYTES // 8, dtype=np.uint64) | np.uint64(1)
+
+# Gives the ids of some words, one after the other, and how many belong to each.
+Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
 def worker_cache(spark: SparkSession) -> Broadcast:
-    """An empty dictionary of which each Python worker keeps its own copy from task to task."""
+    """An empty cache of which each Python worker keeps its own copy from task to task."""
     return spark.sparkContext.broadcast({})
 
 
-def encode_words(
-    texts: Sequence[list[AnyStr]], encode: Callable[[list[AnyStr]], Iterable[bytes]], cache: dict[AnyStr, bytes]
-) -> list[bytes]:
-    """The packed ids of each list of words. ``encode`` is asked only for distinct words that ``cache`` lacks."""
-    new = list(set().union(*texts).difference(cache))
-    cache.update(zip(new, encode(new)))
-    encoded = [b"".join(map(cache.__getitem__, words)) for words in texts]
-
-    for word in new:
-        if len(word) > _LONGEST_WORD:
-            del cache[word]
-    if len(cache) > _MOST_WORDS:
-        # Frequent words turn up early, so the latest ones go.
-        while len(cache) > _MOST_WORDS * 3 // 4:
-            cache.popitem()
-    return encoded
+def encode_words(texts: pa.ListArray, encode: Encoder, cache: dict) -> list[np.ndarray]:
+    """The 32-bit ids of each list of words. ``encode`` is asked only for distinct words that ``cache`` lacks."""
+    if not cache or len(cache["pool"]) > _POOL_BYTES:
+        cache.update(table=np.zeros((1 << _ROW_BITS, _KEY_BYTES // 8 + 1), np.uint64), pool=bytearray())
+    table, pool, words = cache["table"], cache["pool"], texts.values.view(pa.binary())
+
+    keys, fits = _keys(words)
+    slots = (keys @ _MULTIPLIERS >> np.uint64(64 - _ROW_BITS)).view(np.int64)
+    rows = table.take(slots, axis=0)
+    starts, counts = np.divmod(rows[:, -1].view(np.int64), 1 << 32)
+    missed = np.flatnonzero((rows[:, :-1] != keys).any(axis=1))
+
+    new = words.take(missed).dictionary_encode()
+    ids, sizes = encode(new.dictionary.to_pylist())
+    which = new.indices.to_numpy()
+    starts[missed], counts[missed] = (len(pool) // 4 + np.cumsum(sizes) - sizes)[which], sizes[which]
+    pool += ids.astype("<i4").tobytes()
+    learned = missed[fits[missed]]
+    table[slots[learned]] = np.column_stack([keys[learned], (starts[learned] << 32 | counts[learned]).view(np.uint64)])
+
+    borders = np.concatenate([[0], np.cumsum(counts)])
+    everything = np.frombuffer(pool, "<i4").take(np.repeat(starts - borders[:-1], counts) + np.arange(borders[-1]))
+    return np.split(everything, borders[texts.offsets.to_numpy()])[1:-1]
+
+
+def _keys(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each word as a row of integers, and whether the word fits into it."""
+    _, offsets, data = words.buffers()
+    borders = np.frombuffer(offsets, np.int32, len(words) + 1)
+    lengths = np.minimum(np.diff(borders), _KEY_BYTES)
+    padded = np.frombuffer(data.to_pybytes() + bytes(_KEY_BYTES), np.uint8)
+    keys = sliding_window_view(padded, _KEY_BYTES)[borders[:-1]].view("<u8") & _KEY_MASKS.take(lengths, axis=0)
+    keys.view(np.uint8)[:, -1] = lengths
+    return keys, lengths < _KEY_BYTES

@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -70,10 +72,17 @@ def test_the_least_rank_merges_first_and_the_leftmost_on_a_tie(tokens, text):
     assert merge(text.encode(), ranks, RankQueue()) == [ranks[part] for part in parts]
 
 
-def test_the_cache_stays_bounded_without_changing_results(monkeypatch):
-    monkeypatch.setattr(token_cache, "_MOST_WORDS", 40)
+def test_a_cache_that_is_far_too_small_stays_bounded_and_changes_no_result(monkeypatch):
+    def bytes_as_ids(new):
+        return np.array(list(b"".join(new)), int), np.array([len(word) for word in new], int)
+
+    monkeypatch.setattr(token_cache, "_ROW_BITS", 5)
+    monkeypatch.setattr(token_cache, "_POOL_BYTES", 6000)
     cache = {}
-    for seed in (1, 2, 1):
-        text = [*words(seed, 100), "long" * 20]
-        encoded = token_cache.encode_words([text, []], lambda new: map(str.encode, new), cache)
-        assert encoded == ["".join(text).encode(), b""] and len(cache) <= 40 and text[-1] not in cache
+    for seed in (1, 2, 1, 1, 3, 3):
+        text = [*words(seed, 50), "", "a", "a\0", *("x" * size + str(seed) for size in range(21, 27))] * 2
+        encoded = token_cache.encode_words(pa.array([[], text]), bytes_as_ids, cache)
+        assert [bytes(ids.tolist()) for ids in encoded] == [b"", "".join(text).encode()]
+        assert len(cache["pool"]) < 9000
+    for nothing in ([], [[]]):
+        assert len(token_cache.encode_words(pa.array(nothing, pa.list_(pa.string())), bytes_as_ids, {})) == len(nothing)
