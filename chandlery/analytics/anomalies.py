@@ -5,11 +5,13 @@ range of the candle, and its volume. Quantiles are used because the anomalies th
 A short series borrows from all series of its interval, and no spread counts as finer than the price step.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from chandlery.analytics.prices import close, log_volume
-from chandlery.functions.times import periods_between
+from chandlery.functions.times import periods_between, weekdays_between
 from chandlery.intervals import MINUTE, per_interval
 from chandlery.operators.audits import with_sanity_flags
 from chandlery.operators.joins import lookup_join
@@ -27,6 +29,8 @@ _LEAST_PRICE_SPREAD = 1e-4
 _LEAST_VOLUME_SPREAD = 0.5
 # A move counts as undone if the neighbouring move takes back all but this share of it.
 _UNDONE = 0.25
+# Prices move about as much from one trading day to the next as in this much trading.
+_TRADING_DAY = timedelta(hours=8)
 
 
 def score_anomalies(candles: DataFrame, instruments: DataFrame, threshold: float = 8.0) -> DataFrame:
@@ -71,13 +75,12 @@ def _measure(candles: DataFrame) -> DataFrame:
 
     def changes(series: WindowSpec) -> dict[str, Column]:
         level = {back: F.lag("level", back).over(series) for back in (2, 1, 0, -1)}
-        length = per_interval(lambda interval: interval.length, MINUTE.length)
-        slots = periods_between(F.lag("candle_time").over(series), F.col("candle_time"), length)
+        slots = _trading_slots(F.lag("candle_time").over(series), F.col("candle_time"))
         return {
             "change_before": level[1] - level[2],
             "change": level[0] - level[1],
             "change_after": level[-1] - level[0],
-            # Prices drift with the square root of time, so a move across a night or a hole counts for less.
+            # Prices drift with the square root of trading time, so a move across a night or a hole counts for less.
             "move": (level[0] - level[1]) / F.sqrt(F.greatest(slots, F.lit(1))),
         }
 
@@ -91,6 +94,13 @@ def _measure(candles: DataFrame) -> DataFrame:
     return candle_timeline().with_neighbours(checkpointed(rows), changes, before=2, after=1).drop("level")
 
 
+def _trading_slots(before: Column, time: Column) -> Column:
+    """The candles that could have been traded between two times. Closed hours would hide a split between sessions."""
+    length = per_interval(lambda interval: interval.length, MINUTE.length)
+    per_day = per_interval(lambda interval: _TRADING_DAY / interval.length if interval.is_intraday else 1.0)
+    return F.least(periods_between(before, time, length), F.greatest(weekdays_between(before, time), F.lit(1)) * per_day)
+
+
 def _profiles(measured: DataFrame) -> DataFrame:
     """Per series the median and the blended spread of each measure."""
     learned = []

@@ -24,10 +24,6 @@ log = logging.getLogger(__name__)
 HISTORY_DAYS = 20
 
 _RIDGE = 1e-3
-# Departures beyond this, a factor of about twenty, are more likely damage than news.
-_LARGEST_DEPARTURE = 3.0
-# With fewer examples than this nothing is fitted, and the recent median is the forecast.
-_MIN_EXAMPLES = 100
 # Weights are cut to this many decimals, so that the order in which tasks finish cannot show in the forecast.
 _WEIGHT_DECIMALS = 6
 
@@ -42,9 +38,14 @@ class VolumeForecast:
     baseline_error: float | None
 
 
-def forecast_daily_volume(candles: DataFrame, cutoff: datetime) -> VolumeForecast:
-    """Learn from the daily candles before ``cutoff``; predict each later one from the twenty before it."""
-    examples = checkpointed(_examples(candles))
+def forecast_daily_volume(candles: DataFrame, cutoff: datetime, largest_departure: float = 3.0) -> VolumeForecast:
+    """Learn from the daily candles before ``cutoff``; predict each later one from the twenty before it.
+
+    Departures from the median count as at most ``largest_departure``, by default a factor of about twenty,
+    since greater ones are more likely damage than news. If they never vary before the cutoff, there is nothing
+    to learn: a warning says so, ``weights`` is empty, and the forecast is the recent median.
+    """
+    examples = checkpointed(_examples(candles, largest_departure))
     features = [name for name in examples.columns if name.startswith("by_")]
     is_past = F.col("candle_time") < at(cutoff)
 
@@ -59,14 +60,14 @@ def forecast_daily_volume(candles: DataFrame, cutoff: datetime) -> VolumeForecas
     return VolumeForecast(predictions, weights, *errors)
 
 
-def _examples(candles: DataFrame) -> DataFrame:
+def _examples(candles: DataFrame, limit: float) -> DataFrame:
     """Per daily candle with a full history: ``actual``, the recent median ``level``, and features named ``by_...``."""
 
     def history(series: WindowSpec) -> dict[str, Column]:
         return {"history": F.collect_list("actual").over(series.rowsBetween(-HISTORY_DAYS, -1))}
 
     def recent_departure(days: int) -> Column:
-        departures = [_departure(F.element_at("history", -back)) for back in range(1, days + 1)]
+        departures = [_departure(F.element_at("history", -back), limit) for back in range(1, days + 1)]
         return sum(departures[1:], departures[0]) / days
 
     days = candles.where(has_interval(DAY)).select("figi", "candle_time", log_volume().alias("actual"))
@@ -79,6 +80,7 @@ def _examples(candles: DataFrame) -> DataFrame:
         .withColumn("level", (middle[0] + middle[1]) / 2)
         .withColumns(
             {
+                "label": _departure(F.col("actual"), limit),
                 "baseline": F.element_at("history", -1),
                 **{f"by_last_{span}": recent_departure(span) for span in (1, 2, 5, HISTORY_DAYS)},
                 **{f"by_weekday_{day}": (weekday == day).cast("double") for day in range(7)},
@@ -88,15 +90,14 @@ def _examples(candles: DataFrame) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, features: list[str]) -> dict[str, float]:
-    training = examples.withColumn("label", _departure(F.col("actual")))
-    count, spread = training.agg(F.count("*"), F.stddev("label")).first()
-    if count < _MIN_EXAMPLES or not spread:
+def _fit(training: DataFrame, features: list[str]) -> dict[str, float]:
+    if not training.agg(F.stddev("label")).first()[0]:
+        log.warning("there is nothing to learn from before the cutoff; the forecast is the recent median")
         return {}
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(training)
     model = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False).fit(assembled)
     return {name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in zip(features, model.coefficients)}
 
 
-def _departure(value: Column) -> Column:
-    return F.greatest(F.least(value - F.col("level"), F.lit(_LARGEST_DEPARTURE)), F.lit(-_LARGEST_DEPARTURE))
+def _departure(value: Column, limit: float) -> Column:
+    return F.greatest(F.least(value - F.col("level"), F.lit(limit)), F.lit(-limit))

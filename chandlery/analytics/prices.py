@@ -1,4 +1,4 @@
-"""Returns, moving statistics and overviews of stored prices. Missing days are not filled nor splits adjusted."""
+"""Returns, moving statistics and overviews of stored prices. Only ``split_adjusted`` allows for splits."""
 
 from datetime import datetime
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.times import at
 from chandlery.intervals import DAY, MONTH, has_interval
+from chandlery.operators.joins import lookup_join
 from chandlery.operators.timeline import daily_timeline
-from chandlery.schemas import DATE
+from chandlery.operators.universe import is_share
+from chandlery.runtime import checkpointed
+from chandlery.schemas import CANDLE_VALUES, DATE, PRICE_COLUMNS
 
 
 def priced_days(candles: DataFrame) -> DataFrame:
@@ -54,6 +57,36 @@ def rolling_stats(candles: DataFrame, days: int = 20) -> DataFrame:
     return daily_timeline().with_neighbours(closes, statistics, before=days).drop("close")
 
 
+def split_adjusted(candles: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The daily candles of shares, restated in today's shares so that charts and returns run through splits.
+
+    A split is an open that lies within 5% of a whole multiple or fraction of the previous close. Its
+    ``split_ratio`` is the new shares per old one, and a candle's ``factor`` the product of all later ratios.
+    """
+    days = priced_days(candles).where(F.col("open_price") > 0).select("figi", "candle_time", *CANDLE_VALUES)
+    shares, timeline = lookup_join(days, instruments.where(is_share()).select("figi"), ["figi"], "semi"), daily_timeline()
+    paired = timeline.with_neighbours(shares, lambda series: {"before": F.lag("close_price").over(series)}, before=1)
+
+    # Twice the multiple of the smaller price that is nearest to the greater one. Without a division it is exact.
+    greater, smaller = F.greatest("open_price", "before"), F.least("open_price", "before")
+    nearest = (2 * greater + smaller) - (2 * greater + smaller) % (2 * smaller)
+    is_split = (nearest >= 4 * smaller) & (20 * F.abs(2 * greater - nearest) <= nearest)
+    multiple = (nearest / (2 * smaller)).cast("double")
+    ratio = F.when(is_split, F.when(F.col("open_price") < F.col("before"), multiple).otherwise(1 / multiple))
+
+    splits = checkpointed(paired.withColumn("split_ratio", ratio.otherwise(1.0)))
+    onwards = timeline.with_running(splits, {"factor": (F.product, F.col("split_ratio"))}, backwards=True)
+    factor = F.col("factor") / F.col("split_ratio")
+    return onwards.select(
+        "figi",
+        "candle_time",
+        "split_ratio",
+        factor.alias("factor"),
+        *[(F.col(name) / factor).alias(f"adjusted_{name.removesuffix('_price')}") for name in PRICE_COLUMNS],
+        (F.col("volume") * factor).alias("adjusted_volume"),
+    )
+
+
 def sparklines(candles: DataFrame, instruments: DataFrame, year: int) -> DataFrame:
     """Per instrument twelve month-end ``closes``: the monthly candle's, or else the last daily one's, or else null."""
     time = F.col("candle_time")

@@ -16,7 +16,7 @@ _FEATURES = ("liquidity", "movement")
 _CELLS_PER_DEVIATION = 8
 _GRID_REACH = 6
 _STARTS = 16
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
 # The search ends when no centre moves by more than this many standard deviations.
 _SETTLED = 1e-3
 
@@ -39,7 +39,7 @@ def instrument_features(candles: DataFrame, min_days: int = 21) -> DataFrame:
 def cluster_instruments(candles: DataFrame, tiers: int = 4, min_days: int = 21) -> DataFrame:
     """The features of each figi with its ``cluster``. Labels count from 0 and rise with mean liquidity.
 
-    All ``tiers`` labels are used unless there are fewer distinct points.
+    All ``tiers`` labels are used unless there are fewer distinct points. A search that does not settle raises an error.
     """
     points = _standardised(checkpointed(instrument_features(candles, min_days)))
     centres = _fit(points, _starting_centres(points, tiers), tiers)
@@ -103,15 +103,15 @@ def _fit(points: DataFrame, centres: list[tuple[float, float]], tiers: int) -> l
             .collect()
         )
         if not clusters:
-            break
+            return centres
         means = [tuple(cluster.mean) for cluster in sorted(clusters)]
         outliers = [cluster.farthest for cluster in clusters if cluster.divisible]
         if len(means) < tiers and outliers:
             means.append(tuple(max(outliers)[1:]))
         elif len(means) == len(centres) and means == sorted(means) and np.allclose(means, centres, 0, _SETTLED):
-            break
+            return centres
         centres = sorted(means)
-    return centres
+    raise RuntimeError(f"the tiers did not settle within {_MAX_PASSES} passes")
 
 
 def _nearest(centres: list[tuple[float, float]]) -> Column:

@@ -34,6 +34,16 @@ def periods_between(start: Column, end: Column, period: timedelta | Column) -> C
     return F.call_function("div", elapsed - F.pmod(elapsed, width), width)
 
 
+def weekdays_between(start: Column, end: Column) -> Column:
+    """How many Mondays to Fridays begin after ``start`` and up to ``end``."""
+
+    def so_far(time: Column) -> Column:
+        day = time.cast(DATE)
+        return F.floor((F.unix_date(day) - F.weekday(day)) / 7) * 5 + F.least(F.weekday(day), F.lit(4))
+
+    return so_far(end) - so_far(start)
+
+
 def period_number(time: Column, period: timedelta | Column) -> Column:
     """The number of the period that holds ``time``, counting from midnight of 1970-01-01."""
     return periods_between(at(_EPOCH), time, period)

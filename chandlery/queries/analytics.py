@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.analytics import anomalies, forecast, income, peers, prices, sketches, smoothing, tiers
+from chandlery.analytics import anomalies, backtest, forecast, income, peers, prices, sketches, smoothing, tiers
 from chandlery.queries.common import IS_DAY, UNIQUE_DIVIDENDS, read, read_all
 
 _PRICED_DAYS = f"(SELECT *, close_price::DOUBLE AS close FROM candles WHERE {IS_DAY} AND close_price > 0)"
@@ -153,3 +153,52 @@ def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_candle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each undamaged candle is for its series, and what kind of anomaly the worst ones are."""
     return anomalies.score_anomalies(*read_all(spark, data_dir, "candles", "instruments"))
+
+
+def backtest_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How holding while the 20-candle mean is above the 50-candle mean would have done, against buying at once."""
+    return backtest.crossover_backtest(read(spark, data_dir, "candles"))
+
+
+BACKTEST_CROSSOVER_SQL = """
+WITH signals AS (
+    SELECT *, close_price::DOUBLE AS close,
+           row_number() OVER w >= 50
+           AND 5 * sum(close_price) OVER (w ROWS 19 PRECEDING) > 2 * sum(close_price) OVER (w ROWS 49 PRECEDING) AS up
+    FROM candles WHERE close_price > 0 WINDOW w AS (PARTITION BY figi, interval_type ORDER BY candle_time)
+), positions AS (
+    SELECT *, lag(up, 1, false) OVER w AS holds, lag(up, 2, false) OVER w AS held, close / lag(close) OVER w AS step
+    FROM signals WINDOW w AS (PARTITION BY figi, interval_type ORDER BY candle_time)
+), equities AS (
+    SELECT *, product(if(held, step, 1)) OVER (PARTITION BY figi, interval_type ORDER BY candle_time) AS equity
+    FROM positions
+)
+SELECT figi, interval_type, count(*) AS candles, count(*) FILTER (holds AND NOT held) AS purchases,
+       arg_max(equity, candle_time) AS final_equity,
+       arg_max(close, candle_time) / arg_min(close, candle_time) AS hold_equity, min(equity / peak) AS worst_ratio
+FROM (SELECT *, max(equity) OVER (PARTITION BY figi, interval_type ORDER BY candle_time) AS peak FROM equities)
+GROUP BY figi, interval_type
+"""
+
+
+def split_adjusted_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily candles of all shares, with earlier prices and volumes restated for later splits."""
+    return prices.split_adjusted(*read_all(spark, data_dir, "candles", "instruments"))
+
+
+SPLIT_ADJUSTED_CANDLES_SQL = f"""
+WITH paired AS (
+    SELECT *, (open_price * 1000000000)::HUGEINT AS opened, (lag(close_price) OVER w * 1000000000)::HUGEINT AS closed
+    FROM {_PRICED_DAYS} SEMI JOIN (FROM instruments WHERE instrument_type = 'share') USING (figi)
+    WHERE open_price > 0 {_PER_FIGI}
+), ratios AS (
+    SELECT *, greatest(opened, closed) AS hi, least(opened, closed) AS lo, (2 * hi + lo) // (2 * lo) AS n,
+           if(n >= 2 AND 20 * abs(hi - n * lo) <= n * lo, if(opened < closed, n, 1 / n), 1)::DOUBLE AS split_ratio
+    FROM paired
+)
+SELECT figi, candle_time, split_ratio,
+       coalesce(product(split_ratio) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS factor,
+       open_price / factor AS adjusted_open, high_price / factor AS adjusted_high, low_price / factor AS adjusted_low,
+       close_price / factor AS adjusted_close, volume * factor AS adjusted_volume
+FROM ratios {_PER_FIGI}
+"""

@@ -269,3 +269,27 @@ def test_planted_anomalies_are_found_and_named(frames):
         ("A", 200): "level_shift",
         ("A", 299): "price_jump",
     }
+
+
+def test_a_split_over_a_weekend_is_flagged_and_ordinary_openings_are_not(frames):
+    dice, price, rows = random.Random(6), 100.0, []
+    for day in (0, 1, 2, 3, 4, 7, 8, 9, 10, 11, 14):
+        price *= 0.5 if day == 7 else dice.uniform(0.97, 1.03)
+        for minute in range(60):
+            price *= math.exp(dice.gauss(0, 0.002))
+            rows.append(candle("A", START + timedelta(day, hours=10, minutes=minute), round(price, 2)))
+    scored = anomalies.score_anomalies(frames.candles(*rows), frames.instruments(instrument("A")))
+    assert_rows(scored.select("candle_time", "anomaly").dropna(), [(t("2024-01-08 10:00"), "level_shift")])
+
+
+def test_a_forecast_is_fitted_on_few_examples_and_says_when_there_are_none(frames, caplog):
+    days = frames.candles(*history("A", [1] * 40, [10 + day * 37 % 90 for day in range(40)]))
+    assert forecast.forecast_daily_volume(days, START + timedelta(30)).weights
+    assert not forecast.forecast_daily_volume(days, START).weights and "nothing to learn" in caplog.text
+
+
+def test_tiers_that_do_not_settle_are_not_returned(frames, monkeypatch):
+    monkeypatch.setattr(tiers, "_MAX_PASSES", 2)
+    monkeypatch.setattr(np, "allclose", lambda *_: False)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        tiers.cluster_instruments(frames.candles(*history("A", [1, 2] * 15)))
