@@ -8,9 +8,21 @@ from pyspark.sql import DataFrame
 
 from chandlery.cli.context import Context
 from chandlery.cli.reports import REPORTS
-from chandlery.jobs import archives, bars, candles, dividends, edits, instruments, integrity, maintenance, workflows
+from chandlery.jobs import (
+    archives,
+    bars,
+    candles,
+    dividends,
+    edits,
+    instruments,
+    integrity,
+    maintenance,
+    repairs,
+    workflows,
+)
+from chandlery.operators import universe
 from chandlery.operators.universe import Selection
-from chandlery.sources.landing import read_zip_folder, stream_zip_folder
+from chandlery.sources.landing import read_zip_folder
 from chandlery.streaming import ingest, monitors
 
 # Each stream with the feed that it reads, and whether it needs to know the time.
@@ -25,7 +37,8 @@ STREAMS = {
 
 
 def migrate(c: Context, _: Namespace) -> None:
-    """Create whatever the store lacks and upgrade old tables. Every command that writes does this first."""
+    """Create whatever the store lacks and upgrade old tables, removing repeated dividends too."""
+    maintenance.migrate(c.store)
     print(f"the store in {c.store.location} is up to date")
 
 
@@ -46,6 +59,11 @@ def enable(c: Context, args: Namespace) -> None:
     instruments.enable(c.store, _selection(args))
 
 
+def disable(c: Context, args: Namespace) -> None:
+    """Stop loading the instruments that meet all the given criteria. Their history stays."""
+    instruments.disable(c.store, _selection(args))
+
+
 def enable_most_traded(c: Context, args: Namespace) -> None:
     """Enable the instruments with the most volume of late."""
     recent = c.store.read_candles(since=c.now - timedelta(days=args.days))
@@ -53,8 +71,11 @@ def enable_most_traded(c: Context, args: Namespace) -> None:
 
 
 def load_candles(c: Context, args: Namespace) -> None:
-    """Bring the candles of all enabled instruments, or of one named instrument, up to date."""
-    candles.load_on_request(c.store, c.landing.catalogue, c.candle_feed, args.interval, c.window, args.figi)
+    """Bring the candles of all enabled instruments, or of one named instrument, up to date, and show what was loaded."""
+    load = candles.load_on_request(c.store, c.landing.catalogue, c.candle_feed, args.interval, c.window, args.figi)
+    if args.log:
+        load.add_to_log(c.now)
+    _emit(load.progress().orderBy("figi", "interval_type"), args)
 
 
 def load_archives(c: Context, args: Namespace) -> None:
@@ -83,9 +104,22 @@ def backfill_gaps(c: Context, _: Namespace) -> None:
     candles.backfill_gaps(c.store, c.candle_feed, c.now)
 
 
+def retry_rejected(c: Context, args: Namespace) -> None:
+    """Load the quarantined candles that have become usable, as after a catalogue refresh."""
+    _emit(candles.retry_rejected(c.store, c.now).groupBy("figi", "outcome").count().orderBy("figi"), args)
+
+
+def repair_candles(c: Context, args: Namespace) -> None:
+    """Mend damaged candles from sound copies in the feed or the archives, and show what became of each."""
+    _emit(repairs.repair_candles(c.store, c.candle_feed, c.landing.read("candle_archives"), c.now), args)
+
+
 def refresh_bars(c: Context, args: Namespace) -> None:
-    """Merge the feed's minutes and rebuild the derived bars that they change."""
-    bars.refresh_bars(c.store, c.candle_feed, c.now, args.interval)
+    """Rebuild the derived bars whose minutes have changed, after merging the feed's minutes."""
+    if args.without_feed:
+        bars.refresh_stale_bars(c.store, args.interval)
+    else:
+        bars.refresh_bars(c.store, c.candle_feed, c.now, args.interval)
 
 
 def rebuild_bars(c: Context, args: Namespace) -> None:
@@ -103,9 +137,16 @@ def daily_refresh(c: Context, _: Namespace) -> None:
     workflows.daily_refresh(c.store, c.landing, c.window)
 
 
+def year_end(c: Context, args: Namespace) -> None:
+    """Drop expired months, archive the closed years, load all intervals and refresh the daily bars."""
+    workflows.year_end(c.store, c.candle_feed, c.window, args.years)
+    _list_dropped_folders(c)
+
+
 def delete_instruments(c: Context, _: Namespace) -> None:
     """Apply the landed delete requests to instruments, candles and dividends."""
     edits.cascade_delete(c.store, c.landing.read("instrument_edits"))
+    _list_dropped_folders(c)
 
 
 def rename_instruments(c: Context, args: Namespace) -> None:
@@ -131,10 +172,10 @@ def archive(c: Context, args: Namespace) -> None:
     _list_dropped_folders(c)
 
 
-def compact(c: Context, _: Namespace) -> None:
-    """Merge the small files that appends leave behind."""
-    for table in c.store.child_tables():
-        print(f"{table.name}: compacted {len(maintenance.compact(table))} partitions")
+def compact(c: Context, args: Namespace) -> None:
+    """Merge the files of each partition up to a target size."""
+    for name, partitions in maintenance.compact(c.store, args.file_mb * 1024 * 1024).items():
+        print(f"{name}: compacted {len(partitions)} partitions")
 
 
 def stream(c: Context, args: Namespace) -> None:
@@ -143,11 +184,16 @@ def stream(c: Context, args: Namespace) -> None:
     if args.zip_folder and args.name != "archives":
         raise ValueError("only the archives stream reads a folder of zip files")
     if args.zip_folder:
-        arriving = stream_zip_folder(c.store.spark, args.zip_folder, args.files_per_batch)
+        query = ingest.stream_zip_files(c.store, args.zip_folder, args.now, args.every, args.files_per_batch)
     else:
-        arriving = c.landing.stream(feed, args.files_per_batch)
-    options = {"now": args.now} if needs_time else {}
-    start(c.store, arriving, every=args.every, **options).awaitTermination()
+        options = {"now": args.now} if needs_time else {}
+        query = start(c.store, c.landing.stream(feed, args.files_per_batch), every=args.every, **options)
+    query.awaitTermination()
+
+
+def search_isin(c: Context, args: Namespace) -> None:
+    """Find the trading instruments whose isin contains a fragment."""
+    _emit(universe.search_isin(c.instruments, args.fragment), args)
 
 
 def report(c: Context, args: Namespace) -> None:
@@ -165,7 +211,7 @@ def sql(c: Context, args: Namespace) -> None:
 def _selection(args: Namespace) -> Selection:
     selection = Selection(**{criterion.name: getattr(args, criterion.name) for criterion in fields(Selection)})
     if selection == Selection() and not args.all:
-        raise ValueError("give at least one criterion, or --all for every trading instrument")
+        raise ValueError("give at least one criterion, or --all for every instrument")
     return selection
 
 
@@ -177,5 +223,6 @@ def _emit(rows: DataFrame, args: Namespace) -> None:
 
 
 def _list_dropped_folders(c: Context) -> None:
-    for folder in c.store.candles.dropped_folders():
-        print(f"no longer part of the store: {folder}")
+    for table in c.store.child_tables():
+        for folder in table.dropped_folders():
+            print(f"no longer part of the store: {folder}")

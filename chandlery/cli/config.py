@@ -12,7 +12,6 @@ class Config:
 
     store: str
     database: str = "market"
-    minutes_by_day: bool = False
     landing: str | None = None
     landing_format: str = "parquet"
     start_date: date | str | None = None

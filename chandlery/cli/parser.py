@@ -14,7 +14,7 @@ from chandlery.cli.context import Context
 from chandlery.cli.reports import REPORTS
 from chandlery.intervals import INTERVALS, parse_interval
 from chandlery.jobs.candles import InstrumentNotFound
-from chandlery.jobs.maintenance import migrate
+from chandlery.jobs.maintenance import upgrade_schema
 from chandlery.plans.window import LoadWindow, utc_now
 from chandlery.runtime import build_session
 from chandlery.sources.landing import FORMATS
@@ -51,7 +51,7 @@ def build_parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command(commands.migrate)
+    command(commands.migrate, migrates=False)
     importable = [*layout.CORE_TABLES, "legacy_instruments"]
     command(commands.import_tables).add_argument("tables", nargs="+", choices=importable)
     command(commands.bootstrap, _selection_options, migrates=False)
@@ -61,20 +61,26 @@ def build_parser() -> ArgumentParser:
     catalogue.add_argument("--include-halted", action="store_true", help="also save instruments that are not trading")
     catalogue.add_argument("--enable-tradable", action="store_true", help="start new, tradable instruments enabled")
     command(commands.enable, _selection_options)
+    command(commands.disable, _selection_options)
     most_traded = command(commands.enable_most_traded)
     most_traded.add_argument("--count", type=int, default=20)
     most_traded.add_argument("--days", type=int, default=30)
 
-    candles = command(commands.load_candles)
+    candles = command(commands.load_candles, _output_options)
     candles.add_argument("-i", "--interval", nargs="+", required=True, choices=[known.text for known in INTERVALS])
     candles.add_argument("-f", "--figi", help="load only this instrument, enabled or not")
+    candles.add_argument("--log", action="store_true", help="add the run to the table load_log")
     command(commands.load_archives, _zip_option)
     command(commands.load_dividends)
     command(commands.merge_candles)
     command(commands.merge_dividends)
     command(commands.backfill_gaps)
-    for derive in (commands.refresh_bars, commands.rebuild_bars):
-        command(derive).add_argument("-i", "--interval", type=parse_interval, default="1day")
+    command(commands.retry_rejected, _output_options)
+    command(commands.repair_candles, _output_options)
+    refresh = command(commands.refresh_bars)
+    refresh.add_argument("--without-feed", action="store_true", help="only follow what other jobs have stored")
+    for derive in (refresh, command(commands.rebuild_bars)):
+        derive.add_argument("-i", "--interval", type=parse_interval, default="1day")
 
     stream = command(commands.stream, _zip_option)
     stream.add_argument("name", choices=commands.STREAMS)
@@ -86,9 +92,11 @@ def build_parser() -> ArgumentParser:
     command(commands.check_integrity, _output_options)
     command(commands.retain).add_argument("--years", type=int, default=5)
     command(commands.archive).add_argument("--before", type=_utc_time, required=True)
-    command(commands.compact)
+    command(commands.year_end).add_argument("--years", type=int, default=5)
+    command(commands.compact).add_argument("--file-mb", type=int, default=128)
 
     command(commands.report, _output_options, migrates=False).add_argument("name", choices=REPORTS)
+    command(commands.search_isin, _output_options, migrates=False).add_argument("fragment")
     command(commands.sql, _output_options, migrates=False).add_argument("query")
     return parser
 
@@ -104,9 +112,9 @@ def _run(args: Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chandlery").setLevel(config.log_level.upper())
 
-    store = Store.open(build_session(args.local), config.store, config.database, config.minutes_by_day)
+    store = Store.open(build_session(args.local), config.store, config.database)
     if args.migrates:
-        migrate(store)
+        upgrade_schema(store)
     args.run(Context(config, store, window), args)
 
 
@@ -124,7 +132,7 @@ def _selection_options(parser: ArgumentParser) -> None:
     parser.add_argument("--ticker-range", nargs=2, metavar=("FIRST", "LAST"))
     parser.add_argument("--shortable", action="store_const", const=True)
     parser.add_argument("--ipo-since", type=date.fromisoformat, metavar="DATE")
-    parser.add_argument("--all", action="store_true", help="every normally trading instrument")
+    parser.add_argument("--all", action="store_true", help="no criterion at all")
 
 
 def _zip_option(parser: ArgumentParser) -> None:

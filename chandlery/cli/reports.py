@@ -5,23 +5,24 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from chandlery.analytics import anomalies, forecast, income, peers, prices, sketches, smoothing, tiers
+from chandlery.analytics import anomalies, backtest, forecast, income, peers, prices, sketches, smoothing, tiers
 from chandlery.cli.context import Context
 from chandlery.intervals import DAY, INTERVALS, MINUTE, MONTH
 from chandlery.jobs import maintenance
-from chandlery.operators import audits, candles, catalogue, edits, universe
+from chandlery.operators import audits, bars, candles, catalogue, edits, universe
 from chandlery.plans import archives as archive_plans
 from chandlery.plans import candles as candle_plans
 from chandlery.plans import dividends as dividend_plans
 from chandlery.plans import gaps
 from chandlery.sources import archives
+from chandlery.store.history import last_candles
 from chandlery.store.layout import CORE_TABLES
 from chandlery.streaming import monitors
 
 
 def _load_plan(c: Context) -> DataFrame:
     active = c.instruments.where(universe.is_active())
-    return candle_plans.load_plan(active, c.store.read_candles(), INTERVALS, c.window)
+    return candle_plans.load_plan(active, last_candles(c.store, active, INTERVALS), INTERVALS, c.window)
 
 
 def _core_tables(c: Context) -> dict[str, DataFrame]:
@@ -44,6 +45,7 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     # The instrument universe
     "instruments": lambda c: universe.list_instruments(c.instruments),
     "universe": lambda c: universe.counts_by_type_and_currency(c.instruments),
+    "types": lambda c: universe.counts_by_type(c.instruments),
     "enabled": lambda c: universe.enabled_instruments(c.instruments),
     "disabled": lambda c: universe.disabled_instruments(c.instruments),
     "sectors": lambda c: universe.sector_stats(c.instruments),
@@ -87,6 +89,9 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     # Analyses
     "rolling": lambda c: prices.rolling_stats(_days(c)),
     "smoothed": lambda c: smoothing.exponential_averages(c.store.read_candles()),
+    "split-adjusted": lambda c: prices.split_adjusted(_days(c), c.instruments),
+    "minute-grid": lambda c: bars.minute_grid(c.store.read_candles([MINUTE])),
+    "backtest": lambda c: backtest.crossover_backtest(c.store.read_candles()),
     "sparklines": lambda c: prices.sparklines(c.store.read_candles([DAY, MONTH]), c.instruments, c.now.year - 1),
     "turnover": lambda c: prices.sector_turnover(_days(c), c.instruments),
     "yields": lambda c: income.dividend_yields(c.store.read_dividends(), _days(c)),

@@ -1,5 +1,7 @@
 """The few file-system calls that the library needs, through Hadoop so that they work wherever Spark can write."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and modification time, in milliseconds, of each visible file of zero length in or below a folder."""
+    file_system, path = _resolve(spark, folder)
+    waiting = list(file_system.globStatus(path) or ())
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            children = file_system.listStatus(status.getPath())
+            waiting += [child for child in children if not child.getPath().getName().startswith(("_", "."))]
+        elif not status.getLen():
+            yield status.getPath().toString(), status.getModificationTime()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether there is a folder at a location."""
     file_system, path = _resolve(spark, location)

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.intervals import MINUTE
+from chandlery.operators.joins import lookup_join
+from chandlery.operators.keys import first_per_key
 from chandlery.plans.archives import needed_archives
 from chandlery.runtime import concurrently
-from chandlery.sources.archives import read_archives
-from chandlery.store import Store, run_name
-from chandlery.store.upsert import upsert
+from chandlery.sources.archives import ArchiveContents, read_archives, with_name_parts
+from chandlery.store import Store, layout, run_name
+from chandlery.store.history import prepare_candle_upsert
 
 log = logging.getLogger(__name__)
 
-REJECTED_LINES = "rejected_archive_lines"
-
 
 def load_archives(store: Store, archives: DataFrame, start_year: int, now: datetime) -> DataFrame:
     """Load the archives of enabled, trading instruments from ``start_year``, or their ipo, to the current year.
@@ -26,25 +26,36 @@ def load_archives(store: Store, archives: DataFrame, start_year: int, now: datet
     """
     if start_year > now.year:
         raise ValueError(f"the start year {start_year} lies after the current one")
+    store.recover()
     needed = needed_archives(store.instruments.read(), archives, start_year, now.year)
-    totals = save_archives(store, needed, now, run_name("archives", now))
+    totals = save_archives(store, archives, needed, now, run_name("archives", now))
     total = totals.where(F.col("level") == "total").first()
     log.info("read %d candles from %d archives", total.candles, total.archives)
     return totals
 
 
-def save_archives(store: Store, archives: DataFrame, now: datetime, run: str, by_delivery: bool = False) -> DataFrame:
-    """Unpack ``archives`` once and upsert their candles; return the totals, which ``archive_totals`` keeps.
+def save_archives(
+    store: Store, landed: DataFrame, wanted: DataFrame, now: datetime, run: str, by_delivery: bool = False
+) -> DataFrame:
+    """Unpack the ``wanted`` ones of the ``landed`` archives once, and upsert the candles of known instruments.
 
-    Corrupt archives go to ``rejected_archives`` and bad lines to ``rejected_archive_lines``.
+    Bad lines go to ``rejected_archive_lines``, and archives to ``rejected_archives`` as ``corrupt``, ``misnamed``
+    or of an ``unknown figi``, in that order of precedence. Returns the totals, which ``archive_totals`` keeps.
     """
-    contents = read_archives(archives).checkpointed()
-    keys = contents.candles().withColumn("interval_type", F.lit(MINUTE.code))
+    figis = store.instruments.read().select("figi")
+    contents = read_archives(wanted).checkpointed()
+    known = ArchiveContents(lookup_join(contents.entries, figis, ["figi"], "semi"))
+    keys = known.candles().withColumn("interval_type", F.lit(MINUTE.code))
+
+    corrupt = contents.corrupt_archives()
+    strays = lookup_join(with_name_parts(landed), figis, ["figi"], "anti")
+    strays = strays.withColumn("reason", F.when(F.isnull("figi"), "misnamed").otherwise("unknown figi"))
+    rejected = first_per_key(corrupt.union(strays.select(*corrupt.columns)), ["archive_id"], ["reason"])
     *_, totals = concurrently(
         store.spark,
-        lambda: upsert(store.candles, contents.to_candles(now), ["created_at"], by_delivery, keys),
-        lambda: store.quarantine("rejected_archives", run, contents.corrupt_archives()),
-        lambda: store.quarantine(REJECTED_LINES, run, contents.rejected_lines()),
-        lambda: store.record("archive_totals", run, contents.totals()),
+        lambda: prepare_candle_upsert(store, known.to_candles(now), by_delivery, keys).commit(),
+        lambda: store.quarantine(layout.REJECTED_ARCHIVES, rejected),
+        lambda: store.quarantine(layout.REJECTED_ARCHIVE_LINES, contents.rejected_lines("received_at")),
+        lambda: store.record("archive_totals", run, known.totals()),
     )
     return totals

@@ -6,48 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.intervals import DAY, MINUTE, Interval, has_interval
-from chandlery.jobs.candles import prepare_candles
-from chandlery.operators.bars import bar_start, resample
-from chandlery.operators.candles import screen_candles
+from chandlery.jobs.candles import upsert_candles
+from chandlery.operators.bars import resample, resample_some
 from chandlery.runtime import checkpointed
-from chandlery.store import Store, Table, layout, run_name
-from chandlery.store.upsert import INSERTED, UPDATED, Upsert, replace_rows
+from chandlery.store import Store, layout
+from chandlery.store.history import REFRESHABLE
+from chandlery.store.upsert import replace_rows
 
 
 def rebuild_bars(store: Store, interval: Interval) -> None:
-    """Build the table of ``interval`` bars afresh from all stored minutes."""
+    """Build the table of ``interval`` bars afresh from all live and archived minutes."""
+    store.recover()
     table = store.table(layout.derived_bars(interval))
     table.replace(table.partitions(), resample(store.read_candles([MINUTE]), MINUTE, [interval]))
+    for stale in store.existing(layout.stale_bars(interval)):
+        stale.drop(stale.partitions())
 
 
-def refresh_bars(store: Store, feed: DataFrame, now: datetime, interval: Interval = DAY) -> DataFrame:
-    """Merge the feed's minute candles into the store, and rebuild just the bars that they change.
-
-    Returns those bars with their number of ``changed_minutes``. The first run builds the whole table.
-    Minutes that other jobs store in between are picked up by ``rebuild_bars``.
-    """
-    if interval.length > DAY.length:
+def start_bars(store: Store, interval: Interval) -> None:
+    """Build the table of ``interval`` bars unless it has some. From then on every load notes the bars it changes."""
+    if interval not in REFRESHABLE:
         raise ValueError(f"{interval.text} bars span several partitions of minutes; rebuild them instead")
-    table = store.table(layout.derived_bars(interval))
-    if not table.partitions():
+    store.recover()
+    if not store.table(layout.derived_bars(interval)).partitions():
         rebuild_bars(store, interval)
-    screening = screen_candles(feed.where(has_interval(MINUTE)), store.instruments.read())
-    minutes = prepare_candles(store, screening, now, run_name("bars", now, interval.text))
-    return commit_with_bars(minutes, table, interval)
-
-
-def commit_with_bars(minutes: Upsert, table: Table, interval: Interval) -> DataFrame:
-    """Commit an upsert of minute candles together with the bars in ``table`` that it changes; return those bars.
-
-    The bars are written first. After a stop in between, the next run finds the same minutes changed and
-    writes the same bars again; in the other order it would find no change and leave the bars stale.
-    """
-    changed = (
-        minutes.outcomes.where(F.col("outcome").isin(INSERTED, UPDATED))
-        .groupBy("figi", bar_start(F.col("candle_time"), interval).alias("candle_time"))
-        .agg(F.count("*").alias("changed_minutes"))
-    )
-    bars = checkpointed(resample(minutes.preview(), MINUTE, [interval]).join(changed, ["figi", "candle_time"]))
+
+
+def refresh_stale_bars(store: Store, interval: Interval = DAY) -> DataFrame:
+    """Rebuild just the bars whose minutes any job has changed; return them with their number of ``changed_minutes``."""
+    start_bars(store, interval)
+    table, noted = store.table(layout.derived_bars(interval)), store.table(layout.stale_bars(interval))
+    stale = noted.read().select("figi", "candle_time", F.size("minutes").cast("long").alias("changed_minutes"))
+    days = store.candles.sizes_of(stale.withColumn("interval_type", F.lit(MINUTE.code)))
+    rebuilt = resample_some(store.read_candle_partitions(days), stale, interval)
+    bars = checkpointed(rebuilt.join(stale, ["figi", "candle_time"]))
     replace_rows(table, bars.drop("changed_minutes"), table.sizes_of(bars))
-    minutes.commit()
+    noted.drop(noted.partitions())
     return bars
+
+
+def refresh_bars(store: Store, feed: DataFrame, now: datetime, interval: Interval = DAY) -> DataFrame:
+    """Merge the feed's minute candles into the store, and then ``refresh_stale_bars``."""
+    start_bars(store, interval)
+    upsert_candles(store, feed.where(has_interval(MINUTE)), now)
+    return refresh_stale_bars(store, interval)

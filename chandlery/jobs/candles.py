@@ -13,15 +13,15 @@ from chandlery.intervals import DAY, Interval, has_interval, parse_intervals
 from chandlery.jobs.instruments import load_instruments
 from chandlery.operators.candles import screen_candles, time_bounds, to_candles
 from chandlery.operators.joins import lookup_join
-from chandlery.operators.rules import Screening
 from chandlery.operators.universe import is_active, is_trading
-from chandlery.plans.candles import load_plan, requested_rows, with_last_loaded
+from chandlery.plans.candles import load_plan, requested_rows, with_last_loaded, within_plan
 from chandlery.plans.gaps import missed_days
 from chandlery.plans.window import LoadWindow
 from chandlery.runtime import checkpointed, concurrently
 from chandlery.schemas import DATE, SERIES_KEY
-from chandlery.store import Store, run_name
-from chandlery.store.upsert import INSERTED, Upsert, prepare_upsert
+from chandlery.store import Store, layout
+from chandlery.store.history import last_candles, prepare_candle_upsert
+from chandlery.store.upsert import INSERTED, replace_rows
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +39,27 @@ class CandleLoad:
     plan: DataFrame
     outcomes: DataFrame
 
-    def series_report(self) -> DataFrame:
-        """Per planned series: whether it was skipped, the keys inserted and overwritten, and what it holds now."""
+    def progress(self) -> DataFrame:
+        """Per planned series its ``action`` and the keys ``inserted`` and ``overwritten``. No table is read."""
         is_new = F.col("outcome") == INSERTED
         taken = self.outcomes.groupBy(*SERIES_KEY).agg(
             F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("overwritten")
         )
+        return self.plan.select(*SERIES_KEY, "action").join(taken, list(SERIES_KEY), "left").fillna(0)
+
+    def series_report(self) -> DataFrame:
+        """Per planned series: whether it was skipped, the keys inserted and overwritten, and what it holds now."""
+        report = self._with_holdings(self.progress())
+        return report.withColumn("action", F.col("action") == "skip").withColumnRenamed("action", "skipped")
+
+    def add_to_log(self, run_time: datetime) -> None:
+        """Note in ``load_log`` what each series loaded and now holds. Its total volume takes a scan of the history."""
+        table, tickers = self.store.table(layout.LOAD_LOG), self.store.instruments.read().select("figi", "ticker")
+        entries = self._with_holdings(self.progress()).join(tickers, "figi")
+        entries = entries.withColumns({"run_time": at(run_time), "loaded": F.col("inserted") + F.col("overwritten")})
+        replace_rows(table, entries.select(*table.spec.schema.names), [(int(f"{run_time:%Y%m%d}"),)])
+
+    def _with_holdings(self, series: DataFrame) -> DataFrame:
         held = (
             self.store.read_candles(self.intervals)
             .groupBy(*SERIES_KEY)
@@ -54,9 +69,7 @@ class CandleLoad:
                 F.sum("volume").alias("total_volume"),
             )
         )
-        planned = self.plan.select(*SERIES_KEY, (F.col("action") == "skip").alias("skipped"))
-        report = planned.join(taken, list(SERIES_KEY), "left").join(held, list(SERIES_KEY), "left")
-        return report.fillna(0, ["inserted", "overwritten", "total_volume"])
+        return series.join(held, list(SERIES_KEY), "left").fillna(0, ["total_volume"])
 
 
 def load_candles(
@@ -73,26 +86,28 @@ def load_candles(
     which lets a long backfill go in stages. ``last_loaded_time`` is written back even if saving fails.
     """
     intervals = parse_intervals(intervals)
-    instruments, stored = store.instruments.read(), store.read_candles(intervals)
-    if figi is None:
-        instruments = instruments.where(is_active())
-    else:
-        instruments, stored, feed = (rows.where(F.col("figi") == figi) for rows in (instruments, stored, feed))
-    plan = checkpointed(load_plan(instruments, stored, intervals, window))
-
-    requested = requested_rows(feed.where(has_interval(*intervals)), plan).select(*feed.columns)
+    store.recover()
+    chosen = is_active() if figi is None else F.col("figi") == figi
+    instruments = store.instruments.read(chosen)
+    plan = checkpointed(load_plan(instruments, last_candles(store, instruments, intervals), intervals, window))
+
+    wanted = has_interval(*intervals) & within_plan(plan)
+    if figi is not None:
+        wanted &= chosen
     if stop_before:
-        requested = requested.where(F.col("candle_time").isNull() | (F.col("candle_time") < at(stop_before)))
-    run = run_name("candles", window.now, *[interval.text for interval in intervals], *filter(None, [figi]))
+        wanted &= F.col("candle_time").isNull() | (F.col("candle_time") < at(stop_before))
+    requested = requested_rows(feed.where(wanted), plan).select(*feed.columns)
 
-    marks = plan.select(*SERIES_KEY, "last_time")
     try:
-        pending = prepare_candles(store, screen_candles(requested), window.now, run)
-        pending.commit(oldest_first=True)
-        marks = marks.union(pending.outcomes.select(*SERIES_KEY, "candle_time"))
-    finally:
-        _write_last_loaded(store, marks, intervals)
-    return CandleLoad(store, intervals, plan, pending.outcomes)
+        outcomes = _save(store, requested, window.now)
+    except BaseException:
+        store.recover()
+        saved = last_candles(store, store.instruments.read(chosen), intervals)
+        _write_last_loaded(store, saved.withColumnRenamed("candle_time", "last_time"), intervals)
+        raise
+    marks = plan.select(*SERIES_KEY, "last_time").union(outcomes.select(*SERIES_KEY, "candle_time"))
+    _write_last_loaded(store, marks, intervals)
+    return CandleLoad(store, intervals, plan, outcomes)
 
 
 def load_on_request(
@@ -109,6 +124,7 @@ def load_on_request(
     new listing. Raises ``InstrumentNotFound`` unless it is then trading normally.
     """
     intervals = parse_intervals(intervals)
+    store.recover()
     named = F.col("figi") == figi
     if figi is not None and store.instruments.read(named & is_active()).isEmpty():
         log.info("%s is not among the enabled instruments; loading the catalogue", figi)
@@ -118,42 +134,58 @@ def load_on_request(
     return load_candles(store, feed, intervals, window, figi)
 
 
-def upsert_candles(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
-    """Merge the whole feed, so that late bars and corrections of any age take effect; return the outcomes."""
-    return merge_feed(store, feed, now, run_name("merge", now))
+def upsert_candles(store: Store, feed: DataFrame, now: datetime, by_delivery: bool = False) -> DataFrame:
+    """Merge the whole feed, so that late bars and corrections of any age take effect; return the outcomes.
+
+    With ``by_delivery`` a stored candle gives way only to a later delivery than its own.
+    """
+    store.recover()
+    return _save(store, feed, now, store.instruments.read(), by_delivery)
+
+
+def retry_rejected(store: Store, now: datetime) -> DataFrame:
+    """Merge the quarantined deliveries that have become usable, as after a catalogue refresh; return the outcomes.
+
+    They replace no candle of a later delivery, and leave the quarantine only once they are stored.
+    The others stay, each with a reason that still applies.
+    """
+    store.recover()
+    table = store.table(layout.REJECTED_CANDLES)
+    screening = screen_candles(table.read().drop("reason"), store.instruments.read(), read_once=True)
+    outcomes = prepare_candle_upsert(store, to_candles(screening.accepted, now), True, screening.offered).commit()
+    if months := table.sizes_of(table.read().subtract(screening.rejected)):
+        table.replace(months, table.with_partition_columns(screening.rejected).where(table.within(months)))
+    return outcomes
 
 
 def backfill_gaps(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
     """Fill the trading days that daily histories miss from the feed, changing no stored candle; return the outcomes."""
+    store.recover()
     missed = checkpointed(missed_days(store.read_candles([DAY])).select("figi", "day"))
     daily = feed.where(has_interval(DAY)).withColumn("day", F.col("candle_time").cast(DATE))
     wanted = lookup_join(daily, missed, ["figi", "day"], "semi").select(*feed.columns)
-    return merge_feed(store, wanted, now, run_name("backfill", now))
+    return upsert_candles(store, wanted, now)
 
 
 def refresh_last_loaded(store: Store, candles: DataFrame, intervals: Iterable[Interval | str]) -> None:
     """Set ``last_loaded_time`` of the enabled, trading instruments from ``candles``; the last interval wins."""
     intervals = parse_intervals(intervals)
+    store.recover()
     marks = time_bounds(candles).join(store.instruments.read(is_active()), "figi", "semi")
     _write_last_loaded(store, marks, intervals)
 
 
-def prepare_candles(store: Store, screening: Screening, now: datetime, run: str, by_delivery: bool = False) -> Upsert:
-    """Set the rejected feed rows aside in ``rejected_candles``, and work out the upsert of the accepted ones."""
-    incoming = to_candles(screening.accepted, now)
+def _save(
+    store: Store, feed: DataFrame, now: datetime, instruments: DataFrame | None = None, by_delivery: bool = False
+) -> DataFrame:
+    """Read the feed once, set its unusable rows aside in ``rejected_candles``, and upsert the others."""
+    screening = screen_candles(feed, instruments, read_once=True)
     pending, _ = concurrently(
         store.spark,
-        lambda: prepare_upsert(store.candles, incoming, ["created_at"], by_delivery, screening.offered),
-        lambda: store.quarantine("rejected_candles", run, screening.rejected),
+        lambda: prepare_candle_upsert(store, to_candles(screening.accepted, now), by_delivery, screening.offered),
+        lambda: store.quarantine(layout.REJECTED_CANDLES, screening.rejected),
     )
-    return pending
-
-
-def merge_feed(store: Store, feed: DataFrame, now: datetime, run: str, by_delivery: bool = False) -> DataFrame:
-    """Upsert the usable feed rows of known instruments, keeping ``created_at``; return the outcomes."""
-    pending = prepare_candles(store, screen_candles(feed, store.instruments.read()), now, run, by_delivery)
-    pending.commit()
-    return pending.outcomes
+    return pending.commit()
 
 
 def _write_last_loaded(store: Store, marks: DataFrame, intervals: Sequence[Interval]) -> None:

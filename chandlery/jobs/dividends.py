@@ -4,16 +4,15 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chandlery.operators.dividends import screen_dividends, to_dividends, without_copies
-from chandlery.operators.keys import repeated_keys
+from chandlery.operators.keys import repeated_keys, start_of_free_ids
 from chandlery.operators.rules import Screening
 from chandlery.plans.dividends import load_plan, requested_rows
 from chandlery.plans.window import LoadWindow
 from chandlery.runtime import checkpointed, concurrently
 from chandlery.schemas import DIVIDEND_KEY
-from chandlery.store import Store, run_name
+from chandlery.store import Store, layout
 from chandlery.store.upsert import prepare_upsert
 
 log = logging.getLogger(__name__)
@@ -21,6 +20,7 @@ log = logging.getLogger(__name__)
 
 def dedupe_dividends(store: Store) -> None:
     """Keep the smallest id of each figi and payment date. Only years that hold copies are rewritten."""
+    store.recover()
     table = store.dividends
     years = table.sizes_of(repeated_keys(table.read(), DIVIDEND_KEY))
     if not years:
@@ -35,7 +35,7 @@ def load_dividends(store: Store, feed: DataFrame, window: LoadWindow) -> int:
     """Add the payments since the last stored one for every enabled share; return the number of shares processed."""
     dedupe_dividends(store)
     plan = checkpointed(load_plan(store.instruments.read(), store.read_dividends(), window))
-    save_dividends(store, screen_dividends(requested_rows(feed, plan)), window.now, run_name("dividends", window.now))
+    save_dividends(store, screen_dividends(requested_rows(feed, plan)), window.now)
     shares = plan.count()
     log.info("processed the dividends of %d shares", shares)
     return shares
@@ -44,17 +44,16 @@ def load_dividends(store: Store, feed: DataFrame, window: LoadWindow) -> int:
 def upsert_dividends(store: Store, feed: DataFrame, now: datetime) -> DataFrame:
     """Merge the whole feed, so that revised and announced payments take effect; return the outcomes."""
     dedupe_dividends(store)
-    return save_dividends(store, screen_dividends(feed, store.instruments.read()), now, run_name("merge", now))
+    return save_dividends(store, screen_dividends(feed, store.instruments.read()), now)
 
 
-def save_dividends(store: Store, screening: Screening, now: datetime, run: str, by_delivery: bool = False) -> DataFrame:
+def save_dividends(store: Store, screening: Screening, now: datetime, by_delivery: bool = False) -> DataFrame:
     """Upsert the accepted feed rows, keeping ``id`` and ``created_at``, and set the others aside."""
-    greatest_id = store.dividends.read().agg(F.max("id")).first()[0] or 0
-    incoming = to_dividends(screening.accepted, now, greatest_id)
+    incoming = to_dividends(screening.accepted, now, start_of_free_ids(store.dividends.read()))
     pending, _ = concurrently(
         store.spark,
         lambda: prepare_upsert(store.dividends, incoming, ["id", "created_at"], by_delivery, screening.offered),
-        lambda: store.quarantine("rejected_dividends", run, screening.rejected),
+        lambda: store.quarantine(layout.REJECTED_DIVIDENDS, screening.rejected),
     )
-    pending.commit(oldest_first=True)
+    pending.commit()
     return pending.outcomes

@@ -23,6 +23,7 @@ def cascade_delete(store: Store, edits: DataFrame) -> None:
 
     An instrument stays until its children are gone, so a run after a stop still finds what is left of it.
     """
+    store.recover()
     deleted = checkpointed(figis_to_delete(edits, store.instruments.read()))
     _cascade(store, deleted, lambda rows: lookup_join(rows, deleted, ["figi"], "anti"))
 
@@ -33,8 +34,8 @@ def cascade_rename(store: Store, edits: DataFrame) -> DataFrame:
     Decisions go to ``rename_log`` before any table changes. A run after a stop therefore finishes the
     renames that were begun, instead of refusing them because their new figis are by then in use.
     """
+    store.recover()
     journal = store.table(layout.RENAME_LOG)
-    journal.finish_interrupted_overwrite()
     if journal.partitions():
         _apply_pending_renames(store, journal)
         edits = edits.join(journal.read(), "edit_id", "anti")

@@ -10,10 +10,10 @@ from chandlery.functions.times import at
 from chandlery.operators.candles import most_traded
 from chandlery.operators.catalogue import screen_catalogue, to_instruments
 from chandlery.operators.keys import union_all
-from chandlery.operators.universe import Selection, with_enabled, with_enabled_figis
+from chandlery.operators.universe import Selection, with_disabled, with_enabled, with_enabled_figis
 from chandlery.runtime import concurrently
 from chandlery.schemas import LONG
-from chandlery.store import Store, run_name
+from chandlery.store import Store, layout
 from chandlery.store.upsert import upsert
 
 log = logging.getLogger(__name__)
@@ -48,12 +48,14 @@ def load_instruments(
     What users enabled and how far candles were loaded is never touched. Rows that are not trading normally
     are passed over unless ``include_halted`` is set. Rows that do not fit go to ``rejected_instruments``.
     """
+    store.recover()
     screening = screen_catalogue(catalogue, include_halted)
+    rejects = layout.quarantine("rejected_instruments", screening.rejected.schema, "instrument_type", "feed_id")
     incoming = to_instruments(screening.accepted, ensure_data_source(store, source, now), now, enable_tradable)
     outcomes, _ = concurrently(
         store.spark,
         lambda: upsert(store.instruments, incoming, keep=("enabled", "created_at", "last_loaded_time")),
-        lambda: store.quarantine("rejected_instruments", run_name("instruments", now), screening.rejected),
+        lambda: store.quarantine(rejects, screening.rejected),
     )
     saved = dict(sorted(outcomes.groupBy("instrument_type").count().collect()))
     log.info("instruments saved per type: %s", saved)
@@ -61,10 +63,18 @@ def load_instruments(
 
 
 def enable(store: Store, *selections: Selection) -> None:
-    """Enable the instruments that are in any of the ``selections``."""
+    """Enable the normally trading instruments that are in any of the ``selections``."""
+    store.recover()
     store.instruments.overwrite(with_enabled(store.instruments.read(), selections))
 
 
+def disable(store: Store, *selections: Selection) -> None:
+    """Stop loading the instruments in any of the ``selections``; ``Selection()`` is all. Their history stays."""
+    store.recover()
+    store.instruments.overwrite(with_disabled(store.instruments.read(), selections))
+
+
 def enable_most_traded(store: Store, candles: DataFrame, now: datetime, days: int = 30, count: int = 20) -> None:
     """Enable the ``count`` figis with the most volume in ``candles`` over the last ``days``."""
+    store.recover()
     store.instruments.overwrite(with_enabled_figis(store.instruments.read(), most_traded(candles, now, days, count)))

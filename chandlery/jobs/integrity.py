@@ -29,5 +29,6 @@ def quarantine_orphans(
         written = store.record(f"orphan_{name}", run_name("integrity", now), orphans)
         return written.select(F.lit(name).alias("table_name"), "missing_key")
 
+    store.finish_interrupted_writes()
     keys = concurrently(store.spark, *[partial(set_aside, name) for name in ("instruments", *children)])
     return union_all(keys).groupBy("table_name", "missing_key").agg(F.count("*").alias("orphan_rows"))

@@ -8,31 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.times import calendar_start, month_label
+from chandlery.intervals import INTERVALS
 from chandlery.jobs.dividends import dedupe_dividends
 from chandlery.plans.window import years_before
 from chandlery.runtime import concurrently
 from chandlery.schemas import TIME
 from chandlery.store import Store, Table, layout
 from chandlery.store.table import Partition
-from chandlery.store.upsert import upsert
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def migrate(store: Store) -> None:
     """Bring a store of any age, or an empty one, to the current schema. On a current store this changes nothing.
 
     Each step looks at the data to see whether it is needed, so a run after a stop picks up where that one ended.
-    This also completes any table write that was cut off at the last moment, so run it before the other jobs.
     """
+    upgrade_schema(store)
+    dedupe_dividends(store)
+
+
+def upgrade_schema(store: Store) -> None:
+    """The part of ``migrate`` that every job relies on: tables, columns, defaults and the view. It reads no history."""
     tables = [store.data_sources, store.instruments, *store.child_tables()]
     for table in tables:
         if added := table.add_missing_columns():
             log.info("added the columns %s to %s", ", ".join(added), table.name)
-        table.finish_interrupted_overwrite()
-    concurrently(store.spark, lambda: dedupe_dividends(store), *[partial(_fill_defaults, table) for table in tables])
+    store.recover()
+    concurrently(store.spark, *[partial(_fill_defaults, table) for table in tables])
     store.create_view()
 
 
@@ -55,25 +60,32 @@ def month_summary(candles: DataFrame) -> DataFrame:
 
 
 def retain_months(store: Store, now: datetime, years: int = 5) -> list[int]:
-    """Drop the months of candles that lie wholly more than ``years`` before ``now``; return them as YYYYMM."""
+    """Drop the months of candles that lie wholly more than ``years`` before ``now``; return them as YYYYMM.
+
+    They go whether they are live or archived, and the bars derived from them go too.
+    """
     if years < 0:
         raise ValueError("the number of years to keep cannot be negative")
-    expired = _partitions_before(store.candles, years_before(now, years))
-    store.candles.drop(expired)
+    store.recover()
+    cutoff, expired = years_before(now, years), set()
+    for table in store.existing(*map(layout.derived_bars, INTERVALS)):
+        table.drop(_partitions_before(table, cutoff))
+    for table in store.candle_tables():
+        old = _partitions_before(table, cutoff)
+        table.drop(old)
+        expired |= old
     return _months(expired)
 
 
 def archive_months(store: Store, before: datetime) -> list[int]:
     """Move the whole months of candles before a time to ``candles_archive``; return them as YYYYMM.
 
-    A month leaves the live table only after the archive has it. It is merged in, not copied over, so
-    neither a repeated move nor late candles for a month that was archived earlier double or lose anything.
+    A month leaves the live table only after the archive has it, so a repeated move neither doubles nor loses
+    anything. Archived candles still count as stored: loads resume after them and correct them where they lie.
     """
-    live = store.candles
-    old = _partitions_before(live, before)
-    if old:
-        upsert(store.table(layout.CANDLES_ARCHIVE), live.read(live.within(old)), keep=["created_at"])
-        live.drop(old)
+    store.finish_interrupted_writes()
+    old = _partitions_before(store.candles, before)
+    store.move_to_archive(old)
     return _months(old)
 
 
@@ -87,13 +99,20 @@ def file_summary(table: Table) -> DataFrame:
     )
 
 
-def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Partition]:
-    """Rewrite, sorted by key, the partitions that appends have left with several small files; return them."""
-    is_scattered = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * small_file_bytes)
-    scattered = {tuple(row) for row in file_summary(table).where(is_scattered).select(*table.partition_names).collect()}
-    if scattered:
-        table.overwrite(table.read(table.within(scattered)))
-    return scattered
+def compact(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> dict[str, set[Partition]]:
+    """Rewrite the partitions that have more files than their size needs, changing no row; return them by table."""
+    store.recover()
+    return {table.spec.name: _compact(table, target_file_bytes) for table in store.child_tables()}
+
+
+def _compact(table: Table, target_file_bytes: int) -> set[Partition]:
+    needed, merged = F.ceil(F.col("bytes") / target_file_bytes), set()
+    # Merged files compress better, so a partition may then fit into fewer still.
+    while rows := file_summary(table).where(F.col("files") > needed).select(*table.partition_names, needed).collect():
+        counts = {row[:-1]: row[-1] for row in rows}
+        table.overwrite_as_files(table.read(table.within(counts)), counts, sum(counts.values()))
+        merged |= counts.keys()
+    return merged
 
 
 def _fill_defaults(table: Table) -> None:

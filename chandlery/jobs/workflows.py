@@ -1,18 +1,21 @@
 """Whole runs made of several jobs. Every stage is idempotent, so a run that stopped is simply started again."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.intervals import DAY, MINUTE, Interval
+from chandlery.functions.times import at
+from chandlery.intervals import DAY, INTERVALS, MINUTE, Interval
 from chandlery.jobs.archives import load_archives
+from chandlery.jobs.bars import refresh_stale_bars, start_bars
 from chandlery.jobs.candles import load_candles
 from chandlery.jobs.dividends import load_dividends
 from chandlery.jobs.instruments import enable, load_instruments
-from chandlery.jobs.maintenance import migrate
+from chandlery.jobs.maintenance import archive_months, migrate, retain_months
 from chandlery.operators.universe import Selection
-from chandlery.plans.window import LoadWindow
+from chandlery.plans.window import LoadWindow, years_before
 from chandlery.schemas import TOTAL_AMOUNT
 from chandlery.sources.landing import Landing
 from chandlery.store import Store
@@ -36,6 +39,28 @@ def daily_refresh(store: Store, landing: Landing, window: LoadWindow) -> None:
     load_dividends(store, landing.read("dividend_feed"), window)
 
 
+def scheduled_load(store: Store, feed: DataFrame, intervals: Sequence[Interval], window: LoadWindow) -> None:
+    """One run of the load schedule: take what the feed had received by the window's now, and note it in the log."""
+    arrived = feed.where(F.col("received_at") <= at(window.now))
+    load_candles(store, arrived, intervals, window).add_to_log(window.now)
+
+
+def year_end(store: Store, feed: DataFrame, window: LoadWindow, years: int = 5) -> None:
+    """Drop the months beyond ``years``, archive the closed years, load all intervals and refresh the daily bars.
+
+    The load starts no earlier than the first month that is kept, so that it does not bring dropped months back.
+    """
+    new_year, cutoff = datetime(window.now.year, 1, 1), years_before(window.now, years)
+    start_bars(store, DAY)
+    retain_months(store, window.now, years)
+    archive_months(store, new_year)
+    kept = LoadWindow(max(window.start, datetime(cutoff.year, cutoff.month, 1)), window.now)
+    load_candles(store, feed, INTERVALS, kept)
+    # The load may have brought the first candles of a closed month that is later than all archived ones.
+    archive_months(store, new_year)
+    refresh_stale_bars(store, DAY)
+
+
 def holdings(store: Store, interval: Interval) -> DataFrame:
     """Every instrument with a summary of its stored candles of one interval and of its dividends."""
     candles = (

@@ -11,6 +11,7 @@ from chandlery.operators import rules
 from chandlery.operators.bars import bar_start, resample
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.keys import repeated_keys, union_all
+from chandlery.runtime import checkpointed
 from chandlery.schemas import CANDLE_VALUES, DATE, PRICE_COLUMNS, REQUIRED, TEXT, TEXT_LIMITS, UNIQUE
 
 AUDITED_FEEDS = ("share_feed", "bond_feed", "etf_feed", "candle_feed", "dividend_feed")
@@ -110,23 +111,27 @@ def damaged_candles(candles: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def reconcile_minutes(archived: DataFrame, candles: DataFrame) -> DataFrame:
-    """Per figi and date with ``archived`` candles, how they compare with the stored minutes."""
+    """Per figi and date with ``archived`` candles, how they compare with the stored minutes.
+
+    The minutes of other days are dropped where they are read, before any shuffle.
+    """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("figi", "candle_time", F.struct(*CANDLE_VALUES).alias(name))
+        trade_date = F.col("candle_time").cast(DATE).alias("trade_date")
+        return rows.select("figi", trade_date, "candle_time", F.struct(*CANDLE_VALUES).alias(name))
 
-    in_archive, in_store = F.col("archived"), F.col("stored")
+    day, in_archive, in_store = ["figi", "trade_date"], F.col("archived"), F.col("stored")
+    archived = checkpointed(side(archived, "archived"))
+    minutes = side(candles.where(has_interval(MINUTE)), "stored")
     return (
-        side(archived, "archived")
-        .join(side(candles.where(has_interval(MINUTE)), "stored"), ["figi", "candle_time"], "full")
-        .groupBy("figi", F.col("candle_time").cast(DATE).alias("trade_date"))
+        archived.join(lookup_join(minutes, archived.select(*day).distinct(), day, "semi"), [*day, "candle_time"], "full")
+        .groupBy(*day)
         .agg(
             F.count_if(in_archive == in_store).alias("same"),
             F.count_if(in_archive != in_store).alias("differing"),
             F.count_if(in_store.isNull()).alias("archive_only"),
             F.count_if(in_archive.isNull()).alias("store_only"),
         )
-        .where(F.greatest("same", "differing", "archive_only") > 0)
     )
 
 

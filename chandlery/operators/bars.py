@@ -4,12 +4,14 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions.times import calendar_start, period_number, period_start
-from chandlery.intervals import MONTH, WEEK, Interval, has_interval
-from chandlery.schemas import BARS, CANDLE_VALUES
+from chandlery.functions.times import calendar_start, period_number, period_start, periods_between
+from chandlery.intervals import MINUTE, MONTH, WEEK, Interval, has_interval
+from chandlery.operators.joins import lookup_join
+from chandlery.operators.keys import last_per_key
+from chandlery.schemas import BARS, CANDLE_VALUES, DATE, INT, PRICE_COLUMNS
 
 _CALENDAR_UNITS = {WEEK: "week", MONTH: "month"}
 
@@ -58,6 +60,33 @@ def resample(candles: DataFrame, source: Interval, targets: Sequence[Interval])
     )
 
 
+def resample_some(minutes: DataFrame, bars: DataFrame, interval: Interval) -> DataFrame:
+    """Just the ``bars`` named by figi and ``candle_time``. Other minutes are dropped before anything is aggregated."""
+    placed = minutes.withColumn("bar", bar_start(F.col("candle_time"), interval))
+    needed = lookup_join(placed, bars.select("figi", F.col("candle_time").alias("bar")), ["figi", "bar"], "semi")
+    return resample(needed, MINUTE, [interval])
+
+
+def minute_grid(candles: DataFrame) -> DataFrame:
+    """A row for every minute from each figi's first to its last minute candle of a day, so that series line up.
+
+    A minute without trades has no volume and repeats the last close as all its prices; ``age_minutes`` says how
+    old that close is. Of several candles within one minute the latest counts. Nights are not filled.
+    """
+    time, minute, age = F.col("candle_time"), F.col("minute"), F.col("age_minutes")
+    rows = candles.where(has_interval(MINUTE)).select("figi", time, *CANDLE_VALUES)
+    traded = last_per_key(rows.withColumn("minute", bar_start(time, MINUTE)), ["figi", "minute"], ["candle_time"])
+    following = F.lead(minute).over(Window.partitionBy("figi", minute.cast(DATE)).orderBy(minute))
+    spans = traded.withColumn("span", F.coalesce(periods_between(minute, following, MINUTE.length).cast(INT), F.lit(1)))
+    return spans.withColumn("age_minutes", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
+        "figi",
+        (minute + F.lit(MINUTE.length) * age).alias("candle_time"),
+        *[F.when(age == 0, F.col(name)).otherwise(F.col("close_price")).alias(name) for name in PRICE_COLUMNS],
+        F.when(age == 0, F.col("volume")).otherwise(0).alias("volume"),
+        age,
+    )
+
+
 def _nests(source: Interval, target: Interval) -> bool:
     """Whether every ``source`` candle lies within a single ``target`` bar."""
     if source in _CALENDAR_UNITS:

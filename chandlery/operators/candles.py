@@ -20,14 +20,14 @@ def feed_delivery() -> Column:
     return F.struct(*FEED_ORDER, F.lit(0), F.lit(0)).cast(DELIVERY).alias("delivery")
 
 
-def screen_candles(feed: DataFrame, instruments: DataFrame | None = None) -> rules.Screening:
+def screen_candles(feed: DataFrame, instruments: DataFrame | None = None, read_once: bool = False) -> rules.Screening:
     """Split feed rows by whether the store can hold them. Figis are checked only if ``instruments`` is given."""
     admission = [
         rules.Rule("interval_type", "unknown", ~has_interval(*INTERVALS)),
         *rules.required(*CANDLE_KEY),
         *rules.candle_limits(),
     ]
-    return rules.screen(feed, admission, instruments)
+    return rules.screen(feed, admission, instruments, read_once)
 
 
 def to_candles(accepted: DataFrame, now: datetime) -> DataFrame:
@@ -54,19 +54,15 @@ def prices_as_text(feed: DataFrame) -> DataFrame:
 
 def revisions(feed: DataFrame) -> DataFrame:
     """The keys that were delivered more than once. ``versions`` is 1 if the candle never changed."""
-    deliveries = feed.where(F.col("candle_time").isNotNull()).distinct()
-    values = [quotation_value(F.col(name)).alias(name) for name in PRICE_COLUMNS]
-    versions = deliveries.groupBy(*CANDLE_KEY, *values, _volume()).agg(
+    values = F.struct(*[quotation_value(F.col(name)).alias(name) for name in PRICE_COLUMNS], _volume())
+    timed = feed.where(F.col("candle_time").isNotNull())
+    deliveries = timed.select(*CANDLE_KEY, *FEED_ORDER, values.alias("version")).distinct()
+    keys = deliveries.groupBy("figi", "candle_time", "interval_type").agg(
         F.count("*").alias("deliveries"),
+        F.size(F.collect_set("version")).cast("long").alias("versions"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    keys = versions.groupBy("figi", "candle_time", "interval_type").agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.count("*").alias("versions"),
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"),
-    )
     return keys.where(F.col("deliveries") > 1)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
+def start_of_free_ids(rows: DataFrame) -> int:
+    """The ``id`` after which the widest range of unused positive ids begins: normally the greatest id, or 0."""
+    # There are at most 32,768 stretches, and all ids usually lie in the first.
+    stretches = rows.where("id > 0").groupBy(F.shiftright("id", 48)).agg(F.min("id"), F.max("id"))
+    used = [(0, 0), *sorted(row[1:] for row in stretches.collect()), (2**63, 2**63)]
+    return max((first - last, last) for (_, last), (first, _) in pairwise(used))[1]
+
+
 def with_new_ids(rows: DataFrame, key: Sequence[str], above: int) -> DataFrame:
     """Add a distinct ``id`` greater than ``above`` to rows that are unique in ``key``.
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from chandlery.functions.money import quotation_overflows
 from chandlery.operators.joins import lookup_join
+from chandlery.runtime import checkpointed
 from chandlery.schemas import AMOUNT, PERCENT, PRICE, PRICE_COLUMNS, TEXT_LIMITS
 
 
@@ -72,16 +73,22 @@ def first_broken(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*[F.when(rule.broken, f"{rule.column}: {rule.name}") for rule in rules])
 
 
-def screen(rows: DataFrame, rules: Sequence[Rule], instruments: DataFrame | None = None) -> Screening:
+def screen(
+    rows: DataFrame, rules: Sequence[Rule], instruments: DataFrame | None = None, read_once: bool = False
+) -> Screening:
     """Split ``rows`` into those that keep all ``rules`` and those that do not.
 
-    If ``instruments`` is given, a row's figi must also be exactly one of theirs.
+    If ``instruments`` is given, a row's figi must also be exactly one of theirs. With ``read_once``
+    the rows are read now and checkpointed, for a job that looks at the result several times.
     """
     checked = rows
     if instruments is not None:
         checked = lookup_join(rows, instruments.select("figi", F.lit(True).alias("known")), ["figi"], "left")
         rules = [Rule("figi", "unknown", F.col("known").isNull()), *rules]
     labelled = checked.select(*rows.columns, first_broken(rules).alias("reason"))
+    if read_once:
+        labelled = checkpointed(labelled)
+        rows = labelled.where("reason IS NULL").drop("reason")
     return Screening(rows, labelled.where("reason IS NULL").drop("reason"), labelled.where("reason IS NOT NULL"))
 
 

@@ -39,7 +39,7 @@ def is_share() -> Column:
 
 @dataclass(frozen=True)
 class Selection:
-    """The normally trading instruments that meet every criterion given. Text is compared exactly."""
+    """The instruments that meet every criterion given. Text is compared exactly."""
 
     tickers: Sequence[str] | None = None
     figis: Sequence[str] | None = None
@@ -64,13 +64,17 @@ class Selection:
             (self.shortable, lambda flag: F.col("short_enabled_flag") == flag),
             (self.ipo_since, lambda day: F.col("ipo_date") >= day),
         ]
-        return reduce(and_, (test(value) for value, test in criteria if value is not None), is_trading())
+        return reduce(and_, (test(value) for value, test in criteria if value is not None), F.lit(True))
 
 
 def with_enabled(instruments: DataFrame, selections: Sequence[Selection]) -> DataFrame:
-    """``instruments`` with those in any of the ``selections`` enabled. Nothing is ever disabled."""
-    selected = reduce(or_, (selection.matches() for selection in selections), F.lit(False))
-    return instruments.withColumn("enabled", F.when(selected, True).otherwise(F.col("enabled")))
+    """``instruments`` with the normally trading ones in any of the ``selections`` enabled."""
+    return instruments.withColumn("enabled", F.when(_in_any(selections) & is_trading(), True).otherwise(F.col("enabled")))
+
+
+def with_disabled(instruments: DataFrame, selections: Sequence[Selection]) -> DataFrame:
+    """``instruments`` with those in any of the ``selections`` disabled, whatever their status."""
+    return instruments.withColumn("enabled", F.when(_in_any(selections), False).otherwise(F.col("enabled")))
 
 
 def with_enabled_figis(instruments: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -163,3 +167,7 @@ def largest_issues(instruments: DataFrame, count: int = 20) -> DataFrame:
 
 def _in_listing_order(instruments: DataFrame) -> DataFrame:
     return instruments.orderBy("instrument_type", "ticker", "figi")
+
+
+def _in_any(selections: Sequence[Selection]) -> Column:
+    return reduce(or_, (selection.matches() for selection in selections), F.lit(False))

@@ -61,6 +61,13 @@ def requested_rows(feed: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def within_plan(plan: DataFrame) -> Column:
+    """A literal bound on ``candle_time`` that all ranges of ``plan`` keep, so that a scan can skip older files."""
+    first, last = plan.agg(F.min("range_from"), F.max("range_to")).first()
+    time = F.col("candle_time")
+    return time.isNull() | time.between(at(first), at(last)) if first else F.lit(False)
+
+
 def chunk_plan(plan: DataFrame, limits: Mapping[str, int] | None = None) -> DataFrame:
     """Cut the ranges of a load plan into back-to-back requests; the last one ends with the range.
 

@@ -7,8 +7,9 @@ from chandlery.jobs import archives as archive_jobs
 from chandlery.operators.audits import reconcile_minutes
 from chandlery.plans.archives import needed_archives
 from chandlery.queries.common import NOW, WINDOW, read, read_all, working_store
+from chandlery.runtime import checkpointed
 from chandlery.sources.archives import inventory, read_archives
-from chandlery.store import Store, run_name
+from chandlery.store import Store, layout
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,9 @@ def parse_archive_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of all archive lines that give no candle."""
-    rejected = read_archives(read(spark, data_dir, "candle_archives")).rejected_lines()
-    return Store.scratch(spark).quarantine(archive_jobs.REJECTED_LINES, run_name("archives", NOW), rejected)
+    store, contents = Store.scratch(spark), read_archives(read(spark, data_dir, "candle_archives"))
+    store.quarantine(layout.REJECTED_ARCHIVE_LINES, checkpointed(contents.rejected_lines("received_at")))
+    return store.table(layout.REJECTED_ARCHIVE_LINES).read().drop("received_at")
 
 
 def archive_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:

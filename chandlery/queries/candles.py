@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chandlery.intervals import DAY, INTERVALS, MINUTE, MONTH, WEEK
 from chandlery.jobs.bars import refresh_bars
 from chandlery.operators import candles
-from chandlery.operators.bars import resample
+from chandlery.operators.bars import minute_grid, resample
 from chandlery.queries.common import (
     AT_NOW,
     BAR_VALUES,
@@ -128,3 +128,22 @@ JOIN (
     FROM (FROM minutes EXCEPT FROM candles) GROUP BY ALL
 ) USING (figi, trade_date)
 """
+
+
+def fill_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute histories as evenly spaced series, with the minutes without trades filled in within each day."""
+    return minute_grid(read(spark, data_dir, "candles"))
+
+
+FILL_MINUTE_GRID_SQL = f"""
+WITH traded AS (
+    SELECT *, date_trunc('minute', candle_time) AS traded_at FROM candles WHERE {IS_MINUTE}
+    QUALIFY row_number() OVER (PARTITION BY figi, traded_at ORDER BY candle_time DESC) = 1
+), grid AS (
+    SELECT figi, unnest(generate_series(min(traded_at), max(traded_at), INTERVAL 1 MINUTE)) AS slot
+    FROM traded GROUP BY figi, traded_at::DATE
+)
+SELECT grid.figi, slot AS candle_time, {", ".join(f"if(slot = traded_at, {p}, close_price) AS {p}" for p in PRICES)},
+       if(slot = traded_at, volume, 0) AS volume, date_diff('minute', traded_at, slot)::INT AS age_minutes
+FROM grid ASOF JOIN traded ON grid.figi = traded.figi AND slot >= traded_at
+"""

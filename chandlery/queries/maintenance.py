@@ -1,4 +1,4 @@
-"""Migration, month partitions, and edits that cascade through the store."""
+"""Migration, month partitions, repairs, and edits that cascade through the store."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -6,22 +6,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.jobs import edits, maintenance
+from chandlery.jobs import candles, edits, instruments, maintenance, repairs
 from chandlery.operators.edits import decide_renames, resolve_chains
 from chandlery.operators.keys import union_all
 from chandlery.queries.common import NOW, read, read_all, working_store
 from chandlery.runtime import checkpointed
 from chandlery.schemas import LEGACY_INSTRUMENTS
+from chandlery.sources.landing import Landing
 from chandlery.store import Store, layout
 
 
+def _migrated(store: Store, legacy_instruments: DataFrame) -> Store:
+    store.table(replace(layout.INSTRUMENTS, schema=LEGACY_INSTRUMENTS)).overwrite(legacy_instruments)
+    maintenance.migrate(store)
+    return store
+
+
 def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument table of an old store after its upgrade to the current schema."""
     store = working_store(spark, data_dir, "dividends")
-    old_instruments = store.table(replace(layout.INSTRUMENTS, schema=LEGACY_INSTRUMENTS))
-    old_instruments.overwrite(read(spark, data_dir, "legacy_instruments"))
-    maintenance.migrate(store)
-    return store.instruments.read()
+    return _migrated(store, read(spark, data_dir, "legacy_instruments")).instruments.read()
 
 
 MIGRATE_STORE_SQL = """
@@ -141,9 +145,9 @@ FROM {_STORED_FIGIS} s LEFT JOIN {_APPLIED_RENAMES} r ON r.figi = s.figi GROUP B
 
 def refused_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the rename requests: those that would be refused, and why."""
-    requests, instruments = read_all(spark, data_dir, "instrument_edits", "instruments")
+    requests, known = read_all(spark, data_dir, "instrument_edits", "instruments")
     children = read_all(spark, data_dir, "candles", "dividends")
-    return decide_renames(requests, instruments, children).where(F.col("refusal").isNotNull())
+    return decide_renames(requests, known, children).where(F.col("refusal").isNotNull())
 
 
 REFUSED_RENAMES_SQL = f"""
@@ -171,3 +175,28 @@ WITH RECURSIVE links AS (
 )
 SELECT figi, final_figi, hops, hops IS NULL AS cyclic FROM links LEFT JOIN ended USING (figi)
 """
+
+
+def repair_damaged_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the damaged candles from the feed or the archives, and show each as it then is."""
+    store = working_store(spark, data_dir, "instruments", "candles")
+    return repairs.repair_candles(store, *read_all(spark, data_dir, "candle_feed", "candle_archives"), NOW)
+
+
+def retry_quarantined_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed under an old catalogue, refresh that, and retry the quarantine; count the deliveries per figi."""
+    landing = Landing(spark, data_dir)
+    store = _migrated(Store.scratch(spark), landing.read("legacy_instruments"))
+
+    def set_aside(name: str) -> DataFrame:
+        return store.table(layout.REJECTED_CANDLES).read().groupBy("figi").agg(F.count("*").alias(name))
+
+    candles.upsert_candles(store, landing.read("candle_feed"), NOW)
+    before = checkpointed(set_aside("quarantined"))
+    instruments.load_instruments(store, landing.catalogue(), NOW)
+    candles.retry_rejected(store, NOW)
+
+    held = store.read_candles().groupBy("figi").agg(F.count("*").alias("candles"), F.sum("volume").alias("total_volume"))
+    counts = before.join(set_aside("remaining"), "figi", "left").join(held, "figi", "left").fillna(0)
+    released = (F.col("quarantined") - F.col("remaining")).alias("released")
+    return counts.select("figi", "quarantined", released, "remaining", "candles", "total_volume")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.jobs.instruments import enable, enable_most_traded
+from chandlery.jobs.instruments import disable, enable, enable_most_traded
 from chandlery.operators import universe
 from chandlery.operators.candles import most_traded
 from chandlery.operators.universe import Selection
@@ -240,3 +240,26 @@ def enable_top_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENABLE_TOP_VOLUME_SQL = _enable_sql(f"figi IN (SELECT figi FROM ({TOP_VOLUME_SQL}))")
+
+
+def disable_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop loading the instruments named in lists of tickers, figis and isins, and all dollar bonds."""
+    store = working_store(spark, data_dir, "instruments")
+    disable(
+        store,
+        Selection(tickers=["BRELQ", "DWELM", "KWEX"]),
+        Selection(figis=["ZZG000000008", "ZZG999999999"]),
+        Selection(isins=["XZ0000000003"]),
+        Selection(instrument_type="bond", currency="usd"),
+    )
+    return _enabled_since(read(spark, data_dir, "instruments"), store)
+
+
+DISABLE_INSTRUMENTS_SQL = """
+SELECT figi, i.enabled AND selected IS NOT true AS enabled, i.enabled AND selected IS true AS changed
+FROM (
+    SELECT *, ticker IN ('BRELQ', 'DWELM', 'KWEX') OR figi IN ('ZZG000000008', 'ZZG999999999')
+              OR isin = 'XZ0000000003' OR instrument_type = 'bond' AND currency = 'usd' AS selected
+    FROM instruments
+) i
+"""

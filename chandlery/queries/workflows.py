@@ -1,25 +1,35 @@
-"""Whole runs: first-time set-up and the daily refresh."""
+"""Whole runs: first-time set-up, the daily refresh, the load schedule and the year's end."""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.intervals import DAY, MINUTE
 from chandlery.jobs import workflows
+from chandlery.operators.keys import union_all
 from chandlery.operators.universe import Selection, is_active
+from chandlery.plans.window import LoadWindow
 from chandlery.queries.catalogue import LOAD_INSTRUMENTS_SQL
 from chandlery.queries.common import (
     ACTIVE,
     AT_NOW,
+    AT_START,
+    BAR_VALUES,
     IS_DAY,
+    IS_MINUTE,
+    NOW,
     WINDOW,
+    load_plan_sql,
     merged_candles_sql,
+    read,
     requested_candles_sql,
     working_store,
 )
 from chandlery.queries.dividends import LOADED_DIVIDENDS_WITHOUT_NEW_IDS_SQL
 from chandlery.queries.plans import CANDLE_LOAD_PLAN_SQL
 from chandlery.sources.landing import Landing
-from chandlery.store import Store
+from chandlery.store import Store, layout
 
 
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +82,71 @@ FROM (
     FROM {ACTIVE} LEFT JOIN days USING (figi) LEFT JOIN paid USING (figi)
 )
 """
+
+
+_SCHEDULE = [(datetime(2025, 1, 14, 20), DAY), *[(NOW - timedelta(minutes=early), MINUTE) for early in (4, 2, 0)]]
+
+
+def run_load_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after an evening load of daily candles and three minute loads, two minutes apart."""
+    store = working_store(spark, data_dir, "instruments", "candles")
+    for run_time, interval in _SCHEDULE:
+        feed = read(spark, data_dir, "candle_feed")
+        workflows.scheduled_load(store, feed, [interval], LoadWindow(WINDOW.start, run_time))
+    return store.table(layout.LOAD_LOG).read()
+
+
+def _scheduled_run_sql(number: int) -> str:
+    """The relations ``log_N`` and ``stored_N+1`` that a run makes of ``stored_N``."""
+    run_time, interval = _SCHEDULE[number]
+    now, stored, plan, taken = f"TIMESTAMP '{run_time}'", f"stored_{number}", f"plan_{number}", f"taken_{number}"
+    return f"""
+    {plan} AS (FROM ({load_plan_sql(ACTIVE, stored, AT_START, now)}) WHERE interval_type = '{interval.code}'),
+    {taken} AS ({requested_candles_sql(plan)} AND received_at <= {now}),
+    stored_{number + 1} AS MATERIALIZED ({merged_candles_sql(stored, taken, now)}),
+    log_{number} AS (
+        SELECT {now} AS run_time, figi, ticker, interval_type, action,
+               (SELECT count(DISTINCT t.candle_time) FROM {taken} t WHERE t.figi = p.figi) AS loaded,
+               max(candle_time) AS last_time, arg_max(close_price, candle_time) AS last_close,
+               coalesce(sum(volume), 0)::BIGINT AS total_volume
+        FROM {plan} p JOIN instruments USING (figi) LEFT JOIN stored_{number + 1} USING (figi, interval_type)
+        GROUP BY p.figi, ticker, p.interval_type, action
+    )"""
+
+
+RUN_LOAD_SCHEDULE_SQL = f"""
+WITH stored_0 AS (FROM candles), {", ".join(map(_scheduled_run_sql, range(len(_SCHEDULE))))}
+{" UNION ALL ".join(f"FROM log_{number}" for number in range(len(_SCHEDULE)))}
+"""
+
+
+def maintain_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live table, the archive and the derived daily bars hold per series after the year-end upkeep."""
+    store = working_store(spark, data_dir, "instruments", "candles")
+    workflows.year_end(store, read(spark, data_dir, "candle_feed"), LoadWindow.since("2020-01-01", NOW))
+    tables = {"live": layout.CANDLES, "archive": layout.CANDLES_ARCHIVE, "derived": layout.derived_bars(DAY)}
+    rows = union_all(store.table(spec).read().withColumn("location", F.lit(name)) for name, spec in tables.items())
+    return rows.groupBy("location", "figi", "interval_type").agg(
+        F.count("*").alias("candles"),
+        F.min("candle_time").alias("first_time"),
+        F.max("candle_time").alias("last_time"),
+        F.sum("volume").alias("total_volume"),
+        F.sum("close_price").alias("total_close"),
+    )
+
+
+MAINTAIN_STORE_SQL = f"""
+WITH kept AS (FROM candles WHERE year(candle_time) >= 2020),
+     plan AS ({load_plan_sql(ACTIVE, "kept", "TIMESTAMP '2020-01-01 00:00:00'", AT_NOW)}),
+     requested AS ({requested_candles_sql("plan")}),
+     loaded AS ({merged_candles_sql("kept", "requested", AT_NOW)})
+SELECT location, figi, interval_type, count(*) AS candles, min(start) AS first_time, max(start) AS last_time,
+       sum(volume)::BIGINT AS total_volume, sum(close_price)::DECIMAL(30, 9) AS total_close
+FROM (
+    SELECT if(year(candle_time) < 2025, 'archive', 'live') AS location, candle_time AS start, * FROM loaded
+    UNION ALL BY NAME
+    SELECT 'derived' AS location, figi, 'CANDLE_INTERVAL_DAY' AS interval_type, candle_time::DATE::TIMESTAMP AS start,
+           {BAR_VALUES}
+    FROM (FROM loaded WHERE {IS_MINUTE}) c GROUP BY ALL
+) GROUP BY ALL
+"""

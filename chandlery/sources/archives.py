@@ -86,10 +86,10 @@ class ArchiveContents:
         """The latest candles as new rows of the candle table."""
         return self.latest_candles().withColumns({"interval_type": F.lit(MINUTE.code), "created_at": at(now)})
 
-    def rejected_lines(self) -> DataFrame:
+    def rejected_lines(self, *further_columns: str) -> DataFrame:
         """The nonempty lines that give no candle, with the first reason: fields, time, volume or price."""
         rejected = self._with_finding("fields", "time", "volume", "price")
-        return rejected.select(*_PLACE, "file_name", "line", F.col("finding").alias("reason"))
+        return rejected.select(*_PLACE, "file_name", "line", F.col("finding").alias("reason"), *further_columns)
 
     def corrupt_archives(self) -> DataFrame:
         """The archives that could not be unpacked."""

@@ -55,13 +55,20 @@ class Landing:
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in and below ``folder`` in the shape of the ``candle_archives`` feed.
 
-    A file's modification time says when it was received. Spark passes over files of zero length.
+    A file's modification time says when it was received.
     """
-    return _as_archives(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    filled = _as_archives(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    return filled.union(read_empty_zip_files(spark, folder))
+
+
+def read_empty_zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero length, which failed downloads leave and Spark's file readers pass over."""
+    listed = spark.createDataFrame(list(files.empty_files(spark, folder)), "path string, millis long")
+    return _as_archives(listed.withColumns({"modificationTime": F.timestamp_millis("millis"), "content": F.lit(b"")}))
 
 
 def stream_zip_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_zip_folder`` as a stream. Each path is read once, so land a repeated download in a new sub-folder."""
+    """The non-empty files as a stream. Each path is read once, so land a repeated download in a new sub-folder."""
     reader = spark.readStream.options(**_batch_size(files_per_batch))
     return _as_archives(reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True))
 

@@ -1,11 +1,11 @@
 """A store as a whole: its tables, its view, and the quarantine and report tables beside them."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery import files
@@ -15,13 +15,15 @@ from chandlery.intervals import INTERVALS, Interval, has_interval
 from chandlery.operators.universe import INSTRUMENT_VIEW
 from chandlery.runtime import concurrently, shared_folder, unique_name
 from chandlery.store import layout
-from chandlery.store.table import Table, attach_partitions
+from chandlery.store.table import Partition, Table, attach_partitions
+from chandlery.store.upsert import replace_rows, upsert
 
 
 class Store:
     """The tables below one folder, registered as one database so that plain SQL can query them.
 
-    A table is created when it is first used. Only one job may write to a store at a time.
+    A table is created when it is first used. Only one job may write to a store at a time, and it calls
+    ``recover`` before it reads anything.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str, external: bool) -> None:
@@ -31,30 +33,18 @@ class Store:
         self.database = database
         self.location = str(location).rstrip("/")
         self._external = external
-        self._minutes_by_day = False
+        self._is_writer = False
         self._tables: dict[str, Table] = {}
 
         folder = sql_literal(self.location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {folder} LOCATION {folder}")
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, location: str, database: str = "market", minutes_by_day: bool = False
-    ) -> "Store":
-        """The store in ``location``, a folder that all executors share; it may be empty or not exist yet.
-
-        With ``minutes_by_day`` an update of minute candles rewrites their day instead of their month, which
-        suits a large store. It has to be chosen before any minutes are stored, and the store remembers it.
-        """
+    def open(cls, spark: SparkSession, location: str, database: str = "market") -> "Store":
+        """The store in ``location``, a folder that all executors share; it may be empty or not exist yet."""
         store = cls(spark, database, files.qualified(spark, str(location)), external=True)
         if spark.catalog.getDatabase(database).description != store.location:
             raise ValueError(f"the database {database!r} already stands for another folder; choose another name")
-        mark = f"{store.location}/_MINUTES_BY_DAY"
-        if minutes_by_day:
-            if files.glob(spark, f"{store.location}/*/month=*/grain=minute"):
-                raise ValueError("this store already keeps its minutes by month; import its tables into a new one")
-            files.touch(spark, mark)
-        store._minutes_by_day = bool(files.glob(spark, mark))
         return store
 
     @classmethod
@@ -65,14 +55,35 @@ class Store:
 
     def table(self, spec: layout.TableSpec) -> Table:
         """The table that ``spec`` describes."""
-        if self._minutes_by_day:
-            spec = layout.with_minutes_by_day(spec)
         if spec.name not in self._tables or self._tables[spec.name].spec != spec:
             table = Table(self.spark, self.database, self.location, spec, self._external)
             table.create_if_missing()
+            if self._is_writer:
+                table.finish_interrupted_overwrite()
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
+    def existing(self, *specs: layout.TableSpec) -> list[Table]:
+        """Those of the tables that have been created, in this session or an earlier one."""
+        return [self.table(spec) for spec in specs if files.is_folder(self.spark, f"{self.location}/{spec.name}")]
+
+    def finish_interrupted_writes(self) -> None:
+        """Complete the overwrites of a killed application, now or when their table is first used."""
+        self._is_writer = True
+        if files.glob(self.spark, f"{self.location}/*/.spark-staging-*/_SUCCESS"):
+            for table in self._tables.values():
+                table.finish_interrupted_overwrite()
+
+    def recover(self) -> None:
+        """Complete what a stopped job left half done, and put every candle into the partition that it belongs in."""
+        self.finish_interrupted_writes()
+        if files.glob(self.spark, f"{self.location}/*/month=*/grain=minute"):
+            for table in self.candle_tables():
+                if month_wide := {partition for partition in table.partitions() if partition[1] == "minute"}:
+                    table.replace(month_wide, table.read(table.within(month_wide)))
+        if archived := self._last_archived_month():
+            self.move_to_archive({partition for partition in self.candles.partitions() if partition[0] <= archived})
+
     @property
     def data_sources(self) -> Table:
         return self.table(layout.DATA_SOURCES)
@@ -91,14 +102,31 @@ class Store:
 
     def child_tables(self) -> list[Table]:
         """The tables whose rows belong to an instrument: candles, dividends, and any archive or derived bars."""
-        optional = [layout.CANDLES_ARCHIVE, *map(layout.derived_bars, INTERVALS)]
-        folders = self._folders()
-        return [self.candles, self.dividends, *[self.table(spec) for spec in optional if spec.name in folders]]
+        derived = [describe(interval) for describe in (layout.derived_bars, layout.stale_bars) for interval in INTERVALS]
+        return [*self.candle_tables(), self.dividends, *self.existing(*derived)]
+
+    def candle_tables(self) -> list[Table]:
+        """The archive, if there is one, and the live table."""
+        return [*self.existing(layout.CANDLES_ARCHIVE), self.candles]
+
+    def candle_homes(self) -> list[tuple[Table, Column]]:
+        """Where candles are saved, older ones first: each table with the condition for its rows."""
+        if archived := self._last_archived_month():
+            is_old = F.expr(layout.by_month("candle_time").expression) <= archived
+            return [(self.table(layout.CANDLES_ARCHIVE), is_old), (self.candles, ~is_old)]
+        return [(self.candles, F.lit(True))]
+
+    def move_to_archive(self, partitions: Collection[Partition]) -> None:
+        """Merge partitions of the live candles into the archive, and only then drop them."""
+        if partitions:
+            moving = self.candles.read(self.candles.within(partitions))
+            upsert(self.table(layout.CANDLES_ARCHIVE), moving, keep=["created_at"])
+            self.candles.drop(partitions)
 
     def read_candles(
         self, intervals: Sequence[Interval] = (), since: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
-        """Stored candles of some or all intervals, both times included. Other partitions are not even listed."""
+        """Live and archived candles of some or all intervals, both times included. Other partitions are not read."""
         wanted = F.lit(True)
         if intervals:
             grains = sorted({layout.grain_of(interval) for interval in intervals})
@@ -107,7 +135,11 @@ class Store:
             wanted &= (F.col("month") >= layout.month_number(since)) & (F.col("candle_time") >= at(since))
         if until:
             wanted &= (F.col("month") <= layout.month_number(until)) & (F.col("candle_time") <= at(until))
-        return self.candles.read(wanted).drop("delivery")
+        return self._read_candles(wanted)
+
+    def read_candle_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The candles in these partitions, whether live or archived."""
+        return self._read_candles(self.candles.within(partitions))
 
     def read_dividends(self) -> DataFrame:
         """All stored dividends."""
@@ -141,26 +173,37 @@ class Store:
     def record(self, name: str, run: str, rows: DataFrame) -> DataFrame:
         """Keep the report of a ``run`` in the table ``name``, in place of any earlier one; return it as written."""
         table = self.table(layout.per_run(name, rows.schema))
-        table.replace(table.partitions() & {(run,)}, rows.withColumn("run", F.lit(run)))
+        earlier = {(run,)} if files.is_folder(self.spark, f"{table.location}/run={run}") else set()
+        table.replace(earlier, rows.withColumn("run", F.lit(run)))
         return table.read(F.col("run") == run)
 
-    def quarantine(self, name: str, run: str, rows: DataFrame) -> DataFrame:
-        """Set the rejected rows of a ``run`` aside in the table ``name``; return all that the run has set aside.
-
-        A repeated run may see fewer rows, as it resumes further on. It neither forgets nor doubles earlier ones.
-        """
-        table = self.table(layout.per_run(name, rows.schema))
-        if (run,) in table.partitions():
-            earlier = table.read(F.col("run") == run)
-            rows = earlier.union(rows.exceptAll(earlier))
-        table.overwrite(rows.withColumn("run", F.lit(run)))
-        return table.read(F.col("run") == run)
+    def quarantine(self, spec: layout.TableSpec, rows: DataFrame) -> None:
+        """Set rejected ``rows`` aside. A delivery is kept once, with its latest reason, however many runs see it."""
+        table, rows = self.table(spec), rows.select(*spec.schema.names)
+        months = table.sizes_of(rows)
+        if months and months.keys() & table.partitions():
+            rows = rows.subtract(table.read(table.within(months)))
+            months = table.sizes_of(rows)
+        replace_rows(table, rows, months)
+
+    def _read_candles(self, wanted: Column) -> DataFrame:
+        rows = self.candles.read(wanted)
+        for archive in self.existing(layout.CANDLES_ARCHIVE):
+            archived = archive.read(wanted)
+            if half_moved := archive.partitions() & self.candles.partitions():
+                archived = archived.join(self.candles.read(archive.within(half_moved)), list(archive.spec.key), "anti")
+            rows = rows.unionByName(archived)
+        return rows.drop("delivery")
+
+    def _last_archived_month(self) -> int | None:
+        months = [month for archive in self.existing(layout.CANDLES_ARCHIVE) for month, _ in archive.partitions()]
+        return max(months, default=None)
 
     def _folders(self) -> set[str]:
         names = (path.rpartition("/")[2] for path in files.glob(self.spark, f"{self.location}/*"))
         return {name for name in names if name.isidentifier()}
 
 
-def run_name(job: str, now: datetime, *details: object) -> str:
-    """The name under which a run records its rejected rows and reports, such as ``candles-20250115T120000-1day``."""
-    return "-".join([job, f"{now:%Y%m%dT%H%M%S}", *map(str, details)])
+def run_name(job: str, now: datetime) -> str:
+    """The name under which a run records its reports, such as ``archives-20250115T120000``."""
+    return f"{job}-{now:%Y%m%dT%H%M%S}"

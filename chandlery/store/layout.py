@@ -8,11 +8,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from chandlery import schemas
 from chandlery.intervals import INTERVALS, MINUTE, Interval
-from chandlery.schemas import DELIVERY, FLAG, LONG, TEXT, extended, record
+from chandlery.schemas import DELIVERY, FLAG, LONG, TEXT, TIME, extended, record
 
 
 @dataclass(frozen=True)
@@ -59,33 +59,25 @@ def month_number(moment: datetime) -> int:
 
 
 def grain_of(interval: Interval) -> str:
-    """The ``grain`` partition of an interval.
+    """The ``grain`` partition of an interval, without any day.
 
-    Minute candles dwarf all others and get files of their own, so that loading daily candles never reads
-    or rewrites them. A partition for every interval would leave weekly and monthly candles in tiny files.
+    Minute candles dwarf all others and are revised all the time. They get a grain for each day, ``minute-01``
+    to ``minute-31``. A partition for every interval would leave weekly and monthly candles in tiny files.
     """
     if interval == MINUTE:
         return "minute"
     return "intraday" if interval.is_intraday else "daily"
 
 
-def _by_grain(minute_suffix: str) -> PartitionColumn:
-    cases = [f"WHEN '{i.code}' THEN '{grain_of(i)}'{minute_suffix if i == MINUTE else ''}" for i in INTERVALS]
+def _by_grain() -> PartitionColumn:
+    day = " || format_string('-%02d', day(candle_time))"
+    cases = [f"WHEN '{i.code}' THEN '{grain_of(i)}'{day if i == MINUTE else ''}" for i in INTERVALS]
     return PartitionColumn("grain", "string", f"CASE interval_type {' '.join(cases)} ELSE 'other' END")
 
 
-_BY_GRAIN = _by_grain("")
-_BY_GRAIN_AND_DAY = _by_grain(" || format_string('-%02d', day(candle_time))")
-
-
-def with_minutes_by_day(spec: TableSpec) -> TableSpec:
-    """The same table with a month's minute candles in the grains ``minute-01`` to ``minute-31``, one for each day."""
-    return replace(spec, partitions=tuple(_BY_GRAIN_AND_DAY if by == _BY_GRAIN else by for by in spec.partitions))
-
-
-def history_of(partition: tuple) -> tuple[str, ...]:
-    """What all the partitions that one series passes through have in common: their grain without any day."""
-    return tuple(value.partition("-")[0] for value in partition[1:])
+def by_day(time_column: str) -> PartitionColumn:
+    """Partitions by the date of a timestamp, as YYYYMMDD."""
+    return PartitionColumn("day", "int", f"({by_month(time_column).expression}) * 100 + day({time_column})")
 
 
 def by_month(time_column: str) -> PartitionColumn:
@@ -100,7 +92,7 @@ INSTRUMENTS = TableSpec(
 )
 
 CANDLES = TableSpec(
-    "candles", extended(schemas.CANDLES, delivery=DELIVERY), schemas.CANDLE_KEY, (by_month("candle_time"), _BY_GRAIN)
+    "candles", extended(schemas.CANDLES, delivery=DELIVERY), schemas.CANDLE_KEY, (by_month("candle_time"), _by_grain())
 )
 
 CANDLES_ARCHIVE = CANDLES.named("candles_archive")
@@ -116,6 +108,23 @@ RENAME_LOG = TableSpec(
     "rename_log", record(edit_id=LONG, figi=TEXT, new_figi=TEXT, refusal=TEXT, pending=FLAG), ("edit_id",)
 )
 
+LOAD_LOG = TableSpec(
+    "load_log",
+    record(
+        run_time=TIME,
+        figi=TEXT,
+        ticker=TEXT,
+        interval_type=TEXT,
+        action=TEXT,
+        loaded=LONG,
+        last_time=TIME,
+        last_close=schemas.PRICE,
+        total_volume=LONG,
+    ),
+    ("run_time", *schemas.SERIES_KEY),
+    (by_day("run_time"),),
+)
+
 CORE_TABLES = {spec.name: spec for spec in (DATA_SOURCES, INSTRUMENTS, CANDLES, DIVIDENDS)}
 
 
@@ -124,6 +133,31 @@ def derived_bars(interval: Interval) -> TableSpec:
     return TableSpec(f"bars_{interval.text}", schemas.BARS, ("figi", "candle_time"), (by_month("candle_time"),))
 
 
+def stale_bars(interval: Interval) -> TableSpec:
+    """The derived bars that await a refresh, each with the ``minutes`` that changed in it."""
+    schema = record(figi=TEXT, candle_time=TIME, minutes=ArrayType(TIME))
+    return replace(derived_bars(interval), name=f"stale_bars_{interval.text}", schema=schema)
+
+
 def per_run(name: str, schema: StructType) -> TableSpec:
-    """A quarantine or report table. Each run has its own partition."""
+    """A report table. Each run has its own partition."""
     return TableSpec(name, schema, partitions=(PartitionColumn("run", "string", "run"),))
+
+
+def quarantine(name: str, schema: StructType, *delivery: str) -> TableSpec:
+    """A table of rejected rows, one for each ``delivery``, partitioned by the month in which they arrived."""
+    return TableSpec(name, schema, delivery, (by_month("received_at"),))
+
+
+REJECTED_CANDLES = quarantine("rejected_candles", extended(schemas.CANDLE_FEED, reason=TEXT), "feed_id")
+
+REJECTED_DIVIDENDS = quarantine("rejected_dividends", extended(schemas.DIVIDEND_FEED, reason=TEXT), "feed_id")
+
+REJECTED_ARCHIVES = quarantine(
+    "rejected_archives", record(archive_id=LONG, file_name=TEXT, received_at=TIME, reason=TEXT), "archive_id"
+)
+
+_LINE = record(archive_id=LONG, member_no=schemas.INT, line_no=schemas.INT)
+REJECTED_ARCHIVE_LINES = quarantine(
+    "rejected_archive_lines", extended(_LINE, file_name=TEXT, line=TEXT, reason=TEXT, received_at=TIME), *_LINE.names
+)

@@ -1,7 +1,6 @@
 """One partitioned table in Spark's catalog."""
 
 import math
-import secrets
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
@@ -105,16 +104,15 @@ class Table:
 
         If the job fails, the table stays as it was. ``sizes``, even rough ones, let the work be shared evenly.
         """
-        # A new table of our own has nothing to replace, and a plain insert commits with far fewer file operations.
-        replaces = self.external or not sizes or bool(self.partitions())
-        self._arranged(rows, sizes).write.insertInto(self.name, overwrite=replaces)
-        self.spark.catalog.refreshTable(self.name)
+        total = sum(sizes.values()) if sizes else 0
+        file_rows = min(max(total // (2 * self.spark.sparkContext.defaultParallelism), LEAST_FILE_ROWS), MOST_FILE_ROWS)
+        # File counts are powers of two, so that thousands of partitions need only a few cases.
+        counts = {part: 2 ** math.ceil(math.log2(max(size / file_rows, 1))) for part, size in (sizes or {}).items()}
+        self.overwrite_as_files(rows, counts, math.ceil(total / file_rows))
 
-    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Add ``rows`` to existing partitions as new files, leaving the present ones alone."""
-        # Hadoop commits whatever lies in an attempt's working folder, the leftovers of a killed append included.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._arranged(rows, sizes).write.save(self.location, "parquet", "append", self.partition_names, **attempt)
+    def overwrite_as_files(self, rows: DataFrame, file_counts: Sizes, least_tasks: int) -> None:
+        """``overwrite`` with at most so many files in each partition. Every write to a table takes this path."""
+        self._arranged(rows, file_counts, least_tasks).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
     def finish_interrupted_overwrite(self) -> None:
@@ -149,34 +147,30 @@ class Table:
         """The folders of dropped partitions that are still there. Deleting them is left to the store's owner."""
         return [f"{self.location}/{folder}" for folder in _marked_folders(self.spark, self.location)]
 
-    def _arranged(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+    def _arranged(self, rows: DataFrame, file_counts: Sizes, least_tasks: int) -> DataFrame:
         """``rows`` in the table's columns, sorted by key so that readers can skip most of a file by its statistics."""
         given = {*rows.columns, *self.partition_names}
         columns = [
             field.name if field.name in given else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.scan().schema
         ]
-        spread = self._spread(self.with_partition_columns(rows).selectExpr(*columns), sizes)
+        spread = self._spread(self.with_partition_columns(rows).selectExpr(*columns), file_counts, least_tasks)
         return spread.sortWithinPartitions(*self.partition_names, *self.spec.key)
 
-    def _spread(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+    def _spread(self, rows: DataFrame, file_counts: Sizes, least_tasks: int) -> DataFrame:
         """Shuffle so that a small partition becomes one file, while a large one is shared between many tasks."""
         if self.spec.is_whole or not self.spec.key:
             return rows.hint("rebalance", *self.spec.key)
-        if not sizes:
+        if not file_counts:
             return rows.hint("rebalance", *self.partition_names)
-        cores, total = self.spark.sparkContext.defaultParallelism, sum(sizes.values())
-        file_rows = min(max(total // (2 * cores), LEAST_FILE_ROWS), MOST_FILE_ROWS)
-        # File counts are powers of two, so that thousands of partitions need only a few cases.
         by_file_count = defaultdict(list)
-        for partition, size in sizes.items():
-            if size > file_rows:
-                by_file_count[2 ** math.ceil(math.log2(size / file_rows))].append(partition)
-        file_counts = [F.when(self.within(partitions), count) for count, partitions in by_file_count.items()]
+        for partition, count in file_counts.items():
+            by_file_count[count].append(partition)
+        cases = [F.when(self.within(partitions), count) for count, partitions in by_file_count.items() if count > 1]
         # A series stays together for a day at a time, which compresses well and still splits the busiest one.
         stretch = [F.to_date(name) if self.spec.schema[name].dataType == TIME else name for name in self.spec.key]
-        file_no = F.pmod(F.xxhash64(*stretch), F.coalesce(*file_counts, F.lit(1)))
-        tasks = max(min(cores, len(sizes)), math.ceil(total / file_rows))
+        file_no = F.pmod(F.xxhash64(*stretch), F.coalesce(*cases, F.lit(1)))
+        tasks = max(min(self.spark.sparkContext.defaultParallelism, len(file_counts)), least_tasks)
         return rows.repartition(tasks, *self.partition_names, file_no)
 
     def _parse(self, folder: str) -> Partition:

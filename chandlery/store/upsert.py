@@ -1,7 +1,7 @@
 """Keyed upserts into Parquet tables, which have no MERGE statement.
 
 Their cost follows the incoming rows, not the table. Only partitions with incoming rows are read; a partition
-in which nothing changes is left alone, a large one that only gains rows is appended to, and the rest is rewritten.
+in which nothing changes is left alone, and the others are rewritten together in one staged overwrite.
 """
 
 import logging
@@ -16,8 +16,8 @@ from chandlery.functions.literals import is_one_of
 from chandlery.operators.joins import fits_broadcast, may_broadcast, row_bytes
 from chandlery.operators.keys import last_per_key, sort_friendly, union_all
 from chandlery.runtime import checkpointed, concurrently
-from chandlery.store.layout import WHOLE, history_of
-from chandlery.store.table import LEAST_FILE_ROWS, Partition, Sizes, Table
+from chandlery.store.layout import WHOLE
+from chandlery.store.table import Partition, Sizes, Table
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ CONFIRMED = "confirmed"
 UNCHANGED = "unchanged"
 
 # Up to this many incoming figis are named in the scan of the stored rows; more are broadcast, if they fit.
-_LISTED_FIGIS = 500
+LISTED_FIGIS = 500
 
 
 @dataclass(frozen=True)
@@ -48,40 +48,12 @@ class Upsert:
         """The rows that the partitions with changes will hold."""
         return self._merged(self._changed if self.occupied else self.touched)
 
-    def commit(self, oldest_first: bool = False) -> None:
-        """Write the changes: first the appends, then the rewritten and new partitions.
-
-        With ``oldest_first`` no row is written before an older one of its series. A stop between the steps
-        then leaves no hole behind a series' last row, which a load that resumes from there would never fill.
-        """
-        if self.occupied:
-            appended, rewritten = self._split(oldest_first)
-        else:
-            appended, rewritten = {}, self.touched
-        if appended:
-            self.table.append(self._changes(appended), appended)
-        if rewritten:
-            self.table.overwrite(self._merged(rewritten), rewritten)
-        log.info("%s: wrote %d partitions and appended to %d", self.table.name, len(rewritten), len(appended))
-
-    def _split(self, oldest_first: bool) -> tuple[Sizes, Sizes]:
-        """The partitions to append to and those to rewrite, each with the number of rows to write.
-
-        A partition that does not fill one file yet is rewritten rather than given a second tiny one.
-        """
-        changed = self._changed
-        rewritten = {
-            part
-            for part, change in changed.items()
-            if change.replaced_bytes or change.total - change.added < LEAST_FILE_ROWS
-        }
-        if oldest_first:
-            oldest = {history_of(part): part for part in sorted(rewritten, reverse=True)}
-            rewritten = {part for part in changed if history_of(part) in oldest and part >= oldest[history_of(part)]}
-        return (
-            {part: change.added for part, change in changed.items() if part not in rewritten},
-            {part: changed[part].total for part in rewritten},
-        )
+    def commit(self) -> None:
+        """Write all changes at once, so that a stop leaves no hole behind the last row of a series."""
+        sizes = {part: change.total for part, change in self._changed.items()} if self.occupied else self.touched
+        if sizes:
+            self.table.overwrite(self._merged(sizes), sizes)
+        log.info("%s: wrote %d partitions", self.table.name, len(sizes))
 
     @cached_property
     def _changed(self) -> dict[Partition, Row]:
@@ -178,11 +150,11 @@ def _candidates(table: Table, keys: DataFrame) -> tuple[Sizes, set[Partition], D
     """
     figis = keys.select("figi").distinct()
     touched, listed, existing = concurrently(
-        table.spark, lambda: table.sizes_of(keys), lambda: figis.take(_LISTED_FIGIS + 1), table.partitions
+        table.spark, lambda: table.sizes_of(keys), lambda: figis.take(LISTED_FIGIS + 1), table.partitions
     )
     occupied = touched.keys() & existing
     stored = table.read(table.within(occupied))
-    if len(listed) <= _LISTED_FIGIS:
+    if len(listed) <= LISTED_FIGIS:
         stored = stored.where(is_one_of("figi", [row.figi for row in listed]))
     elif occupied and fits_broadcast(figis):
         stored = stored.join(F.broadcast(figis), "figi", "semi")

@@ -24,6 +24,7 @@ def start(
     With ``every``, such as ``'2 minutes'``, the query keeps looking for new files; without, it stops once
     all landed files are done. Starting it again under the same ``name`` takes only new files.
     """
+    store.recover()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{store.database}_{name}")

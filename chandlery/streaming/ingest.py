@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.jobs.archives import save_archives
-from chandlery.jobs.candles import merge_feed
+from chandlery.jobs.candles import upsert_candles
 from chandlery.jobs.dividends import dedupe_dividends, save_dividends
 from chandlery.operators.dividends import screen_dividends
-from chandlery.operators.joins import lookup_join
 from chandlery.plans.window import utc_now
-from chandlery.sources.archives import with_name_parts
+from chandlery.sources.landing import read_empty_zip_files, stream_zip_folder
 from chandlery.store import Store
 from chandlery.streaming import batches
 
@@ -26,8 +25,8 @@ def stream_candles(
 ) -> StreamingQuery:
     """Upsert arriving candles of known instruments; unusable rows go to ``rejected_candles``."""
 
-    def save(batch: DataFrame, run: str) -> None:
-        merge_feed(store, batch, now or utc_now(), run, by_delivery=True)
+    def save(batch: DataFrame, _: str) -> None:
+        upsert_candles(store, batch, now or utc_now(), by_delivery=True)
 
     return batches.start(store, "candles", feed, save, every)
 
@@ -38,9 +37,9 @@ def stream_dividends(
     """Upsert arriving announcements and revisions of payments; unusable rows go to ``rejected_dividends``."""
     dedupe_dividends(store)
 
-    def save(batch: DataFrame, run: str) -> None:
+    def save(batch: DataFrame, _: str) -> None:
         screening = screen_dividends(batch, store.instruments.read())
-        save_dividends(store, screening, now or utc_now(), run, by_delivery=True)
+        save_dividends(store, screening, now or utc_now(), by_delivery=True)
 
     return batches.start(store, "dividends", feed, save, every)
 
@@ -51,7 +50,22 @@ def stream_archives(
     """Load arriving archives of any year and any known instrument, enabled or not."""
 
     def save(batch: DataFrame, run: str) -> None:
-        known = lookup_join(with_name_parts(batch), store.instruments.read().select("figi"), ["figi"], "semi")
-        save_archives(store, known, now or utc_now(), run, by_delivery=True)
+        save_archives(store, batch, batch, now or utc_now(), run, by_delivery=True)
 
     return batches.start(store, "archives", archives, save, every)
+
+
+def stream_zip_files(
+    store: Store,
+    folder: str,
+    now: datetime | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """``stream_archives`` for plain zip files that land in a folder. Empty files are reported as corrupt."""
+
+    def save(batch: DataFrame, run: str) -> None:
+        landed = batch.union(read_empty_zip_files(batch.sparkSession, folder))
+        save_archives(store, landed, landed, now or utc_now(), run, by_delivery=True)
+
+    return batches.start(store, "archives", stream_zip_folder(store.spark, folder, files_per_batch), save, every)

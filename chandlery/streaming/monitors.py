@@ -5,20 +5,22 @@ They describe the feed itself, so they take every figi, known or not, and leave
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from chandlery.functions.times import at, period_start, utc_of
 from chandlery.intervals import HOUR, MINUTE, has_interval
-from chandlery.jobs.bars import commit_with_bars
+from chandlery.operators.bars import resample_some
 from chandlery.operators.candles import screen_candles, to_candles
+from chandlery.operators.timeline import INTRADAY_BLOCK, Timeline
 from chandlery.plans.candles import is_stale
 from chandlery.plans.window import utc_now
-from chandlery.runtime import session_setting
+from chandlery.runtime import checkpointed, session_setting
 from chandlery.schemas import LONG, SERIES_KEY, TEXT, TIME, record
-from chandlery.store import Store, Table, layout
+from chandlery.store import Store, layout
+from chandlery.store.history import changed_bars
 from chandlery.store.upsert import combine_into, prepare_upsert, replace_rows
 from chandlery.streaming import batches
 
@@ -31,18 +33,22 @@ FEED_MARKS = layout.TableSpec(
     "feed_marks", record(figi=TEXT, interval_type=TEXT, rows_seen=LONG, last_time=TIME, last_received=TIME), SERIES_KEY
 )
 FEED_SLOTS = layout.TableSpec(
-    "feed_slots", record(figi=TEXT, slot=TIME, times=ArrayType(TIME)), ("figi", "slot"), (layout.by_month("slot"),)
+    "feed_slots", record(figi=TEXT, slot=TIME, times=ArrayType(TIME)), ("figi", "slot"), (layout.by_day("slot"),)
 )
 
 
 def stream_hourly_bars(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table ``feed_hours`` current. A revised minute replaces the earlier one, and its hour is rebuilt."""
-    minute_table, hour_table = _for_writing(store, FEED_MINUTES), _for_writing(store, FEED_HOURS)
+    minute_table, hour_table = store.table(FEED_MINUTES), store.table(FEED_HOURS)
 
     def save(batch: DataFrame, _: str) -> None:
         minutes = to_candles(screen_candles(batch).accepted, utc_now())
         pending = prepare_upsert(minute_table, minutes, ["created_at"], by_delivery=True, keys=batch)
-        commit_with_bars(pending, hour_table, HOUR)
+        changed = checkpointed(changed_bars(pending.outcomes, HOUR).drop("minutes"))
+        # The bars go first. After a stop in between, the repeated batch finds the same minutes changed and
+        # writes the same bars again; in the other order it would find no change and leave them stale.
+        replace_rows(hour_table, resample_some(pending.preview(), changed, HOUR), hour_table.sizes_of(changed))
+        pending.commit()
 
     return batches.start(store, "hourly_bars", feed.where(has_interval(MINUTE)), save, every)
 
@@ -59,7 +65,7 @@ def stream_marks(
 
     There is one row of state per series, so this is an ordinary streaming aggregation.
     """
-    table = _for_writing(store, FEED_MARKS)
+    table = store.table(FEED_MARKS)
     marks = (
         feed.where(F.col("candle_time") <= (at(now) if now else utc_of(F.current_timestamp())))
         .groupBy(*SERIES_KEY)
@@ -81,7 +87,7 @@ def freshness(store: Store, now: datetime) -> DataFrame:
 
 def stream_sessions(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the minutes in which each figi traded in ``feed_slots``, as one set per slot as long as a break."""
-    table = _for_writing(store, FEED_SLOTS)
+    table = store.table(FEED_SLOTS)
 
     def unite(slots: DataFrame) -> DataFrame:
         return slots.groupBy("figi", "slot").agg(F.array_distinct(F.flatten(F.collect_list("times"))).alias("times"))
@@ -98,28 +104,16 @@ def stream_sessions(store: Store, feed: DataFrame, every: str | None = None) ->
 def trading_sessions(store: Store) -> DataFrame:
     """The stretches of continuous trading so far, those still open included.
 
-    No break fits inside a slot, so sessions are runs of whole slots. A figi has at most 48 slots a day,
-    however much of the feed is its own.
+    No break fits inside a slot, so sessions are runs of whole slots. They are found within blocks of
+    a few days, in parallel, and joined at the blocks' edges.
     """
+    timeline, first_time = Timeline(["figi"], "first_time", INTRADAY_BLOCK), F.col("first_time")
     slots = store.table(FEED_SLOTS).read()
-    spans = slots.withColumns({"first_time": F.array_min("times"), "last_time": F.array_max("times")})
-    in_order = Window.partitionBy("figi").orderBy("slot")
-    follows_break = F.col("first_time") >= F.lag("last_time").over(in_order) + SESSION_BREAK
+    spans = slots.selectExpr("figi", "array_min(times) first_time", "array_max(times) last_time", "size(times) minutes")
+    linked = timeline.with_neighbours(spans, lambda series: {"previous": F.lag("last_time").over(series)}, before=1)
+    opening = F.when(F.isnull("previous") | (first_time >= F.col("previous") + SESSION_BREAK), first_time)
     return (
-        spans.withColumn("minutes", F.size("times"))
-        .withColumn("follows_break", follows_break)
-        .withColumn("session_no", F.count_if("follows_break").over(in_order))
-        .groupBy("figi", "session_no")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("minutes").alias("minutes"),
-        )
-        .drop("session_no")
+        timeline.with_running(checkpointed(linked), {"opened": (F.max, opening)})
+        .groupBy("figi", F.col("opened").alias("first_time"))
+        .agg(F.max("last_time").alias("last_time"), F.sum("minutes").alias("minutes"))
     )
-
-
-def _for_writing(store: Store, spec: layout.TableSpec) -> Table:
-    table = store.table(spec)
-    table.finish_interrupted_overwrite()
-    return table

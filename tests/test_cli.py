@@ -39,7 +39,9 @@ def context(spark, tiny_data_dir):
 def test_from_an_empty_folder_to_a_report(spark, chandlery, tmp_path):
     assert chandlery("load-instruments")[0] == 0
     assert chandlery("enable", "--figis", "ZZG000000001")[0] == 0
-    assert chandlery("load-candles", "--interval", "1min")[0] == 0
+    code, shown = chandlery("load-candles", "--interval", "1min", "--log")
+    assert code == 0 and "ZZG000000001|CANDLE_INTERVAL_1_MIN|  full" in shown
+    assert "XZ0000000003" in chandlery("search-isin", "XZ000000000")[1]
 
     code, shown = chandlery("sql", "SELECT DISTINCT figi FROM candles JOIN instrument_view USING (figi)")
     assert code == 0 and shown.count("ZZG") == 1 and "ZZG000000001" in shown
@@ -48,6 +50,9 @@ def test_from_an_empty_folder_to_a_report(spark, chandlery, tmp_path):
     daily = spark.read.parquet(str(tmp_path / "plan")).where("interval_type = 'CANDLE_INTERVAL_DAY'")
     assert_rows(daily.groupBy("width_hours").count(), [(365 * 24, 9)])
 
+    assert chandlery("disable", "--all")[0] == 0
+    assert "ZZG" not in chandlery("report", "enabled")[1]
+
 
 def test_imported_candles_can_be_archived_and_dropped(chandlery, store):
     assert chandlery("import-tables", "legacy_instruments", "candles")[0] == 0

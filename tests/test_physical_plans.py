@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from chandlery.queries import analytics, archives, candles, plans, universe
+from chandlery.queries import analytics, archives, candles, plans, quality, universe
 
 
 def plan_of(frame) -> str:
@@ -54,3 +54,12 @@ def test_archives_need_python_only_to_inflate(spark, data_dir):
 )
 def test_no_rows_are_paired_all_with_all(spark, data_dir, query):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(query(spark, data_dir)))
+
+
+def test_revisions_cost_two_shuffles(spark, data_dir):
+    assert plan_of(quality.feed_revisions(spark, data_dir)).count("Exchange") == 2
+
+
+def test_stored_minutes_are_cut_to_the_archived_days_before_they_are_shuffled(spark, data_dir):
+    above_scan = plan_of(archives.reconcile_archives(spark, data_dir)).partition("FileScan")[0]
+    assert "LeftSemi" in above_scan.rpartition("Exchange hashpartitioning")[2]

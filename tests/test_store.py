@@ -12,9 +12,9 @@ from chandlery.operators.candles import to_candles
 from chandlery.runtime import shared_folder
 from chandlery.store import Store
 from chandlery.store.table import LEAST_FILE_ROWS
-from chandlery.store.upsert import prepare_upsert, upsert
+from chandlery.store.upsert import upsert
 from tests.compare import assert_rows
-from tests.rows import EARLIER, NOW, Stop, candle, closes, data_files, feed_candle, reopened, stop_at_write, t
+from tests.rows import EARLIER, NOW, candle, closes, data_files, feed_candle, reopened, t
 
 
 @pytest.fixture
@@ -25,7 +25,7 @@ def filled(store, frames):
 
 @pytest.fixture
 def crowded(store, frames):
-    """Like ``filled``, with enough candles of the figi ``FILLER`` in each month to make appending worthwhile."""
+    """Like ``filled``, with enough candles of the figi ``FILLER`` in each month to fill more than one file."""
     months = frames.candles(*[candle("A", f"2024-{month:02}-10", month) for month in (1, 2, 3, 4)])
     start, second = F.col("candle_time"), timedelta(seconds=1)
     times = F.explode(F.sequence(start, start + LEAST_FILE_ROWS * second, F.lit(second)))
@@ -48,7 +48,7 @@ def test_the_last_microsecond_belongs_to_its_month(store, frames):
     frames.fill(store, candles=rows)
 
     assert store.candles.partitions() == {
-        (202401, "minute"),
+        (202401, "minute-31"),
         (202402, "intraday"),
         (202402, "daily"),
         (202402, "other"),
@@ -58,7 +58,7 @@ def test_the_last_microsecond_belongs_to_its_month(store, frames):
 
 def test_a_narrow_read_needs_no_other_partition(filled, frames):
     frames.fill(filled, candles=[candle("A", "2024-02-10", interval=DAY)])
-    for file in data_files(filled.candles) - data_files(filled.candles, "month=202402/grain=minute"):
+    for file in data_files(filled.candles) - data_files(filled.candles, "month=202402/grain=minute-10"):
         file.write_bytes(b"made unreadable for the test")
     assert_rows(filled.read_candles([MINUTE], t("2024-02-01"), t("2024-02-29")).select("close_price"), [(2,)])
 
@@ -87,7 +87,7 @@ def test_an_upsert_writes_no_more_than_it_must(crowded, frames):
 
 
 def test_a_small_partition_stays_one_file(filled, frames):
-    merge(filled, frames, feed_candle(1, "B", "2024-02-11", 9))
+    merge(filled, frames, feed_candle(1, "B", "2024-02-10", 9))
     assert len(data_files(filled.candles, "month=202402")) == 1
     assert sorted(closes(filled).values()) == [1, 2, 3, 4, 9]
 
@@ -110,14 +110,10 @@ def test_a_confirmation_keeps_older_deliveries_out(filled, frames):
     assert closes(filled)["A", t("2024-01-10")] == 1
 
 
-def test_a_stop_between_the_steps_leaves_no_hole_when_writing_oldest_first(crowded, frames, monkeypatch):
-    rows = [feed_candle(month, "B", f"2024-0{month}-20") for month in (1, 2, 3, 4)]
-    rows += [feed_candle(5, "A", "2024-02-10", 9), feed_candle(6, "B", "2020-01-01", interval=DAY)]
-    pending = prepare_upsert(crowded.candles, to_candles(frames.candle_feed(*rows), NOW), ["created_at"])
-    stop_at_write(monkeypatch, "candles")
-    with pytest.raises(Stop):
-        pending.commit(oldest_first=True)
-    assert [time for figi, time in closes(crowded) if figi == "B"] == [t("2024-01-20")]
+def test_a_large_partition_that_only_gains_rows_is_staged_like_any_other(crowded, frames):
+    before = data_files(crowded.candles, "month=202401")
+    merge(crowded, frames, feed_candle(1, "B", "2024-01-10", 7))
+    assert data_files(crowded.candles, "month=202401").isdisjoint(before)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(filled):
@@ -128,13 +124,6 @@ def test_a_failed_write_leaves_the_table_as_it_was(filled):
     assert closes(reopened(filled)) == before
 
 
-def test_the_leftovers_of_a_killed_append_are_not_committed_by_the_next(crowded, frames):
-    abandoned = f"{crowded.candles.location}/_temporary/0/task_202501151200_0001_m_000000/month=202401/grain=minute"
-    frames.candles(candle("B", "2024-01-20", 7)).write.parquet(abandoned)
-    merge(crowded, frames, feed_candle(1, "B", "2024-01-20", 7))
-    assert crowded.read_candles().where("figi = 'B'").count() == 1
-
-
 def test_a_swap_that_was_cut_off_is_completed_once(filled, frames):
     staged = filled.candles.with_partition_columns(frames.candles(candle("A", "2024-04-10", 40), candle("A", NOW, 50)))
     staged.write.partitionBy("month", "grain").parquet(f"{filled.candles.location}/.spark-staging-killed")
@@ -148,18 +137,22 @@ def test_a_swap_that_was_cut_off_is_completed_once(filled, frames):
     assert sorted(closes(store).values()) == [1, 2, 3, 40, 60]
 
 
-def test_with_minutes_by_day_an_update_rewrites_only_its_day(spark, filled, frames, tmp_path):
-    store = Store.open(spark, tmp_path / "by day", "store_by_day", minutes_by_day=True)
-    frames.fill(store, candles=[candle("A", "2024-01-09"), candle("A", "2024-01-10"), candle("A", NOW, 3, DAY)])
-    other_day = data_files(store.candles, "month=202401/grain=minute-09")
+def test_a_revised_minute_rewrites_only_its_day(store, frames):
+    frames.fill(store, candles=[candle("A", "2024-01-09"), candle("A", "2024-01-10"), candle("A", "2024-01-10", 3, DAY)])
+    before = data_files(store.candles)
+
+    merge(store, frames, feed_candle(1, "A", "2024-01-10", 2))
 
-    later = reopened(store)
-    merge(later, frames, feed_candle(1, "A", "2024-01-10", 2))
+    assert {file.parent.name for file in before ^ data_files(store.candles)} == {"grain=minute-10"}
+    assert_rows(store.read_candles([MINUTE]).select("close_price"), [(1,), (2,)])
 
-    assert other_day and data_files(later.candles, "month=202401/grain=minute-09") == other_day
-    assert_rows(later.read_candles([MINUTE]).select("close_price"), [(1,), (2,)])
-    with pytest.raises(ValueError, match="by month"):
-        Store.open(spark, filled.location, filled.database, minutes_by_day=True)
+
+def test_minutes_that_an_older_store_keeps_by_month_are_split_into_days(store, frames):
+    minutes = frames.candles(candle("A", "2024-01-09", 1), candle("A", "2024-01-10", 2))
+    minutes.write.parquet(f"{store.location}/candles/month=202401/grain=minute")
+    maintenance.migrate(store)
+    assert reopened(store).candles.partitions() == {(202401, "minute-09"), (202401, "minute-10")}
+    assert store.read_candles().count() == 2
 
 
 @pytest.mark.parametrize("others", [0, 600])
@@ -170,9 +163,10 @@ def test_figis_with_quotes_and_escapes_are_matched_exactly(store, frames, others
     assert_rows(store.read_candles().select("figi", "close_price"), [(figi, 2) for figi in figis])
 
 
-def test_a_large_month_is_written_by_several_tasks_and_a_small_one_by_one(spark, store, frames):
-    minutes = F.explode(F.sequence(at(t("2024-01-01")), at(t("2024-02-01 01:00")), F.lit(timedelta(minutes=1))))
-    store.import_tables({"candles": frames.candles(candle("A", NOW)).withColumn("candle_time", minutes)})
+def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, store, frames):
+    minutes = F.explode(F.sequence(at(t("2024-01-31")), at(t("2024-02-01 01:00")), F.lit(timedelta(minutes=1))))
+    series = frames.candles(*[candle(f"F{number}", NOW) for number in range(40)])
+    store.import_tables({"candles": series.withColumn("candle_time", minutes)})
     assert_rows(
         maintenance.file_summary(store.candles).select("month", F.col("files") > 1), [(202401, True), (202402, False)]
     )
@@ -180,13 +174,13 @@ def test_a_large_month_is_written_by_several_tasks_and_a_small_one_by_one(spark,
 
 def test_a_dropped_partition_stays_dropped_but_its_folder_is_the_owners_to_delete(filled, frames):
     files = data_files(filled.candles)
-    filled.candles.drop({(202401, "minute")})
+    filled.candles.drop({(202401, "minute-10")})
 
     assert sorted(closes(filled).values()) == sorted(closes(reopened(filled)).values()) == [2, 3, 4]
     assert data_files(filled.candles) == files
-    assert filled.candles.dropped_folders() == [f"{filled.candles.location}/month=202401/grain=minute"]
+    assert filled.candles.dropped_folders() == [f"{filled.candles.location}/month=202401/grain=minute-10"]
 
-    merge(filled, frames, feed_candle(1, "A", "2024-01-20", 7))
+    merge(filled, frames, feed_candle(1, "A", "2024-01-10 10:00", 7))
 
     assert sorted(closes(reopened(filled)).values()) == [2, 3, 4, 7]
     assert filled.candles.dropped_folders() == []
@@ -195,7 +189,7 @@ def test_a_dropped_partition_stays_dropped_but_its_folder_is_the_owners_to_delet
 def test_a_scratch_store_lies_in_the_shared_folder_and_frees_what_it_drops(spark, frames):
     store = Store.scratch(spark)
     frames.fill(store, candles=[candle("A", "2024-01-10"), candle("A", "2024-02-10")])
-    store.candles.drop({(202401, "minute")})
+    store.candles.drop({(202401, "minute-10")})
 
     assert store.location.startswith(shared_folder(spark))
     assert {file.parent.parent.name for file in data_files(store.candles)} == {"month=202402"}
@@ -211,7 +205,7 @@ def test_one_database_name_cannot_stand_for_two_folders(spark, store, tmp_path):
 def test_a_folder_name_may_have_spaces_and_quotes(spark, frames, tmp_path):
     store = Store.open(spark, tmp_path / "the team's store", "quoted_store")
     frames.fill(store, candles=[candle("A", "2024-01-10", 1), candle("A", "2024-02-10", 2)])
-    store.candles.drop({(202401, "minute")})
+    store.candles.drop({(202401, "minute-10")})
     assert list(closes(reopened(store)).values()) == [2]
     assert Path(tmp_path, "the team's store", "candles", "month=202402").is_dir()
 
@@ -230,11 +224,14 @@ def test_a_later_session_can_query_every_table_with_sql(spark, filled):
     )
 
 
-def test_compaction_merges_appended_files_and_nothing_else(filled, frames):
-    filled.candles.append(frames.candles(candle("B", "2024-02-11")))
+def test_compaction_merges_small_files_and_nothing_else(filled, frames):
+    late = frames.candles(candle("B", "2024-02-10")).coalesce(1)
+    late.write.parquet(f"{filled.candles.location}/month=202402/grain=minute-10", "append")
+    filled = reopened(filled)
     before, untouched = closes(filled), data_files(filled.candles, "month=202401")
 
-    assert maintenance.compact(filled.candles) == {(202402, "minute")}
+    assert maintenance.compact(filled)["candles"] == {(202402, "minute-10")}
+    assert not any(maintenance.compact(filled).values())
     assert closes(filled) == before and data_files(filled.candles, "month=202401") == untouched
     summary = maintenance.file_summary(filled.candles).select("month", "rows", "files")
     assert_rows(summary, [(202401, 1, 1), (202402, 2, 1), (202403, 1, 1), (202404, 1, 1)])

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chandlery.sources.landing import Landing, stream_zip_folder
+from chandlery.sources.landing import Landing
 from chandlery.store import Store
 from chandlery.streaming import batches, ingest, monitors
 from tests.compare import assert_rows
@@ -102,12 +102,12 @@ def test_an_older_archive_only_adds_what_the_newer_lacks(store, frames, run):
     assert_rows(result.candles.read().select("close_price", "delivery.id"), [(2, 1), (3, 3)])
 
 
-def test_zip_files_stream_in_from_a_folder(spark, store, frames, tmp_path):
+def test_zip_files_stream_in_from_a_folder(store, frames, tmp_path):
     frames.fill(store, instruments=[instrument("A")])
     for day, price in (("monday", 1), ("tuesday", 2)):
         (tmp_path / "zips" / day).mkdir(parents=True)
         (tmp_path / "zips" / day / "A_2025.zip").write_bytes(zipped({"a.csv": line(NOW, price)}))
-        ingest.stream_archives(store, stream_zip_folder(spark, str(tmp_path / "zips"))).awaitTermination()
+        ingest.stream_zip_files(store, str(tmp_path / "zips")).awaitTermination()
         assert closes(store) == {("A", NOW): price}
 
 
