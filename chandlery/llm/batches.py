@@ -17,8 +17,11 @@ def map_texts(text: Column | str, function: Callable[[list[bytes]], Sequence], r
     It receives about a megabyte of whole texts at a time, or one longer text. A null text is passed as empty.
     """
 
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(function(part), result) for part in _slices(texts)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.array(function(part), result) for texts in batches for part in _slices(texts))
+        # A worker outlives its task, and would otherwise sit on its peak memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     utf8 = F.coalesce(text, F.lit("")).cast("binary")
     # The result is deterministic, but unless told otherwise the optimizer may compute it once for each use.
