@@ -17,7 +17,7 @@ _LEARNING_RATE = 0.02
 
 @dataclass(frozen=True)
 class ByteCnn:
-    """``kernels`` of shape (width, 256, filters), max pooling, ReLU, and a softmax layer of ``weights`` and ``bias``."""
+    """``kernels`` of shape (width, 256, filters), max pooling, ReLU, and a softmax with ``weights`` and ``bias``."""
 
     kernels: tuple[np.ndarray, ...]
     weights: np.ndarray
@@ -78,7 +78,8 @@ def train(texts: Sequence[bytes], classes: np.ndarray, filters: int, steps: int,
         starts = random.integers(np.maximum([len(texts[i]) for i in drawn] - lengths, 0) + 1)
         windows, _ = cut_windows([texts[i][a : a + n] for i, a, n in zip(drawn, starts, lengths)])
         rate = _LEARNING_RATE * min(1, 2 * (steps + 1 - step) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for values, mean, square, gradient in zip(parameters, means, squares, network.gradients(windows, classes[drawn])):
+        gradients = network.gradients(windows, classes[drawn])
+        for values, mean, square, gradient in zip(parameters, means, squares, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

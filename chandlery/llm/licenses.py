@@ -139,7 +139,7 @@ def _places(phrase: str, label: str) -> Column:
     wanted = _words_of(phrase)
     starts = F.filter(
         F.sequence(F.lit(0), F.size("words") - 1),
-        lambda start: (F.get("words", start) == wanted[0]) & (F.slice("words", start + 1, len(wanted)) == F.lit(wanted)),
+        lambda i: (F.get("words", i) == wanted[0]) & (F.slice("words", i + 1, len(wanted)) == F.lit(wanted)),
     )
     places = F.transform(starts, lambda start: F.struct(start.cast("long").alias("word"), F.lit(label).alias("label")))
     return F.when(F.array_contains("words", wanted[0]), places)
