@@ -98,7 +98,8 @@ def _trading_slots(before: Column, time: Column) -> Column:
     """The candles that could have been traded between two times. Closed hours would hide a split between sessions."""
     length = per_interval(lambda interval: interval.length, MINUTE.length)
     per_day = per_interval(lambda interval: _TRADING_DAY / interval.length if interval.is_intraday else 1.0)
-    return F.least(periods_between(before, time, length), F.greatest(weekdays_between(before, time), F.lit(1)) * per_day)
+    days = F.greatest(weekdays_between(before, time), F.lit(1))
+    return F.least(periods_between(before, time, length), days * per_day)
 
 
 def _profiles(measured: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def split_adjusted(candles: DataFrame, instruments: DataFrame) -> DataFrame:
     ``split_ratio`` is the new shares per old one, and a candle's ``factor`` the product of all later ratios.
     """
     days = priced_days(candles).where(F.col("open_price") > 0).select("figi", "candle_time", *CANDLE_VALUES)
-    shares, timeline = lookup_join(days, instruments.where(is_share()).select("figi"), ["figi"], "semi"), daily_timeline()
+    shares = lookup_join(days, instruments.where(is_share()).select("figi"), ["figi"], "semi")
+    timeline = daily_timeline()
     paired = timeline.with_neighbours(shares, lambda series: {"before": F.lag("close_price").over(series)}, before=1)
 
     # Twice the multiple of the smaller price that is nearest to the greater one. Without a division it is exact.

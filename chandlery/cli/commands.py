@@ -71,7 +71,7 @@ def enable_most_traded(c: Context, args: Namespace) -> None:
 
 
 def load_candles(c: Context, args: Namespace) -> None:
-    """Bring the candles of all enabled instruments, or of one named instrument, up to date, and show what was loaded."""
+    """Bring the candles of all enabled instruments, or of a named one, up to date, and show what was loaded."""
     load = candles.load_on_request(c.store, c.landing.catalogue, c.candle_feed, args.interval, c.window, args.figi)
     if args.log:
         load.add_to_log(c.now)

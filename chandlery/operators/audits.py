@@ -123,8 +123,9 @@ def reconcile_minutes(archived: DataFrame, candles: DataFrame) -> DataFrame:
     day, in_archive, in_store = ["figi", "trade_date"], F.col("archived"), F.col("stored")
     archived = checkpointed(side(archived, "archived"))
     minutes = side(candles.where(has_interval(MINUTE)), "stored")
+    comparable = lookup_join(minutes, archived.select(*day).distinct(), day, "semi")
     return (
-        archived.join(lookup_join(minutes, archived.select(*day).distinct(), day, "semi"), [*day, "candle_time"], "full")
+        archived.join(comparable, [*day, "candle_time"], "full")
         .groupBy(*day)
         .agg(
             F.count_if(in_archive == in_store).alias("same"),

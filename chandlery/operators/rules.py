@@ -24,7 +24,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class Screening:
-    """The ``offered`` rows, split by the rules. ``rejected`` has a ``reason`` such as ``'ticker: length'``."""
+    """Rows split by the rules. ``rejected`` has a ``reason`` such as ``'ticker: length'``.
+
+    ``offered`` holds at least the accepted rows, in whichever form is cheapest to read again.
+    """
 
     offered: DataFrame
     accepted: DataFrame

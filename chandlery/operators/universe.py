@@ -69,7 +69,8 @@ class Selection:
 
 def with_enabled(instruments: DataFrame, selections: Sequence[Selection]) -> DataFrame:
     """``instruments`` with the normally trading ones in any of the ``selections`` enabled."""
-    return instruments.withColumn("enabled", F.when(_in_any(selections) & is_trading(), True).otherwise(F.col("enabled")))
+    selected = _in_any(selections) & is_trading()
+    return instruments.withColumn("enabled", F.when(selected, True).otherwise(F.col("enabled")))
 
 
 def with_disabled(instruments: DataFrame, selections: Sequence[Selection]) -> DataFrame:

@@ -196,7 +196,8 @@ def retry_quarantined_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     instruments.load_instruments(store, landing.catalogue(), NOW)
     candles.retry_rejected(store, NOW)
 
-    held = store.read_candles().groupBy("figi").agg(F.count("*").alias("candles"), F.sum("volume").alias("total_volume"))
+    stored = store.read_candles()
+    held = stored.groupBy("figi").agg(F.count("*").alias("candles"), F.sum("volume").alias("total_volume"))
     counts = before.join(set_aside("remaining"), "figi", "left").join(held, "figi", "left").fillna(0)
     released = (F.col("quarantined") - F.col("remaining")).alias("released")
     return counts.select("figi", "quarantined", released, "remaining", "candles", "total_volume")

@@ -102,7 +102,7 @@ class Store:
 
     def child_tables(self) -> list[Table]:
         """The tables whose rows belong to an instrument: candles, dividends, and any archive or derived bars."""
-        derived = [describe(interval) for describe in (layout.derived_bars, layout.stale_bars) for interval in INTERVALS]
+        derived = [spec_of(interval) for spec_of in (layout.derived_bars, layout.stale_bars) for interval in INTERVALS]
         return [*self.candle_tables(), self.dividends, *self.existing(*derived)]
 
     def candle_tables(self) -> list[Table]:
@@ -146,11 +146,15 @@ class Store:
         return self.dividends.read().drop("delivery")
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write exported tables, given by name, into the store. Each partition that they have rows for is replaced."""
+        """Write exported tables, given by name, into the store. Each partition that they have rows for is replaced.
+
+        This is no load: derived bars do not follow it, so rebuild any afterwards.
+        """
 
         def write(table: Table, rows: DataFrame) -> None:
             table.overwrite(rows, None if table.spec.is_whole else table.sizes_of(rows))
 
+        self.finish_interrupted_writes()
         targets = {name: self.table(layout.CORE_TABLES[name]) for name in tables}
         concurrently(self.spark, *[partial(write, targets[name], rows) for name, rows in tables.items()])
 

@@ -50,7 +50,8 @@ def test_a_commit_cut_off_between_two_partitions_resumes_without_a_gap(store, fr
     keys = [(figi, time) for figi in "AB" for time in times]
 
     store = reopened(store)
-    candles.load_candles(store, frames.candle_feed(*[feed_candle(n, *key) for n, key in enumerate(keys)]), [MINUTE], WINDOW)
+    feed = frames.candle_feed(*[feed_candle(n, *key) for n, key in enumerate(keys)])
+    candles.load_candles(store, feed, [MINUTE], WINDOW)
     assert sorted(closes(store)) == keys
     maintenance.migrate(store)
     assert_rows(store.read_candles().select("figi", "candle_time"), keys)
@@ -188,10 +189,12 @@ def test_a_retry_releases_what_has_become_usable_even_after_a_stop(store, frames
 
 def test_a_repair_takes_the_first_sound_copy_and_guesses_nothing(store, frames):
     days = [t(f"2024-03-0{day}") for day in range(1, 5)]
-    frames.fill(store, instruments=[instrument("A")], candles=[*(candle("A", day, 0) for day in days[:3]), candle("A", days[3])])
+    stored = [candle("A", day, price) for day, price in zip(days, (0, 0, 0, 1))]
+    frames.fill(store, instruments=[instrument("A")], candles=stored)
     deliveries = [(days[0], 5), (days[1], "5.001"), (days[2], 5), (days[2], -1), (days[3], 9)]
     feed = frames.candle_feed(*[feed_candle(n, "A", *delivery) for n, delivery in enumerate(deliveries)])
-    landed = frames.candle_archives(archive(1, "A_2024.zip", line(days[0], 7) + line(days[1], 7)), archive(2, "A_2023.zip", b"PK"))
+    sound = archive(1, "A_2024.zip", line(days[0], 7) + line(days[1], 7))
+    landed = frames.candle_archives(sound, archive(2, "A_2023.zip", b"PK"))
 
     result = repairs.repair_candles(store, feed, landed, NOW)
 
@@ -203,5 +206,6 @@ def test_a_repair_takes_the_first_sound_copy_and_guesses_nothing(store, frames):
 def test_a_stored_id_near_the_limit_does_not_fail_a_load(store, frames):
     stored = [dividend(2**63 - 2, "A", EARLIER), dividend(1, "A", "2021-01-01")]
     frames.fill(store, instruments=[instrument("A")], dividends=stored)
-    dividends.upsert_dividends(store, frames.dividend_feed(*[feed_dividend(n, "A", f"202{n}-05-01") for n in range(5)]), NOW)
+    feed = frames.dividend_feed(*[feed_dividend(n, "A", f"202{n}-05-01") for n in range(5)])
+    dividends.upsert_dividends(store, feed, NOW)
     assert store.read_dividends().select("id").distinct().count() == 7

@@ -138,7 +138,8 @@ def test_a_swap_that_was_cut_off_is_completed_once(filled, frames):
 
 
 def test_a_revised_minute_rewrites_only_its_day(store, frames):
-    frames.fill(store, candles=[candle("A", "2024-01-09"), candle("A", "2024-01-10"), candle("A", "2024-01-10", 3, DAY)])
+    minutes = [candle("A", "2024-01-09"), candle("A", "2024-01-10")]
+    frames.fill(store, candles=[*minutes, candle("A", "2024-01-10", 3, DAY)])
     before = data_files(store.candles)
 
     merge(store, frames, feed_candle(1, "A", "2024-01-10", 2))

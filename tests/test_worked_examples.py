@@ -47,8 +47,9 @@ def test_listings_choose_and_order_their_instruments(market):
 
 
 def test_each_kind_of_violation_in_the_store_is_counted(frames):
+    copies = [instrument("A", name=None), instrument("A", currency="euro"), instrument("A")]
     tables = {
-        "instruments": frames.instruments(instrument("A", name=None), instrument("A", currency="euro"), instrument("A")),
+        "instruments": frames.instruments(*copies),
         "dividends": frames.dividends(dividend(1, "A", NOW), dividend(2, "A", NOW), dividend(2, "B", NOW)),
     }
     assert_rows(
