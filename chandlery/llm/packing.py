@@ -19,20 +19,26 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from chandlery.llm.batches import map_texts, numbers
-from chandlery.llm.token_cache import encode_words, worker_cache
+from chandlery.llm.token_cache import CACHED_WORDS, encode_words, worker_cache
 
 _ID_BYTES = 4
 
 
 def token_ids(
-    spark: SparkSession, text: Column | str, tokenizer_file: str | Path, end_id: int, by_word: bool = False
+    spark: SparkSession,
+    text: Column | str,
+    tokenizer_file: str | Path,
+    end_id: int,
+    by_word: bool = False,
+    cached_words: int = CACHED_WORDS,
 ) -> Column:
     """The ids of a whole text by a ``tokenizers`` file, followed by ``end_id``. Null counts as empty.
 
     The strings of special tokens are ordinary text. Set ``by_word`` for a tokenizer that drops white space and
-    splits at it: each distinct word is then encoded once, which is several times faster.
+    splits at it: each worker then remembers the ids of ``cached_words`` words, which is several times faster.
     """
-    shared, cache = spark.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_file))), worker_cache(spark)
+    shared = spark.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_file)))
+    cache = worker_cache(spark, cached_words)
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def encode_each(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

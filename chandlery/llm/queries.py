@@ -19,6 +19,7 @@ from chandlery.llm.licenses import scan_licenses
 from chandlery.llm.line_dedup import remove_repeated_lines
 from chandlery.llm.near_dedup import NearDedup, near_duplicates
 from chandlery.llm.quality import fit_quality_model
+from chandlery.llm.token_cache import CACHED_WORDS
 
 SEQUENCE_TOKENS = 4096
 _END_OF_DOCUMENT = 1
@@ -37,10 +38,10 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
+def training_pieces(docs: DataFrame, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The documents in the word-level vocabulary, each with its end mark, cut to fit into a sequence."""
-    vocabulary = tokenizer_file("word_bpe_49k.json")
-    ids = packing.token_ids(docs.sparkSession, "text", vocabulary, _END_OF_DOCUMENT, by_word=True)
+    spark, vocabulary = docs.sparkSession, tokenizer_file("word_bpe_49k.json")
+    ids = packing.token_ids(spark, "text", vocabulary, _END_OF_DOCUMENT, by_word=True, cached_words=cached_words)
     return packing.cut_into_pieces(docs, ids, SEQUENCE_TOKENS)
 
 

@@ -1,7 +1,7 @@
 """Remembering the token ids of words, since a corpus repeats the same words over and over.
 
 The cache is a table in NumPy with one possible row for each word, so a whole batch is looked up at once and the
-memory is fixed, at about 100 MB. A row holds the word itself, not a hash, and where its ids lie in a pool.
+memory is fixed. A row holds the word itself, not a hash, and where its ids lie in a pool.
 """
 
 from collections.abc import Callable
@@ -12,8 +12,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-_ROW_BITS = 21
-_POOL_BYTES = 40 << 20
+# A word costs a row of 32 bytes and its share of the pool, so the default cache takes about 100 MB.
+CACHED_WORDS = 1 << 21
+_POOL_BYTES_PER_WORD = 20
 # A key is a word, zeros, and the word's length in the last byte. Longer words are not remembered.
 _KEY_BYTES = 24
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8(255)).view("<u8")
@@ -23,19 +24,20 @@ _MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=_KEY_BYTES // 8, dt
 Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
-def worker_cache(spark: SparkSession) -> Broadcast:
-    """An empty cache of which each Python worker keeps its own copy from task to task."""
-    return spark.sparkContext.broadcast({})
+def worker_cache(spark: SparkSession, words: int = CACHED_WORDS) -> Broadcast:
+    """An empty cache for about so many ``words``, of which each Python worker keeps its own copy from task to task."""
+    return spark.sparkContext.broadcast({"row_bits": max(words.bit_length() - 1, 1)})
 
 
 def encode_words(texts: pa.ListArray, encode: Encoder, cache: dict) -> list[np.ndarray]:
     """The 32-bit ids of each list of words. ``encode`` is asked only for distinct words that ``cache`` lacks."""
-    if not cache or len(cache["pool"]) > _POOL_BYTES:
-        cache.update(table=np.zeros((1 << _ROW_BITS, _KEY_BYTES // 8 + 1), np.uint64), pool=bytearray())
+    row_bits = cache["row_bits"]
+    if "pool" not in cache or len(cache["pool"]) > _POOL_BYTES_PER_WORD << row_bits:
+        cache.update(table=np.zeros((1 << row_bits, _KEY_BYTES // 8 + 1), np.uint64), pool=bytearray())
     table, pool, words = cache["table"], cache["pool"], texts.values.view(pa.binary())
 
     keys, fits = _keys(words)
-    slots = (keys @ _MULTIPLIERS >> np.uint64(64 - _ROW_BITS)).view(np.int64)
+    slots = (keys @ _MULTIPLIERS >> np.uint64(64 - row_bits)).view(np.int64)
     rows = table.take(slots, axis=0)
     starts, counts = np.divmod(rows[:, -1].view(np.int64), 1 << 32)
     missed = np.flatnonzero((rows[:, :-1] != keys).any(axis=1))

@@ -72,17 +72,16 @@ def test_the_least_rank_merges_first_and_the_leftmost_on_a_tie(tokens, text):
     assert merge(text.encode(), ranks, RankQueue()) == [ranks[part] for part in parts]
 
 
-def test_a_cache_that_is_far_too_small_stays_bounded_and_changes_no_result(monkeypatch):
+def test_a_cache_that_is_far_too_small_stays_bounded_and_changes_no_result(spark):
     def bytes_as_ids(new):
         return np.array(list(b"".join(new)), int), np.array([len(word) for word in new], int)
 
-    monkeypatch.setattr(token_cache, "_ROW_BITS", 5)
-    monkeypatch.setattr(token_cache, "_POOL_BYTES", 6000)
-    cache = {}
+    cache = token_cache.worker_cache(spark, words=256).value
     for seed in (1, 2, 1, 1, 3, 3):
         text = [*words(seed, 50), "", "a", "a\0", *("x" * size + str(seed) for size in range(21, 27))] * 2
         encoded = token_cache.encode_words(pa.array([[], text]), bytes_as_ids, cache)
         assert [bytes(ids.tolist()) for ids in encoded] == [b"", "".join(text).encode()]
         assert len(cache["pool"]) < 9000
     for nothing in ([], [[]]):
-        assert len(token_cache.encode_words(pa.array(nothing, pa.list_(pa.string())), bytes_as_ids, {})) == len(nothing)
+        encoded = token_cache.encode_words(pa.array(nothing, pa.list_(pa.string())), bytes_as_ids, cache)
+        assert [ids.tolist() for ids in encoded] == nothing
