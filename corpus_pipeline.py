@@ -56,7 +56,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is a piece of just the end mark.
     """
-    packed = pack(training_pieces(docs), SEQUENCE_TOKENS, shard_count(docs, shard_bytes=16 << 20))
+    # After the shuffles of the earlier stages the JVM holds on to its whole heap, so the workers keep a small cache.
+    pieces = training_pieces(docs, cached_words=1 << 19)
+    packed = pack(pieces, SEQUENCE_TOKENS, shard_count(docs, shard_bytes=16 << 20))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
