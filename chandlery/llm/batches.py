@@ -19,15 +19,19 @@ def map_texts(text: Column | str, function: Callable[[list[bytes]], Sequence], r
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from (pa.array(function(part), result) for texts in batches for part in _slices(texts))
-        # A worker outlives its task, and would otherwise sit on its peak memory while the JVM needs it.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
     utf8 = F.coalesce(text, F.lit("")).cast("binary")
     # The result is deterministic, but unless told otherwise the optimizer may compute it once for each use.
     return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()(utf8)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
     part, size = [], 0
     for scalar in texts:

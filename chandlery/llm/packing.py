@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from chandlery.llm.batches import map_texts, numbers
+from chandlery.llm.batches import map_texts, numbers, release_memory
 from chandlery.llm.token_cache import CACHED_WORDS, encode_words, worker_cache
 
 _ID_BYTES = 4
+_PIECES_PER_BATCH = 256
 
 
 def token_ids(
@@ -91,7 +92,9 @@ def pack(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
 
-    def pack_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        rows = pa.Table.from_batches(batches).combine_chunks()
         by_id = np.lexsort([numbers(rows, "piece"), rows["doc_id"].fill_null(0).to_numpy()])
         lengths = numbers(rows, "length")[by_id]
         sequences = list(best_two_fit(lengths, capacity))
@@ -99,7 +102,10 @@ def pack(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
         before = np.cumsum(lengths[order], dtype=np.int64) - lengths[order]
         sequence_ids = np.repeat(np.arange(len(sequences)) * shards + key[0].as_py(), counts)
         offsets = before - np.repeat(before[np.cumsum(counts) - counts], counts)
-        return rows.take(by_id[order]).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        for start in range(0, len(order), _PIECES_PER_BATCH):
+            part = slice(start, start + _PIECES_PER_BATCH)
+            placed = rows.take(by_id[order[part]]).append_column("sequence_id", [sequence_ids[part]])
+            yield from placed.append_column("offset", [offsets[part]]).to_batches()
 
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))).applyInArrow(pack_shard, schema)
