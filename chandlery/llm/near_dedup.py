@@ -26,6 +26,8 @@ from chandlery.runtime import checkpointed
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "set_hash": pa.binary(), "buckets": pa.list_(pa.int64())})
 # The first step costs the same in tiles of any size, and small ones spread it over more tasks.
 _SINGLE_TILE_DOCUMENTS = 128
+# In the second step a task's time grows with the square of its documents, however short they are.
+_PAIRED_TILE_DOCUMENTS = 256
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,8 @@ def _single_tiles(members: DataFrame) -> DataFrame:
 
 def _tile_pairs(members: DataFrame, settings: NearDedup) -> DataFrame:
     """Seat labelled members so that each one outside its neighbourhood's largest group meets every other one."""
-    groups = members.groupBy("anchor", "label").agg(F.sum("n_shingles").alias("load"), F.count("*").alias("size"))
+    load = F.greatest("n_shingles", F.lit(settings.tile_shingles // _PAIRED_TILE_DOCUMENTS))
+    groups = members.groupBy("anchor", "label").agg(F.sum(load).alias("load"), F.count("*").alias("size"))
     plans = groups.groupBy("anchor").agg(
         F.max(F.struct("load", "label"))["label"].alias("largest"),
         F.ceil(F.max("load") / settings.tile_shingles).alias("inner_tiles"),
