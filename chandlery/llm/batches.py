@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(text: Column | str, function: Callable[[list[bytes]], Sequence], result: pa.DataType) -> Column:
@@ -16,6 +17,7 @@ def map_texts(text: Column | str, function: Callable[[list[bytes]], Sequence], r
 
     It receives about a megabyte of whole texts at a time, or one longer text. A null text is passed as empty.
     """
+    limit_arrow_batches(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from (pa.array(function(part), result) for texts in batches for part in _slices(texts))
@@ -26,6 +28,16 @@ def map_texts(text: Column | str, function: Callable[[list[bytes]], Sequence], r
     return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()(utf8)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python about a megabyte at a time, unless it has a limit of its own.
+
+    Spark's default lets a batch of texts grow to tens of megabytes. Each task holds several copies of it outside
+    the heap, where they count against the executor's memory overhead. No result depends on the limit.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back. A worker outlives its task, and would otherwise sit on its peak."""
     pa.default_memory_pool().release_unused()
