@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chandlery.llm import queries
-from chandlery.llm.near_dedup import NearDedup, drop_near_duplicates, near_duplicates, spanning_links
+from chandlery.llm.near_dedup import NearDedup, _tile_pairs, drop_near_duplicates, near_duplicates, spanning_links
 from chandlery.llm.superminhash import signatures
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose, sample_texts, smallest_reachable, words
@@ -67,6 +67,19 @@ def test_neighbourhoods_of_many_tiles_lose_no_link(spark):
     assert_rows(near_duplicates(documents(spark, rows), NearDedup(tile_shingles=1000)), brute_force(rows, 5))
 
 
+def test_thousands_of_short_texts_all_meet_but_never_in_one_task(spark):
+    count, outside = 3000, 1000
+    members = spark.range(count).selectExpr(
+        "0L AS anchor", "id AS doc_id", "20L AS n_shingles", f"least(id, {outside}) AS label"
+    )
+    tiles = _tile_pairs(members, NearDedup()).groupBy("tile").agg({"doc_id": "collect_list"}).collect()
+    met = np.zeros((count, count), bool)
+    for _, doc_ids in tiles:
+        assert len(doc_ids) < count / 4
+        met[np.ix_(doc_ids, doc_ids)] = True
+    assert met[:outside].all()
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     text = prose(1, 50)
     rows = [(2, text), (1, f"{text} more"), (1, f"{text} more"), (3, None), (4, None), (None, text), (None, text)]
