@@ -22,6 +22,7 @@ from chandlery.schemas import DIVIDEND_KEY, TOTAL_AMOUNT
 def dividend_yields(dividends: DataFrame, candles: DataFrame, trailing: timedelta = timedelta(days=365)) -> DataFrame:
     """Per payment its yield in percent on the last close at or before it, alone and with the ``trailing`` payments."""
     payments = without_copies(dividends.select("id", *DIVIDEND_KEY, "amount"))
+    closes = lookup_join(priced_days(candles), dividends.select("figi").distinct(), ["figi"], "semi")
     paid, amount = F.col("payment_date"), F.col("amount")
     quote = F.struct(F.col("candle_time").alias("close_time"), "close_price")
     # A payment enters the trailing sum when it is made and leaves it again exactly one period later.
@@ -30,7 +31,7 @@ def dividend_yields(dividends: DataFrame, candles: DataFrame, trailing: timedelt
     events = union_all(
         [
             payments.select("figi", F.inline(F.array(enters, leaves))),
-            priced_days(candles).select("figi", F.col("candle_time").alias("time"), quote.alias("quote")),
+            closes.select("figi", F.col("candle_time").alias("time"), quote.alias("quote")),
         ]
     )
     running = {"trailing_amount": (F.sum, F.col("change")), "last_quote": (F.max, F.col("quote"))}

@@ -8,7 +8,8 @@ on only each share's best few. A group of any size thus spreads over as many tas
 from datetime import datetime
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,15 +43,18 @@ def correlated_peers(
     them, over which neither is constant. Ties go to the smaller figi.
     """
     shares = instruments.where(is_share() & (F.col("sector") != "")).select("figi", *_GROUP)
-    returns = checkpointed(lookup_join(_returns(candles, start, end), shares, ["figi"]))
+    returns = lookup_join(_returns(candles, start, end), shares, ["figi"])
+    # A share travels to each of its tiles as one row, which holds a return for each day of the period at most.
+    history = F.collect_list(F.struct("candle_time", "log_return")).alias("history")
+    histories = checkpointed(returns.groupBy("figi", *_GROUP).agg(history))
 
-    panels = returns.groupBy(*_GROUP).agg(F.ceil(F.count_distinct("figi") / panel_size).alias("panels"))
+    panels = histories.groupBy(*_GROUP).agg(F.ceil(F.count("*") / panel_size).alias("panels"))
     tiled = (
-        lookup_join(returns, checkpointed(panels), _GROUP)
+        lookup_join(histories, checkpointed(panels), _GROUP)
         .withColumn("panel", F.pmod(F.xxhash64("figi"), "panels"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("panels") - 1)))
         .withColumns({"low": F.least("panel", "other"), "high": F.greatest("panel", "other")})
-        .select(*_GROUP, "low", "high", "panel", "figi", "candle_time", "log_return")
+        .select(*_GROUP, "low", "high", "panel", "figi", "history")
     )
     best = _best_per_tile(tiled, peers, min_common_days)
 
@@ -70,11 +74,20 @@ def _returns(candles: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
 def _best_per_tile(tiled: DataFrame, peers: int, min_common_days: int) -> DataFrame:
     # These functions are nested so that they travel with the task and executors need not have the package.
-    def as_matrix(rows, times):
-        """A panel's figis in order, where each has a return, and the returns less their mean (0 where missing)."""
-        table = rows[rows["candle_time"].isin(times)].pivot(index="figi", columns="candle_time", values="log_return")
-        centred = table.sub(table.mean(axis=1), axis=0)
-        return table.index.to_numpy(), table.notna().to_numpy(float), centred.fillna(0.0).to_numpy()
+    def times_of(panel):
+        return pc.struct_field(pc.list_flatten(panel["history"]), "candle_time").to_numpy()
+
+    def as_matrix(panel, times):
+        """A panel's figis, at which of the ``times`` each has a return, and the returns less their mean, or 0."""
+        returns = pc.struct_field(pc.list_flatten(panel["history"]), "log_return").to_numpy()
+        owners = np.repeat(np.arange(len(panel)), pc.list_value_length(panel["history"]).to_numpy())
+        own_times = times_of(panel)
+        wanted = np.isin(own_times, times)
+        cells = owners[wanted], np.searchsorted(times, own_times[wanted])
+        present, values = np.zeros((2, len(panel), len(times)))
+        present[cells], values[cells] = 1, returns[wanted]
+        means = values.sum(axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
+        return panel["figi"], present, (values - means) * present
 
     def correlate(has_x, x, has_y, y):
         """Common days and correlation of every pair; minus infinity where the two cannot be compared."""
@@ -93,20 +106,19 @@ def _best_per_tile(tiled: DataFrame, peers: int, min_common_days: int) -> DataFr
     def best_of(figis, peer_figis, days, correlation):
         columns = np.argsort(-correlation.round(_TIE_DECIMALS), axis=1, kind="stable")[:, :peers]
         rows, columns = np.repeat(np.arange(len(figis)), columns.shape[1]), columns.ravel()
-        found = {"common_days": days[rows, columns], "correlation": correlation[rows, columns]}
-        return pd.DataFrame({"figi": figis[rows], "peer_figi": peer_figis[columns], **found})
+        figi, peer, found = figis.take(rows), peer_figis.take(columns), correlation[rows, columns]
+        best = pa.table({"figi": figi, "peer_figi": peer, "common_days": days[rows, columns], "correlation": found})
+        return best.filter(np.isfinite(found))
 
     def compare_panels(tile):
-        sides = [tile[tile["panel"] == tile[side]] for side in ("low", "high")]
-        times = np.intersect1d(*(side["candle_time"] for side in sides))
+        sides = [tile.filter(pc.field("panel") == pc.field(side)).sort_by("figi") for side in ("low", "high")]
+        times = np.intersect1d(*map(times_of, sides))
         (left, has_x, x), (right, has_y, y) = (as_matrix(side, times) for side in sides)
         days, correlation = correlate(has_x, x, has_y, y)
-        if tile["low"].iat[0] == tile["high"].iat[0]:
+        if tile["low"][0] == tile["high"][0]:
             np.fill_diagonal(correlation, -np.inf)
-            best = best_of(left, right, days, correlation)
-        else:
-            best = pd.concat([best_of(left, right, days, correlation), best_of(right, left, days.T, correlation.T)])
-        return best[np.isfinite(best["correlation"])]
+            return best_of(left, right, days, correlation)
+        return pa.concat_tables([best_of(left, right, days, correlation), best_of(right, left, days.T, correlation.T)])
 
     schema = "figi string, peer_figi string, common_days bigint, correlation double"
-    return tiled.groupBy(*_GROUP, "low", "high").applyInPandas(compare_panels, schema)
+    return tiled.groupBy(*_GROUP, "low", "high").applyInArrow(compare_panels, schema)

@@ -1,12 +1,13 @@
-"""Exponential moving averages over whole series, in parallel and without leaving the JVM.
+"""Exponential moving averages over whole series, in parallel.
 
 The average is a linear recurrence. After k candles of a run it equals the average before the run times
-decay^k, plus a weighted sum of those k closes alone. Runs are therefore summed independently; a short fold
-over one summary per run then gives the average that each run starts from.
+decay^k, plus a weighted sum of those k closes alone. Runs are therefore summed independently; one streaming
+pass over a summary per run then gives the average that each run starts from. Only those summaries leave the JVM.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,20 +58,18 @@ def _weighted_close(decay: float) -> Column:
 def _starting_averages(runs: DataFrame, decays: dict[str, float]) -> DataFrame:
     """Per block, ``starts``: the averages just before each of its runs."""
 
-    def advance(known: Column, run: Column) -> Column:
-        last = F.element_at(known, -1)
-        ends = [((last[name] + run[name]) * F.pow(decay, run["length"])).alias(name) for name, decay in decays.items()]
-        return F.array_append(known, F.struct(*ends))
-
-    summaries = F.sort_array(F.collect_list(F.struct("block", "run", "length", "first_close", *decays)))
-    seed = F.array(F.struct(*[F.col("summary")[0]["first_close"].alias(name) for name in decays]))
-    seed_type = f"array<struct<{', '.join(f'{name}: double' for name in decays)}>>"
-    return (
-        runs.groupBy(*SERIES_KEY)
-        .agg(summaries.alias("summary"))
-        .withColumn("start", F.aggregate("summary", seed.cast(seed_type), advance))
-        .select(*SERIES_KEY, F.inline(F.arrays_zip("summary", "start")))
-        .where(F.col("summary").isNotNull())
-        .groupBy(*SERIES_KEY, "summary.block")
-        .agg(F.map_from_entries(F.collect_list(F.struct("summary.run", "start"))).alias("starts"))
-    )
+    # This function is nested so that it travels with the task and executors need not have the package.
+    def carry(batches):
+        series = averages = None
+        for batch in batches:
+            started = []
+            for run in batch.to_pylist():
+                if series != (key := [run[name] for name in SERIES_KEY]):
+                    series, averages = key, dict.fromkeys(decays, run["first_close"])
+                started.append(run | averages)
+                averages = {name: (averages[name] + run[name]) * decays[name] ** run["length"] for name in decays}
+            yield pa.RecordBatch.from_pylist(started, batch.schema)
+
+    in_order = runs.repartition(*SERIES_KEY).sortWithinPartitions(*SERIES_KEY, "block", "run")
+    starts = F.map_from_entries(F.collect_list(F.struct("run", F.struct(*decays))))
+    return in_order.mapInArrow(carry, runs.schema).groupBy(*SERIES_KEY, "block").agg(starts.alias("starts"))

@@ -50,7 +50,8 @@ def test_exponential_averages_follow_the_recurrence_on_stored_series(spark, data
     assert_rows(queries.smoothed_closes(spark, data_dir), plain_averages(stored, (12, 26)))
 
 
-def test_exponential_averages_survive_dense_blocks_long_gaps_and_extreme_prices(frames):
+def test_exponential_averages_survive_dense_blocks_long_gaps_and_extreme_prices(frames, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     dice = random.Random(2)
     stored = frames.candles(
         *history("DENSE", [9e10, *walk(dice, 3000), 0, -1, 0.01], step=timedelta(seconds=1)),
