@@ -70,7 +70,7 @@ def grain_of(interval: Interval) -> str:
 
 
 def _by_grain() -> PartitionColumn:
-    day = " || format_string('-%02d', day(candle_time))"
+    day = " || '-' || lpad(string(day(candle_time)), 2, '0')"
     cases = [f"WHEN '{i.code}' THEN '{grain_of(i)}'{day if i == MINUTE else ''}" for i in INTERVALS]
     return PartitionColumn("grain", "string", f"CASE interval_type {' '.join(cases)} ELSE 'other' END")
 

@@ -60,7 +60,7 @@ class Upsert:
         """Per changed partition: the rows ``added``, the ``total`` afterwards, and the size of the replaced keys."""
         table, outcome = self.table, F.col("outcome")
         key_bytes = row_bytes(self.outcomes.select(*table.spec.key).schema).alias("key_bytes")
-        changes = self._changes(self.touched).select(*table.partition_names, outcome, key_bytes)
+        changes = self._changes.select(*table.partition_names, outcome, key_bytes)
         stored = table.scan().where(table.within(self.occupied)).select(*table.partition_names)
         summary = (
             union_all([changes, stored])
@@ -73,13 +73,14 @@ class Upsert:
         )
         return {row[:-3]: row for row in summary.collect() if row.added or row.replaced_bytes}
 
-    def _changes(self, partitions: Collection[Partition]) -> DataFrame:
-        return self.outcomes.where(self.table.within(partitions) & (F.col("outcome") != UNCHANGED))
+    @property
+    def _changes(self) -> DataFrame:
+        return self.outcomes.where(F.col("outcome") != UNCHANGED)
 
     def _merged(self, partitions: Collection[Partition]) -> DataFrame:
         if not self.occupied:
             return self.outcomes
-        table, changes = self.table, self._changes(partitions)
+        table, changes = self.table, self._changes
         key = sort_friendly(table.spec.key, table.spec.schema)
         replaced = changes.where(F.col("outcome") != INSERTED).select(*key)
         if may_broadcast(table.spark, sum(change.replaced_bytes for change in self._changed.values())):
@@ -107,10 +108,11 @@ def prepare_upsert(
         keys = (incoming if keys is None else keys).select(*table.spec.key).dropna()
         touched, occupied, stored = _candidates(table, keys)
     if occupied:
-        outcomes = checkpointed(_compare(table, incoming, stored, keep, by_delivery))
+        outcomes = checkpointed(table.with_partition_columns(_compare(table, incoming, stored, keep, by_delivery)))
     else:
-        outcomes = incoming.selectExpr(*table.spec.schema.names, f"'{INSERTED}' AS outcome")
-    return Upsert(table, table.with_partition_columns(outcomes), touched, occupied)
+        inserted = incoming.selectExpr(*table.spec.schema.names, f"'{INSERTED}' AS outcome")
+        outcomes = table.with_partition_columns(inserted)
+    return Upsert(table, outcomes, touched, occupied)
 
 
 def upsert(

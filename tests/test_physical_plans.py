@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chandlery.queries import analytics, archives, candles, plans, quality, universe
+from chandlery.runtime import checkpointed
+from chandlery.store.upsert import prepare_upsert
+from tests.rows import candle
 
 
 def plan_of(frame) -> str:
@@ -63,3 +67,15 @@ def test_revisions_cost_two_shuffles(spark, data_dir):
 def test_stored_minutes_are_cut_to_the_archived_days_before_they_are_shuffled(spark, data_dir):
     above_scan = plan_of(archives.reconcile_archives(spark, data_dir)).partition("FileScan")[0]
     assert "LeftSemi" in above_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_yields_shuffle_only_the_closes_of_figis_that_pay(spark, data_dir):
+    assert "LeftSemi" in plan_of(analytics.dividend_yields(spark, data_dir))
+
+
+def test_an_upsert_does_not_work_out_partitions_again_for_each_day_that_it_touches(store, frames):
+    store.import_tables({"candles": frames.candles(*[candle("A", f"2024-01-{day:02} 10:00", 1) for day in (1, 9, 31)])})
+    revised = store.candles.read().withColumn("volume", F.lit(77))
+    merged = prepare_upsert(store.candles, checkpointed(revised)).preview()
+    assert store.candles.partitions() == {(202401, grain) for grain in ("minute-01", "minute-09", "minute-31")}
+    assert [row.volume for row in merged.collect()] == [77] * 3 and "CASE WHEN" not in plan_of(merged)
