@@ -2,9 +2,8 @@
 
 import base64
 from collections import defaultdict
-from collections.abc import Mapping
-from heapq import heappop, heappush
-from itertools import chain
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +19,11 @@ from chandlery.llm.token_cache import encode_words, worker_cache
 # The pattern by which GPT-2 style vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Greater than every rank.
+_NO_RANK = (1 << 30) - 1
+# Pre-tokens share a queue in runs of about this size, so that a rank is searched for once for all of them.
+_RUN_BYTES = 1 << 15
+
 
 class BytePairCodec:
     """Column functions between texts and token ids. The vocabulary is broadcast once, and nothing is shuffled."""
@@ -27,28 +31,23 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-        self._ranks = spark.sparkContext.broadcast(dict(ranks))
+        self._vocabulary = spark.sparkContext.broadcast(Vocabulary(ranks))
         self._cache = worker_cache(spark)
         self._pattern = regex.compile(pattern)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text as an array of int. Null counts as empty, and there are no special tokens."""
-        ranks, cache, pattern = self._ranks, self._cache, self._pattern
-
-        def merge_all(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            vocabulary, queue = ranks.value, RankQueue()
-            merged = [merge(piece, vocabulary, queue) for piece in pieces]
-            return np.fromiter(chain.from_iterable(merged), np.int32), np.fromiter(map(len, merged), np.intp)
+        vocabulary, cache, pattern = self._vocabulary, self._cache, self._pattern
 
         def encode_all(texts: list[bytes]) -> list[np.ndarray]:
             pieces = [pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts]
-            return encode_words(pa.array(pieces, pa.list_(pa.string())), merge_all, cache.value)
+            return encode_words(pa.array(pieces, pa.list_(pa.string())), vocabulary.value.encode, cache.value)
 
         return map_texts(text, encode_all, pa.list_(pa.int32()))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for; null if the array is null or holds a null or unknown id."""
-        by_rank = {rank: token for token, rank in self._ranks.value.items()}
+        by_rank = {rank: token for token, rank in self._vocabulary.value.ranks.items()}
         tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
 
         def decode_all(lists: pa.Array) -> pa.Array:
@@ -71,78 +70,108 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2], strict=True)}
 
 
-class RankQueue:
-    """Positions in buckets by merge rank, with a two-level bitmap of the buckets that are not empty.
+class RankQueue(dict[int, list[int]]):
+    """Positions in buckets by merge rank, with a two-level bitmap of the buckets in use.
 
-    Bit r % 256 of leaf r // 256 stands for rank r, and bit n of ``summary`` for leaf n. Two find-first-set
-    operations thus give the least rank, however many positions wait. A drained queue can be used again.
+    ``queue[rank]`` is the bucket to add positions to. Bit r % 256 of leaf r // 256 stands for rank r, and bit n of
+    the summary for leaf n. Two find-first-set operations thus give the least rank, however many positions wait.
     """
 
     def __init__(self) -> None:
-        self.summary = 0
+        self._summary = 0
         self._leaves: dict[int, int] = defaultdict(int)
-        self._buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of its rank."""
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-        else:
-            self._buckets[rank] = [position]
-            self._leaves[rank >> 8] |= 1 << (rank & 255)
-            self.summary |= 1 << (rank >> 8)
-
-    def pop(self) -> tuple[int, int]:
-        """Take the leftmost position of the least rank, and return the rank and the position."""
-        leaf_bit = self.summary & -self.summary
+
+    def __missing__(self, rank: int) -> list[int]:
+        self._leaves[rank >> 8] |= 1 << (rank & 255)
+        self._summary |= 1 << (rank >> 8)
+        return self.setdefault(rank, [])
+
+    def take_below(self, limit: int) -> tuple[int, Iterator[int]] | None:
+        """Take out the least rank and its positions, from left to right, if there is one below ``limit``."""
+        if not self._summary:
+            return None
+        leaf_bit = self._summary & -self._summary
         number = leaf_bit.bit_length() - 1
         leaf = self._leaves[number]
         rank_bit = leaf & -leaf
         rank = (number << 8) + rank_bit.bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            self._leaves[number] = leaf ^ rank_bit
-            if leaf == rank_bit:
-                self.summary ^= leaf_bit
-        return rank, position
-
-
-def merge(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token: the neighbours whose union has the least rank are merged until none has one.
-
-    The parts form a linked list over their first byte positions. A merge only queues its two new pairs; the
-    entries that it outdates are skipped when they come up. Megabytes without a break thus take near-linear time.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_ranks = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_ranks):
-        if rank is not None:
-            push(rank, start)
-
-    while queue.summary:
-        rank, start = queue.pop()
-        if pair_ranks[start] != rank:
-            continue
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        pair_ranks[absorbed] = None
-        rank = pair_ranks[start] = rank_of(piece[start : following[end]]) if end < size else None
-        if rank is not None:
-            push(rank, start)
-        if start:
-            before = preceding[start]
-            rank = pair_ranks[before] = rank_of(piece[before:end])
-            if rank is not None:
-                push(rank, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+        if rank >= limit:
+            return None
+        self._leaves[number] = leaf ^ rank_bit
+        if leaf == rank_bit:
+            self._summary ^= leaf_bit
+        return rank, iter(sorted(self.pop(rank)))
+
+
+class Vocabulary:
+    """The ``ranks`` of tokens, with those of one and two bytes also in tables that NumPy can look up."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self.ranks = dict(ranks)
+        self._of_length = {length: np.full(256**length, _NO_RANK, np.int32) for length in (1, 2)}
+        for token, rank in ranks.items():
+            if len(token) in self._of_length:
+                self._of_length[len(token)][int.from_bytes(token)] = rank
+
+    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some pre-tokens, one after the other, and how many belong to each."""
+        text, borders = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
+        values = np.frombuffer(text, np.uint8).astype(np.int32)
+        ids, pair_ranks = self._of_length[1][values], self._of_length[2][values << 8 | np.roll(values, -1)]
+        is_border = np.zeros(len(text) + 1, bool)
+        is_border[borders] = True
+
+        # A pre-token that is in the vocabulary is one token, whether or not merges would lead to it.
+        whole = np.array([self.ranks.get(piece, _NO_RANK) for piece in pieces], np.int32)
+        is_whole = whole != _NO_RANK
+        settled = np.repeat(is_whole, np.diff(borders))
+        ids[settled] = pair_ranks[settled | is_border[1:]] = _NO_RANK
+        ids[borders[:-1][is_whole]] = whole[is_whole]
+
+        cuts = np.unique(borders[np.searchsorted(borders, [*range(0, len(text), _RUN_BYTES), len(text)])])
+        for a, b in pairwise(cuts):
+            ids[a:b] = self._merge(text[a:b], is_border[a : b + 1].tobytes(), ids[a:b].tolist(), pair_ranks[a:b])
+        starts = np.flatnonzero(ids != _NO_RANK)
+        return ids[starts], np.diff(np.searchsorted(starts, borders))
+
+    def _merge(self, text: bytes, is_border: bytes, ids: list[int], first_ranks: np.ndarray) -> list[int]:
+        """Merge the neighbours whose union has the least rank until none has one; give each id at its first byte.
+
+        The parts form a linked list over their first byte positions, and no pair crosses a border between
+        pre-tokens. A merge only queues its two new pairs; the entries that it outdates are skipped when they
+        come up. Megabytes without a break thus take near-linear time.
+        """
+        rank_of, none, queue, pair_ranks = self.ranks.get, _NO_RANK, RankQueue(), first_ranks.tolist()
+        preceding = list(range(-1, len(text) + 1))
+        following = preceding[2:]
+        for start in np.flatnonzero(first_ranks != none).tolist():
+            queue[pair_ranks[start]].append(start)
+
+        def merge_bucket(rank: int, starts: Iterator[int]) -> bool:
+            """Merge at these positions; stop, and say so, as soon as a pair of a lower rank comes into being."""
+            for start in starts:
+                if pair_ranks[start] != rank:
+                    continue
+                absorbed = following[start]
+                end = following[start] = following[absorbed]
+                preceding[end], ids[start] = start, rank
+                left = right = ids[absorbed] = pair_ranks[absorbed] = none
+                if not is_border[end] and (right := rank_of(text[start : following[end]], none)) != none:
+                    queue[right].append(start)
+                pair_ranks[start] = right
+                if not is_border[start]:
+                    before = preceding[start]
+                    left = pair_ranks[before] = rank_of(text[before:end], none)
+                    if left != none:
+                        queue[left].append(before)
+                if left < rank or right < rank:
+                    return True
+            return False
+
+        # An interrupted bucket gains no positions while it waits: all new pairs are longer than its token.
+        interrupted = [(none, iter(()))]
+        while interrupted:
+            bucket = queue.take_below(interrupted[-1][0]) or interrupted.pop()
+            if merge_bucket(*bucket):
+                interrupted.append(bucket)
+        return ids

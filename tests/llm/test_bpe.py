@@ -4,12 +4,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chandlery.llm import queries, token_cache
-from chandlery.llm.bpe import SPLIT_PATTERN, BytePairCodec, RankQueue, merge, read_ranks
+from chandlery.llm.bpe import SPLIT_PATTERN, BytePairCodec, RankQueue, Vocabulary, read_ranks
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, plan_of, sample_texts, words
 
@@ -24,6 +25,11 @@ def library(ranks):
     return tiktoken.Encoding("sample", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_each(ranks, pieces):
+    ids, counts = Vocabulary(ranks).encode(pieces)
+    return [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]]
+
+
 def test_the_sample_documents_have_the_digests_of_tiktoken(spark, data_dir, library):
     expected = []
     for doc_id, text in sample_texts(data_dir):
@@ -58,7 +64,23 @@ def test_unknown_ids_decode_to_null_and_no_rows_to_no_rows(spark, ranks):
 
 def test_a_huge_pre_token_is_merged_whole(ranks, library):
     piece = "".join(words(2, 30_000)).encode()
-    assert library.decode_bytes(merge(piece, ranks, RankQueue())) == piece
+    assert library.decode_bytes(encode_each(ranks, [piece])[0]) == piece
+
+
+def test_pre_tokens_that_share_a_queue_are_merged_apart(ranks, library):
+    pieces = [piece for word in words(3, 20_000) for piece in regex.findall(SPLIT_PATTERN, f" {word}'s the")]
+    expected = [library.encode_ordinary(piece) for piece in ["", *pieces, ""]]
+    assert encode_each(ranks, [piece.encode() for piece in ["", *pieces, ""]]) == expected
+    assert encode_each(ranks, []) == []
+
+
+def test_the_queue_gives_ranks_in_order_up_to_a_limit():
+    queue = RankQueue()
+    for rank, position in [(70_000, 1), (256, 9), (0, 4), (256, 2), (255, 3)]:
+        queue[rank].append(position)
+    taken = [(rank, list(positions)) for rank, positions in iter(lambda: queue.take_below(70_000), None)]
+    assert taken == [(0, [4]), (255, [3]), (256, [2, 9])]
+    assert queue == {70_000: [1]}
 
 
 @settings(deadline=None)
@@ -69,7 +91,7 @@ def test_the_least_rank_merges_first_and_the_leftmost_on_a_tie(tokens, text):
     while pairs := [(ranks[a + b], n) for n, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         _, n = min(pairs)
         parts[n : n + 2] = [parts[n] + parts[n + 1]]
-    assert merge(text.encode(), ranks, RankQueue()) == [ranks[part] for part in parts]
+    assert encode_each(ranks, [text.encode()] * 3) == [[ranks[part] for part in parts]] * 3
 
 
 def test_a_cache_that_is_far_too_small_stays_bounded_and_changes_no_result(spark):
