@@ -3,6 +3,9 @@
 Two zstandard dictionaries are trained, one on each kind of labelled text. A text's *advantage* is its compressed
 size with the bad dictionary less that with the good one, per byte of text. A logistic curve, fitted on other
 labelled texts than the dictionaries (Platt 1999), turns the advantage into the probability of being good.
+
+A text that only repeats itself needs neither dictionary, so its advantage is near 0 and says little. The curve
+therefore also takes the text's *redundancy*: the logarithm of the factor by which the same compression shrinks it.
 """
 
 import math
@@ -24,37 +27,46 @@ _CHUNK = 1024
 _LEVEL = 3
 # What zstandard's trainer needs at least.
 _LEAST_SAMPLES, _LEAST_SAMPLE_BYTES = 8, 16
+_MEASURES = pa.struct({"advantage": pa.float64(), "redundancy": pa.float64()})
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``good`` and the ``bad`` dictionary, and the curve from advantage to probability."""
+    """The ``good`` and the ``bad`` dictionary, and the curve from advantage and redundancy to probability."""
 
     good: bytes
     bad: bytes
-    slope: float = 0.0
+    slopes: tuple[float, float] = (0.0, 0.0)
     intercept: float = 0.0
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good. Nothing is shuffled.
 
-        Texts of any length are compressed in full. Null and empty texts have an advantage of 0 and the score
-        that goes with it. Equal texts get equal scores.
+        Texts of any length are compressed in full. Null and empty texts have neither advantage nor redundancy,
+        and get the score that goes with that. Equal texts get equal scores.
         """
-        return 1 / (1 + F.exp(-self.slope * self.advantage(text) - self.intercept))
+        return 1 / (1 + F.exp(-map_texts(text, self._log_odds, pa.float64())))
+
+    def measures(self, text: Column | str) -> Column:
+        """A struct of the ``advantage`` and the ``redundancy`` of a text."""
+        return map_texts(text, self._measures, _MEASURES)
 
-    def advantage(self, text: Column | str) -> Column:
-        """The bytes that the good dictionary saves over the bad one, per byte of text."""
-        return map_texts(text, self._advantages, pa.float64())
+    def _log_odds(self, texts: list[bytes]) -> list[float]:
+        per_advantage, per_redundancy = self.slopes
+        return [
+            per_advantage * advantage + per_redundancy * redundancy + self.intercept
+            for advantage, redundancy in self._measures(texts)
+        ]
 
-    def _advantages(self, texts: list[bytes]) -> list[float]:
-        good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
+    def _measures(self, texts: list[bytes]) -> list[tuple[float, float]]:
+        compressors = _compressor(self.good), _compressor(self.bad)
 
-        def saving(text: bytes) -> int:
-            chunks = (text[start : start + _CHUNK] for start in range(0, len(text), _CHUNK))
-            return sum(len(bad(chunk)) - len(good(chunk)) for chunk in chunks)
+        def measure(text: bytes) -> tuple[float, float]:
+            chunks = [text[start : start + _CHUNK] for start in range(0, len(text), _CHUNK)]
+            good, bad = (sum(len(compressor.compress(chunk)) for chunk in chunks) for compressor in compressors)
+            return (bad - good) / len(text), math.log(len(text) / min(good, bad, len(text)))
 
-        return [saving(text) / max(len(text), 1) for text in texts]
+        return [measure(text) if text else (0.0, 0.0) for text in texts]
 
 
 def fit_quality_model(
@@ -73,9 +85,10 @@ def fit_quality_model(
         for wanted in (0, 1)
     )
     model = QualityModel(good, bad)
-    points = sample.where("place % 2 = 0").select(model.advantage("text"), "label", "weight").collect()
-    slope, intercept = _calibrate(*np.array(sorted(points), float).reshape(-1, 3).T)
-    return replace(model, slope=slope, intercept=intercept)
+    measured = sample.where("place % 2 = 0").withColumn("measures", model.measures("text"))
+    points = np.array(sorted(measured.select("measures.*", "label", "weight").collect()), float)
+    *slopes, intercept = _calibrate(*points.reshape(-1, 4).T)
+    return replace(model, slopes=tuple(slopes), intercept=intercept)
 
 
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
@@ -91,18 +104,18 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(_LEVEL, trained, write_content_size=False, write_dict_id=False)
 
 
-def _calibrate(advantages: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Weighted logistic regression by Newton's method. Targets are softened so that the slope stays finite."""
+def _calibrate(advantages: np.ndarray, redundancies: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list:
+    """Two slopes and an intercept by weighted logistic regression. Targets are softened so that these stay finite."""
     if not len(labels):
-        return 0.0, 0.0
+        return [0.0, 0.0, 0.0]
     good, bad = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     weights, spread = weights / weights.mean(), advantages.std() or 1.0
-    inputs, line = np.stack([advantages / spread, np.ones(len(labels))], axis=1), np.zeros(2)
+    inputs, line = np.stack([advantages / spread, redundancies, np.ones(len(labels))], axis=1), np.zeros(3)
     ridge = 0.01
     for _ in range(100):
         fitted = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + ridge * np.eye(2)
+        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + ridge * np.eye(3)
         step = np.linalg.solve(curvature, inputs.T @ (weights * (fitted - targets)) + ridge * line)
         line -= step / max(np.abs(step).max(), 1)
-    return float(line[0] / spread), float(line[1])
+    return (line / [spread, 1, 1]).tolist()

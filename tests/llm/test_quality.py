@@ -1,11 +1,12 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from chandlery.llm import queries
 from chandlery.llm.quality import fit_quality_model
-from tests.llm.corpus import documents, plan_of, prose, sample_rows
+from tests.llm.corpus import documents, plan_of, prose, sample_rows, sample_texts
 
 LABELS = "doc_id long, label int"
 # Made-up prose and made-up spam.
@@ -26,6 +27,14 @@ def test_held_out_documents_are_scored_well_and_calibrated(spark, data_dir):
     assert "Exchange" not in plan_of(result)
 
 
+def test_a_text_that_only_repeats_a_common_word_is_bad(spark, data_dir):
+    labels = queries.read(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    model = fit_quality_model(queries.read(spark, data_dir, "documents"), labels)
+    common = Counter(word for _, text in sample_texts(data_dir) for word in text.split()).most_common(20)
+    stuffed = documents(spark, [(n, f"{word} " * 500) for n, (word, _) in enumerate(common)])
+    assert max(score for (score,) in stuffed.select(model.score("text")).collect()) < 0.3
+
+
 def test_odd_rows_and_whole_texts(spark):
     rows = [(n, (GOOD if n % 2 else BAD) * 3 + prose(n, 3)) for n in range(60)] + [(60, None), (61, ""), (None, BAD)]
     labels = [(n, n % 2) for n in range(62)] + [(1, 1), (2, None), (3, 7), (None, 1), (99, 0)]
