@@ -4,8 +4,13 @@ Each shortest run that is long enough to matter is a window, and its least line
 choose the same fingerprint, so none is missed. Where a fingerprint occurs more than once, the match is extended
 both ways to every window around it. Equal windows are grouped, never paired, and all but the earliest are
 deleted; overlapping windows add up to whole runs. Only hashes and the affected texts are shuffled.
+
+A line too short to be a window may be a footer, or may recur by chance, like "And.". Counts over the whole corpus
+tell them apart: boilerplate stands in far more documents than the frequencies of its words would have it.
 """
 
+import string
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,32 +19,41 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.llm.batches import map_texts
+from chandlery.llm.batches import map_texts, release_memory
 from chandlery.llm.skew import possibly_among, salted_join, surely_not_among
 from chandlery.runtime import checkpointed
 
 _HASH_BYTES = 16
+_PUNCTUATION = string.punctuation.encode()
 _OUTLINE = pa.struct(
     {
         "line_numbers": pa.list_(pa.int32()),
         "word_counts": pa.list_(pa.int32()),
         "line_hashes": pa.binary(),
         "fingerprints": pa.list_(pa.struct({"place": pa.int32(), "fingerprint": pa.int64()})),
+        "short_lines": pa.list_(pa.struct({"first": pa.int32(), "digest": pa.binary(), "words": pa.list_(pa.int64())})),
     }
 )
 _WINDOWS = pa.schema({"doc_id": pa.int64(), "first": pa.int32(), "last": pa.int32(), "digest": pa.binary()})
+_WORD_USES = pa.schema({"word": pa.int64(), "uses": pa.int64()})
 
 
 @dataclass(frozen=True)
 class LineDedup:
-    """A run of lines matters if it has at least ``min_lines`` lines or at least ``min_words`` words."""
+    """A run of lines matters if it has at least ``min_lines`` lines or at least ``min_words`` words.
+
+    A shorter line matters if it is boilerplate: it stands in at least ``min_documents`` documents, and in at least
+    ``min_excess`` times as many as it would if the lines of its length were drawn at random from the corpus's words.
+    """
 
-    min_lines: int = 3
-    min_words: int = 50
+    min_lines: int = 2
+    min_words: int = 5
+    min_documents: int = 5
+    min_excess: float = 10
 
     def __post_init__(self) -> None:
-        if min(self.min_lines, self.min_words) < 1:
-            raise ValueError(f"both limits must be positive: {self}")
+        if min(self.min_lines, self.min_words, self.min_documents, self.min_excess) < 1:
+            raise ValueError(f"every limit must be at least 1: {self}")
 
     def window_ends(self, word_counts: Sequence[int], start: int) -> range:
         """Where the runs from ``start`` that matter end (exclusively), up to the length of ``min_lines``."""
@@ -59,11 +73,13 @@ def remove_repeated_lines(docs: DataFrame, settings: LineDedup = LineDedup()) ->
     deleted run. The numbers of the deleted lines, from 0, are in ``removed_lines``, which replaces any such column.
 
     Texts of any length count in full. Null and empty texts, and rows without id, stay as they are. Repeated rows
-    are one document and get the same answer. An empty table gives no rows.
+    are one document and get the same answer, though each adds to the frequencies of words. No rows give no rows.
     """
     rows = docs.drop("removed_lines").select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    outlines = checkpointed(_outlines(rows.select("doc_id", "row.text").dropna(), settings))
-    windows = checkpointed(_extended(outlines, _repeated_places(outlines), settings))
+    texts = rows.select("doc_id", "row.text").dropna()
+    outlines = checkpointed(_outlines(texts, settings))
+    runs = _extended(outlines, _repeated_places(outlines), settings)
+    windows = checkpointed(runs.unionByName(_boilerplate(texts, outlines, settings)))
     removals = checkpointed(_later_lines(windows))
 
     nothing = F.array().cast("array<int>")
@@ -79,11 +95,11 @@ def remove_repeated_lines(docs: DataFrame, settings: LineDedup = LineDedup()) ->
 
 
 def _outlines(docs: DataFrame, settings: LineDedup) -> DataFrame:
-    """Per document the numbers, word counts and hashes of its non-blank lines, and the fingerprints among them."""
+    """Per document the numbers, word counts and hashes of its non-blank lines, its fingerprints and short lines."""
 
     def outline(text: bytes) -> tuple:
         lines = {number: bare for number, line in enumerate(text.split(b"\n")) if (bare := line.strip())}
-        word_counts = [len(line.split(None, settings.min_words)) for line in lines.values()]
+        word_counts = [len(line.split()) for line in lines.values()]
         hashes = [xxhash.xxh3_128_digest(line) for line in lines.values()]
         minima = {
             min(range(start, ends[0]), key=hashes.__getitem__)
@@ -91,7 +107,12 @@ def _outlines(docs: DataFrame, settings: LineDedup) -> DataFrame:
             if (ends := settings.window_ends(word_counts, start))
         }
         fingerprints = [(place, int.from_bytes(hashes[place][-8:], signed=True)) for place in sorted(minima)]
-        return list(lines), word_counts, b"".join(hashes), fingerprints
+        short_lines = [
+            (number, digest, [_word_hash(word) for word in _words(line)])
+            for (number, line), digest, count in zip(lines.items(), hashes, word_counts)
+            if count < settings.min_words
+        ]
+        return list(lines), word_counts, b"".join(hashes), fingerprints, short_lines
 
     outlined = map_texts("text", lambda texts: [outline(text) for text in texts], _OUTLINE)
     return docs.select("doc_id", outlined.alias("outline")).select("doc_id", "outline.*")
@@ -126,10 +147,53 @@ def _extended(outlines: DataFrame, matches: DataFrame, settings: LineDedup) -> D
                 found = [window for document in part.to_pylist() for window in windows(**document)]
                 yield pa.RecordBatch.from_pylist(found, _WINDOWS)
 
-    matched = outlines.drop("fingerprints").join(matches, "doc_id")
+    matched = outlines.drop("fingerprints", "short_lines").join(matches, "doc_id")
     return matched.mapInArrow(extend, "doc_id long, first int, last int, digest binary")
 
 
+def _boilerplate(texts: DataFrame, outlines: DataFrame, settings: LineDedup) -> DataFrame:
+    """Every occurrence of a short line that is boilerplate, as a window. Punctuation alone never is."""
+    lines = outlines.select("doc_id", F.inline("short_lines"))
+    kinds = lines.groupBy("digest", "words").agg(F.count_distinct("doc_id").alias("spread"), F.count("*").alias("size"))
+    kinds = checkpointed(kinds.withColumn("length", F.size("words")))
+    lengths = kinds.groupBy("length").agg(F.sum("spread").alias("draws"))
+    corpus = outlines.select(F.explode("word_counts").alias("count")).agg(F.sum("count").alias("all_uses"))
+
+    frequent = kinds.where(F.col("spread") >= settings.min_documents).withColumn("word", F.explode("words"))
+    uses = possibly_among(_word_uses(texts), frequent, "word").groupBy("word").agg(F.sum("uses").alias("uses"))
+    weighed = frequent.join(uses, "word").join(F.broadcast(lengths), "length")
+    chance = F.product(F.col("uses") / F.col("all_uses")).alias("chance")
+    weighed = weighed.withColumn("all_uses", corpus.scalar()).groupBy("digest", "size", "spread", "draws").agg(chance)
+    excessive = F.col("spread") >= settings.min_excess * F.col("draws") * F.col("chance")
+    boilerplate = checkpointed(weighed.where(excessive).select("digest", "size"))
+
+    windows = lines.select("doc_id", "first", F.col("first").alias("last"), "digest")
+    return salted_join(possibly_among(windows, boilerplate, "digest"), boilerplate, "digest").drop("size")
+
+
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """Per batch of texts, the hash of each ``word`` and the number of its ``uses``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses = Counter()
+            for text in batch.column("text"):
+                uses.update(_words(text.as_py()))
+            yield pa.record_batch([list(map(_word_hash, uses)), list(uses.values())], _WORD_USES)
+        release_memory()
+
+    return texts.select(F.col("text").cast("binary")).mapInArrow(count, "word long, uses long")
+
+
+def _words(text: bytes) -> list[bytes]:
+    """The words without ASCII capitals and punctuation, so that they count alike wherever in a sentence they stand."""
+    return text.lower().translate(None, _PUNCTUATION).split()
+
+
+def _word_hash(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word) >> 1
+
+
 def _later_lines(windows: DataFrame) -> DataFrame:
     """Per document the lines of all its windows that are not the earliest of their kind."""
     position = F.struct("doc_id", "first")

@@ -131,7 +131,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three lines or fifty words that occur earlier in the corpus."""
+    """Every document without the boilerplate and the runs of two lines or five words that occur earlier."""
     cleaned = remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 

@@ -1,14 +1,37 @@
+import math
 import random
+import re
+from collections import Counter
 
+import corpus_pipeline
 from chandlery.llm import queries
 from chandlery.llm.line_dedup import LineDedup, remove_repeated_lines
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose, sample_texts
 
 
-def brute_force(rows, min_lines=3, min_words=50):
+def words_of(text):
+    return re.sub(r"[!-/:-@\[-`{-~]", "", re.sub("[A-Z]", lambda letter: letter[0].lower(), text)).split()
+
+
+def boilerplate(rows, min_words, min_documents):
+    """The short lines that stand in ten times as many documents as their words explain, each as a run."""
+    uses = Counter(word for _, text in rows for word in words_of(text))
+    total = sum(len(text.split()) for _, text in rows)
+    lines = {(doc_id, line.strip()) for doc_id, text in rows for line in text.split("\n")}
+    short = [line for _, line in lines if 0 < len(line.split()) < min_words]
+    draws = Counter(len(words_of(line)) for line in short)
+    return {
+        (line,)
+        for line, spread in Counter(short).items()
+        if spread >= min_documents
+        and spread >= 10 * draws[len(words_of(line))] * math.prod(uses[word] / total for word in words_of(line))
+    }
+
+
+def brute_force(rows, min_lines=2, min_words=5, min_documents=5):
     """Try every run of every length against all runs that start earlier."""
-    seen, results = set(), []
+    seen, results, frequent = set(), [], boilerplate(rows, min_words, min_documents)
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
@@ -16,7 +39,7 @@ def brute_force(rows, min_lines=3, min_words=50):
             run, count = (), 0
             for last in filled[start:]:
                 run, count = (*run, lines[last].strip()), count + len(lines[last].split())
-                if (len(run) >= min_lines or count >= min_words) and run in seen:
+                if (len(run) >= min_lines or count >= min_words or run in frequent) and run in seen:
                     removed.update(range(filled[start], last + 1))
                 seen.add(run)
         remaining = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -25,8 +48,10 @@ def brute_force(rows, min_lines=3, min_words=50):
 
 
 def test_the_sample_documents_lose_what_brute_force_deletes(spark, data_dir):
-    expected = brute_force(sample_texts(data_dir))
-    assert 50 < sum(bool(removed) for *_, removed in expected) < 300
+    rows = sample_texts(data_dir)
+    expected, long_runs = brute_force(rows), brute_force(rows, 3, 50, math.inf)
+    assert 50 < sum(bool(removed) for *_, removed in long_runs) < 300
+    assert expected != long_runs and all(set(few[2]) <= set(more[2]) for few, more in zip(long_runs, expected))
     assert_rows(queries.deduplicated_lines(spark, data_dir), [(*row, len(row[2])) for row in expected])
 
 
@@ -36,6 +61,25 @@ def test_no_repeated_run_is_missed_among_very_frequent_lines(spark):
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(14)))) for n in range(600)]
     found = remove_repeated_lines(documents(spark, rows), LineDedup(min_lines=4, min_words=10))
     assert_rows(found.select("doc_id", "text", "removed_lines"), brute_force(rows, 4, 10))
+    # Where no line can be boilerplate, winnowing alone has to find every run.
+    found = remove_repeated_lines(documents(spark, rows), LineDedup(4, 10, min_documents=len(rows) + 1))
+    assert_rows(found.select("doc_id", "text", "removed_lines"), brute_force(rows, 4, 10, math.inf))
+
+
+def test_short_footers_go_and_chance_lines_stay(spark):
+    # The footers are made up.
+    footers = [
+        *["Sign up for our weekly letter", "Back home\nContact"] * 2,
+        *["Share this page now", "Read more", "Advertisement"] * 5,
+    ]
+    bodies = [f"{prose(n, 20)} and {prose(100 + n, 20)}\nAnd.\n{prose(200 + n, 3)} and and\n}}" for n in range(8)]
+    bodies += [" and ".join(prose(300 + n, 20).split()) for n in range(len(footers) - 8)]
+    bodies = [f"{body}\n{prose(400 + n, 6)}" for n, body in enumerate(bodies)]
+    bodies[:2] = [f"Well then.\n{body}" for body in bodies[:2]]
+    rows = [(n, f"{body}\n{footer}") for n, (body, footer) in enumerate(zip(bodies, footers))]
+    expected = [(n, bodies[n] if footers[n] in footers[:n] else text) for n, text in rows]
+    found = corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), "unused")
+    assert_rows(found.select("doc_id", "text"), expected)
 
 
 def test_odd_rows(spark):
@@ -43,7 +87,7 @@ def test_odd_rows(spark):
     cases = [
         (1, f"a\nb\nc\n{passage}\n{prose(2, 49)}", None, []),
         (2, "x\n\n a\n\nb\r\nc\n\ny", "x\n\n\ny", [2, 3, 4, 5]),
-        (3, f"a\nb\nother\n{prose(2, 49)}", None, []),
+        (3, f"a\nb\nother\n{prose(2, 49)}", "other", [0, 1, 3]),
         (4, f"mine\n{passage}", "mine", [1]),
         (4, f"mine\n{passage}", "mine", [1]),
         (5, "p\nq\nr\np\nq\nr", "p\nq\nr", [3, 4, 5]),
