@@ -5,6 +5,10 @@ Words are ordered from rare to frequent by their counts in the whole corpus. A b
 then share a word with it among the first few of each, so only those are joined. Length and positional filters
 discard hopeless pairs, and the overlap of the others is counted. Everything runs as Spark expressions; only the
 templates, which the caller holds in memory, are broadcast, and no text is shuffled.
+
+A notice may be wrapped over any number of blocks, so the words around each break, its seam, join like a block.
+Neighbouring blocks are often unrelated, and a stray word of one must not complete a notice in the other. In a seam
+the words therefore count only in the template's order, and within a stretch half as long again as the template.
 """
 
 import json
@@ -18,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of ASCII digits, lower-case ASCII letters and characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 # Phrases that name a license outright, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -49,7 +53,10 @@ TEMPLATES = {
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
 
-_INDEX = "array<struct<word string, position int, template string, label string, tokens array<string>, needed int>>"
+_INDEX = (
+    "array<struct<word string, position int, template string, label string, tokens array<string>, needed int,"
+    " wording array<string>, stretch int>>"
+)
 
 
 def scan_licenses(
@@ -59,14 +66,14 @@ def scan_licenses(
     threshold: float = 0.9,
     block_separator: str = "\n",
 ) -> DataFrame:
-    """Per row, where the ``phrases`` stand word for word and which ``templates`` its blocks meet.
+    """Per row, where the ``phrases`` stand word for word and which ``templates`` its blocks and seams meet.
 
     Returns ``doc_id``, ``n_words``, ``places`` (an array of the first ``word``, from 0, and the ``label`` of each
     phrase found), the distinct sorted ``labels`` of phrases and templates, and ``score``: 1 with a phrase, else the
     best containment of a template met, else 0. Texts of any length are read in full; null counts as empty.
     Repeated rows get the same answer, and rows without id are searched for phrases only. No rows give no rows.
     """
-    matches = matching_blocks(docs, templates, threshold, block_separator).groupBy("doc_id")
+    matches = _matches(docs, templates, threshold, block_separator).groupBy("doc_id")
     matches = matches.agg(F.collect_set("label").alias("met"), F.max("containment").alias("containment"))
 
     nowhere = F.array().cast("array<struct<word: bigint, label: string>>")
@@ -88,20 +95,31 @@ def matching_blocks(
     """Every block that holds at least ``threshold`` of a template's distinct words, once for each such template.
 
     ``templates`` map a notice to its label. ``block_separator`` is a regular expression; by default blocks are lines.
-    Returns ``doc_id``, ``block`` (from 0), ``template``, ``label`` and ``containment``.
+    Returns ``doc_id``, ``block`` (from 0), ``template``, ``label`` and ``containment``. A notice that no
+    single block holds is left to ``scan_licenses``.
     """
+    return _matches(docs, templates, threshold, block_separator).where(F.isnull("seam")).drop("seam")
+
+
+def _matches(docs: DataFrame, templates: Mapping[str, str], threshold: float, block_separator: str) -> DataFrame:
+    """The matching blocks, and the matching seams with their words in ``seam``. Several may hold the same notice."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie in (0, 1], unlike {threshold}")
-    blocks = docs.select("doc_id", F.posexplode(F.split("text", block_separator)).alias("block", "text"))
-    blocks = blocks.select("doc_id", "block", _words(F.col("text")).alias("words"))
-    order = _rarest_first(blocks, {word for template in templates for word in _words_of(template)})
+    texts = docs.select("doc_id", F.transform(F.split("text", block_separator), _words).alias("blocks"))
+    texts = texts.withColumn("words", F.flatten("blocks"))
+    order = _rarest_first(texts, {word for template in templates for word in _words_of(template)})
     entries = _prefix_index(templates, order, threshold)
     index = docs.sparkSession.range(1).select(F.inline(_constant(entries, _INDEX)))
 
-    # Words of no template add to no overlap, so a block is reduced to its template words, in the global order.
     has_rare_word = F.exists("words", lambda word: word.isin(sorted({entry["word"] for entry in entries})))
+    whole = F.transform("blocks", lambda words, number: _block(number, words, is_seam=False))
+    seams = _seams(reach=max((entry["stretch"] for entry in entries), default=1) - 1)
+    blocks = texts.select("doc_id", F.inline(F.when(has_rare_word, F.concat(whole, seams))))
+
+    # Words of no template add to no overlap, so a block is reduced to its template words, in the global order.
     ordered = F.when(has_rare_word, F.array_intersect(_constant(order, "array<string>"), "words"))
-    reduced = blocks.select("doc_id", "block", F.coalesce(ordered, F.array()).alias("present"))
+    seam = F.when(F.col("is_seam"), F.col("words")).alias("seam")
+    reduced = blocks.select("doc_id", "block", seam, F.coalesce(ordered, F.array()).alias("present"))
     least_needed = min((entry["needed"] for entry in entries), default=1)
     prefix = F.slice("present", 1, F.greatest(F.size("present") - least_needed + 1, F.lit(0)))
     probes = reduced.select("*", F.posexplode(prefix).alias("block_position", "word"))
@@ -112,13 +130,47 @@ def matching_blocks(
     candidates = probes.join(F.broadcast(index), "word").where(long_enough & enough_left)
     # A pair may share several prefix words. It counts only at the first, which saves a shuffle to drop repeats.
     common = F.array_intersect("tokens", "present")
-    verified = candidates.where((F.size(common) >= needed) & (F.get(common, 0) == F.col("word")))
-    containment = (F.size(common) / F.size("tokens")).alias("containment")
-    return verified.select("doc_id", "block", "template", "label", containment)
+    verified = (F.size(common) >= needed) & (F.get(common, 0) == F.col("word"))
+    overlap = F.when(~verified, 0).when(F.isnull("seam"), F.size(common)).otherwise(_overlap_in_order())
+    containment = (overlap / F.size("tokens")).alias("containment")
+    return candidates.where(overlap >= needed).select("doc_id", "block", "template", "label", containment, "seam")
+
+
+def _block(number: Column, words: Column, is_seam: bool) -> Column:
+    return F.struct(number.alias("block"), words.alias("words"), F.lit(is_seam).alias("is_seam"))
+
+
+def _seams(reach: int) -> Column:
+    """For each of the ``blocks`` that has words, the ``words`` of the text within ``reach`` of its end."""
+
+    def numbered_end(words: Column, number: Column) -> Column:
+        return F.transform(words, lambda _, i: F.when(i == F.size(words) - 1, number))
+
+    def seam(number: Column, last: Column) -> Column:
+        before = F.least(last + 1, F.lit(reach))
+        around = F.slice("words", last + 2 - before, before + reach)
+        return F.when(number.isNotNull() & (last + 1 < F.size("words")), _block(number, around, is_seam=True))
+
+    return F.array_compact(F.transform(F.flatten(F.transform("blocks", numbered_end)), seam))
+
+
+def _overlap_in_order() -> Column:
+    """The length of the longest common subsequence of ``wording`` and any ``stretch`` words in a row of ``seam``."""
+
+    def extend(lengths: Column, place: Column) -> Column:
+        # lengths[n] is the best so far that uses only the first n words of the wording, which are distinct.
+        return F.transform(lengths, lambda best, n: F.greatest(best, F.when(n >= place, F.get(lengths, place - 1) + 1)))
+
+    def overlap(start: Column) -> Column:
+        words = F.slice("seam", start, "stretch")
+        places = F.array_remove(F.transform(words, lambda word: F.array_position("wording", word).cast("int")), 0)
+        return F.array_max(F.aggregate(places, F.array_repeat(F.lit(0), F.size("wording") + 1), extend))
+
+    return F.array_max(F.transform(F.sequence(F.lit(1), F.size("seam")), overlap))
 
 
-def _rarest_first(blocks: DataFrame, vocabulary: set[str]) -> list[str]:
-    occurrences = blocks.select(F.explode_outer("words").alias("word")).where(F.col("word").isin(sorted(vocabulary)))
+def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
+    occurrences = texts.select(F.explode_outer("words").alias("word")).where(F.col("word").isin(sorted(vocabulary)))
     counts = dict(occurrences.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
@@ -127,9 +179,11 @@ def _prefix_index(templates: Mapping[str, str], order: list[str], threshold: flo
     """An entry for each of a template's rarest words, of which a block that meets it cannot lack all."""
     ranks, entries = {word: rank for rank, word in enumerate(order)}, []
     for template, label in templates.items():
-        tokens = sorted(set(_words_of(template)), key=ranks.get)
+        words = _words_of(template)
+        tokens = sorted(set(words), key=ranks.get)
         needed = math.ceil(Fraction(threshold).limit_denominator(1_000_000) * len(tokens))
         about = {"template": template, "label": label, "tokens": tokens, "needed": needed}
+        about |= {"wording": list(dict.fromkeys(words)), "stretch": len(words) * 3 // 2}
         entries += [{"word": tokens[i], "position": i, **about} for i in range(len(tokens) - needed + 1)]
     return entries
 
@@ -146,7 +200,10 @@ def _places(phrase: str, label: str) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+    # Only ASCII capitals are lowered. Where there is nothing but ASCII, ``lower`` does that much faster.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def _words_of(text: str) -> list[str]:

@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -59,6 +60,31 @@ def test_the_filters_lose_no_block(spark, percent):
     assert_rows(matching_blocks(documents(spark, rows), templates, percent / 100), expected)
 
 
+def test_a_notice_is_found_however_it_is_wrapped(spark):
+    cases = [
+        (line_end.join(textwrap.wrap(f"{prose(1, lead)} {template} {prose(2, lead)}", width)), label)
+        for template, label in TEMPLATES.items()
+        for width in (14, 25, 40, 70)
+        for lead, line_end in ((0, "\n"), (30, "\r\n * "), (3, "\n\n"))
+    ]
+    found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]), phrases={}).collect()
+    assert len(found) == len(cases)
+    assert [cases[row.doc_id] for row in found if cases[row.doc_id][1] not in row.labels or row.score < 1] == []
+
+
+def test_a_wrapped_notice_may_vary_but_is_not_pieced_together_from_stray_words(spark):
+    # The texts are made up.
+    cases = [
+        (1, "This is free and\nunencumbered code released\ninto the public domain", ["unlicense"], 10 / 11),
+        (2, "It is licensed under a Creative\nCommons Attribution 4.0 International\nLicense.", ["cc-by"], 1.0),
+        (3, "Komm mit.\nLicensed under the Apache License, Version 2.0.\nMit Dank.", ["apache-2.0"], 1.0),
+        (4, "GNU General Public License, version 3\nThe story goes on in part 2.", ["gpl", "gpl-3.0"], 1.0),
+        (5, "Permission is hereby granted,\nfree of charge, to nobody", [], 0.0),
+    ]
+    found = scan_licenses(documents(spark, cases)).select("doc_id", "labels", "score")
+    assert_rows(found, [(doc_id, *result) for doc_id, _, *result in cases])
+
+
 def test_odd_rows(spark):
     cases = [
         (1, None, 0, [], [], 0.0),
