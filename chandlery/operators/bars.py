@@ -11,6 +11,7 @@ from chandlery.functions.times import calendar_start, period_number, period_star
 from chandlery.intervals import MINUTE, MONTH, WEEK, Interval, has_interval
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.keys import last_per_key
+from chandlery.operators.tasks import in_bounded_tasks
 from chandlery.schemas import BARS, CANDLE_VALUES, DATE, INT, PRICE_COLUMNS
 
 _CALENDAR_UNITS = {WEEK: "week", MONTH: "month"}
@@ -24,7 +25,7 @@ def bar_start(time: Column, interval: Interval) -> Column:
 
 
 def resample(candles: DataFrame, source: Interval, targets: Sequence[Interval]) -> DataFrame:
-    """Bars of each of the ``targets`` from the candles of the ``source`` interval, in one scan and one shuffle.
+    """Bars of each of the ``targets`` from the candles of the ``source`` interval, all in one shuffle.
 
     A bar has the first open, the greatest high, the least low, the last close and the summed volume of its
     ``source_candles``. Unfinished bars appear; empty ones do not.
@@ -41,7 +42,7 @@ def resample(candles: DataFrame, source: Interval, targets: Sequence[Interval])
         # shuffled instead of the bars, into stretches of time that no bar crosses.
         stretch = timedelta(minutes=math.lcm(*(target.length // timedelta(minutes=1) for target in targets)))
         groups.append("stretch")
-        rows = rows.withColumn("stretch", period_number(time, stretch)).repartition(*groups)
+        rows = in_bounded_tasks(rows.withColumn("stretch", period_number(time, stretch)), *groups, growth=len(targets))
 
     bars = [F.struct(F.lit(t.code).alias("interval_type"), bar_start(time, t).alias("bar_start")) for t in targets]
     return (
