@@ -10,6 +10,7 @@ from chandlery.functions.times import at
 from chandlery.intervals import INTERVALS, Interval, has_interval, per_interval
 from chandlery.operators import rules
 from chandlery.operators.keys import last_per_key
+from chandlery.operators.tasks import in_bounded_tasks
 from chandlery.schemas import CANDLE_KEY, CANDLE_VALUES, DELIVERY, PRICE, PRICE_COLUMNS, SERIES_KEY
 
 FEED_ORDER = ("received_at", "feed_id")
@@ -43,7 +44,7 @@ def to_candles(accepted: DataFrame, now: datetime) -> DataFrame:
 
 def prices_as_text(feed: DataFrame) -> DataFrame:
     """Each delivery once, with its prices as exact decimal text for export."""
-    deliveries = feed.select("feed_id", *CANDLE_KEY, *CANDLE_VALUES).distinct()
+    deliveries = in_bounded_tasks(feed.select("feed_id", *CANDLE_KEY, *CANDLE_VALUES), "feed_id").distinct()
     return deliveries.select(
         "feed_id",
         *CANDLE_KEY,

@@ -9,7 +9,8 @@ from chandlery.functions.times import at
 from chandlery.intervals import HOUR, MINUTE, parse_interval
 from chandlery.operators import tasks
 from chandlery.operators.bars import resample
-from tests.rows import NOW, candle
+from chandlery.operators.candles import prices_as_text
+from tests.rows import NOW, candle, feed_candle
 
 ROWS = 12_000
 ROWS_PER_TASK = 500
@@ -33,3 +34,9 @@ def task_sizes(rows):
 def test_bars_of_several_intervals_are_built_in_tasks_of_bounded_size(frames):
     sizes = task_sizes(resample(every_minute(frames.candles(candle("A", NOW))), MINUTE, [parse_interval("2min"), HOUR]))
     assert sum(sizes) == ROWS // 2 + ROWS // 60 and max(sizes) <= ROWS_PER_TASK
+
+
+def test_repeated_deliveries_are_dropped_in_tasks_of_bounded_size(frames):
+    feed = every_minute(frames.candle_feed(feed_candle(1, "A", NOW))).withColumn("feed_id", F.col("id"))
+    sizes = task_sizes(prices_as_text(feed.union(feed)))
+    assert sum(sizes) == ROWS and max(sizes) <= ROWS_PER_TASK
