@@ -57,7 +57,8 @@ def revisions(feed: DataFrame) -> DataFrame:
     """The keys that were delivered more than once. ``versions`` is 1 if the candle never changed."""
     values = F.struct(*[quotation_value(F.col(name)).alias(name) for name in PRICE_COLUMNS], _volume())
     timed = feed.where(F.col("candle_time").isNotNull())
-    deliveries = timed.select(*CANDLE_KEY, *FEED_ORDER, values.alias("version")).distinct()
+    shared = in_bounded_tasks(timed.select(*CANDLE_KEY, *FEED_ORDER, *CANDLE_VALUES), "feed_id")
+    deliveries = shared.select(*CANDLE_KEY, *FEED_ORDER, values.alias("version")).distinct()
     keys = deliveries.groupBy("figi", "candle_time", "interval_type").agg(
         F.count("*").alias("deliveries"),
         F.size(F.collect_set("version")).cast("long").alias("versions"),

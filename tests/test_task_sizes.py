@@ -9,7 +9,7 @@ from chandlery.functions.times import at
 from chandlery.intervals import HOUR, MINUTE, parse_interval
 from chandlery.operators import tasks
 from chandlery.operators.bars import resample
-from chandlery.operators.candles import prices_as_text
+from chandlery.operators.candles import prices_as_text, revisions
 from tests.rows import NOW, candle, feed_candle
 
 ROWS = 12_000
@@ -40,3 +40,12 @@ def test_repeated_deliveries_are_dropped_in_tasks_of_bounded_size(frames):
     feed = every_minute(frames.candle_feed(feed_candle(1, "A", NOW))).withColumn("feed_id", F.col("id"))
     sizes = task_sizes(prices_as_text(feed.union(feed)))
     assert sum(sizes) == ROWS and max(sizes) <= ROWS_PER_TASK
+
+
+def test_revisions_hold_no_deliveries_before_they_are_in_tasks_of_bounded_size(frames):
+    rows = every_minute(frames.candle_feed(*[feed_candle(1, "A", NOW)] * 2, feed_candle(2, "A", NOW, 5)))
+    revised = revisions(rows.withColumn("feed_id", F.col("feed_id") * ROWS + F.col("id")))
+    first_shuffle = revised._jdf.queryExecution().executedPlan().toString().rpartition("Exchange hashpartitioning")[2]
+
+    assert "Aggregate" not in first_shuffle and f", {3 * ROWS // ROWS_PER_TASK})" in first_shuffle.splitlines()[0]
+    assert revised.groupBy("deliveries", "versions").count().collect() == [(2, 2, ROWS)]
