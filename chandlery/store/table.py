@@ -3,8 +3,10 @@
 import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping
+from itertools import accumulate
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -106,9 +108,9 @@ class Table:
         """
         total = sum(sizes.values()) if sizes else 0
         file_rows = min(max(total // (2 * self.spark.sparkContext.defaultParallelism), LEAST_FILE_ROWS), MOST_FILE_ROWS)
-        # File counts are powers of two, so that thousands of partitions need only a few cases.
-        counts = {part: 2 ** math.ceil(math.log2(max(size / file_rows, 1))) for part, size in (sizes or {}).items()}
-        self.overwrite_as_files(rows, counts, math.ceil(total / file_rows))
+        counts = {part: max(math.ceil(size / file_rows), 1) for part, size in (sizes or {}).items()}
+        largest_first = sorted(counts.items(), key=lambda item: sizes[item[0]] / item[1], reverse=True)
+        self.overwrite_as_files(rows, dict(largest_first), math.ceil(total / file_rows))
 
     def overwrite_as_files(self, rows: DataFrame, file_counts: Sizes, least_tasks: int) -> None:
         """``overwrite`` with at most so many files in each partition. Every write to a table takes this path."""
@@ -158,20 +160,26 @@ class Table:
         return spread.sortWithinPartitions(*self.partition_names, *self.spec.key)
 
     def _spread(self, rows: DataFrame, file_counts: Sizes, least_tasks: int) -> DataFrame:
-        """Shuffle so that a small partition becomes one file, while a large one is shared between many tasks."""
+        """Shuffle so that a small partition becomes one file, while a large one is shared between many tasks.
+
+        The files are dealt to the tasks in turn. Hashing would give some tasks several large files and others none.
+        """
         if self.spec.is_whole or not self.spec.key:
             return rows.hint("rebalance", *self.spec.key)
         if not file_counts:
             return rows.hint("rebalance", *self.partition_names)
-        by_file_count = defaultdict(list)
-        for partition, count in file_counts.items():
-            by_file_count[count].append(partition)
-        cases = [F.when(self.within(partitions), count) for count, partitions in by_file_count.items() if count > 1]
+        tasks = max(min(self.spark.sparkContext.defaultParallelism, len(file_counts)), least_tasks)
+        counts = list(file_counts.values())
+        if max(least_tasks, *counts) <= 1:
+            return rows.repartition(tasks, *self.partition_names)
+        columns = [*zip(*file_counts), counts, list(accumulate(counts[:-1], initial=0))]
+        deal = self.spark.createDataFrame(pa.table(columns, [*self.partition_names, "_files", "_first_file"]))
         # A series stays together for a day at a time, which compresses well and still splits the busiest one.
         stretch = [F.to_date(name) if self.spec.schema[name].dataType == TIME else name for name in self.spec.key]
-        file_no = F.pmod(F.xxhash64(*stretch), F.coalesce(*cases, F.lit(1)))
-        tasks = max(min(self.spark.sparkContext.defaultParallelism, len(file_counts)), least_tasks)
-        return rows.repartition(tasks, *self.partition_names, file_no)
+        file_no = F.col("_first_file") + F.pmod(F.xxhash64(*stretch), "_files")
+        task = F.pmod(F.coalesce(file_no, F.xxhash64(*self.partition_names)), F.lit(tasks)).cast("int")
+        dealt = rows.join(F.broadcast(deal), self.partition_names, "left").select(*rows.columns, task.alias("_task"))
+        return dealt.repartitionById(tasks, "_task").drop("_task")
 
     def _parse(self, folder: str) -> Partition:
         values = _folder_values(folder)

@@ -10,6 +10,7 @@ from chandlery.intervals import HOUR, MINUTE, parse_interval
 from chandlery.operators import tasks
 from chandlery.operators.bars import resample
 from chandlery.operators.candles import prices_as_text, revisions
+from chandlery.store import table
 from tests.rows import NOW, candle, feed_candle
 
 ROWS = 12_000
@@ -49,3 +50,13 @@ def test_revisions_hold_no_deliveries_before_they_are_in_tasks_of_bounded_size(f
 
     assert "Aggregate" not in first_shuffle and f", {3 * ROWS // ROWS_PER_TASK})" in first_shuffle.splitlines()[0]
     assert revised.groupBy("deliveries", "versions").count().collect() == [(2, 2, ROWS)]
+
+
+def test_equal_partitions_are_shared_evenly_between_the_writing_tasks(store, frames, monkeypatch):
+    monkeypatch.setattr(table, "LEAST_FILE_ROWS", ROWS_PER_TASK)
+    day = at(NOW) + F.lit(timedelta(days=1)) * (F.col("id") % 16)
+    rows = every_minute(frames.candles(candle("A", NOW)))
+    store.import_tables({"candles": rows.withColumns({"figi": F.col("id").cast("string"), "candle_time": day})})
+
+    per_task = store.candles.scan().groupBy(F.substring_index("_metadata.file_name", "-", 2)).count()
+    assert [row["count"] for row in per_task.collect()] == [ROWS // 16] * 16
