@@ -20,8 +20,9 @@ Partition = tuple[int | str, ...]
 Sizes = Mapping[Partition, int]
 
 # A partition is split once it exceeds a number of rows that keeps all cores busy, within these bounds.
+# A task sorts the rows that it writes, so the upper bound also limits its memory.
 LEAST_FILE_ROWS = 25_000
-MOST_FILE_ROWS = 5_000_000
+MOST_FILE_ROWS = 400_000
 
 # Marks a folder that is no longer part of its table and that the store's owner may delete.
 DROPPED_MARK = "_DROPPED"

@@ -60,3 +60,10 @@ def test_equal_partitions_are_shared_evenly_between_the_writing_tasks(store, fra
 
     per_task = store.candles.scan().groupBy(F.substring_index("_metadata.file_name", "-", 2)).count()
     assert [row["count"] for row in per_task.collect()] == [ROWS // 16] * 16
+
+
+def test_a_very_large_write_gets_more_tasks_and_not_larger_ones(store, frames, monkeypatch):
+    planned = []
+    monkeypatch.setattr(table.Table, "overwrite_as_files", lambda *arguments: planned.append(arguments[2:4]))
+    store.candles.overwrite(frames.candles(), {(202401, "daily"): 120_000_000})
+    assert planned == [({(202401, "daily"): 300}, 300)]
