@@ -1,5 +1,6 @@
 """Joining a large, skewed table to one that has a row per key, such as candles to instruments."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -15,6 +16,11 @@ _HOT_KEYS = 512
 _MOST_SALTS = 1024
 _BYTES_PER_FIELD = 16
 
+# A key sets one bit in each word of its block of the Bloom filter, which holds at most 64 MB of words.
+_BLOCK_WORDS = 8
+_KEYS_PER_BLOCK = 48
+_MOST_BLOCKS = 1 << 20
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``lookup`` (inner, left, semi or anti) without sending a busy key to one task.
@@ -32,6 +38,32 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return facts.join(F.broadcast(lookup), on, how)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, count: int, known: Column | None = None) -> list[DataFrame]:
+    """The ``rows`` that may have one of about ``count`` ``keys``, and all the others, without shuffling either.
+
+    A Bloom filter decides, so the first part has every match and a few more rows; ever more beyond 50 million keys.
+    A condition that is ``known`` to hold for all keys narrows its scan. With broadcasts off it decides alone.
+    """
+    known = F.lit(True) if known is None else known
+    if not may_broadcast(rows.sparkSession, 0):
+        return [rows.where(known), rows.where(~known | known.isNull())]
+    blocks = min(max(math.ceil(count / _KEYS_PER_BLOCK), 1), _MOST_BLOCKS)
+    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys.columns]).alias("_digest")
+    # The digest's upper 48 bits choose the bits, six for each word.
+    bits = {f"_word{n}": f"shiftleft(1L, int(shiftright(_digest, {16 + 6 * n}) & 63))" for n in range(_BLOCK_WORDS)}
+    block = f"pmod(hash(_digest), {blocks})"
+    words = checkpointed(
+        keys.select(digest)
+        .repartition(F.expr(block))
+        .groupBy(F.expr(block).alias("_block"))
+        .agg(*[F.expr(f"bit_or({bit})").alias(word) for word, bit in bits.items()])
+    )
+    is_set = F.expr(" AND ".join([f"{block} = _block", *[f"({word} & {bit}) <> 0" for word, bit in bits.items()]]))
+    near = rows.where(known).select("*", digest).join(F.broadcast(words), is_set, "semi")
+    far = rows.select("*", digest).join(F.broadcast(words), is_set & known, "anti")
+    return [near.drop("_digest"), far.drop("_digest")]
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and say whether they are small enough to broadcast."""
     return may_broadcast(rows.sparkSession, rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0)

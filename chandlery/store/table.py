@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from chandlery import files
 from chandlery.functions.literals import sql_literal
+from chandlery.runtime import session_setting
 from chandlery.schemas import TIME
 from chandlery.store.layout import TableSpec
 
@@ -24,6 +26,9 @@ Sizes = Mapping[Partition, int]
 LEAST_FILE_ROWS = 25_000
 MOST_FILE_ROWS = 400_000
 
+# Rows that are written without a shuffle are read in pieces of about that size too.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "12m", "spark.sql.files.openCostInBytes": "256k"}
+
 # Marks a folder that is no longer part of its table and that the store's owner may delete.
 DROPPED_MARK = "_DROPPED"
 _RECOVERED_MARK = "_RECOVERED"
@@ -51,7 +56,7 @@ class Table:
         partitions = ", ".join(f"{column.name} {column.type}" for column in self.spec.partitions)
         statement = (
             f"CREATE TABLE {self.name} ({self.spec.schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitions})"
+            f"OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd') PARTITIONED BY ({partitions})"
         )
         if self.external:
             files.make_folder(self.spark, self.location)
@@ -102,20 +107,30 @@ class Table:
         ]
         return F.expr(" OR ".join(alternatives) or "false")
 
-    def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
+    def overwrite(self, rows: DataFrame, sizes: Sizes | None = None, laid_out: DataFrame | None = None) -> None:
         """Replace every partition for which there are ``rows``; they may be read from this very table.
 
         If the job fails, the table stays as it was. ``sizes``, even rough ones, let the work be shared evenly.
+        Further rows that are ``laid_out`` by partition in well-filled files are written by the tasks that read them.
         """
         total = sum(sizes.values()) if sizes else 0
         file_rows = min(max(total // (2 * self.spark.sparkContext.defaultParallelism), LEAST_FILE_ROWS), MOST_FILE_ROWS)
         counts = {part: max(math.ceil(size / file_rows), 1) for part, size in (sizes or {}).items()}
         largest_first = sorted(counts.items(), key=lambda item: sizes[item[0]] / item[1], reverse=True)
-        self.overwrite_as_files(rows, dict(largest_first), math.ceil(total / file_rows))
-
-    def overwrite_as_files(self, rows: DataFrame, file_counts: Sizes, least_tasks: int) -> None:
-        """``overwrite`` with at most so many files in each partition. Every write to a table takes this path."""
-        self._arranged(rows, file_counts, least_tasks).write.insertInto(self.name, overwrite=True)
+        self.overwrite_as_files(rows, dict(largest_first), math.ceil(total / file_rows), laid_out)
+
+    def overwrite_as_files(
+        self, rows: DataFrame, file_counts: Sizes, least_tasks: int, laid_out: DataFrame | None = None
+    ) -> None:
+        """``overwrite`` with ``rows`` in at most so many files per partition. Every write takes this path."""
+        rows = self._spread(self._in_table_columns(rows), file_counts, least_tasks)
+        with ExitStack() as settings:
+            if laid_out is not None:
+                rows = rows.union(self._in_table_columns(laid_out))
+                for name, value in _SMALL_SPLITS.items():
+                    settings.enter_context(session_setting(rows.sparkSession, name, value))
+            # Sorted by key, so that readers can skip most of a file by its statistics.
+            rows.sortWithinPartitions(*self.partition_names, *self.spec.key).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
     def finish_interrupted_overwrite(self) -> None:
@@ -150,15 +165,13 @@ class Table:
         """The folders of dropped partitions that are still there. Deleting them is left to the store's owner."""
         return [f"{self.location}/{folder}" for folder in _marked_folders(self.spark, self.location)]
 
-    def _arranged(self, rows: DataFrame, file_counts: Sizes, least_tasks: int) -> DataFrame:
-        """``rows`` in the table's columns, sorted by key so that readers can skip most of a file by its statistics."""
+    def _in_table_columns(self, rows: DataFrame) -> DataFrame:
         given = {*rows.columns, *self.partition_names}
         columns = [
             field.name if field.name in given else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.scan().schema
         ]
-        spread = self._spread(self.with_partition_columns(rows).selectExpr(*columns), file_counts, least_tasks)
-        return spread.sortWithinPartitions(*self.partition_names, *self.spec.key)
+        return self.with_partition_columns(rows).selectExpr(*columns)
 
     def _spread(self, rows: DataFrame, file_counts: Sizes, least_tasks: int) -> DataFrame:
         """Shuffle so that a small partition becomes one file, while a large one is shared between many tasks.

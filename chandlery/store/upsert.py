@@ -2,6 +2,7 @@
 
 Their cost follows the incoming rows, not the table. Only partitions with incoming rows are read; a partition
 in which nothing changes is left alone, and the others are rewritten together in one staged overwrite.
+Of a large partition only the rows that may be replaced are shuffled; the rest is copied by the tasks that read it.
 """
 
 import logging
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chandlery.functions.literals import is_one_of
-from chandlery.operators.joins import fits_broadcast, may_broadcast, row_bytes
+from chandlery.operators.joins import split_by_keys
 from chandlery.operators.keys import last_per_key, sort_friendly, union_all
 from chandlery.runtime import checkpointed, concurrently
 from chandlery.store.layout import WHOLE
@@ -27,66 +28,81 @@ UPDATED = "updated"
 CONFIRMED = "confirmed"
 UNCHANGED = "unchanged"
 
-# Up to this many incoming figis are named in the scan of the stored rows; more are broadcast, if they fit.
+# Up to this many incoming figis are named in the scan of the stored rows.
 LISTED_FIGIS = 500
 
+# A partition whose files would keep fewer rows than this on average is shuffled whole, which merges them.
+LEAST_COPIED_ROWS = 5_000
+
 
 @dataclass(frozen=True)
 class Upsert:
     """An upsert that is worked out but not yet written.
 
-    ``outcomes`` has each incoming row as it would be stored, its partition columns and its ``outcome``.
+    ``compared`` has the ``outcomes``, and without an outcome those stored rows that were compared in vain.
+    ``others`` are the remaining stored rows, which no incoming row can replace.
     ``touched`` are the partitions with incoming rows, and ``occupied`` those of them that exist already.
     """
 
     table: Table
-    outcomes: DataFrame
+    compared: DataFrame
+    others: DataFrame | None
     touched: Sizes
     occupied: Collection[Partition]
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """Each incoming row as it would be stored, its partition columns and its ``outcome``."""
+        return self.compared.where("outcome IS NOT NULL").drop("_staying")
+
     def preview(self) -> DataFrame:
         """The rows that the partitions with changes will hold."""
-        return self._merged(self._changed if self.occupied else self.touched)
+        return self._merged(self._changed) if self.occupied else self.outcomes
 
     def commit(self) -> None:
         """Write all changes at once, so that a stop leaves no hole behind the last row of a series."""
-        sizes = {part: change.total for part, change in self._changed.items()} if self.occupied else self.touched
-        if sizes:
-            self.table.overwrite(self._merged(sizes), sizes)
-        log.info("%s: wrote %d partitions", self.table.name, len(sizes))
+        written = self._changed if self.occupied else self.touched
+        if self.occupied and written:
+            copied = {part for part, size in written.items() if size.others >= max(size.files, 1) * LEAST_COPIED_ROWS}
+            sizes = {part: size.compared + (0 if part in copied else size.others) for part, size in written.items()}
+            laid_out = self._others_in(copied) if copied else None
+            self.table.overwrite(self._merged(written.keys() - copied), sizes, laid_out)
+        elif written:
+            self.table.overwrite(self.outcomes, written)
+        log.info("%s: wrote %d partitions", self.table.name, len(written))
 
     @cached_property
     def _changed(self) -> dict[Partition, Row]:
-        """Per changed partition: the rows ``added``, the ``total`` afterwards, and the size of the replaced keys."""
-        table, outcome = self.table, F.col("outcome")
-        key_bytes = row_bytes(self.outcomes.select(*table.spec.key).schema).alias("key_bytes")
-        changes = self._changes.select(*table.partition_names, outcome, key_bytes)
-        stored = table.scan().where(table.within(self.occupied)).select(*table.partition_names)
+        """Per changed partition: its rows among the ``compared`` and the ``others``, and its ``files`` so far."""
+        table, names = self.table, self.table.partition_names
+        compared = self.compared.select(*names, "outcome")
+        stored = table.scan().where(table.within(self.occupied)).selectExpr(*names, "_metadata.row_index AS place")
+        is_compared = F.isnull("place")
         summary = (
-            union_all([changes, stored])
-            .groupBy(*table.partition_names)
+            union_all([compared, stored])
+            .groupBy(*names)
             .agg(
-                F.count_if(outcome == INSERTED).alias("added"),
-                F.count_if(outcome.isNull() | (outcome == INSERTED)).alias("total"),
-                F.sum(F.when(outcome != INSERTED, F.col("key_bytes")).otherwise(0)).alias("replaced_bytes"),
+                F.count_if(F.col("outcome") != UNCHANGED).alias("changes"),
+                F.count_if(is_compared).alias("compared"),
+                (F.count("place") - F.count_if(is_compared & ~F.col("outcome").eqNullSafe(INSERTED))).alias("others"),
+                F.count_if(F.col("place") == 0).alias("files"),
             )
         )
-        return {row[:-3]: row for row in summary.collect() if row.added or row.replaced_bytes}
+        return {row[: len(names)]: row for row in summary.collect() if row.changes}
 
-    @property
-    def _changes(self) -> DataFrame:
-        return self.outcomes.where(F.col("outcome") != UNCHANGED)
+    def _merged(self, whole: Collection[Partition]) -> DataFrame:
+        """The compared rows of the changed partitions as they will be stored, and the others of the ``whole`` ones."""
+        spec, compared = self.table.spec, self.compared
+        if unchanged := self.touched.keys() - self._changed.keys():
+            compared = compared.where(~self.table.within(unchanged))
+        columns = [
+            name if name in spec.key else f"if(_staying IS NULL, {name}, _staying.{name}) AS {name}"
+            for name in spec.schema.names
+        ]
+        return compared.selectExpr(*columns).union(self._others_in(whole))
 
-    def _merged(self, partitions: Collection[Partition]) -> DataFrame:
-        if not self.occupied:
-            return self.outcomes
-        table, changes = self.table, self._changes
-        key = sort_friendly(table.spec.key, table.spec.schema)
-        replaced = changes.where(F.col("outcome") != INSERTED).select(*key)
-        if may_broadcast(table.spark, sum(change.replaced_bytes for change in self._changed.values())):
-            replaced = F.broadcast(replaced)
-        remaining = table.read(table.within(partitions)).join(replaced, key, "anti")
-        return remaining.unionByName(changes.selectExpr(*table.spec.schema.names))
+    def _others_in(self, partitions: Collection[Partition]) -> DataFrame:
+        return self.others.where(self.table.within(partitions)).selectExpr(*self.table.spec.schema.names)
 
 
 def prepare_upsert(
@@ -103,16 +119,17 @@ def prepare_upsert(
     If the incoming keys, or some more, are cheaper to get from other rows, pass those as ``keys``.
     """
     if table.spec.is_whole:
-        touched, occupied, stored = {WHOLE: 0}, table.partitions(), table.read()
+        touched, occupied = {WHOLE: 0}, table.partitions()
     else:
         keys = (incoming if keys is None else keys).select(*table.spec.key).dropna()
-        touched, occupied, stored = _candidates(table, keys)
-    if occupied:
-        outcomes = checkpointed(table.with_partition_columns(_compare(table, incoming, stored, keep, by_delivery)))
-    else:
+        touched, existing = concurrently(table.spark, lambda: table.sizes_of(keys), table.partitions)
+        occupied = touched.keys() & existing
+    if not occupied:
         inserted = incoming.selectExpr(*table.spec.schema.names, f"'{INSERTED}' AS outcome")
-        outcomes = table.with_partition_columns(inserted)
-    return Upsert(table, outcomes, touched, occupied)
+        return Upsert(table, table.with_partition_columns(inserted), None, touched, occupied)
+    stored, others = _candidates(table, keys, sum(touched.values()), occupied)
+    compared = checkpointed(table.with_partition_columns(_compare(table, incoming, stored, keep, by_delivery)))
+    return Upsert(table, compared, others, touched, occupied)
 
 
 def upsert(
@@ -145,22 +162,17 @@ def replace_rows(table: Table, rows: DataFrame, partitions: Collection[Partition
     combine_into(table, rows, partitions, lambda both: last_per_key(both, table.spec.key, ["is_new"]))
 
 
-def _candidates(table: Table, keys: DataFrame) -> tuple[Sizes, set[Partition], DataFrame]:
-    """The partitions of ``keys``, those of them that exist, and their stored rows of the same figis.
+def _candidates(table: Table, keys: DataFrame | None, count: int, occupied: Collection[Partition]) -> list[DataFrame]:
+    """The stored rows that may have one of the ``keys``, and the others.
 
-    Backfilling a few instruments touches every month, and must not shuffle the history of all the others.
+    Backfilling a few instruments or correcting a few candles touches every month, and must not shuffle the history.
     """
-    figis = keys.select("figi").distinct()
-    touched, listed, existing = concurrently(
-        table.spark, lambda: table.sizes_of(keys), lambda: figis.take(LISTED_FIGIS + 1), table.partitions
-    )
-    occupied = touched.keys() & existing
-    stored = table.read(table.within(occupied))
-    if len(listed) <= LISTED_FIGIS:
-        stored = stored.where(is_one_of("figi", [row.figi for row in listed]))
-    elif occupied and fits_broadcast(figis):
-        stored = stored.join(F.broadcast(figis), "figi", "semi")
-    return touched, occupied, stored
+    if table.spec.is_whole:
+        return [table.scan(), table.scan().where(F.lit(False))]
+    figis = [row.figi for row in keys.select("figi").distinct().take(LISTED_FIGIS + 1)]
+    listed = is_one_of("figi", figis) if len(figis) <= LISTED_FIGIS else None
+    candidates, others = split_by_keys(table.scan(), keys, count, listed)
+    return [candidates.where(table.within(occupied)), others]
 
 
 def _compare(table: Table, incoming: DataFrame, stored: DataFrame, keep: Sequence[str], by_delivery: bool) -> DataFrame:
@@ -169,10 +181,13 @@ def _compare(table: Table, incoming: DataFrame, stored: DataFrame, keep: Sequenc
     old = stored.selectExpr(*key, "true AS is_stored", *[f"{name} AS old_{name}" for name in others])
 
     is_same = F.expr(" AND ".join(f"{name} <=> old_{name}" for name in others if name not in (*keep, "delivery")))
-    outcome = F.when(F.col("is_stored").isNull(), INSERTED)
+    outcome = F.when(F.col("is_incoming").isNull(), None).when(F.col("is_stored").isNull(), INSERTED)
     if by_delivery:
         outcome = outcome.when(F.col("old_delivery") >= F.col("delivery"), UNCHANGED)
     outcome = outcome.when(~is_same, UPDATED).otherwise(CONFIRMED if by_delivery else UNCHANGED)
 
     columns = [f"if(is_stored, old_{name}, {name}) AS {name}" if name in keep else name for name in names]
-    return incoming.join(old, key, "left").withColumn("outcome", outcome).selectExpr(*columns, "outcome")
+    old_values = ", ".join(f"old_{name} AS {name}" for name in others)
+    staying = f"if(outcome <> '{UNCHANGED}', NULL, struct({old_values})) AS _staying"
+    both = incoming.withColumn("is_incoming", F.lit(True)).join(old, key, "full")
+    return both.withColumn("outcome", outcome).selectExpr(*columns, "outcome", staying)

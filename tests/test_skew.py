@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chandlery.operators.joins import lookup_join, may_broadcast
+from chandlery.operators.joins import lookup_join, may_broadcast, split_by_keys
 from chandlery.operators.keys import last_per_key, with_new_ids
 from chandlery.operators.timeline import Timeline
 from tests.compare import assert_rows, rows_of
@@ -113,3 +113,12 @@ def test_new_ids_are_distinct_and_independent_of_partitioning(spark):
     ids = dict(with_new_ids(keys, ["key"], above=77).collect())
     assert len(set(ids.values())) == 10_000 and min(ids.values()) > 77
     assert ids == dict(with_new_ids(keys.repartition(3), ["key"], above=77).collect())
+
+
+@pytest.mark.parametrize("count, most", [(600, 800), (1, 5000)])
+def test_a_split_by_keys_loses_no_row_and_no_match_however_full_its_filter_is(spark, facts, count, most):
+    keys = spark.range(600).select(F.col("id").cast("int"))
+    near, far = split_by_keys(facts, keys, count, F.col("id") < 5000)
+
+    assert_rows(near.union(far), rows_of(facts))
+    assert far.where("id < 600").isEmpty() and near.count() <= most

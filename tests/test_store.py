@@ -11,7 +11,7 @@ from chandlery.jobs import maintenance
 from chandlery.operators.candles import to_candles
 from chandlery.runtime import shared_folder
 from chandlery.store import Store
-from chandlery.store.table import LEAST_FILE_ROWS
+from chandlery.store.table import LEAST_FILE_ROWS, Table
 from chandlery.store.upsert import upsert
 from tests.compare import assert_rows
 from tests.rows import EARLIER, NOW, candle, closes, data_files, feed_candle, reopened, t
@@ -236,3 +236,24 @@ def test_compaction_merges_small_files_and_nothing_else(filled, frames):
     assert closes(filled) == before and data_files(filled.candles, "month=202401") == untouched
     summary = maintenance.file_summary(filled.candles).select("month", "rows", "files")
     assert_rows(summary, [(202401, 1, 1), (202402, 2, 1), (202403, 1, 1), (202404, 1, 1)])
+
+
+@pytest.fixture
+def shuffled_for_writing(monkeypatch):
+    """The number of rows that each write has shuffled."""
+    counts, spread = [], Table._spread
+
+    def counting(table, rows, *arguments):
+        counts.append(rows.count())
+        return spread(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_spread", counting)
+    return counts
+
+
+def test_a_correction_does_not_shuffle_the_rest_of_a_large_partition(crowded, frames, shuffled_for_writing):
+    merge(crowded, frames, feed_candle(1, "FILLER", "2024-01-10", 7), feed_candle(2, "A", "2024-01-10", 1))
+
+    assert sum(shuffled_for_writing) < 100
+    january = crowded.candles.read(F.col("month") == 202401).groupBy("figi", "close_price").count()
+    assert_rows(january, [("A", 1, 1), ("FILLER", 1, LEAST_FILE_ROWS), ("FILLER", 7, 1)])
