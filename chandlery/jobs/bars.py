@@ -18,7 +18,7 @@ def rebuild_bars(store: Store, interval: Interval) -> None:
     """Build the table of ``interval`` bars afresh from all live and archived minutes."""
     store.recover()
     table = store.table(layout.derived_bars(interval))
-    table.replace(table.partitions(), resample(store.read_candles([MINUTE]), MINUTE, [interval]))
+    table.replace(table.partitions(), checkpointed(resample(store.read_candles([MINUTE]), MINUTE, [interval])))
     for stale in store.existing(layout.stale_bars(interval)):
         stale.drop(stale.partitions())
 

@@ -117,11 +117,18 @@ class Store:
         return [(self.candles, F.lit(True))]
 
     def move_to_archive(self, partitions: Collection[Partition]) -> None:
-        """Merge partitions of the live candles into the archive, and only then drop them."""
+        """Merge partitions of the live candles into the archive, and only then drop them.
+
+        Those that the archive lacks are copied as they lie, without a comparison or a shuffle.
+        """
         if partitions:
-            moving = self.candles.read(self.candles.within(partitions))
-            upsert(self.table(layout.CANDLES_ARCHIVE), moving, keep=["created_at"])
-            self.candles.drop(partitions)
+            live, archive = self.candles, self.table(layout.CANDLES_ARCHIVE)
+            shared = archive.partitions().intersection(partitions)
+            if shared:
+                upsert(archive, live.read(live.within(shared)), keep=["created_at"])
+            if new := set(partitions) - shared:
+                archive.overwrite(live.read(F.lit(False)), None, live.read(live.within(new)))
+            live.drop(partitions)
 
     def read_candles(
         self, intervals: Sequence[Interval] = (), since: datetime | None = None, until: datetime | None = None

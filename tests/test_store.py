@@ -257,3 +257,11 @@ def test_a_correction_does_not_shuffle_the_rest_of_a_large_partition(crowded, fr
     assert sum(shuffled_for_writing) < 100
     january = crowded.candles.read(F.col("month") == 202401).groupBy("figi", "close_price").count()
     assert_rows(january, [("A", 1, 1), ("FILLER", 1, LEAST_FILE_ROWS), ("FILLER", 7, 1)])
+
+
+def test_months_that_the_archive_lacks_move_there_without_a_shuffle(filled, shuffled_for_writing):
+    before = closes(filled)
+    maintenance.archive_months(filled, t("2024-04-01"))
+
+    assert sum(shuffled_for_writing) == 0
+    assert closes(filled) == before and [table.read().count() for table in filled.candle_tables()] == [3, 1]
