@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.times import calendar_start, period_number, period_start, periods_between
 from chandlery.intervals import MINUTE, MONTH, WEEK, Interval, has_interval
-from chandlery.operators.joins import lookup_join
+from chandlery.operators.joins import fits_broadcast, split_by_keys
 from chandlery.operators.keys import last_per_key
 from chandlery.operators.tasks import in_bounded_tasks
 from chandlery.schemas import BARS, CANDLE_VALUES, DATE, INT, PRICE_COLUMNS
@@ -62,10 +62,13 @@ def resample(candles: DataFrame, source: Interval, targets: Sequence[Interval])
 
 
 def resample_some(minutes: DataFrame, bars: DataFrame, interval: Interval) -> DataFrame:
-    """Just the ``bars`` named by figi and ``candle_time``. Other minutes are dropped before anything is aggregated."""
+    """Just the ``bars`` named by figi and ``candle_time``. Minutes are read once, and only bars are shuffled."""
     placed = minutes.withColumn("bar", bar_start(F.col("candle_time"), interval))
-    needed = lookup_join(placed, bars.select("figi", F.col("candle_time").alias("bar")), ["figi", "bar"], "semi")
-    return resample(needed, MINUTE, [interval])
+    wanted = bars.select("figi", F.col("candle_time").alias("bar"))
+    if fits_broadcast(wanted):
+        return resample(placed.join(F.broadcast(wanted), wanted.columns, "semi"), MINUTE, [interval])
+    likely, _ = split_by_keys(placed, wanted, wanted.count())
+    return resample(likely, MINUTE, [interval]).join(bars.hint("merge"), ["figi", "candle_time"], "semi")
 
 
 def minute_grid(candles: DataFrame) -> DataFrame:

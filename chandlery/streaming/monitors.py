@@ -3,6 +3,7 @@
 They describe the feed itself, so they take every figi, known or not, and leave the store's candles alone.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -44,6 +45,8 @@ def stream_hourly_bars(store: Store, feed: DataFrame, every: str | None = None)
     def save(batch: DataFrame, _: str) -> None:
         minutes = to_candles(screen_candles(batch).accepted, utc_now())
         pending = prepare_upsert(minute_table, minutes, ["created_at"], by_delivery=True, keys=batch)
+        if not pending.occupied:
+            pending = replace(pending, compared=checkpointed(pending.compared))
         changed = checkpointed(changed_bars(pending.outcomes, HOUR).drop("minutes"))
         # The bars go first. After a stop in between, the repeated batch finds the same minutes changed and
         # writes the same bars again; in the other order it would find no change and leave them stale.

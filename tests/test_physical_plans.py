@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chandlery.intervals import HOUR
+from chandlery.operators.bars import resample_some
 from chandlery.queries import analytics, archives, candles, plans, quality, universe
 from chandlery.runtime import checkpointed
 from chandlery.store.upsert import prepare_upsert
@@ -79,3 +81,10 @@ def test_an_upsert_does_not_work_out_partitions_again_for_each_day_that_it_touch
     merged = prepare_upsert(store.candles, checkpointed(revised)).preview()
     assert store.candles.partitions() == {(202401, grain) for grain in ("minute-01", "minute-09", "minute-31")}
     assert [row.volume for row in merged.collect()] == [77] * 3 and "CASE WHEN" not in plan_of(merged)
+
+
+def test_too_many_bars_to_broadcast_are_rebuilt_without_shuffling_minutes(frames, setting):
+    minutes = frames.candles(*[candle("A", f"2024-01-10 {hour}:0{n}", hour + n) for hour in (10, 12) for n in (0, 1)])
+    setting("spark.sql.autoBroadcastJoinThreshold", "1")
+    bars = resample_some(minutes, frames.candles(candle("A", "2024-01-10 12:00")), HOUR)
+    assert [(bar.open_price, bar.close_price) for bar in bars.collect()] == [(12, 13)] and "_salt" not in plan_of(bars)
