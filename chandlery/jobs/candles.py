@@ -153,7 +153,8 @@ def retry_rejected(store: Store, now: datetime) -> DataFrame:
     table = store.table(layout.REJECTED_CANDLES)
     screening = screen_candles(table.read().drop("reason"), store.instruments.read(), read_once=True)
     outcomes = prepare_candle_upsert(store, to_candles(screening.accepted, now), True, screening.offered).commit()
-    if months := table.sizes_of(table.read().subtract(screening.rejected)):
+    verdict = ["feed_id", "received_at", "reason"]
+    if months := table.sizes_of(table.read().select(*verdict).join(screening.rejected, verdict, "anti")):
         table.replace(months, table.with_partition_columns(screening.rejected).where(table.within(months)))
     return outcomes
 

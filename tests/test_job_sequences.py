@@ -209,3 +209,17 @@ def test_a_stored_id_near_the_limit_does_not_fail_a_load(store, frames):
     feed = frames.dividend_feed(*[feed_dividend(n, "A", f"202{n}-05-01") for n in range(5)])
     dividends.upsert_dividends(store, feed, NOW)
     assert store.read_dividends().select("id").distinct().count() == 7
+
+
+def test_a_retry_finds_the_months_to_rewrite_without_comparing_prices(store, frames, monkeypatch):
+    frames.fill(store, instruments=[instrument("A")])
+    candles.upsert_candles(store, frames.candle_feed(feed_candle(1, "B", NOW, 7), feed_candle(2, "C", NOW)), NOW)
+    frames.fill(store, instruments=[instrument("A"), instrument("B")])
+    quarantine, counted = store.table(layout.REJECTED_CANDLES), []
+    sizes_of = quarantine.sizes_of
+    monkeypatch.setattr(quarantine, "sizes_of", lambda rows: counted.append(rows.columns) or sizes_of(rows))
+
+    candles.retry_rejected(store, NOW)
+
+    assert "close_price" not in counted[0] and closes(store) == {("B", NOW): 7}
+    assert_rows(quarantine.read().select("figi"), [("C",)])
