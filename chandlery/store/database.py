@@ -18,6 +18,8 @@ from chandlery.store import layout
 from chandlery.store.table import Partition, Table, attach_partitions
 from chandlery.store.upsert import replace_rows, upsert
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Store:
     """The tables below one folder, registered as one database so that plain SQL can query them.
@@ -36,6 +38,10 @@ class Store:
         self._is_writer = False
         self._tables: dict[str, Table] = {}
 
+        # By default Spark lists each of thousands of partitions in a task of its own, again after every write.
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+
         folder = sql_literal(self.location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {folder} LOCATION {folder}")
 

@@ -265,3 +265,13 @@ def test_months_that_the_archive_lacks_move_there_without_a_shuffle(filled, shuf
 
     assert sum(shuffled_for_writing) == 0
     assert closes(filled) == before and [table.read().count() for table in filled.candle_tables()] == [3, 1]
+
+
+def test_partitions_are_listed_by_a_few_tasks_unless_the_session_says_otherwise(spark, setting):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    setting(name, "77")
+    Store.scratch(spark)
+    assert spark.conf.get(name) == "77"
+    spark.conf.unset(name)
+    Store.scratch(spark)
+    assert int(spark.conf.get(name)) == 2 * spark.sparkContext.defaultParallelism
