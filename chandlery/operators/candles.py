@@ -9,7 +9,7 @@ from chandlery.functions.money import quotation_as, quotation_text, quotation_va
 from chandlery.functions.times import at
 from chandlery.intervals import INTERVALS, Interval, has_interval, per_interval
 from chandlery.operators import rules
-from chandlery.operators.keys import last_per_key
+from chandlery.operators.keys import last_per_key, sort_friendly
 from chandlery.operators.tasks import in_bounded_tasks
 from chandlery.schemas import CANDLE_KEY, CANDLE_VALUES, DELIVERY, PRICE, PRICE_COLUMNS, SERIES_KEY
 
@@ -31,9 +31,14 @@ def screen_candles(feed: DataFrame, instruments: DataFrame | None = None, read_o
     return rules.screen(feed, admission, instruments, read_once)
 
 
-def to_candles(accepted: DataFrame, now: datetime) -> DataFrame:
-    """The last delivery of each key as a new candle row with its ``delivery``. Missing values count as 0."""
-    return last_per_key(accepted, CANDLE_KEY, FEED_ORDER).select(
+def to_candles(accepted: DataFrame, now: datetime, count: int | None = None) -> DataFrame:
+    """The last delivery of each key as a new candle row with its ``delivery``. Missing values count as 0.
+
+    The deliveries are counted, unless a ``count`` is given, and sorted in tasks of bounded size.
+    An upsert compares them with the stored candles in those same tasks.
+    """
+    shared = in_bounded_tasks(accepted, *sort_friendly(CANDLE_KEY, accepted.schema), count=count)
+    return last_per_key(shared, CANDLE_KEY, FEED_ORDER).select(
         *CANDLE_KEY,
         *[quotation_as(F.col(name), PRICE).alias(name) for name in PRICE_COLUMNS],
         _volume(),

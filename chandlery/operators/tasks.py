@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 250_000
 
 
-def in_bounded_tasks(rows: DataFrame, *key: str, growth: int = 1) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame, *key: str, growth: int = 1, count: int | None = None) -> DataFrame:
     """Count ``rows`` and shuffle them by ``key`` into tasks that stay the same size however many rows there are.
 
     Spark sizes tasks by compressed bytes, which say little about the memory of an aggregation that has about
     as many groups as rows. ``growth`` is the number of groups that a row is expected to make.
+    If the rows are costly to compute, pass their ``count``, or a somewhat greater one.
     """
-    tasks = math.ceil(rows.count() * growth / ROWS_PER_TASK)
+    tasks = math.ceil((rows.count() if count is None else count) * growth / ROWS_PER_TASK)
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)

@@ -43,7 +43,7 @@ def stream_hourly_bars(store: Store, feed: DataFrame, every: str | None = None)
     minute_table, hour_table = store.table(FEED_MINUTES), store.table(FEED_HOURS)
 
     def save(batch: DataFrame, _: str) -> None:
-        minutes = to_candles(screen_candles(batch).accepted, utc_now())
+        minutes = to_candles(screen_candles(batch).accepted, utc_now(), batch.count())
         pending = prepare_upsert(minute_table, minutes, ["created_at"], by_delivery=True, keys=batch)
         if not pending.occupied:
             pending = replace(pending, compared=checkpointed(pending.compared))

@@ -9,8 +9,9 @@ from chandlery.functions.times import at
 from chandlery.intervals import HOUR, MINUTE, parse_interval
 from chandlery.operators import tasks
 from chandlery.operators.bars import resample
-from chandlery.operators.candles import prices_as_text, revisions
+from chandlery.operators.candles import prices_as_text, revisions, to_candles
 from chandlery.store import table
+from chandlery.store.upsert import INSERTED, UPDATED, prepare_upsert
 from tests.rows import NOW, candle, feed_candle
 
 ROWS = 12_000
@@ -67,3 +68,15 @@ def test_a_very_large_write_gets_more_tasks_and_not_larger_ones(store, frames, m
     monkeypatch.setattr(table.Table, "overwrite_as_files", lambda *arguments: planned.append(arguments[2:4]))
     store.candles.overwrite(frames.candles(), {(202401, "daily"): 120_000_000})
     assert planned == [({(202401, "daily"): 300}, 300)]
+
+
+def test_deliveries_are_picked_and_compared_with_the_store_in_tasks_of_bounded_size(store, frames):
+    store.import_tables({"candles": frames.candles(candle("A", NOW))})
+    feed = every_minute(frames.candle_feed(feed_candle(2, "A", NOW, 5), feed_candle(1, "A", NOW, 4)))
+    outcomes = prepare_upsert(store.candles, to_candles(feed, NOW)).outcomes
+
+    assert max(task_sizes(outcomes)) <= ROWS_PER_TASK
+    assert dict(outcomes.where("close_price = 5").groupBy("outcome").count().collect()) == {
+        UPDATED: 1,
+        INSERTED: ROWS - 1,
+    }
