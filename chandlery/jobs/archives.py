@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chandlery.intervals import MINUTE
 from chandlery.operators.joins import lookup_join
 from chandlery.operators.keys import first_per_key
+from chandlery.operators.tasks import in_bounded_tasks
 from chandlery.plans.archives import needed_archives
 from chandlery.runtime import concurrently
 from chandlery.sources.archives import ArchiveContents, read_archives, with_name_parts
@@ -46,6 +47,7 @@ def save_archives(
     contents = read_archives(wanted).checkpointed()
     known = ArchiveContents(lookup_join(contents.entries, figis, ["figi"], "semi"))
     keys = known.candles().withColumn("interval_type", F.lit(MINUTE.code))
+    minutes = ArchiveContents(in_bounded_tasks(known.entries, "candle_time", "figi")).to_candles(now)
 
     corrupt = contents.corrupt_archives()
     strays = lookup_join(with_name_parts(landed), figis, ["figi"], "anti")
@@ -53,7 +55,7 @@ def save_archives(
     rejected = first_per_key(corrupt.union(strays.select(*corrupt.columns)), ["archive_id"], ["reason"])
     *_, totals = concurrently(
         store.spark,
-        lambda: prepare_candle_upsert(store, known.to_candles(now), by_delivery, keys).commit(),
+        lambda: prepare_candle_upsert(store, minutes, by_delivery, keys).commit(),
         lambda: store.quarantine(layout.REJECTED_ARCHIVES, rejected),
         lambda: store.quarantine(layout.REJECTED_ARCHIVE_LINES, contents.rejected_lines("received_at")),
         lambda: store.record("archive_totals", run, known.totals()),

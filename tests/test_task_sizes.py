@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.times import at
 from chandlery.intervals import HOUR, MINUTE, parse_interval
+from chandlery.jobs.archives import save_archives
 from chandlery.operators import tasks
 from chandlery.operators.bars import resample
 from chandlery.operators.candles import prices_as_text, revisions, to_candles
 from chandlery.store import table
+from chandlery.store.history import CandleUpsert
 from chandlery.store.upsert import INSERTED, UPDATED, prepare_upsert
-from tests.rows import NOW, candle, feed_candle
+from tests.rows import NOW, archive, candle, feed_candle, instrument, line
 
 ROWS = 12_000
 ROWS_PER_TASK = 500
@@ -80,3 +82,15 @@ def test_deliveries_are_picked_and_compared_with_the_store_in_tasks_of_bounded_s
         UPDATED: 1,
         INSERTED: ROWS - 1,
     }
+
+
+def test_archived_minutes_are_picked_and_compared_in_tasks_of_bounded_size(store, frames, monkeypatch):
+    prepared = []
+    monkeypatch.setattr(CandleUpsert, "commit", lambda pending: prepared.extend(pending.parts))
+    frames.fill(store, instruments=[instrument("A")], candles=[candle("A", NOW)])
+    lines = "".join(line(NOW - timedelta(minutes=n)) for n in range(ROWS))
+    landed = frames.candle_archives(archive(1, "A_2025.zip", lines))
+    save_archives(store, landed, landed, NOW, "run")
+
+    sizes = task_sizes(prepared[0].outcomes)
+    assert sum(sizes) == ROWS and max(sizes) <= 1.2 * ROWS_PER_TASK
