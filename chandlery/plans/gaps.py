@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chandlery.intervals import DAY, has_interval
 from chandlery.operators.joins import lookup_join
+from chandlery.operators.tasks import in_bounded_tasks
 from chandlery.runtime import checkpointed
 from chandlery.schemas import DATE
 
@@ -20,7 +21,7 @@ def missed_days(candles: DataFrame) -> DataFrame:
     # With one row per date, the calendar bounds a figi's window, not its number of candles.
     following = F.lead("day_no").over(Window.partitionBy("figi").orderBy("day_no"))
     gaps = (
-        lookup_join(stored.distinct(), calendar, ["day"])
+        lookup_join(in_bounded_tasks(stored, "figi").distinct(), calendar, ["day"])
         .select("figi", F.col("day_no").alias("gap_after"), following.alias("gap_before"))
         .where(F.col("gap_before") > F.col("gap_after") + 1)
     )

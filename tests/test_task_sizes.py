@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chandlery.functions.times import at
-from chandlery.intervals import HOUR, MINUTE, parse_interval
+from chandlery.intervals import DAY, HOUR, MINUTE, parse_interval
 from chandlery.jobs.archives import save_archives
 from chandlery.operators import tasks
 from chandlery.operators.bars import resample
 from chandlery.operators.candles import prices_as_text, revisions, to_candles
+from chandlery.plans.gaps import missed_days
 from chandlery.store import table
 from chandlery.store.history import CandleUpsert
 from chandlery.store.upsert import INSERTED, UPDATED, prepare_upsert
@@ -94,3 +95,19 @@ def test_archived_minutes_are_picked_and_compared_in_tasks_of_bounded_size(store
 
     sizes = task_sizes(prepared[0].outcomes)
     assert sum(sizes) == ROWS and max(sizes) <= 1.2 * ROWS_PER_TASK
+
+
+def test_missed_days_are_found_with_one_shuffle_into_tasks_of_bounded_size(spark):
+    figi, day = F.expr("id div 12"), F.col("id") % 12
+    stored = spark.range(ROWS).where((figi != 7) | (day != 3))
+    missed = missed_days(
+        stored.select(
+            figi.cast("string").alias("figi"),
+            (at(NOW) + F.lit(timedelta(days=1)) * day).alias("candle_time"),
+            F.lit(DAY.code).alias("interval_type"),
+        )
+    )
+    _, *shuffles = missed._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(figi")
+
+    assert len(shuffles) == 1 and f", {ROWS // ROWS_PER_TASK})" in shuffles[0].splitlines()[0]
+    assert missed.collect() == [("7", NOW.date() + timedelta(days=3), 2)]
