@@ -30,6 +30,9 @@ _LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+# About as many bytes as hold the few hundred thousand candles that one task should handle.
+SPLIT_BYTES = "12m"
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` cores of this machine, or on the master that spark-submit chose.
@@ -54,6 +57,20 @@ def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in small pieces for the length of a block. Threads that share a session must share the block.
+
+    A task holds all the rows that it reads if it sorts them, or shuffles them to more than 200 others.
+    Spark's usual 128 MB are many millions of compressed candles.
+    """
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", SPLIT_BYTES),
+        session_setting(spark, "spark.sql.files.openCostInBytes", "256k"),
+    ):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

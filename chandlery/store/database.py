@@ -13,7 +13,7 @@ from chandlery.functions.literals import is_one_of, sql_literal
 from chandlery.functions.times import at
 from chandlery.intervals import INTERVALS, Interval, has_interval
 from chandlery.operators.universe import INSTRUMENT_VIEW
-from chandlery.runtime import concurrently, shared_folder, unique_name
+from chandlery.runtime import concurrently, shared_folder, small_splits, unique_name
 from chandlery.store import layout
 from chandlery.store.table import Partition, Table, attach_partitions
 from chandlery.store.upsert import replace_rows, upsert
@@ -169,7 +169,8 @@ class Store:
 
         self.finish_interrupted_writes()
         targets = {name: self.table(layout.CORE_TABLES[name]) for name in tables}
-        concurrently(self.spark, *[partial(write, targets[name], rows) for name, rows in tables.items()])
+        with small_splits(self.spark):
+            concurrently(self.spark, *[partial(write, targets[name], rows) for name, rows in tables.items()])
 
     def create_view(self) -> None:
         """Create or replace ``instrument_view`` in the store's database."""

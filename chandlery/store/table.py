@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping
-from contextlib import ExitStack
+from contextlib import nullcontext
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from chandlery import files
 from chandlery.functions.literals import sql_literal
-from chandlery.runtime import session_setting
+from chandlery.runtime import small_splits
 from chandlery.schemas import TIME
 from chandlery.store.layout import TableSpec
 
@@ -26,9 +26,6 @@ Sizes = Mapping[Partition, int]
 LEAST_FILE_ROWS = 25_000
 MOST_FILE_ROWS = 400_000
 
-# Rows that are written without a shuffle are read in pieces of about that size too.
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "12m", "spark.sql.files.openCostInBytes": "256k"}
-
 # Marks a folder that is no longer part of its table and that the store's owner may delete.
 DROPPED_MARK = "_DROPPED"
 _RECOVERED_MARK = "_RECOVERED"
@@ -124,11 +121,9 @@ class Table:
     ) -> None:
         """``overwrite`` with ``rows`` in at most so many files per partition. Every write takes this path."""
         rows = self._spread(self._in_table_columns(rows), file_counts, least_tasks)
-        with ExitStack() as settings:
-            if laid_out is not None:
-                rows = rows.union(self._in_table_columns(laid_out))
-                for name, value in _SMALL_SPLITS.items():
-                    settings.enter_context(session_setting(rows.sparkSession, name, value))
+        if laid_out is not None:
+            rows = rows.union(self._in_table_columns(laid_out))
+        with nullcontext() if laid_out is None else small_splits(rows.sparkSession):
             # Sorted by key, so that readers can skip most of a file by its statistics.
             rows.sortWithinPartitions(*self.partition_names, *self.spec.key).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from chandlery import runtime
 from chandlery.functions.times import at
 from chandlery.intervals import DAY, HOUR, MINUTE, parse_interval
 from chandlery.jobs.archives import save_archives
@@ -26,6 +27,19 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", ROWS_PER_TASK)
 
 
+@pytest.fixture
+def as_large_file(spark, tmp_path, setting, monkeypatch):
+    """Read rows back from a file that is many small splits long, but that Spark by itself reads in one task."""
+    monkeypatch.setattr(runtime, "SPLIT_BYTES", "8k")
+    setting("spark.sql.files.openCostInBytes", "4m")
+
+    def land(rows):
+        rows.write.option("parquet.block.size", 4096).parquet(str(tmp_path / "landed"))
+        return spark.read.parquet(str(tmp_path / "landed"))
+
+    return land
+
+
 def every_minute(row):
     """One row as ``ROWS`` of them, a minute apart and numbered by ``id``."""
     rows = row.sparkSession.range(ROWS, numPartitions=1).crossJoin(F.broadcast(row))
@@ -111,3 +125,13 @@ def test_missed_days_are_found_with_one_shuffle_into_tasks_of_bounded_size(spark
 
     assert len(shuffles) == 1 and f", {ROWS // ROWS_PER_TASK})" in shuffles[0].splitlines()[0]
     assert missed.collect() == [("7", NOW.date() + timedelta(days=3), 2)]
+
+
+def test_an_import_reads_a_large_file_in_tasks_of_bounded_size(spark, store, frames, as_large_file):
+    exported = as_large_file(every_minute(frames.candles(candle("A", NOW))))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    store.import_tables({"candles": exported.withColumn("volume", F.input_file_block_start())})
+
+    sizes = [row["count"] for row in store.read_candles().groupBy("volume").count().collect()]
+    assert sum(sizes) == ROWS and max(sizes) <= ROWS_PER_TASK
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
