@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from chandlery.functions.money import quotation_overflows
 from chandlery.operators.joins import lookup_join
-from chandlery.runtime import checkpointed
+from chandlery.runtime import checkpointed, small_splits
 from chandlery.schemas import AMOUNT, PERCENT, PRICE, PRICE_COLUMNS, TEXT_LIMITS
 
 
@@ -90,7 +90,8 @@ def screen(
         rules = [Rule("figi", "unknown", F.col("known").isNull()), *rules]
     labelled = checked.select(*rows.columns, first_broken(rules).alias("reason"))
     if read_once:
-        labelled = checkpointed(labelled)
+        with small_splits(rows.sparkSession):
+            labelled = checkpointed(labelled)
         rows = labelled.where("reason IS NULL").drop("reason")
     return Screening(rows, labelled.where("reason IS NULL").drop("reason"), labelled.where("reason IS NOT NULL"))
 

@@ -11,7 +11,7 @@ from chandlery.intervals import DAY, HOUR, MINUTE, parse_interval
 from chandlery.jobs.archives import save_archives
 from chandlery.operators import tasks
 from chandlery.operators.bars import resample
-from chandlery.operators.candles import prices_as_text, revisions, to_candles
+from chandlery.operators.candles import prices_as_text, revisions, screen_candles, to_candles
 from chandlery.plans.gaps import missed_days
 from chandlery.store import table
 from chandlery.store.history import CandleUpsert
@@ -135,3 +135,9 @@ def test_an_import_reads_a_large_file_in_tasks_of_bounded_size(spark, store, fra
     sizes = [row["count"] for row in store.read_candles().groupBy("volume").count().collect()]
     assert sum(sizes) == ROWS and max(sizes) <= ROWS_PER_TASK
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
+def test_a_load_reads_a_large_feed_in_tasks_of_bounded_size(frames, as_large_file):
+    feed = as_large_file(every_minute(frames.candle_feed(feed_candle(1, "A", NOW))))
+    sizes = task_sizes(screen_candles(feed, read_once=True).accepted)
+    assert sum(sizes) == ROWS and max(sizes) <= ROWS_PER_TASK
