@@ -1,5 +1,6 @@
 """The few file-system calls that the library needs, through Hadoop so that they work wherever Spark can write."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def literal_pattern(location: str) -> str:
+    """The pattern that matches just this location, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
     """The path and modification time, in milliseconds, of each visible file of zero length in or below a folder."""
     file_system, path = _resolve(spark, folder)

@@ -36,7 +36,8 @@ def refresh_stale_bars(store: Store, interval: Interval = DAY) -> DataFrame:
     """Rebuild just the bars whose minutes any job has changed; return them with their number of ``changed_minutes``."""
     start_bars(store, interval)
     table, noted = store.table(layout.derived_bars(interval)), store.table(layout.stale_bars(interval))
-    stale = noted.read().select("figi", "candle_time", F.size("minutes").cast("long").alias("changed_minutes"))
+    changed_minutes = F.size("minutes").cast("long").alias("changed_minutes")
+    stale = checkpointed(noted.read().select("figi", "candle_time", changed_minutes))
     days = store.candles.sizes_of(stale.withColumn("interval_type", F.lit(MINUTE.code)))
     rebuilt = resample_some(store.read_candle_partitions(days), stale, interval)
     bars = checkpointed(rebuilt.join(stale, ["figi", "candle_time"]))

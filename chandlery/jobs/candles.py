@@ -97,9 +97,11 @@ def load_candles(
     if stop_before:
         wanted &= F.col("candle_time").isNull() | (F.col("candle_time") < at(stop_before))
     requested = requested_rows(feed.where(wanted), plan).select(*feed.columns)
+    # Nothing before a series' last candle is requested, so that is the only one that the load can replace.
+    resumed = plan.where(F.col("action") == "update").select(*SERIES_KEY, F.col("last_time").alias("candle_time"))
 
     try:
-        outcomes = _save(store, requested, window.now)
+        outcomes = _save(store, requested, window.now, replaceable=resumed)
     except BaseException:
         store.recover()
         saved = last_candles(store, store.instruments.read(chosen), intervals)
@@ -177,13 +179,20 @@ def refresh_last_loaded(store: Store, candles: DataFrame, intervals: Iterable[In
 
 
 def _save(
-    store: Store, feed: DataFrame, now: datetime, instruments: DataFrame | None = None, by_delivery: bool = False
+    store: Store,
+    feed: DataFrame,
+    now: datetime,
+    instruments: DataFrame | None = None,
+    by_delivery: bool = False,
+    replaceable: DataFrame | None = None,
 ) -> DataFrame:
     """Read the feed once, set its unusable rows aside in ``rejected_candles``, and upsert the others."""
     screening = screen_candles(feed, instruments, read_once=True)
     pending, _ = concurrently(
         store.spark,
-        lambda: prepare_candle_upsert(store, to_candles(screening.accepted, now), by_delivery, screening.offered),
+        lambda: prepare_candle_upsert(
+            store, to_candles(screening.accepted, now), by_delivery, screening.offered, replaceable
+        ),
         lambda: store.quarantine(layout.REJECTED_CANDLES, screening.rejected),
     )
     return pending.commit()

@@ -1,6 +1,7 @@
 """Spark session set-up and the shared folder that holds checkpoints and working copies."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,9 @@ _LOCAL_SETTINGS = {
 # About as many bytes as hold the few hundred thousand candles that one task should handle.
 SPLIT_BYTES = "12m"
 
+# Two threads that switched readers at once could each restore the other's settings.
+_SWITCHING_READERS = threading.Lock()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` cores of this machine, or on the master that spark-submit chose.
@@ -71,6 +75,18 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def counts_from_footers(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, Parquet files that are read by path are counted without reading their rows."""
+    with (
+        _SWITCHING_READERS,
+        session_setting(spark, "spark.sql.sources.useV1SourceList", ""),
+        session_setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+        small_splits(spark),
+    ):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -57,24 +57,31 @@ class CandleUpsert:
         at any point leaves neither a stale bar unnoticed nor a hole behind the last candle of a series.
         """
         outcomes = union_all(part.outcomes for part in self.parts)
+        minutes = layout.grain_of(MINUTE)
+        months = {(month,) for part in self.parts for month, grain in part.written if grain.startswith(minutes)}
         for interval in REFRESHABLE:
             if self.store.existing(layout.derived_bars(interval)):
                 table, stale = self.store.table(layout.stale_bars(interval)), changed_bars(outcomes, interval)
-                combine_into(table, stale, table.sizes_of(stale), _unite_minutes)
+                combine_into(table, stale, months, _unite_minutes)
         for part in self.parts:
             part.commit()
         return outcomes
 
 
 def prepare_candle_upsert(
-    store: Store, incoming: DataFrame, by_delivery: bool = False, keys: DataFrame | None = None
+    store: Store,
+    incoming: DataFrame,
+    by_delivery: bool = False,
+    keys: DataFrame | None = None,
+    replaceable: DataFrame | None = None,
 ) -> CandleUpsert:
     """``prepare_upsert`` for candles, keeping ``created_at``. Those of an archived month go to the archive."""
     keys = incoming if keys is None else keys
-    parts = [
-        prepare_upsert(table, incoming.where(belongs), ["created_at"], by_delivery, keys.where(belongs))
-        for table, belongs in store.candle_homes()
-    ]
+    parts = []
+    for table, belongs in store.candle_homes():
+        rows = incoming.where(belongs)
+        sought = None if replaceable is None else replaceable.where(belongs)
+        parts.append(prepare_upsert(table, rows, ["created_at"], by_delivery, keys.where(belongs), sought))
     return CandleUpsert(store, parts)
 
 

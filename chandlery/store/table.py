@@ -1,7 +1,7 @@
 """One partitioned table in Spark's catalog."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from contextlib import nullcontext
 from itertools import accumulate
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from chandlery import files
 from chandlery.functions.literals import sql_literal
-from chandlery.runtime import small_splits
+from chandlery.runtime import counts_from_footers, small_splits
 from chandlery.schemas import TIME
 from chandlery.store.layout import TableSpec
 
@@ -92,6 +92,19 @@ class Table:
         counts = self.with_partition_columns(rows).groupBy(*self.partition_names).count()
         return {row[:-1]: row[-1] for row in counts.collect()}
 
+    def rows_and_files(self, partitions: Collection[Partition]) -> dict[Partition, tuple[int, int]]:
+        """How many rows and files there are in those of the ``partitions`` that have any. No row is read."""
+        paths = self.scan().where(self.within(partitions)).inputFiles()
+        folders = Counter(unquote(path).rpartition("/")[0] for path in paths)
+        if not folders:
+            return {}
+        with counts_from_footers(self.spark):
+            reader = self.spark.read.schema(self.scan().schema).option("basePath", self.location)
+            counts = reader.parquet(*map(files.literal_pattern, folders)).groupBy(*self.partition_names).count()
+            rows = {row[:-1]: row[-1] for row in counts.collect()}
+        file_counts = {self._parse(folder): count for folder, count in folders.items()}
+        return {partition: (count, file_counts[partition]) for partition, count in rows.items()}
+
     def within(self, partitions: Collection[Partition]) -> Column:
         """A condition on the partition columns that holds in exactly these partitions."""
         leading_name, *other_names = self.partition_names

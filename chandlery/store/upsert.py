@@ -55,6 +55,11 @@ class Upsert:
         """Each incoming row as it would be stored, its partition columns and its ``outcome``."""
         return self.compared.where("outcome IS NOT NULL").drop("_staying")
 
+    @property
+    def written(self) -> Collection[Partition]:
+        """The partitions that ``commit`` writes to, or a few more."""
+        return (self._changed if self.occupied else self.touched).keys()
+
     def preview(self) -> DataFrame:
         """The rows that the partitions with changes will hold."""
         return self._merged(self._changed) if self.occupied else self.outcomes
@@ -74,21 +79,18 @@ class Upsert:
     @cached_property
     def _changed(self) -> dict[Partition, Row]:
         """Per changed partition: its rows among the ``compared`` and the ``others``, and its ``files`` so far."""
-        table, names = self.table, self.table.partition_names
-        compared = self.compared.select(*names, "outcome")
-        stored = table.scan().where(table.within(self.occupied)).selectExpr(*names, "_metadata.row_index AS place")
-        is_compared = F.isnull("place")
-        summary = (
-            union_all([compared, stored])
-            .groupBy(*names)
-            .agg(
-                F.count_if(F.col("outcome") != UNCHANGED).alias("changes"),
-                F.count_if(is_compared).alias("compared"),
-                (F.count("place") - F.count_if(is_compared & ~F.col("outcome").eqNullSafe(INSERTED))).alias("others"),
-                F.count_if(F.col("place") == 0).alias("files"),
-            )
+        names, outcome = self.table.partition_names, F.col("outcome")
+        summary = self.compared.groupBy(*names).agg(
+            F.count_if(outcome != UNCHANGED).alias("changes"),
+            F.count("*").alias("compared"),
+            F.count_if(~outcome.eqNullSafe(INSERTED)).alias("stored"),
         )
-        return {row[: len(names)]: row for row in summary.collect() if row.changes}
+        changed = {row[: len(names)]: row for row in summary.collect() if row.changes}
+        held, sizes = self.table.rows_and_files(changed.keys() & self.occupied), {}
+        for part, row in changed.items():
+            rows, files = held.get(part, (0, 0))
+            sizes[part] = Row(compared=row.compared, others=rows - row.stored, files=files)
+        return sizes
 
     def _merged(self, whole: Collection[Partition]) -> DataFrame:
         """The compared rows of the changed partitions as they will be stored, and the others of the ``whole`` ones."""
@@ -111,12 +113,14 @@ def prepare_upsert(
     keep: Sequence[str] = (),
     by_delivery: bool = False,
     keys: DataFrame | None = None,
+    replaceable: DataFrame | None = None,
 ) -> Upsert:
     """Compare ``incoming``, which has one row per key and must not be read from ``table``, with the stored rows.
 
     An incoming row replaces the stored one, nulls included, except for the columns to ``keep``. With
     ``by_delivery`` it does so only if its ``delivery`` is the later one, so batches may come in any order.
     If the incoming keys, or some more, are cheaper to get from other rows, pass those as ``keys``.
+    If only a few stored keys can be among the incoming ones, pass those, or some more, as ``replaceable``.
     """
     if table.spec.is_whole:
         touched, occupied = {WHOLE: 0}, table.partitions()
@@ -127,7 +131,8 @@ def prepare_upsert(
     if not occupied:
         inserted = incoming.selectExpr(*table.spec.schema.names, f"'{INSERTED}' AS outcome")
         return Upsert(table, table.with_partition_columns(inserted), None, touched, occupied)
-    stored, others = _candidates(table, keys, sum(touched.values()), occupied)
+    sought, sizes = (keys, touched) if replaceable is None else (replaceable, table.sizes_of(replaceable))
+    stored, others = _candidates(table, sought, sum(sizes.values()), sizes.keys() & occupied)
     compared = checkpointed(table.with_partition_columns(_compare(table, incoming, stored, keep, by_delivery)))
     return Upsert(table, compared, others, touched, occupied)
 
@@ -162,17 +167,16 @@ def replace_rows(table: Table, rows: DataFrame, partitions: Collection[Partition
     combine_into(table, rows, partitions, lambda both: last_per_key(both, table.spec.key, ["is_new"]))
 
 
-def _candidates(table: Table, keys: DataFrame | None, count: int, occupied: Collection[Partition]) -> list[DataFrame]:
-    """The stored rows that may have one of the ``keys``, and the others.
+def _candidates(table: Table, keys: DataFrame | None, count: int, searched: Collection[Partition]) -> list[DataFrame]:
+    """The rows of the ``searched`` partitions that may have one of the ``keys``, and all other stored rows.
 
     Backfilling a few instruments or correcting a few candles touches every month, and must not shuffle the history.
     """
     if table.spec.is_whole:
         return [table.scan(), table.scan().where(F.lit(False))]
     figis = [row.figi for row in keys.select("figi").distinct().take(LISTED_FIGIS + 1)]
-    listed = is_one_of("figi", figis) if len(figis) <= LISTED_FIGIS else None
-    candidates, others = split_by_keys(table.scan(), keys, count, listed)
-    return [candidates.where(table.within(occupied)), others]
+    listed = is_one_of("figi", figis) if len(figis) <= LISTED_FIGIS else F.lit(True)
+    return split_by_keys(table.scan(), keys, count, listed & table.within(searched))
 
 
 def _compare(table: Table, incoming: DataFrame, stored: DataFrame, keep: Sequence[str], by_delivery: bool) -> DataFrame:
