@@ -53,12 +53,15 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting for the length of a block. A stream that starts within the block keeps the value."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @contextmanager
@@ -75,6 +78,18 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def even_splits(spark: SparkSession, pieces: int) -> Iterator[None]:
+    """``small_splits`` that also cut a scan into at least so many ``pieces`` with about as many bytes each."""
+    with (
+        small_splits(spark),
+        session_setting(spark, "spark.sql.files.minPartitionNum", max(pieces, spark.sparkContext.defaultParallelism)),
+        # What Spark charges for opening the small files would otherwise enlarge the pieces of the large ones.
+        session_setting(spark, "spark.sql.files.openCostInBytes", "32k"),
+    ):
+        yield
+
+
 @contextmanager
 def counts_from_footers(spark: SparkSession) -> Iterator[None]:
     """For the length of a block, Parquet files that are read by path are counted without reading their rows."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from chandlery import files
 from chandlery.functions.literals import sql_literal
-from chandlery.runtime import counts_from_footers, small_splits
+from chandlery.runtime import counts_from_footers, even_splits, small_splits
 from chandlery.schemas import TIME
 from chandlery.store.layout import TableSpec
 
@@ -117,26 +117,39 @@ class Table:
         ]
         return F.expr(" OR ".join(alternatives) or "false")
 
-    def overwrite(self, rows: DataFrame, sizes: Sizes | None = None, laid_out: DataFrame | None = None) -> None:
+    def overwrite(
+        self, rows: DataFrame, sizes: Sizes | None = None, laid_out: DataFrame | None = None, laid_out_rows: int = 0
+    ) -> None:
         """Replace every partition for which there are ``rows``; they may be read from this very table.
 
         If the job fails, the table stays as it was. ``sizes``, even rough ones, let the work be shared evenly.
         Further rows that are ``laid_out`` by partition in well-filled files are written by the tasks that read them.
+        Given ``laid_out_rows``, the number of rows in those files, these tasks are bounded like the others.
         """
         total = sum(sizes.values()) if sizes else 0
-        file_rows = min(max(total // (2 * self.spark.sparkContext.defaultParallelism), LEAST_FILE_ROWS), MOST_FILE_ROWS)
+        file_rows = self._file_rows(total)
         counts = {part: max(math.ceil(size / file_rows), 1) for part, size in (sizes or {}).items()}
         largest_first = sorted(counts.items(), key=lambda item: sizes[item[0]] / item[1], reverse=True)
-        self.overwrite_as_files(rows, dict(largest_first), math.ceil(total / file_rows), laid_out)
+        copying_tasks = math.ceil(laid_out_rows / self._file_rows(laid_out_rows))
+        self.overwrite_as_files(rows, dict(largest_first), math.ceil(total / file_rows), laid_out, copying_tasks)
 
     def overwrite_as_files(
-        self, rows: DataFrame, file_counts: Sizes, least_tasks: int, laid_out: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        file_counts: Sizes,
+        least_tasks: int,
+        laid_out: DataFrame | None = None,
+        copying_tasks: int = 0,
     ) -> None:
         """``overwrite`` with ``rows`` in at most so many files per partition. Every write takes this path."""
         rows = self._spread(self._in_table_columns(rows), file_counts, least_tasks)
+        splits = nullcontext()
         if laid_out is not None:
             rows = rows.union(self._in_table_columns(laid_out))
-        with nullcontext() if laid_out is None else small_splits(rows.sparkSession):
+            # A scan follows the session that opened the table. In a stream that is not the session of `rows`.
+            reading = laid_out.sparkSession
+            splits = even_splits(reading, copying_tasks) if copying_tasks else small_splits(reading)
+        with splits:
             # Sorted by key, so that readers can skip most of a file by its statistics.
             rows.sortWithinPartitions(*self.partition_names, *self.spec.key).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
@@ -173,6 +186,9 @@ class Table:
         """The folders of dropped partitions that are still there. Deleting them is left to the store's owner."""
         return [f"{self.location}/{folder}" for folder in _marked_folders(self.spark, self.location)]
 
+    def _file_rows(self, total: int) -> int:
+        return min(max(total // (2 * self.spark.sparkContext.defaultParallelism), LEAST_FILE_ROWS), MOST_FILE_ROWS)
+
     def _in_table_columns(self, rows: DataFrame) -> DataFrame:
         given = {*rows.columns, *self.partition_names}
         columns = [

@@ -71,14 +71,15 @@ class Upsert:
             copied = {part for part, size in written.items() if size.others >= max(size.files, 1) * LEAST_COPIED_ROWS}
             sizes = {part: size.compared + (0 if part in copied else size.others) for part, size in written.items()}
             laid_out = self._others_in(copied) if copied else None
-            self.table.overwrite(self._merged(written.keys() - copied), sizes, laid_out)
+            laid_out_rows = sum(written[part].rows for part in copied)
+            self.table.overwrite(self._merged(written.keys() - copied), sizes, laid_out, laid_out_rows)
         elif written:
             self.table.overwrite(self.outcomes, written)
         log.info("%s: wrote %d partitions", self.table.name, len(written))
 
     @cached_property
     def _changed(self) -> dict[Partition, Row]:
-        """Per changed partition: its rows among the ``compared`` and the ``others``, and its ``files`` so far."""
+        """Per changed partition: its ``rows`` and ``files`` so far, and its share of ``compared`` and ``others``."""
         names, outcome = self.table.partition_names, F.col("outcome")
         summary = self.compared.groupBy(*names).agg(
             F.count_if(outcome != UNCHANGED).alias("changes"),
@@ -89,7 +90,7 @@ class Upsert:
         held, sizes = self.table.rows_and_files(changed.keys() & self.occupied), {}
         for part, row in changed.items():
             rows, files = held.get(part, (0, 0))
-            sizes[part] = Row(compared=row.compared, others=rows - row.stored, files=files)
+            sizes[part] = Row(rows=rows, files=files, compared=row.compared, others=rows - row.stored)
         return sizes
 
     def _merged(self, whole: Collection[Partition]) -> DataFrame:
@@ -176,7 +177,11 @@ def _candidates(table: Table, keys: DataFrame | None, count: int, searched: Coll
         return [table.scan(), table.scan().where(F.lit(False))]
     figis = [row.figi for row in keys.select("figi").distinct().take(LISTED_FIGIS + 1)]
     listed = is_one_of("figi", figis) if len(figis) <= LISTED_FIGIS else F.lit(True)
-    return split_by_keys(table.scan(), keys, count, listed & table.within(searched))
+    # Inside a join, one list of names is much cheaper than the many alternatives of `within`.
+    name = " || '/' || ".join(f"string({column})" for column in table.partition_names)
+    is_searched = is_one_of(f"({name})", ["/".join(map(str, partition)) for partition in searched])
+    candidates, others = split_by_keys(table.scan(), keys, count, listed & is_searched)
+    return [candidates.where(table.within(searched)), others]
 
 
 def _compare(table: Table, incoming: DataFrame, stored: DataFrame, keep: Sequence[str], by_delivery: bool) -> DataFrame:

@@ -16,6 +16,7 @@ from chandlery.plans.gaps import missed_days
 from chandlery.store import table
 from chandlery.store.history import CandleUpsert
 from chandlery.store.upsert import INSERTED, UPDATED, prepare_upsert
+from chandlery.streaming.ingest import stream_candles
 from tests.rows import NOW, archive, candle, feed_candle, instrument, line
 
 ROWS = 12_000
@@ -141,3 +142,21 @@ def test_a_load_reads_a_large_feed_in_tasks_of_bounded_size(frames, as_large_fil
     feed = as_large_file(every_minute(frames.candle_feed(feed_candle(1, "A", NOW))))
     sizes = task_sizes(screen_candles(feed, read_once=True).accepted)
     assert sum(sizes) == ROWS and max(sizes) <= ROWS_PER_TASK
+
+
+def test_a_stream_copies_stored_candles_in_tasks_of_bounded_size(spark, store, frames, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "MOST_FILE_ROWS", ROWS_PER_TASK)
+    monkeypatch.setattr("chandlery.store.upsert.LEAST_COPIED_ROWS", 1)
+    many = every_minute(frames.candles(candle("A", NOW))).withColumn("figi", F.col("id").cast("string"))
+    odd = frames.candles(candle(None, NOW), *[candle("TWICE", NOW)] * 2)
+    store.import_tables({"candles": many.withColumn("candle_time", at(NOW)).drop("id").union(odd)})
+    frames.fill(store, instruments=[instrument("A")])
+    feed = frames.candle_feed(*[feed_candle(1, "A", NOW, 5)] * 2, feed_candle(2, "A", None))
+    feed.write.parquet(str(tmp_path / "feed"))
+
+    stream_candles(store, spark.readStream.schema(feed.schema).parquet(str(tmp_path / "feed")), NOW).awaitTermination()
+
+    sizes = [row["count"] for row in store.candles.scan().groupBy("_metadata.file_name").count().collect()]
+    # Files this small may still be read two at a time.
+    assert sum(sizes) == ROWS + 4 and max(sizes) <= 2.4 * ROWS_PER_TASK
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
