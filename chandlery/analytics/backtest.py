Shuffle the closes once in backtest_crossover

Symptom: The backtest shuffled nearly three times the size of the candle table.
Evidence: On 0.05 GB, 45 of 135 MB were a second shuffle of all closes by a block number that had been dropped and worked out again. Blocks of long intervals were so short that about a million closes were also copied to their neighbours.
Fix: Keep the timeline's block number, so that signals and equity share one shuffle, and give the blocks of every interval as many slots as those of minutes. Within a block the moving sums are exact differences of running totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1204 -> 412 s, shuffle 1.36 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 72 -> 16 s, peak JVM execution memory of a task 371 -> 404 MB; at 6 GB of input CPU 5856 -> 1648 s, shuffle 8.15 -> 4.05 GB, spill 0.50 -> 0.20 GB, read 1.83 -> 1.83 GB, longest task 116 -> 31 s, peak JVM execution memory of a task 604 -> 673 MB; with hot keys, at 1 GB of input CPU 1084 -> 371 s, shuffle 1.36 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 66 -> 13 s, peak JVM execution memory of a task 371 -> 404 MB.

@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chandlery.analytics.prices import close
-from chandlery.operators.timeline import candle_timeline
+from chandlery.intervals import MINUTE
+from chandlery.operators.timeline import INTRADAY_BLOCK, candle_timeline
 from chandlery.schemas import CANDLE_KEY, SERIES_KEY
 
+# Every block is sent copies of the closes that the slow average reaches back to, so it should hold far more than those.
+# Blocks of all intervals therefore get as much room as those of minutes.
+BLOCK_SLOTS = INTRADAY_BLOCK // MINUTE.length
+
 
 def crossover_backtest(candles: DataFrame, fast: int = 20, slow: int = 50) -> DataFrame:
     """Per series, the result of holding while the mean of the last ``fast`` closes exceeds that of the last ``slow``.
@@ -23,19 +28,22 @@ def crossover_backtest(candles: DataFrame, fast: int = 20, slow: int = 50) -> Da
         raise ValueError("the fast average must be shorter than the slow one")
 
     def trades(series: WindowSpec) -> dict[str, Column]:
+        def total(back: int) -> Column:
+            return F.coalesce(F.sum("close_price").over(series.rowsBetween(Window.unboundedPreceding, -back)), F.lit(0))
+
         def signalled(back: int) -> Column:
-            short, long = (F.sum("close_price").over(series.rowsBetween(1 - back - n, -back)) for n in (fast, slow))
+            # Spark adds a sliding frame up afresh for each row. The difference of two decimal totals is as exact.
+            short, long = (total(back) - total(back + n) for n in (fast, slow))
             return F.lag("close_price", back + slow - 1).over(series).isNotNull() & (short * slow > long * fast)
 
         gain = F.ln(close() / F.lag("close_price").over(series).cast("double"))
         return {"buys": signalled(1) & ~signalled(2), "gain": F.when(signalled(2), gain).otherwise(0.0)}
 
-    timeline = candle_timeline()
+    timeline = candle_timeline(BLOCK_SLOTS)
     closes = candles.where(F.col("close_price") > 0).select(*CANDLE_KEY, "close_price")
     in_block = Window.partitionBy(*SERIES_KEY, "block").orderBy("candle_time")
     blocks = (
-        timeline.with_neighbours(closes, trades, before=slow + 1)
-        .withColumn("block", timeline.block_number())
+        timeline.with_neighbours(closes, trades, before=slow + 1, block_as="block")
         .withColumn("level", F.sum("gain").over(in_block))
         .withColumn("fall", F.col("level") - F.max("level").over(in_block))
         .groupBy(*SERIES_KEY, "block")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chandlery.functions.times import period_number
-from chandlery.intervals import per_interval
+from chandlery.intervals import MINUTE, Interval, per_interval
 from chandlery.operators.keys import union_all
 from chandlery.schemas import SERIES_KEY
 
@@ -40,10 +40,12 @@ class Timeline:
         columns: Callable[[WindowSpec], Mapping[str, Column]],
         before: int = 0,
         after: int = 0,
+        block_as: str | None = None,
     ) -> DataFrame:
         """Add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead.
 
         ``columns`` receives the window that orders a series. Times must be unique within a series.
+        ``block_as`` keeps the block number under that name; work by series and block then needs no new shuffle.
         """
         blocked = rows.withColumn("_block", self.block_number())
         parts = [blocked.withColumn("_own", F.lit(True))]
@@ -52,7 +54,8 @@ class Timeline:
         if after:
             parts.append(self._borrowed(blocked, after, from_earlier=False))
         ordered = Window.partitionBy(*self.keys, "_block").orderBy(self.time)
-        return union_all(parts).withColumns(dict(columns(ordered))).where("_own").drop("_block", "_own")
+        own = union_all(parts).withColumns(dict(columns(ordered))).where("_own").drop("_own")
+        return own.withColumnRenamed("_block", block_as) if block_as else own.drop("_block")
 
     def with_running(
         self,
@@ -107,7 +110,12 @@ def daily_timeline(time: str = "candle_time") -> Timeline:
     return Timeline(["figi"], time, DAILY_BLOCK)
 
 
-def candle_timeline() -> Timeline:
-    """One series per figi and interval, in blocks of at most a few thousand candles."""
-    block = per_interval(lambda interval: INTRADAY_BLOCK if interval.is_intraday else DAILY_BLOCK, INTRADAY_BLOCK)
-    return Timeline(SERIES_KEY, "candle_time", block)
+def candle_timeline(slots: int | None = None) -> Timeline:
+    """One series per figi and interval, in blocks that are ``slots`` candles long, or else at most a few thousand."""
+
+    def width(interval: Interval) -> timedelta:
+        if slots:
+            return slots * interval.length
+        return INTRADAY_BLOCK if interval.is_intraday else DAILY_BLOCK
+
+    return Timeline(SERIES_KEY, "candle_time", per_interval(width, width(MINUTE)))
